@@ -1,0 +1,98 @@
+"""Training epoch by epoch with local descent and averaging (Zinkevich et al., "Parallelized SGD", 2010).
+
+In an epoch every task starts from the same weights and takes mini-batch AdamW steps over its own share of the
+examples. Spark then averages the tasks' results. An epoch is one job with no state on the executors, so a lost task
+is simply run again. MLlib cannot do this: it neither resumes from given weights nor trains a feature layer.
+"""
+
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# How quickly AdamW forgets past gradients and their squares, and what keeps it from dividing by zero.
+MOMENTUM_DECAY, VARIANCE_DECAY, EPSILON = 0.9, 0.999, 1e-8
+
+# With fewer examples, a task would take too few steps between two averages to get anywhere.
+MIN_EXAMPLES_PER_TASK = 128
+
+# From weights and a mini-batch to its summed loss, its correct predictions and the gradient of its mean loss.
+Objective = Callable[[np.ndarray, pa.RecordBatch], tuple[float, int, np.ndarray]]
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """How long and in what steps to train."""
+
+    epochs: int = 10
+    batch_size: int = 32
+    weight_decay: float = 0.01
+
+    def rate_factor(self, epoch: int) -> float:
+        """The share of the learning rate that is left in an epoch, counted from 1: half a cosine wave."""
+        return (1 + math.cos(math.pi * (epoch - 1) / self.epochs)) / 2
+
+
+@dataclass(frozen=True, eq=False)
+class Descent:
+    """Flat ``weights`` with the optimiser's running averages."""
+
+    weights: np.ndarray
+    momentum: np.ndarray
+    variance: np.ndarray
+    steps: float = 0
+
+    @classmethod
+    def starting_at(cls, weights: np.ndarray) -> "Descent":
+        """A descent that has not taken a step yet."""
+        return cls(weights.astype(np.float64), np.zeros(len(weights)), np.zeros(len(weights)))
+
+    def after_step(self, gradient: np.ndarray, rate: np.ndarray | float, weight_decay: float) -> "Descent":
+        """One AdamW step further."""
+        steps = self.steps + 1
+        momentum = MOMENTUM_DECAY * self.momentum + (1 - MOMENTUM_DECAY) * gradient
+        variance = VARIANCE_DECAY * self.variance + (1 - VARIANCE_DECAY) * gradient**2
+        direction = momentum / (1 - MOMENTUM_DECAY**steps) / (np.sqrt(variance / (1 - VARIANCE_DECAY**steps)) + EPSILON)
+        return Descent(self.weights - rate * (direction + weight_decay * self.weights), momentum, variance, steps)
+
+
+def softmax_loss(logits: np.ndarray, labels: np.ndarray) -> tuple[float, int, np.ndarray]:
+    """A mini-batch's summed cross-entropy, its correct predictions, and the mean loss's gradient by the logits."""
+    shifted = logits - logits.max(axis=1, keepdims=True)
+    log_probabilities = shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
+    truth = labels[:, None] == np.arange(logits.shape[1])
+    correct = int((logits.argmax(axis=1) == labels).sum())
+    return -log_probabilities[truth].sum(), correct, (np.exp(log_probabilities) - truth) / len(labels)
+
+
+def deal_examples(examples: DataFrame, key: str, count: int) -> DataFrame:
+    """Deal ``count`` examples evenly to the tasks by ``key``, so that every task sees a mix of all classes."""
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    return examples.repartition(max(1, min(cores, count // MIN_EXAMPLES_PER_TASK)), key)
+
+
+def train_epoch(
+    examples: DataFrame, start: Descent, objective: Objective, rate: np.ndarray | float, schedule: Schedule
+) -> tuple[Descent, float, float]:
+    """One pass over ``examples`` in their order; returns the new state and the pass's mean loss and accuracy."""
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state, seen, total_loss, total_correct = start, 0, 0.0, 0
+        for batch in batches:
+            for offset in range(0, batch.num_rows, schedule.batch_size):
+                loss, correct, gradient = objective(state.weights, batch.slice(offset, schedule.batch_size))
+                state = state.after_step(gradient, rate, schedule.weight_decay)
+                total_loss, total_correct = total_loss + loss, total_correct + correct
+            seen += batch.num_rows
+        weighted = seen * np.concatenate([[state.steps], state.weights, state.momentum, state.variance])
+        values = np.concatenate([[seen, total_loss, total_correct], weighted])
+        yield pa.record_batch({"position": np.arange(len(values)), "value": values})
+
+    sums = examples.mapInArrow(descend, "position bigint, value double").groupBy("position").agg(F.sum("value"))
+    totals = sums.toArrow().sort_by("position").column(1).to_numpy()
+    (_, mean_loss, accuracy, steps), vectors = np.split(totals / totals[0], [4])
+    return Descent(*np.split(vectors, 3), steps), float(mean_loss), float(accuracy)

@@ -1,0 +1,80 @@
+"""The trainable parts of a model as one flat vector, and the gradient of a mini-batch's loss by that vector."""
+
+import math
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+import numpy as np
+
+from tallyband.imaging.networks import PatchLayer
+from tallyband.learning.descent import softmax_loss
+from tallyband.learning.models import LinearHead
+
+
+@dataclass(frozen=True, eq=False)
+class HeadWeights:
+    """A head that learns on features standardised by their training ``mean`` and ``std``, which speeds up descent."""
+
+    classes: tuple[str, ...]
+    mean: np.ndarray
+    std: np.ndarray
+
+    @property
+    def width(self) -> int:
+        """The length of a feature vector."""
+        return len(self.mean)
+
+    @property
+    def size(self) -> int:
+        """The number of weights: a row and a bias per class."""
+        return len(self.classes) * (self.width + 1)
+
+    @property
+    def _scale(self) -> np.ndarray:
+        """The floor keeps nearly constant features from being blown up."""
+        return np.maximum(self.std, self.std.mean() / 10 or 1)
+
+    def as_head(self, weights: np.ndarray) -> LinearHead:
+        """The same head for raw features, at the precision in which it is saved."""
+        rows = weights.reshape(len(self.classes), -1)
+        raw = rows[:, :-1] / self._scale
+        return LinearHead(self.classes, np.float32(raw), np.float32(rows[:, -1] - raw @ self.mean))
+
+    def gradient(self, weights: np.ndarray, features: np.ndarray, labels: np.ndarray) -> tuple:
+        """The summed loss, the correct predictions, and the mean loss's gradients by the weights and the features."""
+        rows = weights.reshape(len(self.classes), -1)
+        inputs = np.column_stack([(features - self.mean) / self._scale, np.ones(len(labels))])
+        loss, correct, by_logits = softmax_loss(inputs @ rows.T, labels)
+        return loss, correct, (by_logits.T @ inputs).ravel(), by_logits @ rows[:, :-1] / self._scale
+
+
+@dataclass(frozen=True)
+class NetworkWeights:
+    """A head's weights, followed by the filters and the biases of the layer below it."""
+
+    head: HeadWeights
+    filter_shape: tuple[int, ...]
+
+    @property
+    def size(self) -> int:
+        """The number of weights."""
+        return self.head.size + math.prod(self.filter_shape) + self.head.width
+
+    def flatten(self, head_weights: np.ndarray, layer: PatchLayer) -> np.ndarray:
+        """The flat vector for a head and a layer."""
+        return np.concatenate([head_weights, layer.weight.ravel(), layer.bias])
+
+    def as_parts(self, weights: np.ndarray) -> tuple[LinearHead, PatchLayer]:
+        """The head and the layer in a flat vector."""
+        head, filters, biases = np.split(weights, [self.head.size, self.size - self.head.width])
+        return self.head.as_head(head), PatchLayer(np.float32(filters).reshape(self.filter_shape), np.float32(biases))
+
+    def gradient(self, weights: np.ndarray, tensors: Iterable[np.ndarray], labels: np.ndarray) -> tuple:
+        """The summed loss, the correct predictions, and the mean loss's gradient by all weights."""
+        _, layer = self.as_parts(weights)
+        patches = [layer.patches(tensor) for tensor in tensors]
+        responses = np.stack([layer.responses(image) for image in patches])
+        loss, correct, by_head, by_features = self.head.gradient(weights[: self.head.size], responses.mean(axis=1), labels)
+        by_responses = (responses > 0) * np.float32(by_features[:, None] / responses.shape[1])
+        by_filters = sum(errors.T @ image for errors, image in zip(by_responses, patches))
+        return loss, correct, np.concatenate([by_head, by_filters.ravel(), by_responses.sum(axis=(0, 1))])
