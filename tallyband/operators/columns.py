@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,6 +46,14 @@ def set_null_column(df: DataFrame, name: str, data_type: str) -> DataFrame:
     return df.withColumn(name, F.lit(None).cast(data_type))
 
 
+def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that later filters will test.
+
+    Spark would copy the expression into each such filter. It does not look through an ``explode``.
+    """
+    return df.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
+
 def union_by_position(*frames: DataFrame) -> DataFrame:
     """Stack frames under the first one's column names, keeping repeated rows."""
     return reduce(DataFrame.union, frames)
@@ -59,8 +67,11 @@ def union_by_name(*frames: DataFrame) -> DataFrame:
 def unpivot_levels(df: DataFrame, level_columns: Mapping[str, str]) -> DataFrame:
     """One row per input row and level, as ``category_level`` and ``category_name``; null names stay.
 
-    ``level_columns`` maps each level's label to its column. The input is scanned once, not once per level.
+    ``level_columns`` maps each level's label to its column. The input is scanned once, and unlike with
+    ``DataFrame.unpivot`` Spark remembers how it was partitioned.
     """
-    kept = [name for name in df.columns if name not in level_columns.values()]
-    levels = [F.col(column).alias(label) for label, column in level_columns.items()]
-    return df.unpivot(kept, levels, "category_level", "category_name")
+    levels = [
+        F.struct(F.lit(label).alias("category_level"), F.col(column).alias("category_name"))
+        for label, column in level_columns.items()
+    ]
+    return df.select("*", F.inline(F.array(levels))).drop(*level_columns.values())

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyband.learning.vocabulary import sorted_names
 from tallyband.operators.filters import filter_present
 from tallyband.plans.usage.feeds import counted_usage
+from tallyband.sources.literal import literal_table
 from tallyband.sources.parquet import write_table
 from tallyband.workspace import cached, materialize
 
@@ -32,7 +33,7 @@ def _profiles(seconds: DataFrame, categories: tuple[str, ...]) -> DataFrame:
 
 def _best_of_starts(points: DataFrame, clusters: int, starts: int, seed: int) -> KMeansModel:
     """Of several k-means runs, made side by side, the tightest among those that use the most clusters."""
-    estimators = [KMeans(k=clusters, seed=seed + start, maxIter=50, predictionCol="cluster_id") for start in range(starts)]
+    estimators = [KMeans(k=clusters, seed=seed + start, tol=1e-3, predictionCol="cluster_id") for start in range(starts)]
     with cached(points) as kept, ThreadPoolExecutor(starts) as pool:
         models = list(pool.map(lambda estimator: estimator.fit(kept), estimators))
         return min(models, key=lambda model: (-sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost))
@@ -48,7 +49,7 @@ def subscriber_usage_clusters(
     used = filter_present(counted_usage(usage), "mobile_no", "category_level_1")
     categories = sorted_names(used, "category_level_1", MAX_BROAD_CATEGORIES)
     if not categories:
-        return usage.sparkSession.createDataFrame([], CLUSTERS_SCHEMA)
+        return literal_table(usage.sparkSession, [], CLUSTERS_SCHEMA)
     seconds = used.groupBy("mobile_no", "category_level_1").agg(F.sum("duration").alias("seconds"))
     profiles = materialize(_profiles(seconds, categories), "profiles").withColumn("features", array_to_vector("shares"))
     assigned = _best_of_starts(profiles.select("features"), clusters, starts, seed).transform(profiles)

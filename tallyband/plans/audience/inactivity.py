@@ -2,19 +2,19 @@
 
 import datetime as dt
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyband.functions.dates import parse_day
 from tallyband.operators.filters import filter_present
 from tallyband.plans.usage.feeds import DAY, dated_usage
+from tallyband.workspace import checkpoint
 
 WEEK = 7
+PENALTY = 0.02
 FEATURES = ["idle_days", "days_this_week", "days_last_week", "recent_days", "rows_this_week", "rows_last_week", "bytes_this_week"]
 
 
@@ -50,18 +50,20 @@ def describe_subscriptions(usage: DataFrame, cutoff: str | dt.date) -> DataFrame
     return described.where(F.col("days_this_week") > 0)
 
 
-def train_inactivity_model(usage: DataFrame, cutoff: str | dt.date, model_path: str) -> PipelineModel:
-    """Fit a logistic regression on what happened in the week after ``cutoff``; return it as saved."""
-    examples = describe_subscriptions(usage, cutoff).withColumn("label", F.col("went_silent").cast("double"))
-    regression = LogisticRegression(family="binomial", regParam=0.02, tol=1e-4)
-    Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), regression]).fit(examples).save(model_path)
-    return PipelineModel.load(model_path)
+def train_inactivity_model(usage: DataFrame, cutoff: str | dt.date, model_path: str) -> LogisticRegressionModel:
+    """Fit a logistic regression on what happened in the week after ``cutoff``, and save it."""
+    examples = checkpoint(describe_subscriptions(usage, cutoff)).withColumn("label", F.col("went_silent").cast("double"))
+    vectors = examples.select("label", array_to_vector(F.array(FEATURES)).alias("features"))
+    model = LogisticRegression(family="binomial", regParam=PENALTY, tol=1e-4).fit(vectors)
+    model.save(model_path)
+    return model
 
 
-def predict_inactivity(usage: DataFrame, cutoff: str | dt.date, model: PipelineModel) -> DataFrame:
+def predict_inactivity(usage: DataFrame, cutoff: str | dt.date, model: LogisticRegressionModel) -> DataFrame:
     """The ``risk`` that each subscription active at ``cutoff`` goes silent, beside what the feed shows so far."""
-    scored = model.transform(describe_subscriptions(usage, cutoff))
-    return scored.select("subscription_identifier", vector_to_array("probability")[1].alias("risk"), "went_silent")
+    log_odds = sum((F.col(name) * weight for name, weight in zip(FEATURES, model.coefficients.toArray().tolist())), model.intercept)
+    risk = 1 / (1 + F.exp(-log_odds))
+    return describe_subscriptions(usage, cutoff).select("subscription_identifier", risk.alias("risk"), "went_silent")
 
 
 def area_under_roc(predictions: DataFrame) -> float:

@@ -16,6 +16,7 @@ from tallyband.operators.filters import filter_present
 from tallyband.operators.overlap import co_occurrence, item_sets
 from tallyband.operators.ranking import top_per_group
 from tallyband.plans.usage.feeds import DAILY_LEVELS, DAY, usage_of_days
+from tallyband.sources.literal import literal_table
 from tallyband.workspace import materialize
 
 # The most similarities that are sent to the tasks at once: 32 MB. A larger catalogue is scored in several passes.
@@ -77,7 +78,7 @@ def recommend_categories(
     counts = materialize(co_occurrence(sets), "shared-audiences")
     names = pa.array(sorted_names(counts, "item_a", MAX_BLOCK_CELLS), pa.string())
     if len(names) == 0:
-        return usage.sparkSession.createDataFrame([], RECOMMENDATIONS_SCHEMA)
+        return literal_table(usage.sparkSession, [], RECOMMENDATIONS_SCHEMA)
     width = max(1, block_cells // len(names))
     blocks = [slice(start, start + width) for start in range(0, len(names), width)]
     passes = (_best_in_block(sets, names, block, _similarities(counts, names, block), count) for block in blocks)

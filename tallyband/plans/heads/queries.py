@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyband.learning import scoring
 from tallyband.learning.models import LinearHead, load_model, load_models, scan_models
 from tallyband.plans.heads import evaluation, training
+from tallyband.sources.parquet import spread_over_cores
 from tallyband.sources.tables import load_table, table_path
 from tallyband.workspace import scratch_path
 
@@ -13,7 +14,7 @@ CURRENT_HEAD = "head_v3"
 
 
 def _items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "labelled_features")
+    return spread_over_cores(load_table(spark, data_dir, "labelled_features"), "item_id")
 
 
 def _models(spark: SparkSession, data_dir: str) -> DataFrame:

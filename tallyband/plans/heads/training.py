@@ -13,7 +13,9 @@ from tallyband.learning.models import LinearHead, SavedModel, load_model, save_m
 from tallyband.learning.regression import fit_head
 from tallyband.learning.scoring import classification_metrics, score
 from tallyband.learning.vocabulary import sorted_names
+from tallyband.sources.literal import literal_table
 from tallyband.sources.parquet import replace_partitions
+from tallyband.workspace import checkpoint
 
 FEATURE_WIDTH = 64
 WEIGHT_DECAY = 0.01
@@ -38,7 +40,9 @@ class _Examples:
 
 def _screen(items: DataFrame, width: int, model_path: str, name: str) -> _Examples:
     """Set aside, in the model table's ``_set_aside`` folder, the rows that can be neither learned nor judged."""
-    in_splits, usable = items.where(F.col("split").isin("train", "val")), is_usable_vector(F.col("features"), width)
+    usable = F.col("usable")
+    checked = items.withColumn("usable", is_usable_vector(F.col("features"), width))
+    in_splits = checkpoint(checked.where(F.col("split").isin("train", "val")))
     classes = sorted_names(in_splits.where(usable & (F.col("split") == "train")), "class_name")
     if not classes:
         raise ValueError("no training row has both a class and a usable vector")
@@ -48,7 +52,7 @@ def _screen(items: DataFrame, width: int, model_path: str, name: str) -> _Exampl
         .when(~F.col("class_name").isin(*classes), "unseen_class")
     )
     set_aside = in_splits.withColumns({"reason": reason, "model_name": F.lit(name)}).where(reason.isNotNull())
-    replace_partitions(set_aside, f"{model_path}/_set_aside", "model_name")
+    replace_partitions(set_aside.drop("usable"), f"{model_path}/_set_aside", "model_name")
     return _Examples(in_splits.where(reason.isNull()), classes, width)
 
 
@@ -80,4 +84,4 @@ def tune_head_penalty(
         val_rows, val_acc = (val[penalty].scored, val[penalty].accuracy) if val else (0, None)
         return Decimal(penalty), train[penalty].scored, val_rows, train[penalty].mean_loss + decay, val_acc, penalty == best
 
-    return spark.createDataFrame([summary(penalty) for penalty in ascending], TUNING_SCHEMA)
+    return literal_table(spark, map(summary, ascending), TUNING_SCHEMA)

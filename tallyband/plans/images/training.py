@@ -22,14 +22,17 @@ from tallyband.learning.scoring import as_matrix, classification_metrics, score
 from tallyband.learning.vocabulary import sorted_names
 from tallyband.plans.images.catalogue import with_labels
 from tallyband.plans.images.features import extract_features, map_views
+from tallyband.sources.literal import literal_table
 from tallyband.sources.parquet import replace_partitions
 from tallyband.workspace import cached, materialize
 
 log = logging.getLogger(__name__)
 
-# The head learns on standardised features and can take long steps; the feature layer is only adjusted.
+# A new head learns on standardised features and can take long steps. In fine-tuning, both parts are only adjusted:
+# the layer's rate is a share of the typical size of its weights.
 HEAD_RATE = 0.1
-LAYER_RATE = 0.001
+TUNED_HEAD_RATE = 0.01
+TUNED_LAYER_RATE = 0.001
 
 HISTORY_SCHEMA = (
     "epoch int, train_images bigint, val_images bigint, train_loss double, train_acc double, "
@@ -120,7 +123,7 @@ def _keep_best(
             save_model(spark, model, run.model_path)
     if not best_epoch:
         log.warning("no epoch classified a validation image correctly, so no model was saved")
-    return spark.createDataFrame(history, HISTORY_SCHEMA).withColumn("is_best", F.col("epoch") == best_epoch)
+    return literal_table(spark, history, HISTORY_SCHEMA).withColumn("is_best", F.col("epoch") == best_epoch)
 
 
 def train_image_classifier(files: DataFrame, network: Network, run: Training) -> DataFrame:
@@ -151,11 +154,13 @@ def fine_tune_whole_network(files: DataFrame, layer: PatchLayer, run: Training,
 
     The head is first trained alone for ``head_epochs``, so that its early errors do not distort the layer.
     """
+    if not isinstance(layer, PatchLayer):
+        raise TypeError("only a saved model's own feature layer can be trained; an ONNX network stays frozen")
     warm_up = replace(run, schedule=replace(run.schedule, epochs=head_epochs))
     views = _freeze(files, layer, warm_up)
     *_, (head_weights, _, _) = _head_epochs(views, warm_up)
     network = NetworkWeights(views.head, layer.weight.shape)
-    rates = np.where(np.arange(network.size) < views.head.size, HEAD_RATE / 10, LAYER_RATE)
+    rates = np.where(np.arange(network.size) < views.head.size, TUNED_HEAD_RATE, TUNED_LAYER_RATE * layer.weight.std())
 
     images = files.select("file_path", "file_bytes")
     train_files = images.join(views.train.where(F.col("epoch") == 1).select("file_path", "label"), "file_path")

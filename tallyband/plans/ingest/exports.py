@@ -1,4 +1,4 @@
-"""The ingestion jobs. Each reads every file once, and writes what it could not use beside what it could."""
+"""The ingestion jobs. Given a schema, each reads every file once. It writes what it could not use beside what it could."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from tallyband.operators.filters import filter_present
 from tallyband.sources import csv_files, sqlite_files
+from tallyband.sources.files import schema_from_rows
 from tallyband.sources.parquet import write_table
 from tallyband.workspace import cached
 
@@ -35,22 +36,29 @@ def list_source_tables(files: DataFrame, output_dir: str) -> DataFrame:
         return write_table(filter_present(listed, "table_name").drop("problem"), f"{output_dir}/tables")
 
 
-def ingest_sqlite(files: DataFrame, table: str, schema: str, output_dir: str) -> DataFrame:
-    """Write and return the ``rows`` of ``table`` in all ``.db`` files.
+def ingest_sqlite(files: DataFrame, table: str, schema: str | None, output_dir: str) -> DataFrame:
+    """Write and return the ``rows`` of ``table`` in all ``.db`` files, typed by ``schema`` or else as declared.
 
     Files that are unreadable or lack the table go to ``problems``.
     """
-    with cached(sqlite_files.read_table(with_suffix(files, ".db"), table, StructType.fromDDL(schema))) as chunks:
+    databases = with_suffix(files, ".db")
+    columns = StructType.fromDDL(schema) if schema else sqlite_files.declared_schema(databases, table)
+    with cached(sqlite_files.read_table(databases, table, columns)) as chunks:
         _report_problems(chunks, output_dir)
         return write_table(chunks.select("file_path", F.inline("rows")), f"{output_dir}/rows")
 
 
-def ingest_csv(files: DataFrame, schema: str, output_dir: str) -> DataFrame:
-    """Write and return the typed ``rows`` of all ``.csv`` files.
+def _inferred_schema(exports: DataFrame) -> StructType:
+    return schema_from_rows(csv_files.infer_csv_schema(exports).select("column_name", "inferred_type").sort("column_name"))
+
+
+def ingest_csv(files: DataFrame, schema: str | None, output_dir: str) -> DataFrame:
+    """Write and return the ``rows`` of all ``.csv`` files, typed by ``schema`` or else by inference.
 
     Records with too few or too many fields go to ``quarantine``, with their file and their number in it.
     """
-    with cached(csv_files.read_records(with_suffix(files, ".csv"))) as records:
-        rows = csv_files.typed_rows(records, StructType.fromDDL(schema))
+    exports = with_suffix(files, ".csv")
+    columns = StructType.fromDDL(schema) if schema else _inferred_schema(exports)
+    with cached(csv_files.read_records(exports)) as records:
         write_table(records.where(~F.col("is_whole")).drop("is_whole"), f"{output_dir}/quarantine")
-        return write_table(rows, f"{output_dir}/rows")
+        return write_table(csv_files.typed_rows(records, columns), f"{output_dir}/rows")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyband.operators.filters import filter_present
 from tallyband.plans.sales.feeds import LINE_KEY, RECEIPT_KEY, typed_sales
+from tallyband.sources.literal import literal_table
 from tallyband.workspace import materialize
 
 PRODUCT_SETS_SCHEMA = "products array<string>, set_size int, receipts bigint, support double"
@@ -25,7 +26,7 @@ def frequent_product_sets(detail: DataFrame, min_support: float = 0.002, min_rec
     receipts, mined = baskets.agg(F.count("*"), F.count_if(has_pair)).first()
     needed = max(math.ceil(Fraction(str(min_support)) * receipts), min_receipts, 1)
     if mined < needed:
-        return detail.sparkSession.createDataFrame([], PRODUCT_SETS_SCHEMA)
+        return literal_table(detail.sparkSession, [], PRODUCT_SETS_SCHEMA)
     # The miner takes a share and multiplies it out again; half a receipt of slack keeps the count exact.
     model = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / mined).fit(baskets.where(has_pair))
     return model.freqItemsets.where(has_pair).select(

@@ -68,7 +68,7 @@ def sum_by_product(rows: DataFrame, amount: str) -> DataFrame:
 
 def join_product_totals(sales: DataFrame, discounts: DataFrame) -> DataFrame:
     """Left-join two results of :func:`sum_by_product`. Each key is unique, and both are already partitioned by it."""
-    return sales.join(discounts.hint("shuffle_hash"), PRODUCT_KEY, "left")
+    return sales.join(discounts, PRODUCT_KEY, "left")
 
 
 def product_totals(detail: DataFrame, promotion: DataFrame) -> DataFrame:

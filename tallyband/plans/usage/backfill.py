@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 
 # In the order in which they must run; each writes the subfolder of its name.
 JOBS = ("daily", "timeband")
+DAYS_PER_STEP = 14
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,7 @@ class Backfill:
     first_day: str | dt.date | None = None
     last_day: str | dt.date | None = None
 
-    def run(self, days_per_step: int = 14, max_steps: int | None = None) -> list[tuple[str, list[str]]]:
+    def run(self, days_per_step: int = DAYS_PER_STEP, max_steps: int | None = None) -> list[tuple[str, list[str]]]:
         """Do what is not yet finished, stopping early after ``max_steps``; return each step's job and days.
 
         A step is one job over several days, which share one scan of its input. Its days are recorded only after its

@@ -38,7 +38,7 @@ def publish_daily(usage: DataFrame, days: Days, output_path: str, max_files: int
 
 
 def run_daily_job(
-    spark: SparkSession, day: str, input_path: str, output_path: str, max_files: int = MAX_FILES_PER_PARTITION
+    spark: SparkSession, day: str | dt.date, input_path: str, output_path: str, max_files: int = MAX_FILES_PER_PARTITION
 ) -> DataFrame:
     """Build one day of the daily category table from the daily feed."""
     return publish_daily(scan_day_partition(spark, input_path, day, "partition_date"), [day], output_path, max_files)

@@ -18,7 +18,7 @@ from tallyband.functions.dates import (
     parse_day,
     timeband,
 )
-from tallyband.operators.columns import require_columns
+from tallyband.operators.columns import require_columns, with_computed
 from tallyband.operators.filters import filter_day_prefix, filter_positive, filter_present
 
 DAY = "event_partition_date"
@@ -123,4 +123,4 @@ def events_of_days(events: DataFrame, days: Days | None = None) -> DataFrame:
 def timed_events(events: DataFrame) -> DataFrame:
     """The counted events with a number and a real start time, which is given as ``start_second``."""
     start = epoch_seconds(compact_timestamp(F.col("starttime")))
-    return filter_present(counted_events(events).withColumn("start_second", start), "mobile_no", "start_second")
+    return filter_present(with_computed(counted_events(events), "start_second", start), "mobile_no", "start_second")

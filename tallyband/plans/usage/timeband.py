@@ -1,5 +1,7 @@
 """The time-band job: usage per number, app category and part of the day, beside the daily totals."""
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,16 +42,26 @@ def pick_priority() -> Column:
     return F.min("priority").alias("priority")
 
 
-def sum_bands(rows: DataFrame, measures: list[str]) -> DataFrame:
+def _sort_prefix(keys: list[str]) -> Column:
+    """A first key that speeds up sorting: Spark compares eight leading bytes, and mobile numbers all start alike."""
+    return F.xxhash64(*keys).alias("_prefix")
+
+
+def sum_bands(subtotals: DataFrame) -> DataFrame:
     """A priority and the five totals per band key."""
-    bands = rows.groupBy(BAND_KEY).agg(pick_priority(), *sum_totals(measures))
+    bands = subtotals.groupBy(_sort_prefix(BAND_KEY), *BAND_KEY).agg(pick_priority(), *sum_totals(TOTALS))
     return bands.select("mobile_no", "category_level", "category_name", "priority", *TOTALS, "timeband", DAY)
 
 
 def sum_timeband_usage(events: DataFrame, categories: DataFrame, days: Days | None = None) -> DataFrame:
-    """Event totals per number, category, time band and day, for the given days or every real day."""
-    categorised = join_categories(events_of_days(events, days), categories)
-    return sum_bands(unpivot_levels(categorised, MASTER_LEVELS), BAND_MEASURES)
+    """Event totals per number, category, time band and day, for the given days or every real day.
+
+    Events are first summed per app, which leaves even the busiest number one row per app and band. Those narrow
+    rows are brought together per band, so the four times as many category rows need no shuffle.
+    """
+    band = ["mobile_no", DAY, "timeband"]
+    apps = events_of_days(events, days).groupBy(*band, "application").agg(*sum_totals(BAND_MEASURES))
+    return sum_bands(unpivot_levels(join_categories(apps.repartition(*band), categories), MASTER_LEVELS))
 
 
 def suffixed_daily_totals(daily: DataFrame) -> DataFrame:
@@ -70,8 +82,10 @@ def join_daily_totals(bands: DataFrame, daily: DataFrame, match_level: bool = Fa
         keys.append("category_level")
     else:
         totals = totals.drop("category_level")
+    # Both sides grow with the subscribers, so neither is ever broadcast.
+    left, right = (side.select("*", _sort_prefix(keys)).hint("merge") for side in (bands, totals))
     leading = ["subscription_identifier", "mobile_no", "category_level", "category_name", "priority"]
-    return bands.join(totals.hint("merge"), keys).select(*leading, *TOTALS, *DAILY_TOTALS, "timeband", DAY)
+    return left.join(right, ["_prefix", *keys]).select(*leading, *TOTALS, *DAILY_TOTALS, "timeband", DAY)
 
 
 def app_category_timeband(
@@ -94,7 +108,7 @@ def publish_timeband(
 
 def run_timeband_job(
     spark: SparkSession,
-    day: str,
+    day: str | dt.date,
     events_path: str,
     categories_path: str,
     daily_path: str,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyband.sources.folders import Folder
+from tallyband.sources.literal import literal_table
 from tallyband.sources.parquet import MAX_FILES_PER_PARTITION
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -61,7 +62,7 @@ def compact_table(
         (value, sizes[value].rows if value in sizes else 0, len(files_before[value]), len(table.entries(name)))
         for value, name in folders.items()
     ]
-    return spark.createDataFrame(report, f"{partition_by} string, row_count bigint, files_before int, files_after int")
+    return literal_table(spark, report, f"{partition_by} string, row_count bigint, files_before int, files_after int")
 
 
 def _partition_value(folder_name: str) -> str | None:

@@ -1,19 +1,20 @@
 """Tables of whole files, one row of ``file_path`` and ``file_bytes`` each, and running a reader over them."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from tallyband.operators.columns import require_columns
 from tallyband.sources.folders import Folder
-from tallyband.sources.parquet import scan_parquet
+from tallyband.sources.parquet import scan_parquet, spread_over_cores
 
 FILE_KINDS = {"file_path": "text", "file_bytes": "bytes"}
+MAX_COLUMNS = 10_000
 
 
 def _unescaped_path(uri: Column) -> Column:
@@ -33,34 +34,35 @@ def scan_folder(spark: SparkSession, root: str) -> DataFrame:
 
 
 def open_files(spark: SparkSession, source: str) -> DataFrame:
-    """A table of files if ``source`` ends in ``.parquet``, or else the files of that folder.
+    """A table of files if ``source`` ends in ``.parquet``, or else the files of that folder."""
+    if source.rstrip("/").endswith(".parquet"):
+        return spread_over_cores(require_columns(scan_parquet(spark, source), source, FILE_KINDS), "file_path")
+    return scan_folder(spark, source)
 
-    Reading a file costs far more than scanning its bytes, so an input with fewer splits than cores is spread out.
-    """
-    if not source.rstrip("/").endswith(".parquet"):
-        return scan_folder(spark, source)
-    files = require_columns(scan_parquet(spark, source), source, FILE_KINDS)
-    cores = spark.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_path") if files.rdd.getNumPartitions() < cores else files
+
+def schema_from_rows(columns: DataFrame) -> StructType:
+    """The schema that rows of a column name and a type name describe, as found in a set of files."""
+    found = columns.take(MAX_COLUMNS + 1)
+    if not 0 < len(found) <= MAX_COLUMNS:
+        raise ValueError(f"the files must have from 1 to {MAX_COLUMNS} columns between them to make one table")
+    schema = StructType()
+    for name, type_name in found:
+        schema.add(name, DataType.fromDDL(type_name))
+    return schema
 
 
 def read_each_file(
-    files: DataFrame,
-    schema: StructType | str,
-    read: Callable[[str, bytes | None], Iterable],
-    batch_rows: int,
-    finish: Callable[[Sequence], Iterable[tuple]] = iter,
+    files: DataFrame, schema: StructType | str, read: Callable[[str, bytes | None], Iterable[tuple]], batch_rows: int
 ) -> DataFrame:
     """Replace each file's bytes by the rows that ``read(file_path, file_bytes)`` yields, as tuples of ``schema``.
 
-    The other columns of ``files`` are repeated on each of its rows. A task holds at most ``batch_rows`` results at
-    a time. ``finish`` can turn each such batch of results into their rows, for work that is faster in batches.
+    The other columns of ``files`` are repeated on each of its rows. A task holds at most ``batch_rows`` rows at a time.
     """
     added = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     carried = require_columns(files, "files", FILE_KINDS).drop("file_bytes").schema
     arrow_types = to_arrow_schema(added).types
 
-    def results(batch: pa.RecordBatch) -> Iterator[tuple[int, object]]:
+    def results(batch: pa.RecordBatch) -> Iterator[tuple[int, tuple]]:
         for position, (path, data) in enumerate(zip(batch["file_path"], batch["file_bytes"])):
             for result in read(path.as_py(), data.as_py()):
                 yield position, result
@@ -68,9 +70,9 @@ def read_each_file(
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in batched(results(batch), batch_rows):
-                positions, values = zip(*chunk)
+                positions, rows = zip(*chunk)
                 old = [batch[name].take(pa.array(positions)) for name in carried.names]
-                new = [pa.array(column, kind) for column, kind in zip(zip(*finish(values)), arrow_types, strict=True)]
+                new = [pa.array(column, kind) for column, kind in zip(zip(*rows), arrow_types, strict=True)]
                 yield pa.record_batch(old + new, names=carried.names + added.names)
 
     return files.mapInArrow(read_batches, StructType([*carried, *added]))

@@ -32,6 +32,12 @@ def scan_day_partition(spark: SparkSession, path: str, day: str | dt.date, colum
     return require_columns(scan_parquet(spark, path), path, {column: "day"}).where(F.col(column) == wanted)
 
 
+def spread_over_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Deal out a scan with fewer splits than cores by a unique ``key``. For rows that cost far more than their bytes."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a new table and return it as stored. A path that is already in use is refused."""
     df.write.mode("errorifexists").parquet(path)

@@ -15,11 +15,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
-from tallyband.sources.files import read_each_file
+from tallyband.sources.files import read_each_file, schema_from_rows
 
 # The SQLite storage classes that fit each Spark type.
 STORAGE_CLASSES = {"bigint": ["integer"], "double": ["integer", "real"], "string": ["text"], "binary": ["blob"]}
 
+# The first of these parts that a declared type contains decides its Spark type.
+DECLARED_TYPES = {
+    "INT": "bigint",
+    **dict.fromkeys(["CHAR", "CLOB", "TEXT"], "string"),
+    "BLOB": "binary",
+    **dict.fromkeys(["REAL", "FLOA", "DOUB", "NUMERIC", "DECIMAL"], "double"),
+    "BOOL": "bigint",
+}
+
 # Where the header says how a file is journalled, and the two settings. A copy in memory cannot use a log.
 JOURNAL_BYTES = slice(18, 20)
 WRITE_AHEAD_LOG, ROLLBACK_JOURNAL = b"\x02\x02", b"\x01\x01"
@@ -97,6 +106,28 @@ def list_tables(files: DataFrame) -> DataFrame:
     return read_each_file(files.select("file_path", "file_bytes"), "table_name string, problem string", read, ROWS_PER_CHUNK)
 
 
+def _declared_type(declaration: str) -> str:
+    """The Spark type for a column's declared type, by SQLite's rules of affinity; text where those leave it open."""
+    return next((kind for part, kind in DECLARED_TYPES.items() if part in declaration.upper()), "string")
+
+
+def declared_schema(files: DataFrame, table: str) -> StructType:
+    """All columns that the files declare for ``table``, in their usual order, each with its most common type."""
+
+    def read(_path: str, data: bytes | None) -> list[tuple]:
+        try:
+            with _open_bytes(data) as database:
+                columns = database.execute("SELECT name, type, cid FROM pragma_table_xinfo(?)", [table]).fetchall()
+                is_table = table in _table_names(database)
+        except UNREADABLE:
+            return []
+        return [(name, _declared_type(declared), position) for name, declared, position in columns if is_table]
+
+    declared = read_each_file(files, "name string, type string, position int", read, ROWS_PER_CHUNK)
+    columns = declared.groupBy("name").agg(F.mode("type", deterministic=True), F.avg("position").alias("position"))
+    return schema_from_rows(columns.orderBy("position", "name").drop("position"))
+
+
 def read_table(files: DataFrame, table: str, schema: StructType) -> DataFrame:
     """Each file's ``table`` as chunks of ``rows``, or its ``problem``. A file gives all of its rows or none.
 

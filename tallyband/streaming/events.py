@@ -3,13 +3,15 @@
 All three expect the batches to come in order of ``loaded_at``. Within a batch any order will do.
 """
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyband.functions.dates import as_instant, compact_timestamp, from_epoch_seconds
+from tallyband.operators.columns import with_computed
 from tallyband.operators.sequences import first_reaching
 from tallyband.plans.usage.feeds import counted_events, timed_events
 from tallyband.sources.incremental import DELIVERY, IncrementalTable, store_delivery
@@ -27,21 +29,21 @@ HOURLY_SCHEMA = "hour_start timestamp_ntz, application bigint, " + ", ".join(f"{
 ALERTS_SCHEMA = "mobile_no string, usage_date date, allowance_byte bigint, reached_at timestamp_ntz"
 
 
-def _untimely(allowed_seconds: int) -> Column:
-    """Why an event did not arrive within the allowance after its start, or null. This depends on the row alone."""
-    delay = (F.col("loaded_at") - compact_timestamp(F.col("starttime"))).cast("decimal(18,6)")
-    return F.when(delay.isNull(), "bad_start").when(delay < 0, "too_early").when(delay > allowed_seconds, "too_late")
-
-
 def _split_by_delay(events: DataFrame, allowed_seconds: int) -> tuple[DataFrame, DataFrame]:
     """The timely events, with a watermark on ``started``, and the others with their ``reason``.
 
-    A timely event starts at most the allowance before it arrives, and every earlier event started before it arrived.
+    Whether an event is timely depends on its own row alone: it started at most the allowance before it arrived.
     So the watermark never overtakes an event that is still to come; it only ends state that cannot change.
     """
-    reason = _untimely(allowed_seconds)
-    timely = events.where(reason.isNull()).withColumn("started", as_instant(compact_timestamp(F.col("starttime"))))
-    others = events.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    timed = with_computed(events, "started", compact_timestamp(F.col("starttime")))
+    delay = F.col("loaded_at") - F.col("started")
+    reason = (
+        F.when(delay.isNull(), "bad_start")
+        .when(delay < dt.timedelta(0), "too_early")
+        .when(delay > dt.timedelta(seconds=allowed_seconds), "too_late")
+    )
+    timely = timed.where(reason.isNull()).withColumn("started", as_instant(F.col("started")))
+    others = timed.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("started")
     return timely.withWatermark("started", f"{allowed_seconds + WATERMARK_MARGIN} seconds"), others
 
 

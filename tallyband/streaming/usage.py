@@ -30,7 +30,7 @@ def daily_usage_table(path: str) -> IncrementalTable:
 
 def timeband_usage_table(path: str) -> IncrementalTable:
     """Usage per number, category, time band and day."""
-    return IncrementalTable(path, BANDS_SCHEMA, DAY, lambda subtotals: sum_bands(subtotals, TOTALS))
+    return IncrementalTable(path, BANDS_SCHEMA, DAY, sum_bands)
 
 
 def start_daily_usage(usage: DataFrame, table_path: str, interval: str | None = None) -> list[StreamingQuery]:
