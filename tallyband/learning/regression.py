@@ -9,14 +9,20 @@ from pyspark.sql import functions as F
 from tallyband.functions.vectors import class_index
 from tallyband.learning.models import LinearHead
 
+# MLlib's default tolerance stops up to a millionth above the minimum, which tuning reports as a result.
+TOLERANCE = 1e-8
+MAX_ITERATIONS = 1000
 
-def fit_head(train: DataFrame, classes: tuple[str, ...], width: int, penalty: float, max_iter: int = 500) -> LinearHead:
+
+def fit_head(train: DataFrame, classes: tuple[str, ...], width: int, penalty: float) -> LinearHead:
     """Minimise the mean cross-entropy plus ``penalty / 2`` times the squared weights, on unscaled ``features``."""
     if len(classes) == 1:
         return LinearHead(classes, np.zeros((1, width), np.float32), np.zeros(1, np.float32))
     label = class_index(F.col("class_name"), F.lit(list(classes)))
     examples = train.select(label.alias("label"), array_to_vector("features").alias("features"))
-    regression = LogisticRegression(family="multinomial", regParam=penalty, standardization=False, maxIter=max_iter)
+    regression = LogisticRegression(
+        family="multinomial", regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
+    )
     fitted = regression.fit(examples)
     weight = np.ascontiguousarray(fitted.coefficientMatrix.toArray(), np.float32)
     return LinearHead(classes, weight, np.float32(fitted.interceptVector.toArray()))

@@ -12,20 +12,27 @@ MAX_BROADCAST_NODES = 1_000_000
 STEPS_PER_TEST = 4
 
 
-def _walk(nodes: DataFrame, edges: DataFrame, node_count: int, damping: float) -> DataFrame:
+def _jumps(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The share of each node's score that leaves it by a random ``jump``."""
+    senders = edges.select(F.col("source").alias("node"), F.lit(1 - damping).alias("jump")).distinct()
+    return nodes.select("node").join(senders, "node", "left").fillna({"jump": 1.0})
+
+
+def _walk(jumps: DataFrame, edges: DataFrame, damping: float, node_count: int, kept: float) -> DataFrame:
     """The ``share`` of its score that each ``node`` sends to each ``target`` in one step.
 
     Random jumps pass through one extra node, the null one, which deals them out evenly. So a step needs no total
-    over all nodes, and the real nodes end up with the same scores relative to each other.
+    over all nodes, and the real nodes end up with the same scores relative to each other. The extra node holds back
+    the share ``kept``, or the scores would swing between it and the others.
     """
     weighed = with_group_totals(edges, "source", "target", {"outgoing": (F.sum, F.col("weight"))})
-    links = weighed.select("source", "target", damping * F.col("weight") / F.col("outgoing"))
-    senders = edges.select(F.col("source").alias("node"), F.lit(1 - damping).alias("jump")).distinct()
-    jumps = nodes.join(senders, "node", "left").select("node", F.lit(None), F.coalesce("jump", F.lit(1.0)))
-    # The extra node keeps some of its score, or a graph with few edges would swing between it and all others.
-    stays = nodes.limit(1).select(F.lit(None), F.lit(None), F.lit(1 - damping))
-    landings = nodes.select(F.lit(None), "node", F.lit(damping / node_count))
-    return union_by_position(links, jumps, stays, landings).toDF("node", "target", "share")
+    extra = F.lit(None)
+    return union_by_position(
+        weighed.select("source", "target", damping * F.col("weight") / F.col("outgoing")),
+        jumps.select("node", extra, "jump"),
+        jumps.select(extra, "node", F.lit((1 - kept) / node_count)),
+        edges.sparkSession.range(1, numPartitions=1).select(extra, extra, F.lit(kept)),
+    ).toDF("node", "target", "share")
 
 
 def _distance(scores: DataFrame, others: DataFrame) -> float:
@@ -41,11 +48,12 @@ def pagerank(
     Random jumps, and the score of nodes without outgoing edges, are spread evenly over all nodes. The iteration
     ends when a step moves less than ``tolerance`` of the total score.
     """
-    node_count = nodes.count()
-    scores = nodes.select("node", F.lit(1 / max(node_count, 1)).alias("score"))
-    if node_count == 0:
+    jumps = checkpoint(_jumps(nodes, edges, damping))
+    node_count, mean_jump = jumps.agg(F.count("*"), F.avg("jump")).first()
+    scores = jumps.select("node", F.lit(1 / max(node_count, 1)).alias("score"))
+    if node_count == 0 or mean_jump == 1:
         return scores
-    walk = checkpoint(_walk(nodes, edges, node_count, damping))
+    walk = checkpoint(_walk(jumps, edges, damping, node_count, kept=min(mean_jump, 0.5)))
 
     def step(before: DataFrame) -> DataFrame:
         held = before.toDF("holder", "score").hint("broadcast" if node_count <= MAX_BROADCAST_NODES else "merge")

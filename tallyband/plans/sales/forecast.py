@@ -11,7 +11,7 @@ from tallyband.plans.sales.feeds import LOCATION_DAY
 
 # A day's weight in a location's level halves with every so many days of age.
 HALF_LIFE_DAYS = 14
-# A day counts as at most this many typical days, so that one mistyped amount cannot carry a forecast.
+# A day beyond this many typical days is taken for a mistyped amount or a one-off, and counts as typical.
 MAX_RELATIVE_NET = 4.0
 # A weekday starts from this many ordinary days, so that one without history is forecast as ordinary.
 PRIOR_DAYS = 2
@@ -27,11 +27,12 @@ def _history(days: DataFrame, cutoff: dt.date) -> DataFrame:
 def forecast_net_sales(days: DataFrame, cutoff: str | dt.date, horizon: int = 7) -> DataFrame:
     """Forecast the ``horizon`` days after ``cutoff`` from the daily nets up to it, beside the actual nets."""
     last_day, location, weekday = parse_day(cutoff), Window.partitionBy("location_id"), F.weekday("sales_date")
-    relative = F.coalesce(F.try_divide("net", "typical"), F.lit(0.0))
+    ratio = F.try_divide("net", "typical")
+    relative = F.when(F.abs(ratio) <= MAX_RELATIVE_NET, ratio).otherwise(1.0)
     history = (
         _history(days, last_day)
         .withColumn("typical", F.median(F.abs("net")).over(location))
-        .withColumn("relative", F.greatest(F.least(relative, F.lit(MAX_RELATIVE_NET)), F.lit(-MAX_RELATIVE_NET)))
+        .withColumn("relative", relative)
         .withColumn("weight", F.pow(0.5, F.datediff(F.max("sales_date").over(location), "sales_date") / HALF_LIFE_DAYS))
     )
     sizes = [F.sum(F.when(weekday == day, F.abs("relative")).otherwise(0)) + PRIOR_DAYS for day in WEEKDAYS]
