@@ -1,6 +1,6 @@
 """The jobs as a scheduler runs them: paths and settings in, tables out.
 
-A ``source`` of files is a folder, or a Parquet table of ``file_path`` and ``file_bytes`` whose name ends in ``.parquet``.
+A ``source`` of files is a folder, or a ``.parquet`` table with the columns ``file_path`` and ``file_bytes``.
 """
 
 import datetime as dt
@@ -14,11 +14,12 @@ from tallyband.imaging.networks import Network
 from tallyband.imaging.views import VIEW_SIZE
 from tallyband.learning.descent import Schedule
 from tallyband.learning.models import load_model, load_onnx_network, scan_models
+from tallyband.plans.audience import clusters, inactivity, reach, recommendations
 from tallyband.plans.catalog import QUERIES
 from tallyband.plans.heads import training as head_training
 from tallyband.plans.images import catalogue, features, training
 from tallyband.plans.ingest import exports
-from tallyband.plans.sales import net_sales, upsert
+from tallyband.plans.sales import forecast, net_sales, upsert
 from tallyband.plans.sales.feeds import AMOUNT_COLUMNS, validate_sales_feeds
 from tallyband.plans.usage import daily, landing, merges, timeband
 from tallyband.plans.usage.backfill import DAYS_PER_STEP, Backfill
@@ -152,6 +153,31 @@ def merge_category_edits(spark: SparkSession, delivery: int, edits: str, table:
     merges.merge_category_edits(scan_parquet(spark, edits), delivery, table, quarantine)
 
 
+@_command
+def rolling_reach(spark: SparkSession, usage: str, sketches: str, days: int = 7, output: str | None = None) -> None:
+    """Store audience sketches for the days in a feed, and estimate reach from all stored sketches."""
+    _deliver(reach.rolling_reach(reach.store_audience_sketches(scan_parquet(spark, usage), sketches), days), output)
+
+
+@_command
+def cluster_numbers(spark: SparkSession, usage: str, output_dir: str, count: int = 6, seed: int = 0) -> None:
+    """Group numbers by how they divide their time among the broad categories."""
+    numbers = clusters.subscriber_usage_clusters(scan_parquet(spark, usage), f"{output_dir}/centres", count, seed=seed)
+    write_table(numbers, f"{output_dir}/numbers")
+
+
+@_command
+def predict_inactivity(spark: SparkSession, cutoff: dt.date, usage: str, output_dir: str) -> None:
+    """Predict which subscriptions will be silent in the week after a day."""
+    inactivity.run_inactivity_job(scan_parquet(spark, usage), cutoff, output_dir)
+
+
+@_command
+def recommend(spark: SparkSession, cutoff: dt.date, usage: str, output: str, count: int = 5) -> None:
+    """Recommend to each number categories that it had not used up to a day."""
+    write_table(recommendations.recommend_categories(scan_parquet(spark, usage), cutoff, count), output)
+
+
 @_command
 def product_sales(spark: SparkSession, detail: str, promotion: str, output: str, count_once: bool = False) -> None:
     """Write line-matched net sales per location, day and product."""
@@ -176,6 +202,12 @@ def merge_sales(spark: SparkSession, delivery: int, detail: str, promotion: str,
     upsert.merge_sales(*_scan(spark, detail, promotion), delivery, table, quarantine)
 
 
+@_command
+def forecast_sales(spark: SparkSession, cutoff: dt.date, detail: str, promotion: str, output_dir: str) -> None:
+    """Forecast each location's net sales for the week after a day."""
+    forecast.run_forecast_job(*_scan(spark, detail, promotion), cutoff, output_dir)
+
+
 @_command
 def list_tables(spark: SparkSession, source: str, output_dir: str) -> None:
     """List the tables in many SQLite files."""
@@ -209,7 +241,8 @@ def catalogue_images(spark: SparkSession, source: str, output: str | None = None
 @_command
 def extract_features(spark: SparkSession, source: str, network: str, output: str, name: str = "classifier") -> None:
     """Store each image's features. The network is an .onnx file, or a model table that has the named model."""
-    features.store_results(features.extract_features(open_files(spark, source), *_network(spark, network, name)), output)
+    extracted = features.extract_features(open_files(spark, source), *_network(spark, network, name))
+    features.store_results(extracted, output)
 
 
 @_command
@@ -326,4 +359,5 @@ def stream_classify_images(
 ) -> None:
     """Classify the images in arriving tables of files."""
     model = load_model(scan_models(spark, models), name)
-    await_streams(image_streams.start_classification(read_arrivals(spark, inbox, "image_files"), model, table, interval))
+    files = read_arrivals(spark, inbox, "image_files")
+    await_streams(image_streams.start_classification(files, model, table, interval))

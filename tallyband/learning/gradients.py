@@ -74,7 +74,8 @@ class NetworkWeights:
         _, layer = self.as_parts(weights)
         patches = [layer.patches(tensor) for tensor in tensors]
         responses = np.stack([layer.responses(image) for image in patches])
-        loss, correct, by_head, by_features = self.head.gradient(weights[: self.head.size], responses.mean(axis=1), labels)
+        head_weights, features = weights[: self.head.size], responses.mean(axis=1)
+        loss, correct, by_head, by_features = self.head.gradient(head_weights, features, labels)
         by_responses = (responses > 0) * np.float32(by_features[:, None] / responses.shape[1])
         by_filters = sum(errors.T @ image for errors, image in zip(by_responses, patches))
         return loss, correct, np.concatenate([by_head, by_filters.ravel(), by_responses.sum(axis=(0, 1))])

@@ -35,7 +35,8 @@ def logits(features: Column, head: LinearHead) -> Column:
 def with_logits(items: DataFrame, heads: Mapping[str, LinearHead]) -> DataFrame:
     """One row per item and named head, from one scan, with ``model_name``, its ``classes`` and the ``logits``."""
     outputs = [
-        F.struct(F.lit(name), F.lit(list(head.classes)), logits(F.col("features"), head)) for name, head in heads.items()
+        F.struct(F.lit(name), F.lit(list(head.classes)), logits(F.col("features"), head))
+        for name, head in heads.items()
     ]
     typed = F.array(outputs).cast("array<struct<model_name: string, classes: array<string>, logits: array<double>>>")
     return items.select("*", F.inline(typed)).drop("features")

@@ -39,7 +39,8 @@ def _from_both_ends(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """True if every node that has a smaller neighbour has no other."""
-    nodes = _from_both_ends(links).groupBy("centre").agg(F.min("neighbour").alias("least"), F.count("*").alias("degree"))
+    by_node = _from_both_ends(links).groupBy("centre")
+    nodes = by_node.agg(F.min("neighbour").alias("least"), F.count("*").alias("degree"))
     return nodes.where((F.col("least") < F.col("centre")) & (F.col("degree") > 1)).isEmpty()
 
 

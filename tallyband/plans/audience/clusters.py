@@ -1,7 +1,5 @@
 """Groups of numbers that divide their time among the broad categories in a similar way."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -13,6 +11,7 @@ from tallyband.operators.filters import filter_present
 from tallyband.plans.usage.feeds import counted_usage
 from tallyband.sources.literal import literal_table
 from tallyband.sources.parquet import write_table
+from tallyband.threads import map_in_threads
 from tallyband.workspace import cached, materialize
 
 MAX_BROAD_CATEGORIES = 4096
@@ -33,10 +32,13 @@ def _profiles(seconds: DataFrame, categories: tuple[str, ...]) -> DataFrame:
 
 def _best_of_starts(points: DataFrame, clusters: int, starts: int, seed: int) -> KMeansModel:
     """Of several k-means runs, made side by side, the tightest among those that use the most clusters."""
-    estimators = [KMeans(k=clusters, seed=seed + start, tol=1e-3, predictionCol="cluster_id") for start in range(starts)]
-    with cached(points) as kept, ThreadPoolExecutor(starts) as pool:
-        models = list(pool.map(lambda estimator: estimator.fit(kept), estimators))
-        return min(models, key=lambda model: (-sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost))
+
+    def fit(start: int) -> KMeansModel:
+        return KMeans(k=clusters, seed=seed + start, tol=1e-3, predictionCol="cluster_id").fit(points)
+
+    with cached(points):
+        models = map_in_threads(points.sparkSession, fit, range(starts), starts)
+        return max(models, key=lambda model: (sum(map(bool, model.summary.clusterSizes)), -model.summary.trainingCost))
 
 
 def subscriber_usage_clusters(

@@ -25,7 +25,8 @@ SUBSCRIBER_TIMEBAND_PROFILE = f"""{WITH_USAGE}, numbers AS (
         sum(if(timeband = 'Night', duration_sec, 0))::BIGINT AS night_sec
     FROM counted_events WHERE msisdn IS NOT NULL GROUP BY ALL
 )
-SELECT * EXCLUDE sums, ['Morning', 'Afternoon', 'Evening', 'Night'][list_position(sums, list_max(sums))] AS main_timeband,
+SELECT * EXCLUDE sums,
+    ['Morning', 'Afternoon', 'Evening', 'Night'][list_position(sums, list_max(sums))] AS main_timeband,
     list_max(sums) / list_sum(sums) AS main_share
 FROM (SELECT *, [morning_sec, afternoon_sec, evening_sec, night_sec] AS sums FROM numbers)
 """
@@ -43,7 +44,8 @@ QUALIFY category_rank <= 3
 """
 
 ROLLING_USAGE_FEATURES = f"""{WITH_USAGE}, sums AS (
-    SELECT subscription_identifier, category_level_1 AS category_name, usage_date, sum(total_byte)::BIGINT AS volume_byte
+    SELECT subscription_identifier, category_level_1 AS category_name, usage_date,
+        sum(total_byte)::BIGINT AS volume_byte
     FROM dated_usage GROUP BY ALL
 ), pairs AS (
     SELECT today.*, earlier.volume_byte AS volume, today.usage_date - earlier.usage_date AS age
@@ -141,7 +143,8 @@ WITH RECURSIVE links AS (
     SELECT DISTINCT a.mobile_no, b.mobile_no AS other FROM links a JOIN links b USING (subscription_identifier)
 ), reached AS (
     SELECT * FROM neighbours
-    UNION SELECT reached.mobile_no, neighbours.other FROM reached JOIN neighbours ON reached.other = neighbours.mobile_no
+    UNION
+    SELECT reached.mobile_no, neighbours.other FROM reached JOIN neighbours ON reached.other = neighbours.mobile_no
 ), members AS (
     SELECT mobile_no, min(other) AS group_id FROM reached GROUP BY ALL
 )

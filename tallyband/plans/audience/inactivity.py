@@ -1,6 +1,7 @@
 """Predicting which active subscriptions will fall silent in the coming week."""
 
 import datetime as dt
+import logging
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -11,11 +12,23 @@ from pyspark.sql import functions as F
 from tallyband.functions.dates import parse_day
 from tallyband.operators.filters import filter_present
 from tallyband.plans.usage.feeds import DAY, dated_usage
+from tallyband.sources.literal import literal_table
+from tallyband.sources.parquet import write_table
 from tallyband.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
 WEEK = 7
 PENALTY = 0.02
-FEATURES = ["idle_days", "days_this_week", "days_last_week", "recent_days", "rows_this_week", "rows_last_week", "bytes_this_week"]
+FEATURES = [
+    "idle_days",
+    "days_this_week",
+    "days_last_week",
+    "recent_days",
+    "rows_this_week",
+    "rows_last_week",
+    "bytes_this_week",
+]
 
 
 def describe_subscriptions(usage: DataFrame, cutoff: str | dt.date) -> DataFrame:
@@ -52,7 +65,8 @@ def describe_subscriptions(usage: DataFrame, cutoff: str | dt.date) -> DataFrame
 
 def train_inactivity_model(usage: DataFrame, cutoff: str | dt.date, model_path: str) -> LogisticRegressionModel:
     """Fit a logistic regression on what happened in the week after ``cutoff``, and save it."""
-    examples = checkpoint(describe_subscriptions(usage, cutoff)).withColumn("label", F.col("went_silent").cast("double"))
+    described = checkpoint(describe_subscriptions(usage, cutoff))
+    examples = described.withColumn("label", F.col("went_silent").cast("double"))
     vectors = examples.select("label", array_to_vector(F.array(FEATURES)).alias("features"))
     model = LogisticRegression(family="binomial", regParam=PENALTY, tol=1e-4).fit(vectors)
     model.save(model_path)
@@ -61,7 +75,8 @@ def train_inactivity_model(usage: DataFrame, cutoff: str | dt.date, model_path:
 
 def predict_inactivity(usage: DataFrame, cutoff: str | dt.date, model: LogisticRegressionModel) -> DataFrame:
     """The ``risk`` that each subscription active at ``cutoff`` goes silent, beside what the feed shows so far."""
-    log_odds = sum((F.col(name) * weight for name, weight in zip(FEATURES, model.coefficients.toArray().tolist())), model.intercept)
+    weights = model.coefficients.toArray().tolist()
+    log_odds = model.intercept + sum(F.col(name) * weight for name, weight in zip(FEATURES, weights, strict=True))
     risk = 1 / (1 + F.exp(-log_odds))
     return describe_subscriptions(usage, cutoff).select("subscription_identifier", risk.alias("risk"), "went_silent")
 
@@ -70,3 +85,16 @@ def area_under_roc(predictions: DataFrame) -> float:
     """The chance that a subscription which went silent had a higher risk than one which did not."""
     labelled = predictions.withColumn("label", F.col("went_silent").cast("double"))
     return BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0).evaluate(labelled)
+
+
+def run_inactivity_job(usage: DataFrame, cutoff: str | dt.date, output_dir: str) -> DataFrame:
+    """Learn from the last week whose outcome is known at ``cutoff``, and predict the next one.
+
+    Writes the ``model``, the ``predictions``, which are returned, and their held-out ``quality``.
+    """
+    model = train_inactivity_model(usage, parse_day(cutoff) - dt.timedelta(days=WEEK), f"{output_dir}/model")
+    predictions = write_table(predict_inactivity(usage, cutoff, model), f"{output_dir}/predictions")
+    area = area_under_roc(predictions)
+    log.info("held-out area under the ROC curve: %.3f", area)
+    write_table(literal_table(usage.sparkSession, [(area,)], "area_under_roc double"), f"{output_dir}/quality")
+    return predictions

@@ -1,13 +1,14 @@
 """Features that describe one number or subscription.
 
 Every window here runs over sums per day, half hour or category, never over raw rows. Its size is bounded by the
-calendar and the catalogue, so a number that carries a large part of all traffic weighs no more than that.
+calendar or the category tree, so a number that carries a large part of all traffic weighs no more than that.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyband.functions.dates import TIMEBANDS, from_epoch_seconds
+from tallyband.functions.keys import PREFIX, sort_prefix
 from tallyband.operators.columns import unpivot_levels
 from tallyband.operators.filters import filter_present
 from tallyband.operators.ranking import top_per_group
@@ -83,31 +84,36 @@ def usage_spikes(usage: DataFrame, history: int = 14, min_history_days: int = 5,
 def usage_sessions(events: DataFrame, max_pause: int = 1800) -> DataFrame:
     """Each number's sessions: a new one opens after more than ``max_pause`` seconds in which no event was running.
 
-    Events that start within one slot of ``max_pause`` seconds always share a session, so they are summed per slot
-    and app before anything is put in order.
+    Events that start within one slot of ``max_pause`` seconds always share a session. So they are summed per slot
+    first, which splits a busy number over many tasks, and only the slots are put in order.
     """
     slots = (
         timed_events(events)
-        .groupBy("mobile_no", F.floor(F.col("start_second") / (max_pause + 1)).alias("slot"), "application")
+        .withColumn("slot", F.floor(F.col("start_second") / (max_pause + 1)))
+        .groupBy(sort_prefix("mobile_no", "slot"), "mobile_no", "slot")
         .agg(
             F.min("start_second").alias("start"),
             F.max(F.col("start_second") + F.col("duration_sec")).alias("end"),
             F.count("*").alias("events"),
-            F.sum("volume_byte").alias("volume_byte"),
+            F.sum("volume_byte").alias("volume"),
+            F.collect_set("application").alias("apps"),
         )
+        .withColumn(PREFIX, sort_prefix("mobile_no"))
     )
-    in_order = Window.partitionBy("mobile_no").orderBy("start", "application")
+    in_order = Window.partitionBy(PREFIX, "mobile_no").orderBy("slot")
     pause = F.col("start") - F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    once_per_slot = F.coalesce("position", F.lit(0)) == 0
     return (
         slots.withColumn("opens", pause > max_pause)
         .withColumn("session", F.count_if("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("mobile_no", "session")
+        .select("*", F.posexplode_outer("apps").alias("position", "application"))
+        .groupBy(PREFIX, "mobile_no", "session")
         .agg(
             from_epoch_seconds(F.min("start")).alias("session_start"),
             (F.max("end") - F.min("start")).alias("span_sec"),
-            F.sum("events").alias("event_count"),
+            F.sum(F.when(once_per_slot, F.col("events"))).alias("event_count"),
             F.countDistinct("application").alias("applications"),
-            F.sum("volume_byte").alias("volume_byte"),
+            F.sum(F.when(once_per_slot, F.col("volume"))).alias("volume_byte"),
         )
-        .drop("session")
+        .drop(PREFIX, "session")
     )

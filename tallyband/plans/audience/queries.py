@@ -1,17 +1,21 @@
 """The audience analyses over the tables of a data folder. Models that they save go to the shared folder."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyband.plans.audience import clusters, identity, inactivity, profiles, reach, recommendations, segments, transitions
+from tallyband.plans.audience import (
+    clusters,
+    identity,
+    inactivity,
+    profiles,
+    reach,
+    recommendations,
+    segments,
+    transitions,
+)
 from tallyband.sources.tables import load_table
-from tallyband.workspace import materialize, scratch_path
-
-log = logging.getLogger(__name__)
+from tallyband.workspace import scratch_path
 
-# Models predict from the data up to the later day. The inactivity model learns from the week between the two.
-TRAINING_CUTOFF = "2025-09-28"
+# Models predict from the data up to this day.
 PREDICTION_CUTOFF = "2025-10-05"
 
 
@@ -105,11 +109,7 @@ def subscriber_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_subscriber_inactivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active subscription's risk of a silent week. The held-out area under the ROC curve is logged."""
-    usage = _usage(spark, data_dir)
-    model = inactivity.train_inactivity_model(usage, TRAINING_CUTOFF, scratch_path(spark, "inactivity-model"))
-    predictions = materialize(inactivity.predict_inactivity(usage, PREDICTION_CUTOFF, model), "inactivity")
-    log.info("held-out area under the ROC curve: %.3f", inactivity.area_under_roc(predictions))
-    return predictions
+    return inactivity.run_inactivity_job(_usage(spark, data_dir), PREDICTION_CUTOFF, scratch_path(spark, "inactivity"))
 
 
 def recommend_categories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ def _best_in_block(sets: DataFrame, names: pa.Array, block: slice, similar: np.n
         for numbers in (batch.slice(start, step) for batch in batches for start in range(0, batch.num_rows, step)):
             items = numbers["items"]
             used = np.zeros((len(items), len(names)), bool)
-            used[np.repeat(np.arange(len(items)), pc.list_value_length(items)), pc.index_in(items.flatten(), names)] = True
+            owners = np.repeat(np.arange(len(items)), pc.list_value_length(items))
+            used[owners, pc.index_in(items.flatten(), names)] = True
             # The last digits depend on the order of adding, and must not decide a tie.
             scores = np.where(used[:, block], -np.inf, (used @ similar / used.sum(axis=1, keepdims=True)).round(12))
             best = np.argsort(-scores, axis=1, kind="stable")[:, :count]

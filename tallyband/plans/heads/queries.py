@@ -50,7 +50,8 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes that each saved head confuses on the validation split."""
-    return evaluation.confusion_matrix(_items(spark, data_dir).where(F.col("split") == "val"), _saved_heads(spark, data_dir))
+    validation = _items(spark, data_dir).where(F.col("split") == "val")
+    return evaluation.confusion_matrix(validation, _saved_heads(spark, data_dir))
 
 
 def best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Training a linear softmax head on labelled feature vectors."""
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -15,12 +14,15 @@ from tallyband.learning.scoring import classification_metrics, score
 from tallyband.learning.vocabulary import sorted_names
 from tallyband.sources.literal import literal_table
 from tallyband.sources.parquet import replace_partitions
+from tallyband.threads import map_in_threads
 from tallyband.workspace import checkpoint
 
 FEATURE_WIDTH = 64
 WEIGHT_DECAY = 0.01
 PENALTIES = ("0.001", "0.010", "0.100")
-TUNING_SCHEMA = "penalty decimal(4,3), train_rows bigint, val_rows bigint, objective double, val_acc double, is_best boolean"
+TUNING_SCHEMA = (
+    "penalty decimal(4,3), train_rows bigint, val_rows bigint, objective double, val_acc double, is_best boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -57,23 +59,31 @@ def _screen(items: DataFrame, width: int, model_path: str, name: str) -> _Exampl
 
 
 def train_linear_head(
-    items: DataFrame, model_path: str, name: str = "head", weight_decay: float = WEIGHT_DECAY, width: int = FEATURE_WIDTH
+    items: DataFrame,
+    model_path: str,
+    name: str = "head",
+    weight_decay: float = WEIGHT_DECAY,
+    width: int = FEATURE_WIDTH,
 ) -> DataFrame:
     """Fit and save a head, then score the validation rows with the copy that is read back from ``model_path``."""
     spark, examples = items.sparkSession, _screen(items, width, model_path, name)
     save_model(spark, SavedModel(name, "features", examples.fit(weight_decay)), model_path)
     reloaded = load_model(scan_models(spark, model_path), name)
-    return score(examples.split("val"), {name: reloaded.head}).select("item_id", "class_name", "predicted_class", "probability")
+    scored = score(examples.split("val"), {name: reloaded.head})
+    return scored.select("item_id", "class_name", "predicted_class", "probability")
 
 
 def tune_head_penalty(
-    items: DataFrame, model_path: str, name: str = "head", penalties: tuple[str, ...] = PENALTIES, width: int = FEATURE_WIDTH
+    items: DataFrame,
+    model_path: str,
+    name: str = "head",
+    penalties: tuple[str, ...] = PENALTIES,
+    width: int = FEATURE_WIDTH,
 ) -> DataFrame:
     """Fit a head for each penalty, side by side, and save the most accurate; the smaller penalty wins a tie."""
     spark, examples = items.sparkSession, _screen(items, width, model_path, name)
     ascending = sorted(penalties, key=Decimal)
-    with ThreadPoolExecutor(len(ascending)) as pool:
-        heads = dict(zip(ascending, pool.map(examples.fit, map(float, ascending))))
+    heads = dict(zip(ascending, map_in_threads(spark, examples.fit, map(float, ascending), len(ascending))))
     measured = classification_metrics(score(examples.rows, heads), ["model_name", "split"]).collect()
     train, val = ({row.model_name: row for row in measured if row["split"] == split} for split in ("train", "val"))
     best = max(ascending, key=lambda penalty: val[penalty].accuracy if val else 0)
@@ -82,6 +92,7 @@ def tune_head_penalty(
     def summary(penalty: str) -> tuple:
         decay = float(penalty) / 2 * float(np.square(heads[penalty].weight, dtype=np.float64).sum())
         val_rows, val_acc = (val[penalty].scored, val[penalty].accuracy) if val else (0, None)
-        return Decimal(penalty), train[penalty].scored, val_rows, train[penalty].mean_loss + decay, val_acc, penalty == best
+        fitted = train[penalty]
+        return Decimal(penalty), fitted.scored, val_rows, fitted.mean_loss + decay, val_acc, penalty == best
 
     return literal_table(spark, map(summary, ascending), TUNING_SCHEMA)

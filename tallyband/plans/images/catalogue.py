@@ -33,7 +33,8 @@ def _measure(_path: str, data: bytes | None) -> Iterator[tuple]:
 
 def scan_image_folder(files: DataFrame) -> DataFrame:
     """One row per file with its labels and size, and, if it is ``decodable``, its dimensions and colour totals."""
-    sized = with_labels(files.select("file_path", "file_bytes")).withColumn("size_bytes", F.length("file_bytes").cast("bigint"))
+    labelled = with_labels(files.select("file_path", "file_bytes"))
+    sized = labelled.withColumn("size_bytes", F.length("file_bytes").cast("bigint"))
     schema = "decodable boolean, width int, height int, red_sum bigint, green_sum bigint, blue_sum bigint"
     return read_each_file(sized, schema, _measure, batch_rows=1024)
 
@@ -56,5 +57,6 @@ def index_classes(files: DataFrame) -> DataFrame:
     """
     labelled = with_labels(files.select("file_path")).where(F.col("split").isNotNull())
     counts = [F.count_if(F.col("split") == split).alias(f"{split}_files") for split in SPLITS]
-    classes = number_in_order(labelled.groupBy("class_name").agg(*counts), "class_name", F.col("train_files") > 0, "class_index")
+    sizes = labelled.groupBy("class_name").agg(*counts)
+    classes = number_in_order(sizes, "class_name", F.col("train_files") > 0, "class_index")
     return classes.select("class_name", F.col("class_index").cast("int"), "train_files", "val_files")

@@ -24,6 +24,7 @@ from tallyband.plans.images.catalogue import with_labels
 from tallyband.plans.images.features import extract_features, map_views
 from tallyband.sources.literal import literal_table
 from tallyband.sources.parquet import replace_partitions
+from tallyband.threads import map_in_threads
 from tallyband.workspace import cached, materialize
 
 log = logging.getLogger(__name__)
@@ -86,7 +87,8 @@ def _freeze(files: DataFrame, network: Network, run: Training) -> _FrozenViews:
 
     (spread,) = first_epoch.agg(Summarizer.metrics("mean", "std", "count").summary(array_to_vector("features"))).first()
     train, val = (indexed.where(reason.isNull() & (F.col("split") == split)) for split in ("train", "val"))
-    return _FrozenViews(train, val, spread["count"], HeadWeights(classes, spread["mean"].toArray(), spread["std"].toArray()))
+    head = HeadWeights(classes, spread["mean"].toArray(), spread["std"].toArray())
+    return _FrozenViews(train, val, spread["count"], head)
 
 
 def _head_epochs(views: _FrozenViews, run: Training) -> Iterator[tuple[np.ndarray, float, float]]:
@@ -102,7 +104,8 @@ def _head_epochs(views: _FrozenViews, run: Training) -> Iterator[tuple[np.ndarra
     with cached(shuffled.select("epoch", "label", "features")) as examples:
         for epoch in range(1, run.schedule.epochs + 1):
             rate = HEAD_RATE * run.schedule.rate_factor(epoch)
-            state, loss, accuracy = train_epoch(examples.where(F.col("epoch") == epoch), state, objective, rate, run.schedule)
+            this_epoch = examples.where(F.col("epoch") == epoch)
+            state, loss, accuracy = train_epoch(this_epoch, state, objective, rate, run.schedule)
             yield state.weights, loss, accuracy
 
 
@@ -112,15 +115,24 @@ def _keep_best(
     views: _FrozenViews,
     run: Training,
 ) -> DataFrame:
-    """Validate each epoch's model exactly as it would be saved, and save it if it beats all before it."""
-    spark, history, best_epoch, best_accuracy = views.train.sparkSession, [], 0, 0.0
-    for epoch, (model, train_loss, train_acc) in enumerate(epochs, start=1):
+    """Validate each epoch's model exactly as it would be saved, and save it if it beats all before it.
+
+    This happens in order on a second thread, while the next epoch is already training.
+    """
+    spark, best_epoch, best_accuracy = views.train.sparkSession, 0, 0.0
+
+    def validate(numbered: tuple[int, tuple[SavedModel, float, float]]) -> tuple:
+        nonlocal best_epoch, best_accuracy
+        epoch, (model, train_loss, train_acc) = numbered
         val = classification_metrics(score(val_features(model), {model.name: model.head}), []).first()
-        history.append((epoch, views.train_images, val.scored, train_loss, train_acc, val.mean_loss, val.accuracy))
-        log.info("epoch %d: %d and %d images, train loss %s accuracy %s, val loss %s accuracy %s", *history[-1])
+        metrics = (epoch, views.train_images, val.scored, train_loss, train_acc, val.mean_loss, val.accuracy)
+        log.info("epoch %d: %d and %d images, train loss %s accuracy %s, val loss %s accuracy %s", *metrics)
         if val.scored and val.accuracy > best_accuracy:
             best_epoch, best_accuracy = epoch, val.accuracy
             save_model(spark, model, run.model_path)
+        return metrics
+
+    history = map_in_threads(spark, validate, enumerate(epochs, start=1), threads=1)
     if not best_epoch:
         log.warning("no epoch classified a validation image correctly, so no model was saved")
     return literal_table(spark, history, HISTORY_SCHEMA).withColumn("is_best", F.col("epoch") == best_epoch)

@@ -1,4 +1,4 @@
-"""The ingestion jobs. Given a schema, each reads every file once. It writes what it could not use beside what it could."""
+"""The ingestion jobs. Given a schema, each reads every file once, and also writes down what it could not use."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +49,8 @@ def ingest_sqlite(files: DataFrame, table: str, schema: str | None, output_dir:
 
 
 def _inferred_schema(exports: DataFrame) -> StructType:
-    return schema_from_rows(csv_files.infer_csv_schema(exports).select("column_name", "inferred_type").sort("column_name"))
+    columns = csv_files.infer_csv_schema(exports).select("column_name", "inferred_type")
+    return schema_from_rows(columns.orderBy("column_name"))
 
 
 def ingest_csv(files: DataFrame, schema: str | None, output_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ def list_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_sqlite_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rental listings of all SQLite files as one typed table."""
-    return exports.ingest_sqlite(_files(spark, data_dir), "listings", exports.LISTINGS_SCHEMA, scratch_path(spark, "listings"))
+    output_dir = scratch_path(spark, "listings")
+    return exports.ingest_sqlite(_files(spark, data_dir), "listings", exports.LISTINGS_SCHEMA, output_dir)
 
 
 def ingest_csv_stores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyband.functions.keys import sort_prefix
 from tallyband.operators.filters import filter_present
 from tallyband.plans.sales.feeds import LINE_KEY, RECEIPT_KEY, typed_sales
 from tallyband.sources.literal import literal_table
@@ -21,7 +22,8 @@ def frequent_product_sets(detail: DataFrame, min_support: float = 0.002, min_rec
     A basket holds each product once, so its size is bounded by the catalogue however many lines share a receipt.
     """
     lines = filter_present(typed_sales(detail, LINE_KEY), *LINE_KEY)
-    baskets = materialize(lines.groupBy(RECEIPT_KEY).agg(F.collect_set("product_code").alias("items")).select("items"), "baskets")
+    by_receipt = lines.groupBy(sort_prefix(*RECEIPT_KEY), *RECEIPT_KEY)
+    baskets = materialize(by_receipt.agg(F.collect_set("product_code").alias("items")).select("items"), "baskets")
     has_pair = F.size("items") > 1
     receipts, mined = baskets.agg(F.count("*"), F.count_if(has_pair)).first()
     needed = max(math.ceil(Fraction(str(min_support)) * receipts), min_receipts, 1)

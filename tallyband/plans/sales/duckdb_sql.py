@@ -117,7 +117,10 @@ TOP_PRODUCTS_BY_LOCATION = f"""{WITH_SALES}
 SELECT location_id, sales_month, (row_number() OVER (
         PARTITION BY location_id, sales_month ORDER BY net_sales_amount DESC, product_code))::INTEGER AS product_rank,
     product_code, net_sales_amount
-FROM (SELECT location_id, strftime(sales_date, '%Y-%m') AS sales_month, product_code, {_NET} FROM keyed_journal GROUP BY ALL)
+FROM (
+    SELECT location_id, strftime(sales_date, '%Y-%m') AS sales_month, product_code, {_NET}
+    FROM keyed_journal GROUP BY ALL
+)
 WHERE net_sales_amount IS NOT NULL QUALIFY product_rank <= 10
 """
 
@@ -131,7 +134,8 @@ PROMOTION_EFFECT = f"""{WITH_SALES}, selling_days AS (
     FROM selling_days GROUP BY ALL
 )
 SELECT *, CASE WHEN promoted_days > 0 AND plain_gross > 0
-    THEN ((promoted_gross - discount_amount)::DOUBLE / promoted_days) / (plain_gross::DOUBLE / plain_days) END AS net_lift
+    THEN ((promoted_gross - discount_amount)::DOUBLE / promoted_days) / (plain_gross::DOUBLE / plain_days)
+    END AS net_lift
 FROM products
 """
 

@@ -58,7 +58,8 @@ def with_faults(rows: DataFrame, feed: str) -> DataFrame:
         "product": F.nullif(F.col("product_code").cast("string"), F.lit("")),
         "amount": try_money(F.col(amount)),
     }
-    return rows.withColumn("faults", F.concat_ws(",", *[F.when(value.isNull(), name) for name, value in needed.items()]))
+    faults = [F.when(value.isNull(), name) for name, value in needed.items()]
+    return rows.withColumn("faults", F.concat_ws(",", *faults))
 
 
 def validate_sales_feeds(detail: DataFrame, promotion: DataFrame, output_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """A forecast of each location's daily net sales: its recent level times the chain's pattern over the week."""
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +9,11 @@ from pyspark.sql import functions as F
 from tallyband.functions.dates import parse_day
 from tallyband.operators.filters import filter_present
 from tallyband.plans.sales.feeds import LOCATION_DAY
+from tallyband.plans.sales.reports import daily_net_sales
+from tallyband.sources.parquet import write_table
+from tallyband.workspace import materialize
+
+log = logging.getLogger(__name__)
 
 # A day's weight in a location's level halves with every so many days of age.
 HALF_LIFE_DAYS = 14
@@ -68,3 +74,12 @@ def forecast_errors(forecasts: DataFrame, days: DataFrame, cutoff: str | dt.date
             F.avg(F.abs(F.coalesce("net", "mean_net") - actual)).alias("baseline_error"),
         )
     )
+
+
+def run_forecast_job(detail: DataFrame, promotion: DataFrame, cutoff: str | dt.date, output_dir: str) -> DataFrame:
+    """Write and return the ``forecasts`` for the week after ``cutoff``; write and log their held-out ``errors``."""
+    days = materialize(daily_net_sales(detail, promotion), "daily-net-sales")
+    forecasts = write_table(forecast_net_sales(days, cutoff), f"{output_dir}/forecasts")
+    errors = write_table(forecast_errors(forecasts, days, cutoff), f"{output_dir}/errors")
+    log.info("%d actuals: mean absolute error %s, baseline %s", *errors.first())
+    return forecasts

@@ -1,16 +1,12 @@
 """The retail reports over the tables of a data folder. Tables that they write go to the shared folder."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyband.operators.filters import split_by_arrival
 from tallyband.plans.sales import audits, baskets, feeds, forecast, net_sales, reports, upsert
 from tallyband.sources import views
 from tallyband.sources.tables import load_table, load_tables
-from tallyband.workspace import materialize, scratch_path
-
-log = logging.getLogger(__name__)
+from tallyband.workspace import scratch_path
 
 # The times at which the feeds are cut into the deliveries that the incremental job receives.
 DELIVERY_CUTS = ("2025-09-15", "2025-10-01")
@@ -104,10 +100,7 @@ def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_net_sales(spark: SparkSession, data_dir: str, cutoff: str = FORECAST_CUTOFF) -> DataFrame:
     """Each location's forecast for the week after ``cutoff``. Its error and the baseline's are logged."""
-    days = materialize(reports.daily_net_sales(*load_feeds(spark, data_dir)), "daily-net-sales")
-    forecasts = materialize(forecast.forecast_net_sales(days, cutoff), "forecast")
-    log.info("%d actuals: mean absolute error %s, baseline %s", *forecast.forecast_errors(forecasts, days, cutoff).first())
-    return forecasts
+    return forecast.run_forecast_job(*load_feeds(spark, data_dir), cutoff, scratch_path(spark, "forecast"))
 
 
 def sql_over_views(spark: SparkSession, data_dir: str, statement: str = FEEDS_BY_DAY) -> DataFrame:

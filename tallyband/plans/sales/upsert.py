@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyband.functions.money import as_total, net_amount, or_zero
 from tallyband.operators.filters import all_present
-from tallyband.plans.sales.feeds import AMOUNT_COLUMNS, PRODUCT_KEY, stack_feeds, sum_feeds
+from tallyband.plans.sales.feeds import PRODUCT_KEY, stack_feeds, sum_feeds
 from tallyband.sources.incremental import DELIVERY, IncrementalTable
 from tallyband.sources.parquet import replace_partitions
 
@@ -42,7 +42,8 @@ def merge_sales(detail: DataFrame, promotion: DataFrame, delivery: int, table_pa
     subtotals = sum_feeds(stack_feeds(detail, promotion, PRODUCT_KEY).where(has_key), PRODUCT_KEY)
     if delivery in table.merged(detail.sparkSession):
         return False
-    sales, promotions = (rows.withColumn("feed", F.lit(feed)) for feed, rows in zip(AMOUNT_COLUMNS, (detail, promotion)))
+    sales = detail.withColumn("feed", F.lit("sales_detail"))
+    promotions = promotion.withColumn("feed", F.lit("sales_promotion"))
     rejected = sales.unionByName(promotions, allowMissingColumns=True).where(~has_key)
     replace_partitions(rejected.withColumn(DELIVERY, F.lit(delivery)), quarantine_path, DELIVERY)
     return table.merge(subtotals, delivery)

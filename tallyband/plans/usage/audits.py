@@ -1,9 +1,10 @@
 """What the usage jobs drop, blend or disagree on."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyband.functions.dates import compact_date
+from tallyband.functions.keys import PREFIX, sort_prefix
 from tallyband.operators.columns import unpivot_levels
 from tallyband.operators.filters import all_of, all_positive, filter_present
 from tallyband.plans.usage.feeds import (
@@ -28,9 +29,10 @@ COMPARED_MEASURES = {
 }
 
 
-def _category_names(rows: DataFrame, levels: dict[str, str], keys: list[Column | str], name: str) -> DataFrame:
+def _category_names(rows: DataFrame, levels: dict[str, str], keys: list[str], name: str) -> DataFrame:
     """Each key's distinct names at any level: at most the category tree, however many rows the key has."""
-    return unpivot_levels(rows, levels).groupBy(keys).agg(F.collect_set("category_name").alias(name))
+    by_key = unpivot_levels(rows, levels).groupBy(sort_prefix(*keys), *keys)
+    return by_key.agg(F.collect_set("category_name").alias(name)).drop(PREFIX)
 
 
 def usage_drop_audit(events: DataFrame, categories: DataFrame, usage: DataFrame) -> DataFrame:
@@ -45,9 +47,10 @@ def usage_drop_audit(events: DataFrame, categories: DataFrame, usage: DataFrame)
         )
         .agg(F.count("*").alias("events"), F.sum(F.greatest("dw_byte", F.lit(0))).alias("download"))
     )
-    app_id, date = F.col("application_id").alias("application"), F.col("usage_date").alias("event_date")
-    apps = _category_names(check_categories(categories), MASTER_LEVELS, [app_id], "app_names")
-    days = _category_names(dated_usage(usage), DAILY_LEVELS, ["mobile_no", date], "daily_names")
+    master = check_categories(categories).withColumnRenamed("application_id", "application")
+    daily = dated_usage(usage).withColumnRenamed("usage_date", "event_date")
+    apps = _category_names(master, MASTER_LEVELS, ["application"], "app_names")
+    days = _category_names(daily, DAILY_LEVELS, ["mobile_no", "event_date"], "daily_names")
     outcome = (
         F.when(F.col("event_date").isNull(), "bad_day")
         .when(~F.col("measured"), "bad_measure")

@@ -28,7 +28,9 @@ def app_category_daily(usage: DataFrame, days: Days | None = None) -> DataFrame:
     return sum_daily_usage(usage_of_days(usage, days))
 
 
-def publish_daily(usage: DataFrame, days: Days, output_path: str, max_files: int = MAX_FILES_PER_PARTITION) -> DataFrame:
+def publish_daily(
+    usage: DataFrame, days: Days, output_path: str, max_files: int = MAX_FILES_PER_PARTITION
+) -> DataFrame:
     """Replace ``days`` in the stored daily table, keep its other days, and return those days as stored."""
     dates = [parse_day(day) for day in days]
     table = app_category_daily(usage, dates)

@@ -55,7 +55,8 @@ WITH all_usage AS (
 ), beside AS (
     SELECT subscription_identifier, * EXCLUDE (subscription_identifier, timeband, event_partition_date),
         timeband, event_partition_date
-    FROM bands JOIN (SELECT * EXCLUDE category_level FROM suffixed) USING (mobile_no, category_name, event_partition_date)
+    FROM bands JOIN (SELECT * EXCLUDE category_level FROM suffixed)
+        USING (mobile_no, category_name, event_partition_date)
 )
 """
 

@@ -50,7 +50,7 @@ def stack_deliveries(named: Sequence[DataFrame], positional: Sequence[DataFrame]
     """
     for delivery in positional:
         if len(delivery.columns) != len(DAILY_FEED_COLUMNS):
-            raise SchemaError(f"a positional delivery has {len(DAILY_FEED_COLUMNS)} columns, not {len(delivery.columns)}")
+            raise SchemaError(f"a positional delivery must have these columns, in order: {DAILY_FEED_COLUMNS}")
     conformed = [_conform(delivery) for delivery in named]
     if positional:
         conformed.append(union_by_position(*[_conform(delivery.toDF(*DAILY_FEED_COLUMNS)) for delivery in positional]))

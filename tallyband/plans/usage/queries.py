@@ -56,7 +56,8 @@ def rerun_late_usage_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_usage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the usable events of all days in a day-partitioned table, and return it."""
     folder = scratch_path(spark, "landing")
-    return landing.land_usage_events(load_table(spark, data_dir, "usage_events"), f"{folder}/events", f"{folder}/quarantine")
+    events = load_table(spark, data_dir, "usage_events")
+    return landing.land_usage_events(events, f"{folder}/events", f"{folder}/quarantine")
 
 
 def app_category_monthly_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyband.functions.dates import parse_day
+from tallyband.functions.keys import PREFIX, sort_prefix
 from tallyband.operators.columns import project_columns, require_columns, unpivot_levels
 from tallyband.plans.usage.daily import SUBSCRIBER_CATEGORY
 from tallyband.plans.usage.feeds import (
@@ -42,14 +43,9 @@ def pick_priority() -> Column:
     return F.min("priority").alias("priority")
 
 
-def _sort_prefix(keys: list[str]) -> Column:
-    """A first key that speeds up sorting: Spark compares eight leading bytes, and mobile numbers all start alike."""
-    return F.xxhash64(*keys).alias("_prefix")
-
-
 def sum_bands(subtotals: DataFrame) -> DataFrame:
     """A priority and the five totals per band key."""
-    bands = subtotals.groupBy(_sort_prefix(BAND_KEY), *BAND_KEY).agg(pick_priority(), *sum_totals(TOTALS))
+    bands = subtotals.groupBy(sort_prefix(*BAND_KEY), *BAND_KEY).agg(pick_priority(), *sum_totals(TOTALS))
     return bands.select("mobile_no", "category_level", "category_name", "priority", *TOTALS, "timeband", DAY)
 
 
@@ -83,9 +79,9 @@ def join_daily_totals(bands: DataFrame, daily: DataFrame, match_level: bool = Fa
     else:
         totals = totals.drop("category_level")
     # Both sides grow with the subscribers, so neither is ever broadcast.
-    left, right = (side.select("*", _sort_prefix(keys)).hint("merge") for side in (bands, totals))
+    left, right = (side.select("*", sort_prefix(*keys)).hint("merge") for side in (bands, totals))
     leading = ["subscription_identifier", "mobile_no", "category_level", "category_name", "priority"]
-    return left.join(right, ["_prefix", *keys]).select(*leading, *TOTALS, *DAILY_TOTALS, "timeband", DAY)
+    return left.join(right, [PREFIX, *keys]).select(*leading, *TOTALS, *DAILY_TOTALS, "timeband", DAY)
 
 
 def app_category_timeband(

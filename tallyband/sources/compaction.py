@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyband.functions.keys import slot_by_position
 from tallyband.sources.folders import Folder
 from tallyband.sources.literal import literal_table
 from tallyband.sources.parquet import MAX_FILES_PER_PARTITION
@@ -37,7 +38,7 @@ def compact_table(
     table = Folder(spark, path)
     _complete_stopped_runs(table)
     folders = {_partition_value(name): name for name in table.entries() if name.startswith(f"{partition_by}=")}
-    files_before = {value: table.entries(name) for value, name in folders.items()}
+    files_before = {value: table.count(name) for value, name in folders.items()}
 
     # Every file's columns are kept, and the partition values stay the text that they are.
     schema = spark.read.option("mergeSchema", True).parquet(path).drop(partition_by).schema
@@ -45,7 +46,7 @@ def compact_table(
     source = reader.parquet(path)
     sizes = _partition_sizes(source, partition_by)
     wanted = {value: min(max_files, math.ceil(size.bytes / target_file_bytes)) for value, size in sizes.items()}
-    plan = {value: files for value, files in wanted.items() if files < len(files_before.get(value, ()))}
+    plan = {value: files for value, files in wanted.items() if files < files_before.get(value, 0)}
 
     if plan:
         run = f"{WORK_FOLDER}/{uuid.uuid4().hex}"
@@ -54,12 +55,12 @@ def compact_table(
         if {value: size.rows for value, size in staged.items()} != {value: sizes[value].rows for value in plan}:
             raise RuntimeError(f"the compacted copy of {path} has other row counts; the table is unchanged")
         for value in plan:
-            if table.entries(folders[value]) == files_before[value]:
+            if table.count(folders[value]) == files_before[value]:
                 table.move(folders[value], f"{run}/replaced/{folders[value]}")
                 _move_into_place(table, run, folders[value])
 
     report = [
-        (value, sizes[value].rows if value in sizes else 0, len(files_before[value]), len(table.entries(name)))
+        (value, sizes[value].rows if value in sizes else 0, files_before[value], table.count(name))
         for value, name in folders.items()
     ]
     return literal_table(spark, report, f"{partition_by} string, row_count bigint, files_before int, files_after int")
@@ -78,13 +79,13 @@ def _partition_sizes(table: DataFrame, partition_by: str) -> dict[str | None, Ro
 
 
 def _write_staged(source: DataFrame, partition_by: str, plan: dict[str | None, int], path: str) -> None:
-    """Deal each planned partition's rows to its new files by their position, which also spreads copies of one row."""
+    """Write each planned partition's rows to at most its planned number of files."""
     partition = F.coalesce(F.col(partition_by), F.lit(NULL_PARTITION))
     planned = [NULL_PARTITION if value is None else value for value in plan]
     files = F.map_from_arrays(F.lit(planned), F.lit(list(plan.values())))[partition]
-    slot = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), files)
-    dealt = source.withColumn("_slot", slot).where(partition.isin(planned)).repartition(partition_by, "_slot")
-    dealt.drop("_slot").write.option("maxRecordsPerFile", 0).partitionBy(partition_by).parquet(path)
+    slotted = source.withColumn("_slot", slot_by_position(files)).where(partition.isin(planned))
+    dealt = slotted.repartition(partition_by, "_slot").drop("_slot")
+    dealt.write.option("maxRecordsPerFile", 0).partitionBy(partition_by).parquet(path)
 
 
 def _move_into_place(table: Folder, run: str, partition: str) -> None:

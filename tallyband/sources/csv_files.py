@@ -21,7 +21,9 @@ RECORDS_PER_CHUNK = 1024
 CHUNKS_PER_BATCH = 64
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, multiline: bool = True) -> DataFrame:
+def scan_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multiline: bool = True
+) -> DataFrame:
     """Read CSV files with equal headers; without a ``schema`` the types are inferred in a pass of their own.
 
     Turn ``multiline`` off if no field holds a line break: a large file is then split among many tasks.
@@ -96,7 +98,8 @@ def infer_csv_schema(files: DataFrame) -> DataFrame:
     value = F.col("value")
     filled = F.count_if(value != "")
     fitting = [
-        F.when((filled > 0) & (F.count(parse(value)) == filled), type_name) for type_name, parse in STRICT_PARSERS.items()
+        F.when((filled > 0) & (F.count(parse(value)) == filled), type_name)
+        for type_name, parse in STRICT_PARSERS.items()
     ]
     return values.groupBy("column_name").agg(
         F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),

@@ -29,6 +29,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._resolve(name)))
         return sorted(entry for entry in names if not entry.startswith(("_", ".")))
 
+    def count(self, name: str) -> int:
+        """The number of :meth:`entries` in a subfolder, without fetching their names."""
+        return len(self._files.globStatus(self._resolve(f"{name}/[^_.]*")) or [])
+
     def subfolders_with(self, name: str) -> list[str]:
         """The sorted names of the subfolders that hold an entry called ``name``."""
         matches = self._files.globStatus(self._resolve(f"*/{name}")) or []

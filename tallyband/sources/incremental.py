@@ -12,17 +12,17 @@ from tallyband.sources.parquet import scan_parquet, write_partitioned
 DELIVERY = "delivery"
 
 
-def store_delivery(rows: DataFrame, path: str, partition_by: str, delivery: int) -> DataFrame:
+def store_delivery(rows: DataFrame, path: str, partition_by: str, delivery: int) -> DataFrame | None:
     """File ``rows`` under their partition and ``delivery``; return all that those partitions now hold.
 
-    Storing a delivery again replaces its earlier files, so a retry adds nothing.
+    None if there are no rows. Storing a delivery again replaces its earlier files, so a retry adds nothing.
     """
     spark = rows.sparkSession
     numbered = rows.withColumn(DELIVERY, F.lit(delivery).cast("bigint"))
     write_partitioned(numbered, path, partition_by, DELIVERY)
     touched = [f"{path}/{name}" for name in Folder(spark, path).subfolders_with(f"{DELIVERY}={delivery}")]
     if not touched:
-        return numbered.limit(0)
+        return None
     return spark.read.schema(numbered.schema).option("basePath", path).parquet(*touched)
 
 
@@ -50,7 +50,8 @@ class IncrementalTable:
         if delivery in merged:
             return False
         touched = store_delivery(subtotals, f"{self.path}/_subtotals", self.partition_by, delivery)
-        write_partitioned(self.combine(touched), self.path, self.partition_by)
+        if touched is not None:
+            write_partitioned(self.combine(touched), self.path, self.partition_by)
         merged.record(delivery)
         return True
 

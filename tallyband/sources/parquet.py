@@ -33,7 +33,7 @@ def scan_day_partition(spark: SparkSession, path: str, day: str | dt.date, colum
 
 
 def spread_over_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Deal out a scan with fewer splits than cores by a unique ``key``. For rows that cost far more than their bytes."""
+    """Deal out a scan with fewer splits than cores by a unique ``key``, for rows that take long to work on."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
 
@@ -58,19 +58,27 @@ def write_partitioned(df: DataFrame, path: str, *by: str) -> None:
 def write_capped(df: DataFrame, path: str, by: str, max_files: int = MAX_FILES_PER_PARTITION) -> None:
     """Replace the partitions that ``df`` has rows for, with at most ``max_files`` files in each.
 
-    Rows are dealt to that many slots per partition. ``coalesce`` would also narrow the work before the write,
-    and would make all partitions share the same few writers.
+    In a session that works with more tasks than that, rows are dealt to so many slots per partition: ``coalesce``
+    would narrow the work before the write too, and would make all partitions share the same few writers.
     """
     if max_files < 1:
         raise ValueError(f"max_files must be at least 1, not {max_files}")
-    slot = F.pmod(F.xxhash64(*df.columns), F.lit(max_files))
-    replace_partitions(df.repartition(F.col(by), slot), path, by)
+    if _shuffle_tasks(df.sparkSession) <= max_files:
+        capped = df.coalesce(max_files)
+    else:
+        capped = df.repartition(F.col(by), F.pmod(F.xxhash64(*df.columns), F.lit(max_files)))
+    replace_partitions(capped, path, by)
+
+
+def _shuffle_tasks(spark: SparkSession) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def replace_days(df: DataFrame, path: str, column: str, days: Iterable[dt.date], max_files: int | None = None) -> None:
     """Make ``df`` the whole content of ``days`` in a day-partitioned table, and keep the other days.
 
-    Spark leaves a partition alone when a run has no rows for it, so such a day is emptied here.
+    Spark leaves a partition alone when a run has no rows for it, so such a day is written as one empty file.
     """
     table = Folder(df.sparkSession, path)
     before = {partition: table.entries(partition) for partition in (f"{column}={day}" for day in days)}
@@ -81,5 +89,5 @@ def replace_days(df: DataFrame, path: str, column: str, days: Iterable[dt.date],
     else:
         replace_partitions(df, path, column)
     for partition, files in before.items():
-        if files and table.entries(partition) == files:
+        if table.entries(partition) == files:
             df.drop(column).limit(0).write.mode("overwrite").parquet(f"{table.path}/{partition}")

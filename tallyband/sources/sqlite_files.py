@@ -103,7 +103,8 @@ def list_tables(files: DataFrame) -> DataFrame:
         except UNREADABLE as error:
             return [(None, f"unreadable: {error}")]
 
-    return read_each_file(files.select("file_path", "file_bytes"), "table_name string, problem string", read, ROWS_PER_CHUNK)
+    schema = "table_name string, problem string"
+    return read_each_file(files.select("file_path", "file_bytes"), schema, read, ROWS_PER_CHUNK)
 
 
 def _declared_type(declaration: str) -> str:

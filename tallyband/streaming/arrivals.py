@@ -28,7 +28,8 @@ def _start(writer: DataStreamWriter, table_path: str, interval: str | None) -> S
 
 def append_to(rows: DataFrame, table_path: str, interval: str | None, *partition_by: str) -> StreamingQuery:
     """Append final rows to a table through Spark's file sink, which commits each batch once."""
-    return _start(rows.writeStream.format("parquet").option("path", table_path).partitionBy(*partition_by), table_path, interval)
+    writer = rows.writeStream.format("parquet").option("path", table_path).partitionBy(*partition_by)
+    return _start(writer, table_path, interval)
 
 
 def for_each_batch(

@@ -55,7 +55,7 @@ def _store_batch(rows: DataFrame, table_path: str, number: int) -> None:
 def start_deduplication(
     events: DataFrame, table_path: str, side_path: str, interval: str | None = None, seconds: int = REDELIVERY_SECONDS
 ) -> list[StreamingQuery]:
-    """Append each event once, with its ``first_loaded_at``. Rows that took longer than ``seconds`` go to the side table.
+    """Append each event once, with its ``first_loaded_at``. Rows later than ``seconds`` go to the side table.
 
     ``dropDuplicates`` would keep any one of a batch's copies, and would shuffle them all to one task. An aggregate
     finds the earliest, and merges the copies before the shuffle.
@@ -92,7 +92,7 @@ def hourly_traffic_table(path: str) -> IncrementalTable:
 def start_hourly_traffic(
     events: DataFrame, table_path: str, side_path: str, interval: str | None = None, seconds: int = LATENESS_SECONDS
 ) -> list[StreamingQuery]:
-    """Keep :func:`hourly_traffic_table` current, open hours included. Rows later than ``seconds`` go to the side table."""
+    """Keep the hourly table current, open hours included. Rows later than ``seconds`` go to the side table."""
     timely, others = _split_by_delay(events, seconds)
     totals = [F.count("*"), F.sum("time_cnt"), F.sum("volume_byte")]
     hours = (
@@ -122,6 +122,8 @@ def start_volume_alerts(
         dated = timed_events(batch).withColumn("usage_date", from_epoch_seconds(F.col("start_second")).cast("date"))
         arrivals = dated.groupBy(*keys, "loaded_at").agg(F.sum("volume_byte").alias("volume_byte"))
         volumes = store_delivery(arrivals, f"{table_path}/_volumes", "usage_date", number)
+        if volumes is None:
+            return
         current, earlier = volumes.where(F.col(DELIVERY) == number), volumes.where(F.col(DELIVERY) < number)
         reached = first_reaching(current, earlier, keys, "loaded_at", "volume_byte", allowances)
         _store_batch(reached.toDF(*keys, "allowance_byte", "reached_at"), table_path, number)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyband.functions.dates import as_instant
+from tallyband.functions.keys import slot_by_position
 from tallyband.operators.filters import all_of, filter_present
 from tallyband.plans.sales.feeds import (
     AMOUNT_COLUMNS,
@@ -23,7 +24,7 @@ from tallyband.streaming.arrivals import WATERMARK_MARGIN, append_to, merge_into
 MATCH_HOURS = 48
 # Spark adds intervals to instants in the session's time zone, where a clock change can move them by this much.
 CLOCK_CHANGE_HOURS = 2
-END_OF_FEED = "TIMESTAMP_NTZ '2200-01-01 00:00:00'"
+END_OF_FEED = "TIMESTAMP_NTZ '9999-01-01 00:00:00'"
 
 NET_SALES_SCHEMA = "location_id bigint, sales_date date, net_sales_amount decimal(38,2)"
 MATCHES_SCHEMA = (
@@ -44,7 +45,7 @@ def net_sales_table(path: str) -> IncrementalTable:
 def start_net_sales(
     detail: DataFrame, promotion: DataFrame, table_path: str, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Keep :func:`net_sales_table` current. No row is too late, and an early promotion counts once its sale is there."""
+    """Keep :func:`net_sales_table` current. No row is too late, and an early promotion waits for its sale."""
     both = stack_feeds(detail, promotion, PRODUCT_KEY)
     return [merge_into(both, lambda batch: sum_feeds(batch, PRODUCT_KEY), net_sales_table(table_path), interval)]
 
@@ -69,7 +70,7 @@ def start_promotion_matches(
     Each feed must come in order of ``loaded_at``. A sale is written as unmatched once both feeds have moved past its
     window, or are closed. Each line's sales are dealt to ``salts`` tasks, all of which get the line's promotions.
     """
-    dealt = detail.withColumn("salt", F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit(salts)))
+    dealt = detail.withColumn("salt", slot_by_position(salts))
     sales = _with_arrival_watermark(typed_sales(dealt, LINE_KEY, "loaded_at", "salt")).alias("sale")
     promotions = (
         _with_arrival_watermark(filter_present(typed_promotions(promotion, LINE_KEY, "loaded_at"), *LINE_KEY))

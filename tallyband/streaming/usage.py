@@ -43,4 +43,5 @@ def start_timeband_usage(
 ) -> list[StreamingQuery]:
     """Keep :func:`timeband_usage_table` current from the events and a fixed category master."""
     master = check_categories(categories)
-    return [merge_into(events, lambda batch: sum_timeband_usage(batch, master), timeband_usage_table(table_path), interval)]
+    table = timeband_usage_table(table_path)
+    return [merge_into(events, lambda batch: sum_timeband_usage(batch, master), table, interval)]

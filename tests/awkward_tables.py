@@ -12,18 +12,18 @@ NAN, INFINITY, LARGEST = float("nan"), float("inf"), 2**63 - 1
 
 NUMBERS = ["hot"] * 6 + ["1", "2", "3", " 1", "+1", "", "S1", None]
 # The last two sort one way by code point and the other way in UTF-16.
-NAMES = ["Chat", "Chat", "chat", "Chat ", "Video", "", None, "café", "café", "～", "\U0001f600"]
+NAMES = ["Chat", "Chat", "chat", "Chat ", "Video", "", None, "caf\u00e9", "cafe\u0301", "\uff5e", "\U0001f600"]
 DAYS = [dt.date(2025, 9, 24) + dt.timedelta(days=n) for n in (0, 1, 2, 4, 5, 6, 7, 7, 7, 7, 8, 11, 11, 12, 16)]
 BAD_DAYS = [None, "", "2025-02-30", "20251001", "2025-10-1", " 2025-10-01", "2025-10-01\n", "0000-01-01", "a/b=c%"]
-BAD_STARTS = [None, "", "2025100", "20251001", "2025-10-01", "20251301000000", "20251001240000", "20251001235960",
-              "20251001120000 ", "202510011200001", "00000101000000", "19700101000000", "19691231235959"]
+BAD_STARTS = [None, "", "2025100", "20251001", "2025-10-01", "20251301000000", "20251001240000", "20251001235960"]
+BAD_STARTS += ["20251001120000 ", "202510011200001", "00000101000000", "19700101000000", "19691231235959"]
 MEASURES = [1, 2, 3, 60, 900, 1800, 7200] * 4 + [0, -1, None]
 BYTES = [*MEASURES, 5_000_000, 9_999_999, 60_000_000, 2_000_000_000, 10**15]
 DELAYS = [0, 0, 1, 900, 900, 3600, 7200, 7200.000001, 7201, -1, 86_400, 604_800, 604_801]
-RECEIPTS = ["1", "1", "001", " 1 ", "+1", "2", "2", "5", "0", "-3", "7.0", "1e1", "N/A", "", None, "65535", "65537",
-            str(2**40), str(LARGEST), str(LARGEST + 1)]
-AMOUNTS = ["10.00", "10.00", "2.5", " 3.10 ", "-4.00", "1.005", "-1.005", "1e2", ".5", "0", "bad", "NaN", "1,200.00",
-           "", None, "9999999999999999.99", "99999999999999999"]
+RECEIPTS = ["1", "1", "001", " 1 ", "+1", "2", "2", "5", "0", "-3", "7.0", "1e1", "N/A", "", None]
+RECEIPTS += ["65535", "65537", str(2**40), str(LARGEST), str(LARGEST + 1)]
+AMOUNTS = ["10.00", "10.00", "2.5", " 3.10 ", "-4.00", "1.005", "-1.005", "1e2", ".5", "0"]
+AMOUNTS += ["bad", "NaN", "1,200.00", "", None, "9999999999999999.99", "99999999999999999"]
 
 
 def _table(draws: random.Random, rows: int, **pools: tuple[pa.DataType, list]) -> pa.Table:
@@ -94,7 +94,8 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     }
     whole = [0, 1, 3, 3, -2, LARGEST, -LARGEST - 1, None]
     vectors = [[draws.gauss(0, 1) for _ in range(64)] for _ in range(30)]
-    vectors += [None, [], [0.0] * 64, [1.0] * 63, [1.0] * 65, *([1.0] * 63 + [v] for v in (None, NAN, INFINITY, -INFINITY))]
+    vectors += [None, [], [0.0] * 64, [1.0] * 63, [1.0] * 65]
+    vectors += [[1.0] * 63 + [last] for last in (None, NAN, INFINITY, -INFINITY)]
     repeated = {
         "app_usage_daily": _table(
             draws,

@@ -28,7 +28,9 @@ def test_transition_rank(spark, data_dir):
         if before not in (None, app):
             weights[index[before], index[app]] += 1
     moves = np.where(weights.any(axis=1, keepdims=True), weights, 1)
-    scores = np.linalg.solve(np.eye(len(index)) - 0.85 * moves.T / moves.sum(axis=1), np.full(len(index), 0.15 / len(index)))
+    scores = np.linalg.solve(
+        np.eye(len(index)) - 0.85 * moves.T / moves.sum(axis=1), np.full(len(index), 0.15 / len(index))
+    )
     expected = zip(index, weights.sum(axis=0).tolist(), weights.sum(axis=1).tolist(), scores.tolist())
     assert_same_rows(queries.app_transition_rank(spark, data_dir), expected)
 
@@ -62,7 +64,9 @@ def test_clusters_are_as_tight_as_the_best_of_ten_starts(spark, medium_dir, out)
 
 @pytest.mark.parametrize("names", ["", "aaa", "abab", "a" * 300 + "bcdef"], ids=len)
 def test_few_profiles_get_a_cluster_each(spark, out, names):
-    usage = feed(spark, "app_usage_daily", *[{"mobile_no": str(n), "category_level_1": name} for n, name in enumerate(names)])
+    usage = feed(
+        spark, "app_usage_daily", *[{"mobile_no": str(n), "category_level_1": name} for n, name in enumerate(names)]
+    )
     found = rows_of(clusters.subscriber_usage_clusters(usage, f"{out}/centres"))
     assert len(found) == len(names) and len({cluster for _, cluster, _ in found}) == len(set(names))
     assert all(distance < 1e-12 for *_, distance in found)
@@ -82,7 +86,7 @@ def test_inactivity_is_predicted_from_the_past_alone(spark, medium_dir, out):
     assert area >= 0.65 and inactivity.area_under_roc(found) == pytest.approx(area)
 
     past = usage.where(F.col("partition_date") <= CUTOFF)
-    inactivity.train_inactivity_model(past, queries.TRAINING_CUTOFF, f"{out}/model")
+    inactivity.train_inactivity_model(past, "2025-09-28", f"{out}/model")
     blind = inactivity.predict_inactivity(past, CUTOFF, LogisticRegressionModel.load(f"{out}/model"))
     assert_same_rows(blind.drop("went_silent"), found.drop("went_silent"))
 
@@ -121,13 +125,18 @@ def test_recommendations_equal_scoring_every_candidate(spark, small_dir, block_c
 def test_recommendations_with_few_candidates(spark):
     uses = [("all", "a"), ("all", "B"), ("all", ""), ("one", "a"), (None, "c"), ("one", None)]
     usage = feed(spark, "app_usage_daily", *[{"mobile_no": number, "category_level_2": name} for number, name in uses])
-    assert_same_rows(recommendations.recommend_categories(usage, CUTOFF).drop("score"), [("one", 1, ""), ("one", 2, "B")])
+    assert_same_rows(
+        recommendations.recommend_categories(usage, CUTOFF).drop("score"), [("one", 1, ""), ("one", 2, "B")]
+    )
     assert_same_rows(recommendations.recommend_categories(usage, "2020-01-01"), [])
 
 
 def test_recommendations_beat_chance_on_later_use(spark, medium_dir):
-    known, later = used_categories(medium_dir, f"<= '{CUTOFF}'"), defaultdict(set, used_categories(medium_dir, f"> '{CUTOFF}'"))
+    known = used_categories(medium_dir, f"<= '{CUTOFF}'")
+    later = defaultdict(set, used_categories(medium_dir, f"> '{CUTOFF}'"))
     candidates = {number: set().union(*known.values()) - names for number, names in known.items()}
-    by_chance = sum(len(names & later[number]) * min(5 / len(names), 1) for number, names in candidates.items() if names)
+    by_chance = sum(
+        len(names & later[number]) * min(5 / len(names), 1) for number, names in candidates.items() if names
+    )
     hits = sum(name in later[number] for number, _, name, _ in rows_of(queries.recommend_categories(spark, medium_dir)))
     assert hits >= 1.5 * by_chance

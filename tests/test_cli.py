@@ -17,12 +17,20 @@ SALES, SALES_INBOXES = "{sales_detail} {sales_promotion}", "{inbox}/sales_detail
 SCRIPTS = [
     ["query best_epoch {data} --output {out}"],
     ["sql {statement} Slips={bills} --output {out}"],
-    ["daily-usage 2025-10-01 {app_usage_daily} {side}", "timeband-usage 20251001 {usage_events} {app_categories} {side} {out}"],
+    [
+        "daily-usage 2025-10-01 {app_usage_daily} {side}",
+        "timeband-usage 20251001 {usage_events} {app_categories} {side} {out}",
+    ],
     ["backfill {app_usage_daily} {usage_events} {app_categories} {dir} --first-day 20251011"],
     ["rerun-late-days {app_usage_daily} '2025-10-12 00:00' {out}"],
     ["land-events {inbox}/usage_events {out} {side}", "compact {out} --partition-by event_partition_date"],
     ["merge-monthly-usage 1 {app_usage_daily} {out}"],
     ["merge-category-edits 1 {app_categories} {out} {side}"],
+    ["rolling-reach {app_usage_daily} {side} --days 3 --output {out}"],
+    ["cluster-numbers {app_usage_daily} {dir} --count 2"],
+    ["predict-inactivity 20251005 {app_usage_daily} {dir}"],
+    ["recommend 20251005 {app_usage_daily} {out}"],
+    [f"forecast-sales 20251005 {SALES} {{dir}}"],
     [f"product-sales {SALES} {{out}} --count-once"],
     [f"location-sales {SALES} --output {{out}}"],
     [f"validate-sales {SALES} {{dir}}"],
@@ -49,7 +57,9 @@ SCRIPTS = [
 def inputs(spark, small_dir, tmp_path_factory) -> dict[str, object]:
     folder = tmp_path_factory.mktemp("inputs")
     for name in [*FEED_SCHEMAS, "app_categories"]:
-        save(feed(spark, name, {"dw_byte": 10**7} if name == "usage_events" else {}), f"{folder}/inbox/{name}/1.parquet")
+        save(
+            feed(spark, name, {"dw_byte": 10**7} if name == "usage_events" else {}), f"{folder}/inbox/{name}/1.parquet"
+        )
     for path, data in class_folders(2).items():
         (folder / "images" / path).parent.mkdir(parents=True, exist_ok=True)
         (folder / "images" / path).write_bytes(data)
@@ -62,15 +72,17 @@ def test_commands_write_their_tables(spark, inputs, tmp_path, script):
     places = {name: tmp_path / name for name in ("out", "side", "dir")}
     for line in script:
         cli.run(spark, cli.parse_arguments([word.format(**inputs, **places) for word in shlex.split(line)]))
-    tables = [places["out"]] if "{out}" in script[-1] else places["dir"].glob("[a-z]*")
-    assert sum(spark.read.parquet(str(table)).count() for table in tables) > 0
+    tables = [places["out"]] if "{out}" in script[-1] else places["dir"].glob("[!_]*")
+    assert sum(spark.read.parquet(str(table)).count() for table in tables if table.name != "model") > 0
 
 
 def test_every_command_has_a_script():
     assert {line.split()[0] for script in SCRIPTS for line in script} == set(COMMANDS)
 
 
-@pytest.mark.parametrize("line", ["daily-usage in out", "daily-usage 20251399 in out", "timeband-usage 1.10.25 a b c d"])
+@pytest.mark.parametrize(
+    "line", ["daily-usage in out", "daily-usage 20251399 in out", "timeband-usage 1.10.25 a b c d"]
+)
 def test_a_missing_or_malformed_day_ends_the_program_before_spark_starts(monkeypatch, line):
     monkeypatch.setattr(cli, "start_session", pytest.fail)
     with pytest.raises(SystemExit, match="2"):

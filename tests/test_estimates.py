@@ -50,10 +50,12 @@ def test_heavy_hitters(spark, data_dir):
 
 
 def test_volume_quantiles(spark, data_dir):
-    listing = f"{WITH_USAGE} SELECT application, timeband, list(volume ORDER BY volume) FROM counted_events GROUP BY ALL"
+    listing = f"""{WITH_USAGE} SELECT application, timeband, list(volume ORDER BY volume)
+        FROM counted_events GROUP BY ALL"""
     volumes = {(app, band): values for app, band, values in rows_of(run_sql(listing, data_dir))}
     found = rows_of(usage.approx_volume_quantiles(spark, data_dir))
-    assert {(app, band): count for app, band, count, *_ in found} == {key: len(values) for key, values in volumes.items()}
+    counts = {(app, band): count for app, band, count, *_ in found}
+    assert counts == {group: len(values) for group, values in volumes.items()}
     for app, band, count, *estimates in found:
         assert estimates == sorted(estimates)
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):

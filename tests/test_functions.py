@@ -37,7 +37,9 @@ def test_run_days_come_in_two_spellings():
     assert {dates.parse_day(day) for day in ("20240229", "2024-02-29", dt.date(2024, 2, 29))} == {dt.date(2024, 2, 29)}
 
 
-@pytest.mark.parametrize("day", [None, "", "20251399", "2025-02-29", "2025-1-01", "2025-W40-3", "20251001\n", "202510011"])
+@pytest.mark.parametrize(
+    "day", [None, "", "20251399", "2025-02-29", "2025-1-01", "2025-W40-3", "20251001\n", "202510011"]
+)
 def test_malformed_run_days_are_refused(day):
     with pytest.raises(ValueError, match="run day"):
         dates.parse_day(day)
@@ -67,7 +69,11 @@ def test_times_in_a_skipped_hour_survive(check):
     check(dates.compact_timestamp, "string", {"20251005023000": skipped} | dict.fromkeys(wrong))
     check(dates.epoch_seconds, "timestamp_ntz", {skipped: seconds})
     check(dates.from_epoch_seconds, "bigint", {seconds: skipped})
-    check(lambda time: F.unix_micros(dates.as_instant(time)), "timestamp_ntz", {skipped.replace(microsecond=7): seconds * 10**6 + 7})
+    check(
+        lambda time: F.unix_micros(dates.as_instant(time)),
+        "timestamp_ntz",
+        {skipped.replace(microsecond=7): seconds * 10**6 + 7},
+    )
 
 
 def test_receipt_numbers(check):
@@ -121,7 +127,8 @@ def test_softmax_expressions_break_ties_and_stay_finite(evaluate):
 
     assert results(lambda x: vectors.argmax_class(x, F.lit(["a", "b"]))) == ["a", "b", "a", "b", None]
     assert results(vectors.top_probability) == pytest.approx([0.5, 0.75, 1, 1, None])
-    assert results(lambda x: vectors.cross_entropy(x, F.lit(0))) == pytest.approx([math.log(2), math.log(4), 0, 8000, None])
+    losses = results(lambda x: vectors.cross_entropy(x, F.lit(0)))
+    assert losses == pytest.approx([math.log(2), math.log(4), 0, 8000, None])
 
 
 def test_each_channel_has_its_own_normalisation(evaluate):

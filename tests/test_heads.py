@@ -61,12 +61,15 @@ def test_no_heads_give_no_scores(spark):
 
 def test_an_epoch_averages_the_tasks_by_their_examples(spark):
     """One task pushes the weight up with three examples and another pushes it down with one."""
-    examples = spark.range(3, numPartitions=1).select(F.lit(-1.0)).union(spark.range(1, numPartitions=2).select(F.lit(1.0)))
+    up, down = spark.range(3, numPartitions=1), spark.range(1, numPartitions=2)
+    examples = up.select(F.lit(-1.0)).union(down.select(F.lit(1.0)))
 
     def objective(_weights, batch):
         return 2.0 * batch.num_rows, 1, batch.column(0).to_numpy()[:1]
 
-    state, loss, accuracy = train_epoch(examples.toDF("slope"), Descent.starting_at(np.zeros(1)), objective, 0.1, Schedule())
+    state, loss, accuracy = train_epoch(
+        examples.toDF("slope"), Descent.starting_at(np.zeros(1)), objective, 0.1, Schedule()
+    )
     assert (state.weights[0], state.steps, loss, accuracy) == pytest.approx((0.05, 1, 2, 0.5))
 
 
@@ -80,7 +83,10 @@ def examples_of(data_dir: str) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     classes = sorted({name for split, name, _ in rows if split == "train"})
     kept = {part: [row for row in rows if row[0] == part and row[1] in classes] for part in ("train", "val")}
     marks = np.eye(len(classes))
-    return {part: (np.array([r[2] for r in rows]), marks[[classes.index(r[1]) for r in rows]]) for part, rows in kept.items()}
+    return {
+        part: (np.array([r[2] for r in rows]), marks[[classes.index(r[1]) for r in rows]])
+        for part, rows in kept.items()
+    }
 
 
 def test_the_head_is_as_accurate_as_the_nearest_class_mean(spark, medium_dir):
@@ -104,7 +110,8 @@ def newton_minimum(vectors: np.ndarray, marks: np.ndarray, penalty: float) -> tu
         same_class = np.kron(np.eye(len(weights)), np.ones((inputs.shape[1],) * 2))
         curvature = (same_class * np.tile(spread.T @ inputs, len(weights)) - spread.T @ spread) / len(inputs)
         slope = (chances - marks).T @ inputs / len(inputs) + decay * weights
-        weights = weights - length * np.linalg.solve(curvature + np.diag(decay.ravel() + 1e-9), slope.ravel()).reshape(weights.shape)
+        step = np.linalg.solve(curvature + np.diag(decay.ravel() + 1e-9), slope.ravel())
+        weights = weights - length * step.reshape(weights.shape)
     return -np.log(chances[marks == 1]).mean() + (decay * weights**2).sum() / 2, weights
 
 
@@ -115,7 +122,8 @@ def test_tuning_reaches_each_exact_minimum(spark, data_dir, out):
         objective, weights = newton_minimum(*train, float(row.penalty))
         accuracy = ((val @ weights[:, :-1].T + weights[:, -1]).argmax(axis=1) == val_marks.argmax(axis=1)).mean()
         assert (row.train_rows, row.val_rows) == (len(train[0]), len(val))
-        assert row.objective == pytest.approx(objective, rel=1e-7) and row.val_acc == pytest.approx(accuracy, abs=2 / len(val))
+        assert row.objective == pytest.approx(objective, rel=1e-7)
+        assert row.val_acc == pytest.approx(accuracy, abs=2 / len(val))
     best = max(found, key=lambda row: row.val_acc)
     head = models.load_model(models.scan_models(spark, out), "head").head
     assert [row for row in found if row.is_best] == [best]
@@ -131,6 +139,8 @@ def test_odd_rows_are_set_aside_and_one_class_is_enough(spark, out):
         (5, "val", "b", [1.0]),
         (6, None, "a", [1.0]),
     ]
-    assert_same_rows(training.train_linear_head(literal_table(spark, rows, ITEMS_SCHEMA), out, width=1), [(2, "a", "a", 1.0)])
+    assert_same_rows(
+        training.train_linear_head(literal_table(spark, rows, ITEMS_SCHEMA), out, width=1), [(2, "a", "a", 1.0)]
+    )
     set_aside = spark.read.parquet(f"{out}/_set_aside").select("item_id", "reason")
     assert_same_rows(set_aside, [(3, "unusable_vector"), (4, "no_label"), (5, "unseen_class")])

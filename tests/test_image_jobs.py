@@ -10,11 +10,16 @@ from tallyband.learning.descent import Schedule
 from tallyband.learning.models import LinearHead, SavedModel, load_model, load_onnx_network, scan_models
 from tallyband.plans.images import catalogue, features, queries, training
 from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.onnx_models import Graph
+from tests.onnx_models import as_onnx
 from tests.pictures import CLASS_COLOURS, class_folders, noise, png, random_layer, slow_features, slow_view
 from tests.rows import file_table
 
-BAD_FILES = {"train/Red/cut.png": png(noise(9, 9))[:-20], "val/blue/notes.txt": b"notes", "new/empty.png": b"", "new/lost.png": None}
+BAD_FILES = {
+    "train/Red/cut.png": png(noise(9, 9))[:-20],
+    "val/blue/notes.txt": b"notes",
+    "new/empty.png": b"",
+    "new/lost.png": None,
+}
 
 
 def test_the_catalogue_flags_bad_files(spark):
@@ -69,7 +74,12 @@ def test_the_queries_equal_working_through_each_file(spark, small_dir):
     model = queries.load_image_model(spark, small_dir)
     crops, vectors, classes, ranges = (
         {row[0]: row for row in query(spark, small_dir).collect()}
-        for query in (queries.preprocess_images, queries.extract_features, queries.classify_images, queries.normalize_channels)
+        for query in (
+            queries.preprocess_images,
+            queries.extract_features,
+            queries.classify_images,
+            queries.normalize_channels,
+        )
     )
     assert classes.keys() == images.keys()
     assert crops.keys() == vectors.keys() == {path for path, pixels in images.items() if pixels is not None}
@@ -77,7 +87,8 @@ def test_the_queries_equal_working_through_each_file(spark, small_dir):
         tensor = slow_view(images[path], height, width)[:, top : top + 224, left : left + 224]
         expected, whole = slow_features(tensor, model.layer), slow_view(images[path], *images[path].shape[:2])
         assert np.allclose(vectors[path].features, expected, atol=1e-4)
-        assert classes[path].predicted_class == model.head.classes[(model.head.weight @ expected + model.head.bias).argmax()]
+        logits = model.head.weight @ expected + model.head.bias
+        assert classes[path].predicted_class == model.head.classes[logits.argmax()]
         assert ranges[path][1:] == pytest.approx((whole.min(), whole.max()))
     copies = [(path, n) for path in crops if path.startswith("train/") for n in (1, 2)]
     assert_same_rows(queries.augment_images(spark, small_dir).select("file_path", "copy_no"), copies)
@@ -85,9 +96,8 @@ def test_the_queries_equal_working_through_each_file(spark, small_dir):
 
 @pytest.mark.parametrize("batch", ["batch", 1])
 def test_an_onnx_network_gives_the_same_features_as_the_same_layer(spark, tmp_path, batch):
-    layer, graph = random_layer(), Graph()
-    responses = graph.add("Relu", graph.add("Conv", "images", layer.weight, layer.bias, strides=[16, 16]))
-    (tmp_path / "net.onnx").write_bytes(graph.to_bytes(graph.add("GlobalAveragePool", responses), 8, batch))
+    layer = random_layer()
+    (tmp_path / "net.onnx").write_bytes(as_onnx(layer, batch))
     files = file_table(spark, class_folders(2))
     loaded, own = (
         [vector for *_, vector in rows_of(features.extract_features(files, network))]
@@ -96,10 +106,16 @@ def test_an_onnx_network_gives_the_same_features_as_the_same_layer(spark, tmp_pa
     assert np.allclose(loaded, own, atol=1e-4)
 
 
-@pytest.mark.parametrize("train, changes_layer", [(training.train_image_classifier, False), (training.fine_tune_whole_network, True)])
+@pytest.mark.parametrize(
+    "train, changes_layer", [(training.train_image_classifier, False), (training.fine_tune_whole_network, True)]
+)
 def test_the_saved_model_reproduces_the_best_epoch(spark, out, train, changes_layer):
     folders, layer = class_folders(), random_layer()
-    odd_files = {"val/Red/misfiled.png": folders["val/blue/0.png"], "val/unseen/a.png": png(noise(9, 9)), "train/lost/a.png": None}
+    odd_files = {
+        "val/Red/misfiled.png": folders["val/blue/0.png"],
+        "val/unseen/a.png": png(noise(9, 9)),
+        "train/lost/a.png": None,
+    }
     files = file_table(spark, folders | BAD_FILES | odd_files)
     history = train(files, layer, training.Training(out, seed=3, schedule=Schedule(epochs=3))).collect()
     assert [row[:3] for row in history] == [(epoch, 24, 13) for epoch in (1, 2, 3)]
@@ -120,7 +136,9 @@ def test_validation_never_affects_training(spark, out):
     folders, run = class_folders(4), training.Training(f"{out}/with", seed=0, schedule=Schedule(epochs=2))
     train_only = {path: data for path, data in folders.items() if path.startswith("train/")}
     validated = training.train_image_classifier(file_table(spark, folders), random_layer(), run)
-    blind = training.train_image_classifier(file_table(spark, train_only), random_layer(), replace(run, model_path=f"{out}/without"))
+    blind = training.train_image_classifier(
+        file_table(spark, train_only), random_layer(), replace(run, model_path=f"{out}/without")
+    )
     assert_same_rows(blind.select("epoch", "train_loss"), validated.select("epoch", "train_loss"))
     assert_same_rows(blind.select("val_images", "val_acc", "is_best"), [(0, None, False)] * 2)
     with pytest.raises(ValueError, match="no decodable image"):
@@ -131,4 +149,5 @@ def test_training_beats_the_commonest_class_on_held_out_images(spark, medium_dir
     sizes = [row.val_files for row in queries.index_classes(spark, medium_dir).collect() if row.train_files]
     history = queries.train_image_classifier(spark, medium_dir).collect()
     assert len(history) == 10 and max(row.val_acc for row in history) >= max(sizes) / sum(sizes) + 0.25
-    assert history[0].train_images == queries.scan_image_folder(spark, medium_dir).where("decodable AND split = 'train'").count()
+    training_images = queries.scan_image_folder(spark, medium_dir).where("decodable AND split = 'train'")
+    assert history[0].train_images == training_images.count()

@@ -43,7 +43,9 @@ def test_a_folder_becomes_a_table_of_files(spark, tmp_path):
 def test_csv_fields_are_matched_by_each_files_own_header(spark, out):
     long_text = "x" * 200_000
     files = {
-        "a.csv": '﻿id,name,open,since\r\n1," a, ""b""\r\nc\\",TRUE,2024-02-29\r\n\r\n2,,yes,2025-02-29\r\n3,short\r\n'.encode(),
+        "a.csv": (
+            'id,name,open,since\r\n1," a, ""b""\r\nc\\",TRUE,2024-02-29\r\n\r\n2,,yes,2025-02-29\r\n3,short\r\n'
+        ).encode("utf-8-sig"),
         "b.csv": f"\nname,extra,id\n บ้าน ,?,+4\n{long_text},?, 5\n1,2,3,4".encode(),
         "header only.csv": b"id\n",
         "empty.csv": b"",
@@ -97,7 +99,9 @@ def databases(spark):
             INSERT INTO rooms VALUES (7, ' a\nb ', 1), ('free', x'00', 2), (NULL, '', 9223372036854775807);
             CREATE TABLE "guest ""notes" (note); CREATE VIEW cheap AS SELECT * FROM rooms;"""
         ),
-        "no ids.db": database("CREATE TABLE rooms (id INTEGER PRIMARY KEY) WITHOUT ROWID; INSERT INTO rooms VALUES (5), (1.5);"),
+        "no ids.db": database(
+            "CREATE TABLE rooms (id INTEGER PRIMARY KEY) WITHOUT ROWID; INSERT INTO rooms VALUES (5), (1.5);"
+        ),
         "view.db": database("CREATE VIEW rooms AS SELECT 1 AS id;"),
         "damaged.db": large[:-4096] + b"\xff" * 4096,
         "text.db": b"transfer stopped\n" * 40,
@@ -125,7 +129,9 @@ def test_sqlite_values_of_the_wrong_type_are_counted(spark, databases, out):
 
 def test_sqlite_tables_are_listed_as_stored(spark, databases, out):
     tables = [("mixed.db", name) for name in ("rooms", "sqlite_sequence", 'guest "notes')]
-    assert_same_rows(exports.list_source_tables(databases, out), [*tables, ("no ids.db", "rooms"), ("damaged.db", "rooms")])
+    assert_same_rows(
+        exports.list_source_tables(databases, out), [*tables, ("no ids.db", "rooms"), ("damaged.db", "rooms")]
+    )
     assert dict(rows_of(spark.read.parquet(f"{out}/problems"))).keys() == {"text.db", "empty.db", "lost.db"}
 
 
@@ -137,14 +143,18 @@ def test_sqlite_schema_can_come_from_the_files(databases, out):
 def test_a_large_sqlite_file_is_read_in_ranges_and_left_unchanged(spark, tmp_path):
     files = {
         str(tmp_path / "large?.db"): database(numbered_rooms(100)),
-        str(tmp_path / "keyed.db"): database("CREATE TABLE rooms (id PRIMARY KEY) WITHOUT ROWID; INSERT INTO rooms VALUES (5);"),
+        str(tmp_path / "keyed.db"): database(
+            "CREATE TABLE rooms (id PRIMARY KEY) WITHOUT ROWID; INSERT INTO rooms VALUES (5);"
+        ),
         str(tmp_path / "vacant.db"): database("CREATE TABLE rooms (id);"),
         str(tmp_path / "other.db"): database("CREATE TABLE halls (id);"),
     }
     for path, data in files.items():
         Path(path).write_bytes(data)
     large, keyed, *_ = files
-    rows = sqlite_files.scan_sqlite(literal_table(spark, zip(files), "file_path string"), "rooms", StructType.fromDDL(ROOMS), 7)
+    rows = sqlite_files.scan_sqlite(
+        literal_table(spark, zip(files), "file_path string"), "rooms", StructType.fromDDL(ROOMS), 7
+    )
     assert_same_rows(rows, [(keyed, 5, None, None, 0), *[(large, n**3 - 100, "room", None, 0) for n in range(1, 101)]])
     assert rows.where("title = 'room'").selectExpr("spark_partition_id()").distinct().count() > 1
     assert {str(path): path.read_bytes() for path in tmp_path.iterdir()} == files
@@ -157,7 +167,9 @@ def test_a_file_with_a_write_ahead_log_setting_is_readable(spark, tmp_path):
 
 
 def source_files(data_dir: str, suffix: str) -> list[tuple]:
-    return rows_of(run_sql(f"FROM source_files WHERE file_path LIKE '%{suffix}' AND octet_length(file_bytes) > 0", data_dir))
+    return rows_of(
+        run_sql(f"FROM source_files WHERE file_path LIKE '%{suffix}' AND octet_length(file_bytes) > 0", data_dir)
+    )
 
 
 def test_store_exports_equal_reading_each_file_alone(spark, medium_dir):
@@ -168,7 +180,9 @@ def test_store_exports_equal_reading_each_file_alone(spark, medium_dir):
         if None not in store and None not in store.values()
     ]
     expected = [(path, int(store["store_id"]), store["store_name"] or None) for path, store in stores]
-    assert_same_rows(queries.ingest_csv_stores(spark, medium_dir).select("file_path", "store_id", "store_name"), expected)
+    assert_same_rows(
+        queries.ingest_csv_stores(spark, medium_dir).select("file_path", "store_id", "store_name"), expected
+    )
     for column in queries.infer_csv_schema(spark, medium_dir).collect():
         assert column.filled_values == sum(bool(store.get(column.column_name)) for _, store in stores)
 
@@ -183,4 +197,6 @@ def test_rental_exports_equal_reading_each_file_alone(spark, medium_dir):
                 if (path, "listings") in tables:
                     listings += connection.execute("SELECT ?, listing_id, title FROM listings", [path])
     assert_same_rows(queries.list_source_tables(spark, medium_dir), tables)
-    assert_same_rows(queries.ingest_sqlite_listings(spark, medium_dir).select("file_path", "listing_id", "title"), listings)
+    assert_same_rows(
+        queries.ingest_sqlite_listings(spark, medium_dir).select("file_path", "listing_id", "title"), listings
+    )

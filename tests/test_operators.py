@@ -23,7 +23,9 @@ def test_all_schema_problems_are_named_at_once(spark):
 
 
 def test_unpivot_keeps_null_names(spark):
-    levels = columns.unpivot_levels(literal_table(spark, [(7, "x", None)], "n int, a string, b string"), {"top": "a", "low": "b"})
+    levels = columns.unpivot_levels(
+        literal_table(spark, [(7, "x", None)], "n int, a string, b string"), {"top": "a", "low": "b"}
+    )
     assert levels.columns == ["n", "category_level", "category_name"]
     assert_same_rows(levels, [(7, "top", "x"), (7, "low", None)])
 
@@ -64,7 +66,9 @@ def test_group_totals_equal_a_window(spark):
 def test_previous_values_cross_block_borders(spark):
     draws = random.Random(0)
     borders = [n * sequences.BLOCK_SECONDS for n in (-1, 0, 1, 2)]
-    rows = [(draws.choice("ab"), draws.choice(borders) + 10 * draws.randint(-9, 9), draws.randrange(3)) for _ in range(80)]
+    rows = [
+        (draws.choice("ab"), draws.choice(borders) + 10 * draws.randint(-9, 9), draws.randrange(3)) for _ in range(80)
+    ]
     expected = [
         (*row, before[2] if before[0] == row[0] and row[1] - before[1] <= 30 else None)
         for before, row in pairwise([("", 0, 0), *sorted(set(rows))])
@@ -103,7 +107,9 @@ def test_co_occurrence_equals_counting_pairs(spark, monkeypatch, block_items):
     for owner, item in rows:
         sets[owner].add(item)
     pairs = Counter(pair for items in sets.values() for pair in combinations_with_replacement(sorted(items), 2))
-    found = overlap.co_occurrence(overlap.item_sets(literal_table(spark, rows, "owner int, item string"), "owner", "item"))
+    found = overlap.co_occurrence(
+        overlap.item_sets(literal_table(spark, rows, "owner int, item string"), "owner", "item")
+    )
     assert_same_rows(found, [(None, None, len(sets)), *[(*pair, count) for pair, count in pairs.items()]])
 
 
@@ -114,7 +120,9 @@ def test_components_of_a_long_chain_and_a_hub(spark, block_edges):
     chain, hub, ring, loner = names[:130], names[130:250], names[250:259], names[259]
     edges = [*pairwise(chain), *[(max(hub), node) for node in hub], *pairwise(ring * 2), (loner, loner)]
     found = connected_components(literal_table(spark, edges, "a string, b string"), "a", "b", block_edges)
-    assert_same_rows(found, [(node, min(group)) for group in (chain, hub, ring) for node in group if node != min(group)])
+    assert_same_rows(
+        found, [(node, min(group)) for group in (chain, hub, ring) for node in group if node != min(group)]
+    )
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
@@ -143,11 +151,15 @@ def test_heavy_hitters_keep_their_bounds_when_the_sketch_overflows(spark):
     found = sketches.heavy_hitters(literal_table(spark, zip(values), "v string"), ["v"], one_in=100)
     estimates, share = {value: rows for _, value, rows in rows_of(found)}, counts.total() / 100
     assert {value for value, rows in counts.items() if rows >= share} <= set(estimates)
-    assert all(counts[value] >= share / 2 and abs(rows - counts[value]) <= share / 2 for value, rows in estimates.items())
+    assert all(
+        counts[value] >= share / 2 and abs(rows - counts[value]) <= share / 2 for value, rows in estimates.items()
+    )
 
 
 def test_profile_orders_numbers_as_numbers_and_counts_empty_text(spark):
-    table = literal_table(spark, [(9, "", None), (10, "b", None), (10, None, None)], "n int, `a.b` string, nothing string")
+    table = literal_table(
+        spark, [(9, "", None), (10, "b", None), (10, None, None)], "n int, `a.b` string, nothing string"
+    )
     expected = [("n", 3, 0, "9", "10", 2), ("a.b", 3, 1, "", "b", 2), ("nothing", 3, 3, None, None, 0)]
     assert_same_rows(sketches.profile_columns(table), expected)
     assert_same_rows(sketches.profile_columns(table.select("n").limit(0)), [("n", 0, 0, None, None, 0)])

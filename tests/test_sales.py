@@ -19,7 +19,9 @@ DAY = (1, NOON.date())
 
 
 def lines(spark, name: str, *rows: tuple):
-    return feed(spark, name, *[dict(zip(["running_no", "product_code", feeds.AMOUNT_COLUMNS[name]], row)) for row in rows])
+    return feed(
+        spark, name, *[dict(zip(["running_no", "product_code", feeds.AMOUNT_COLUMNS[name]], row)) for row in rows]
+    )
 
 
 @pytest.fixture
@@ -69,7 +71,8 @@ def test_validation_accounts_for_every_row_once(spark, out, example):
 def test_a_promotion_waits_for_its_sale(spark, out):
     other_day, paths = dt.date(2025, 9, 1), (f"{out}/products", f"{out}/bad")
     table = upsert.product_sales_table(paths[0])
-    first = feed(spark, "sales_detail", {"sales_date": other_day}, {"product_code": None}), feed(spark, "sales_promotion", {})
+    sales = feed(spark, "sales_detail", {"sales_date": other_day}, {"product_code": None})
+    first = sales, feed(spark, "sales_promotion", {})
     upsert.merge_sales(*first, 1, *paths)
     assert_same_rows(table.read(spark), [(1, other_day, "A", 10, 0, 10, 1)])
     untouched = data_files(table.path)[str(other_day)]
@@ -77,15 +80,21 @@ def test_a_promotion_waits_for_its_sale(spark, out):
     assert [upsert.merge_sales(*second, 2, *paths) for _ in range(2)] == [True, False]
     assert_same_rows(table.read(spark), [(1, other_day, "A", 10, 0, 10, 1), (*DAY, "A", 10, 1, 9, 2)])
     assert data_files(table.path)[str(other_day)] == untouched
-    assert_same_rows(spark.read.parquet(paths[1]).select("feed", "delivery"), [("sales_detail", 1), ("sales_promotion", 2)])
+    assert_same_rows(
+        spark.read.parquet(paths[1]).select("feed", "delivery"), [("sales_detail", 1), ("sales_promotion", 2)]
+    )
 
 
 def test_frequent_sets_equal_counting_all_subsets(spark, data_dir):
     statement = f"""{WITH_SALES} SELECT list(DISTINCT product_code) FROM sales
         WHERE COLUMNS(* EXCLUDE gross) IS NOT NULL GROUP BY location_id, sales_date, running_no"""
     receipts = [sorted(products) for (products,) in rows_of(run_sql(statement, data_dir))]
-    subsets = Counter(s for products in receipts for size in range(2, len(products) + 1) for s in combinations(products, size))
-    frequent = [(list(s), len(s), n, n / len(receipts)) for s, n in subsets.items() if n >= 5 and n * 500 >= len(receipts)]
+    subsets = Counter(
+        s for products in receipts for size in range(2, len(products) + 1) for s in combinations(products, size)
+    )
+    frequent = [
+        (list(s), len(s), n, n / len(receipts)) for s, n in subsets.items() if n >= 5 and n * 500 >= len(receipts)
+    ]
     assert frequent
     assert_same_rows(queries.frequent_product_sets(spark, data_dir), frequent)
 
@@ -98,7 +107,8 @@ def test_support_is_inclusive_and_counts_single_product_receipts(spark):
 
 def test_the_forecast_beats_repeating_last_week(spark, medium_dir):
     days = reports.daily_net_sales(*queries.load_feeds(spark, medium_dir))
-    errors = forecast.forecast_errors(queries.forecast_net_sales(spark, medium_dir), days, queries.FORECAST_CUTOFF).first()
+    forecasts = queries.forecast_net_sales(spark, medium_dir)
+    errors = forecast.forecast_errors(forecasts, days, queries.FORECAST_CUTOFF).first()
     assert errors.actuals > 40 and errors.forecast_error <= 0.95 * errors.baseline_error
 
 
@@ -106,7 +116,8 @@ def test_the_forecast_ignores_the_future_and_survives_odd_histories(spark):
     def day(offset: int) -> dt.date:
         return NOON.date() + dt.timedelta(days=offset)
 
-    past = [(1, day(-n), 10**15 if n == 3 else 100) for n in range(56)] + [(2, day(-90), 0), (3, day(0), -5), (4, day(0), None)]
+    past = [(1, day(-n), 10**15 if n == 3 else 100) for n in range(56)]
+    past += [(2, day(-90), 0), (3, day(0), -5), (4, day(0), None)]
     schema = "location_id bigint, sales_date date, net_sales_amount decimal(38,2)"
     without, with_future = (
         forecast.forecast_net_sales(literal_table(spark, rows, schema), day(0)).drop("actual_amount")

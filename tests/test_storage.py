@@ -111,7 +111,9 @@ def test_compaction_skips_a_partition_that_got_a_file_meanwhile(spark, out, smal
 
 @pytest.fixture
 def sums(spark, out) -> incremental.IncrementalTable:
-    table = incremental.IncrementalTable(out, SCHEMA, "day", lambda rows: rows.groupBy("day").agg(F.sum("n").alias("n")))
+    table = incremental.IncrementalTable(
+        out, SCHEMA, "day", lambda rows: rows.groupBy("day").agg(F.sum("n").alias("n"))
+    )
     assert table.merge(literal_table(spark, [("a", 1), ("b", 2), (None, 4)], SCHEMA), 1)
     return table
 

@@ -59,7 +59,9 @@ def rows_in_state(queries: list) -> int:
 
 def replay_backwards(stream: Stream, data_dir: str) -> None:
     """Deliver the late rows first, and let the first batch be repeated."""
-    halves = [split_by_arrival(load_table(stream.spark, data_dir, name), ["2025-10-01 01:00"]) for name in stream.inboxes]
+    halves = [
+        split_by_arrival(load_table(stream.spark, data_dir, name), ["2025-10-01 01:00"]) for name in stream.inboxes
+    ]
     early, late = zip(*halves)
     stream.deliver(*late)
     stream.forget_last_commit()
@@ -82,13 +84,19 @@ def test_timeband_usage_equals_one_batch(spark, out, awkward_dir):
 def test_net_sales_equal_one_batch(spark, out, awkward_dir):
     stream = Stream(spark, out, SALES_FEEDS, sales.start_net_sales)
     replay_backwards(stream, awkward_dir)
-    assert_matches_sql(sales.net_sales_table(stream.table).read(spark), sales_sql.NET_SALES_BY_LOCATION_DAY, awkward_dir)
+    assert_matches_sql(
+        sales.net_sales_table(stream.table).read(spark), sales_sql.NET_SALES_BY_LOCATION_DAY, awkward_dir
+    )
 
 
 def test_each_event_is_written_once_and_then_forgotten(spark, out):
-    stream = Stream(spark, out, ("usage_events",), lambda rows, table: events.start_deduplication(rows, table, f"{out}/side"))
+    stream = Stream(
+        spark, out, ("usage_events",), lambda rows, table: events.start_deduplication(rows, table, f"{out}/side")
+    )
     week = 7 * 24
-    stream.deliver_rows([event(0, 2), event(0, 1), event(0, 3), event(0, 1, msisdn=None), event(week), event(900, -899)])
+    stream.deliver_rows(
+        [event(0, 2), event(0, 1), event(0, 3), event(0, 1, msisdn=None), event(week), event(900, -899)]
+    )
     stream.deliver_rows([event(0, week), event(0, week, msisdn=None), event(0, week, dw_byte=-1), event(week)])
     queries = stream.deliver_rows([event(0, week + 1), event(3 * week), event(3 * week, starttime="20251001")])
     expected = [("m1", 1, 1), (None, 1, 1), ("m1", 1, week), ("m1", -1, week), ("m1", 1, 3 * week)]
@@ -100,7 +108,9 @@ def test_each_event_is_written_once_and_then_forgotten(spark, out):
 
 def test_a_repeated_batch_of_events_is_neither_lost_nor_doubled(spark, out, set_conf):
     set_conf("spark.sql.streaming.noDataMicroBatches.enabled", False)
-    stream = Stream(spark, out, ("usage_events",), lambda rows, table: events.start_deduplication(rows, table, f"{out}/side"))
+    stream = Stream(
+        spark, out, ("usage_events",), lambda rows, table: events.start_deduplication(rows, table, f"{out}/side")
+    )
     for rows in ([event(0)], [event(0, 1), event(1)], [event(1, 1), event(2)]):
         stream.deliver_rows(rows)
         stream.forget_last_commit()
@@ -109,7 +119,9 @@ def test_a_repeated_batch_of_events_is_neither_lost_nor_doubled(spark, out, set_
 
 
 def test_hourly_traffic_takes_late_events_up_to_the_allowance(spark, out, set_conf):
-    stream = Stream(spark, out, ("usage_events",), lambda rows, table: events.start_hourly_traffic(rows, table, f"{out}/side"))
+    stream = Stream(
+        spark, out, ("usage_events",), lambda rows, table: events.start_hourly_traffic(rows, table, f"{out}/side")
+    )
     set_conf("spark.sql.streaming.noDataMicroBatches.enabled", False)
     stream.deliver_rows([event(0), event(0), event(0.5, time_cnt=0), event(2.75, application=None)])
     stream.forget_last_commit()
@@ -123,7 +135,9 @@ def test_hourly_traffic_takes_late_events_up_to_the_allowance(spark, out, set_co
 
 
 def test_each_alert_is_raised_once_in_the_batch_that_causes_it(spark, out):
-    stream = Stream(spark, out, ("usage_events",), lambda *job: events.start_volume_alerts(*job, allowances=[10, 20, 30]))
+    stream = Stream(
+        spark, out, ("usage_events",), lambda *job: events.start_volume_alerts(*job, allowances=[10, 20, 30])
+    )
     stream.deliver_rows([event(3), event(2, dw_byte=7), event(1), event(1, msisdn=None, dw_byte=99)])
     first = ("m1", NOON.date(), 10, later(hours=2))
     assert_same_rows(events.read_volume_alerts(spark, stream.table), [first])
@@ -147,7 +161,8 @@ def test_promotions_match_within_two_days_either_way(spark, out):
     for name, inbox in stream.inboxes.items():
         sales.close_feed(spark, inbox, name)
     assert rows_in_state(stream.deliver()) == 0
-    expected = [(1, 1, True), (1, None, True)] * 2 + [(2, 1, True), (3, None, False), (None, None, False), (4, None, False)]
+    matched = [(1, 1, True), (1, None, True)] * 2 + [(2, 1, True)]
+    expected = matched + [(receipt, None, False) for receipt in (3, None, 4)]
     matches = sales.read_promotion_matches(spark, stream.table)
     assert_same_rows(matches.select("running_no", "discount_amount", "matched"), expected)
 

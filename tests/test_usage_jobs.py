@@ -45,7 +45,9 @@ def events(spark):
 
 @pytest.fixture
 def categories(spark):
-    return feed(spark, "app_categories", {}, {"application_id": 2, "level_2": "Video", "level_3": "Clips", "priority": "1"})
+    return feed(
+        spark, "app_categories", {}, {"application_id": 2, "level_2": "Video", "level_3": "Clips", "priority": "1"}
+    )
 
 
 def test_daily_totals(usage):
@@ -63,7 +65,9 @@ def test_daily_totals(usage):
 
 @pytest.mark.parametrize("match_level, chat_copies", [(False, 2), (True, 1)])
 @pytest.mark.parametrize("broadcast_limit", ["10m", -1])
-def test_a_name_at_two_levels_meets_two_daily_rows(events, categories, usage, set_conf, broadcast_limit, match_level, chat_copies):
+def test_a_name_at_two_levels_meets_two_daily_rows(
+    events, categories, usage, set_conf, broadcast_limit, match_level, chat_copies
+):
     set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     morning_chat, night = (1, 20, 350, 300, 50), (1, 40, 550, 400, 150)
     expected = [
@@ -73,8 +77,13 @@ def test_a_name_at_two_levels_meets_two_daily_rows(events, categories, usage, se
         ("level_3", "Clips", "1", *VIDEO_DAY, *VIDEO_DAY, "Morning"),
     ]
     for level in ["level_2", "level_3"] * chat_copies:
-        expected += [(level, "Chat", None, *morning_chat, *CHAT_DAY, "Morning"), (level, "Chat", None, *night, *CHAT_DAY, "Night")]
-    found = timeband.app_category_timeband(events, categories, daily.app_category_daily(usage), ["20251001"], match_level)
+        expected += [
+            (level, "Chat", None, *morning_chat, *CHAT_DAY, "Morning"),
+            (level, "Chat", None, *night, *CHAT_DAY, "Night"),
+        ]
+    found = timeband.app_category_timeband(
+        events, categories, daily.app_category_daily(usage), ["20251001"], match_level
+    )
     assert_same_rows(found, [("s1", "m1", *row, "2025-10-01") for row in expected])
 
 
@@ -112,7 +121,9 @@ def test_inputs_with_wrong_columns_are_refused(usage, events, categories):
 def test_late_rows_rebuild_only_their_days(spark, out, usage):
     daily.publish_touched_days(usage, usage, out)
     untouched = data_files(out)["2025-10-01"]
-    late = feed(spark, "app_usage_daily", {"partition_date": "2025-10-02"}, {"partition_date": "2025-10-09"}, {"duration": 0})
+    late = feed(
+        spark, "app_usage_daily", {"partition_date": "2025-10-02"}, {"partition_date": "2025-10-09"}, {"duration": 0}
+    )
     whole = daily.app_category_daily(usage.union(late))
     for _ in range(2):
         assert daily.publish_touched_days(usage.union(late), late, out) == [dt.date(2025, 10, 2), dt.date(2025, 10, 9)]
@@ -129,7 +140,10 @@ def test_a_backfill_resumes_without_redoing_finished_days(out, usage, events, ca
     assert job.run(days_per_step=1, max_steps=1) == [("daily", ["2025-10-01"])]
     finished = data_files(f"{out}/daily")["2025-10-01"]
     assert rows_of(job.report())[0] == ("2025-10-01", 6, 6000, 0, 0)
-    assert job.run() == [("daily", ["2025-10-02", "2025-10-03"]), ("timeband", ["2025-10-01", "2025-10-02", "2025-10-03"])]
+    assert job.run() == [
+        ("daily", ["2025-10-02", "2025-10-03"]),
+        ("timeband", ["2025-10-01", "2025-10-02", "2025-10-03"]),
+    ]
     assert job.run() == []
     assert data_files(f"{out}/daily")["2025-10-01"] == finished
     assert_same_rows(job.report(), BACKFILL_REPORT)
@@ -151,7 +165,9 @@ def test_landing_accounts_for_every_row_once(spark, out):
         assert landing.land_usage_events(raw, f"{out}/events", f"{out}/quarantine").count() == 3
     quarantine = spark.read.parquet(f"{out}/quarantine")
     for reason, row in rejected.items():
-        assert_same_rows(quarantine.where(F.col("reason") == reason).select(raw.columns), feed(spark, "usage_events", row))
+        assert_same_rows(
+            quarantine.where(F.col("reason") == reason).select(raw.columns), feed(spark, "usage_events", row)
+        )
     assert set(data_files(f"{out}/events")) == {"2025-10-01", "2025-10-02"}
 
 
@@ -170,9 +186,12 @@ def test_deliveries_in_different_layouts_are_stacked(spark):
 def test_a_day_spread_over_deliveries_is_one_active_day(spark, out):
     first = feed(spark, "app_usage_daily", {"partition_date": "2025-10-31"}, {"partition_date": "2025-09-30"})
     second = feed(spark, "app_usage_daily", {"partition_date": "2025-10-31"}, {"partition_date": "2025-09-01"})
-    assert [merges.merge_monthly_usage(*delivery, out) for delivery in [(first, 1), (second, 2), (second, 2)]] == [True, True, False]
+    merged = [merges.merge_monthly_usage(*delivery, out) for delivery in [(first, 1), (second, 2), (second, 2)]]
+    assert merged == [True, True, False]
     months = merges.monthly_usage_table(out).read(spark).where("category_level = 'level_1'")
-    assert_same_rows(months.select("usage_month", "total_visit_count", "active_days"), [("2025-09", 2, 2), ("2025-10", 2, 1)])
+    assert_same_rows(
+        months.select("usage_month", "total_visit_count", "active_days"), [("2025-09", 2, 2), ("2025-10", 2, 1)]
+    )
 
 
 @pytest.mark.parametrize("order", [(0, 1, 1), (1, 0)])
