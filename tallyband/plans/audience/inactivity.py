@@ -66,6 +66,8 @@ def describe_subscriptions(usage: DataFrame, cutoff: str | dt.date) -> DataFrame
 def train_inactivity_model(usage: DataFrame, cutoff: str | dt.date, model_path: str) -> LogisticRegressionModel:
     """Fit a logistic regression on what happened in the week after ``cutoff``, and save it."""
     described = checkpoint(describe_subscriptions(usage, cutoff))
+    if described.isEmpty():
+        raise ValueError(f"no subscription is active in the week up to {cutoff}")
     examples = described.withColumn("label", F.col("went_silent").cast("double"))
     vectors = examples.select("label", array_to_vector(F.array(FEATURES)).alias("features"))
     model = LogisticRegression(family="binomial", regParam=PENALTY, tol=1e-4).fit(vectors)

@@ -9,6 +9,7 @@ from tallyband.operators.filters import filter_present
 from tallyband.operators.ranking import top_per_group
 from tallyband.plans.sales.feeds import LOCATION_DAY, PRODUCT_KEY, typed_promotions, typed_sales
 from tallyband.plans.sales.net_sales import join_product_totals, product_totals, sum_by_location_day, sum_by_product
+from tallyband.sources.literal import literal_table
 
 # By the grouping id of a cube over location and month.
 GRAINS = ["location_month", "location", "month", "total"]
@@ -21,14 +22,18 @@ def daily_net_sales(detail: DataFrame, promotion: DataFrame) -> DataFrame:
 
 def net_sales_rollup(days: DataFrame) -> DataFrame:
     """:func:`daily_net_sales` by location and month, with subtotals for each and a grand total."""
+    # A cube over no rows has no grand total; one blank row, which counts for nothing, brings it about.
+    blank = literal_table(days.sparkSession, [[None] * len(days.columns)], days.schema.toDDL())
     return (
-        days.withColumn("sales_month", month_of(F.col("sales_date")))
+        days.union(blank)
+        .withColumn("sales_month", month_of(F.col("sales_date")))
         .cube("location_id", "sales_month")
         .agg(
             F.get(F.lit(GRAINS), F.grouping_id().cast("int")).alias("grain"),
-            F.count("*").alias("location_days"),
+            F.count("sales_date").alias("location_days"),
             F.sum("net_sales_amount").alias("net_sales_amount"),
         )
+        .where((F.col("location_days") > 0) | (F.col("grain") == "total"))
         .select("grain", "location_id", "sales_month", "location_days", "net_sales_amount")
     )
 

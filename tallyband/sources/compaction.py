@@ -11,7 +11,7 @@ import math
 import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,32 +38,32 @@ def compact_table(
     table = Folder(spark, path)
     _complete_stopped_runs(table)
     folders = {_partition_value(name): name for name in table.entries() if name.startswith(f"{partition_by}=")}
+    layout = f"`{partition_by}` string, row_count bigint, files_before int, files_after int"
+    if not folders:
+        return literal_table(spark, [], layout)
     files_before = {value: table.count(name) for value, name in folders.items()}
 
     # Every file's columns are kept, and the partition values stay the text that they are.
     schema = spark.read.option("mergeSchema", True).parquet(path).drop(partition_by).schema
     reader = spark.read.schema(StructType(list(schema)).add(partition_by, "string"))
     source = reader.parquet(path)
-    sizes = _partition_sizes(source, partition_by)
-    wanted = {value: min(max_files, math.ceil(size.bytes / target_file_bytes)) for value, size in sizes.items()}
+    rows, sizes = _rows_and_bytes(source, partition_by)
+    wanted = {value: min(max_files, math.ceil(size / target_file_bytes)) for value, size in sizes.items()}
     plan = {value: files for value, files in wanted.items() if files < files_before.get(value, 0)}
 
     if plan:
         run = f"{WORK_FOLDER}/{uuid.uuid4().hex}"
         _write_staged(source, partition_by, plan, f"{table.path}/{run}/staged")
-        staged = _partition_sizes(reader.parquet(f"{table.path}/{run}/staged"), partition_by)
-        if {value: size.rows for value, size in staged.items()} != {value: sizes[value].rows for value in plan}:
+        staged_rows, _ = _rows_and_bytes(reader.parquet(f"{table.path}/{run}/staged"), partition_by)
+        if staged_rows != {value: rows[value] for value in plan}:
             raise RuntimeError(f"the compacted copy of {path} has other row counts; the table is unchanged")
         for value in plan:
             if table.count(folders[value]) == files_before[value]:
                 table.move(folders[value], f"{run}/replaced/{folders[value]}")
                 _move_into_place(table, run, folders[value])
 
-    report = [
-        (value, sizes[value].rows if value in sizes else 0, files_before[value], table.count(name))
-        for value, name in folders.items()
-    ]
-    return literal_table(spark, report, f"{partition_by} string, row_count bigint, files_before int, files_after int")
+    report = [(value, rows.get(value, 0), files_before[value], table.count(name)) for value, name in folders.items()]
+    return literal_table(spark, report, layout)
 
 
 def _partition_value(folder_name: str) -> str | None:
@@ -71,11 +71,11 @@ def _partition_value(folder_name: str) -> str | None:
     return None if value == NULL_PARTITION else unquote(value)
 
 
-def _partition_sizes(table: DataFrame, partition_by: str) -> dict[str | None, Row]:
-    """The ``rows`` and ``bytes`` of each partition, without decoding any column."""
+def _rows_and_bytes(table: DataFrame, partition_by: str) -> tuple[dict, dict]:
+    """Two figures per partition, found without decoding any column."""
     files = table.groupBy(partition_by, "_metadata.file_name", "_metadata.file_size").count()
-    sizes = files.groupBy(partition_by).agg(F.sum("count").alias("rows"), F.sum("file_size").alias("bytes"))
-    return {size[partition_by]: size for size in sizes.collect()}
+    totals = files.groupBy(partition_by).agg(F.sum("count"), F.sum("file_size")).collect()
+    return {value: rows for value, rows, _ in totals}, {value: size for value, _, size in totals}
 
 
 def _write_staged(source: DataFrame, partition_by: str, plan: dict[str | None, int], path: str) -> None:
