@@ -1,5 +1,7 @@
 """Listing, marking and moving on the file system behind a path, through the session's Hadoop client."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +16,10 @@ class Folder:
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def _matches(self, name: str, pattern: str):
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{self.path}/{name}")
+        return self._files.globStatus(self._hadoop_path(f"{literal}/{pattern}")) or []
+
     def absolute_path(self) -> str:
         """The folder's path from the root of its file system."""
         return self._files.makeQualified(self._resolve("")).toUri().getPath().rstrip("/")
@@ -31,12 +37,11 @@ class Folder:
 
     def count(self, name: str) -> int:
         """The number of :meth:`entries` in a subfolder, without fetching their names."""
-        return len(self._files.globStatus(self._resolve(f"{name}/[^_.]*")) or [])
+        return len(self._matches(name, "[^_.]*"))
 
     def subfolders_with(self, name: str) -> list[str]:
         """The sorted names of the subfolders that hold an entry called ``name``."""
-        matches = self._files.globStatus(self._resolve(f"*/{name}")) or []
-        return sorted(status.getPath().getParent().getName() for status in matches)
+        return sorted(status.getPath().getParent().getName() for status in self._matches("", f"*/{name}"))
 
     def mark(self, name: str) -> None:
         """Create an empty file, which either exists whole or not at all."""

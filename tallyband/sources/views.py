@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +22,13 @@ def _bound(spark: SparkSession, name: str, frame: DataFrame) -> Iterator[None]:
             shadowed.createTempView(name)
 
 
-def sql_over_views(spark: SparkSession, statement: str, /, **frames: DataFrame) -> DataFrame:
-    """Run ``statement`` with each frame under its keyword's name.
+def sql_over_views(spark: SparkSession, statement: str, /, **frames: DataFrame | pd.DataFrame) -> DataFrame:
+    """Run ``statement`` with each frame under its keyword's name. A small lookup may be a pandas frame.
 
     The names exist only while the statement is analysed; views that the session had under them come back.
     """
     with ExitStack() as bindings:
         for name, frame in frames.items():
-            bindings.enter_context(_bound(spark, name, frame))
+            rows = spark.createDataFrame(frame) if isinstance(frame, pd.DataFrame) else frame
+            bindings.enter_context(_bound(spark, name, rows))
         return spark.sql(statement)

@@ -100,7 +100,7 @@ def close_feed(spark: SparkSession, inbox: str, feed: str) -> None:
         *[F.lit("0").alias(name) for name in ("running_no", "product_code", AMOUNT_COLUMNS[feed])],
         F.expr(END_OF_FEED).alias("loaded_at"),
     )
-    closing_row.write.mode("ignore").parquet(f"{inbox}/end-of-feed")
+    closing_row.write.mode("append").parquet(f"{inbox}/end-of-feed")
 
 
 def read_promotion_matches(spark: SparkSession, table_path: str) -> DataFrame:

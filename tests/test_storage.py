@@ -3,6 +3,7 @@
 import datetime as dt
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -61,14 +62,14 @@ def deliver(spark, path: str, rows: list[tuple]) -> list[tuple]:
 @pytest.fixture
 def small_files(spark, out) -> list[tuple]:
     """Four equal deliveries to oddly named partitions, and one partition with a single file."""
-    rows = [(day, n) for day in ("2025-10-01", "007", "a/b=c%", None) for n in range(20)]
+    rows = [(day, n) for day in ("2025-10-01", "007", "a/b=c%}", None) for n in range(20)]
     return sum((deliver(spark, out, rows) for _ in range(4)), deliver(spark, out, [("single", 0)]))
 
 
 def test_compaction_changes_files_but_no_rows(spark, out, small_files):
     untouched = data_files(out)["single"]
     report = compaction.compact_table(spark, out, "day")
-    assert_same_rows(report, [("single", 1, 1, 1), *[(day, 80, 4, 1) for day in ("2025-10-01", "007", "a/b=c%", None)]])
+    assert_same_rows(report, [("single", 1, 1, 1), *[(day, 80, 4, 1) for day in ("2025-10-01", "007", "a/b=c%}", None)]])
     assert_same_rows(parquet.scan_parquet(spark, out, SCHEMA), small_files)
     assert data_files(out)["single"] == untouched
 
@@ -148,6 +149,11 @@ def test_bound_names_leave_the_session_as_it_was(spark):
     spark.catalog.dropTempView("Detail")
 
 
+def test_a_pandas_lookup_can_be_bound(spark):
+    frames = {"ids": spark.range(3), "names": pd.DataFrame({"id": [1, 7], "name": ["one", "seven"]})}
+    assert rows_of(sql_over_views(spark, "SELECT * FROM ids JOIN names USING (id)", **frames)) == [(1, "one")]
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark, out, set_conf):
     workspace.shared_folder(spark)
     set_conf("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
