@@ -53,7 +53,7 @@ def pagerank(
     scores = jumps.select("node", F.lit(1 / max(node_count, 1)).alias("score"))
     if node_count == 0 or mean_jump == 1:
         return scores
-    walk = checkpoint(_walk(jumps, edges, damping, node_count, kept=min(mean_jump, 0.5)))
+    walk = checkpoint(_walk(jumps, edges, damping, node_count, kept=min(mean_jump, 0.5)).hint("rebalance"))
 
     def step(before: DataFrame) -> DataFrame:
         held = before.toDF("holder", "score").hint("broadcast" if node_count <= MAX_BROADCAST_NODES else "merge")

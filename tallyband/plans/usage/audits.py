@@ -31,8 +31,7 @@ COMPARED_MEASURES = {
 
 def _category_names(rows: DataFrame, levels: dict[str, str], keys: list[str], name: str) -> DataFrame:
     """Each key's distinct names at any level: at most the category tree, however many rows the key has."""
-    by_key = unpivot_levels(rows, levels).groupBy(sort_prefix(*keys), *keys)
-    return by_key.agg(F.collect_set("category_name").alias(name)).drop(PREFIX)
+    return unpivot_levels(rows, levels).groupBy(keys).agg(F.collect_set("category_name").alias(name))
 
 
 def usage_drop_audit(events: DataFrame, categories: DataFrame, usage: DataFrame) -> DataFrame:
@@ -48,9 +47,10 @@ def usage_drop_audit(events: DataFrame, categories: DataFrame, usage: DataFrame)
         .agg(F.count("*").alias("events"), F.sum(F.greatest("dw_byte", F.lit(0))).alias("download"))
     )
     master = check_categories(categories).withColumnRenamed("application_id", "application")
-    daily = dated_usage(usage).withColumnRenamed("usage_date", "event_date")
+    number_day, prefix = [PREFIX, "mobile_no", "event_date"], sort_prefix("mobile_no", "event_date")
+    daily = dated_usage(usage).withColumnRenamed("usage_date", "event_date").select("*", prefix)
     apps = _category_names(master, MASTER_LEVELS, ["application"], "app_names")
-    days = _category_names(daily, DAILY_LEVELS, ["mobile_no", "event_date"], "daily_names")
+    days = _category_names(daily, DAILY_LEVELS, number_day, "daily_names")
     outcome = (
         F.when(F.col("event_date").isNull(), "bad_day")
         .when(~F.col("measured"), "bad_measure")
@@ -59,7 +59,8 @@ def usage_drop_audit(events: DataFrame, categories: DataFrame, usage: DataFrame)
         .otherwise("no_daily_row")
     )
     return (
-        groups.join(days.hint("merge"), ["mobile_no", "event_date"], "left")
+        groups.select("*", prefix)
+        .join(days.hint("merge"), number_day, "left")
         .join(apps, "application", "left")
         .groupBy("event_date", outcome.alias("outcome"))
         .agg(F.sum("events").alias("event_count"), F.sum("download").alias("download_byte"))
