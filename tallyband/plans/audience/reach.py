@@ -54,7 +54,10 @@ def approx_category_reach(usage: DataFrame) -> DataFrame:
 
 
 def store_audience_sketches(usage: DataFrame, path: str, level: str = "level_2") -> DataFrame:
-    """Store a sketch of each category's numbers for each day of ``usage``; return all stored sketches."""
+    """Store a sketch of each category's numbers per day; return all stored sketches, earlier days included.
+
+    A day's sketches are replaced, so ``usage`` must hold all rows of the days in it.
+    """
     sketches = (
         filter_present(dated_usage(usage), "mobile_no")
         .groupBy(F.col(DAILY_LEVELS[level]).alias("category_name"), "usage_date")

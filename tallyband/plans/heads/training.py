@@ -41,7 +41,7 @@ class _Examples:
 
 
 def _screen(items: DataFrame, width: int, model_path: str, name: str) -> _Examples:
-    """Set aside, in the model table's ``_set_aside`` folder, the rows that can be neither learned nor judged."""
+    """Put in the model table's ``_set_aside`` folder the rows that serve neither training nor validation."""
     usable = F.col("usable")
     checked = items.withColumn("usable", is_usable_vector(F.col("features"), width))
     in_splits = checkpoint(checked.where(F.col("split").isin("train", "val")))

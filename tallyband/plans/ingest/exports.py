@@ -60,6 +60,6 @@ def ingest_csv(files: DataFrame, schema: str | None, output_dir: str) -> DataFra
     """
     exports = with_suffix(files, ".csv")
     columns = StructType.fromDDL(schema) if schema else _inferred_schema(exports)
-    with cached(csv_files.read_records(exports)) as records:
-        write_table(records.where(~F.col("is_whole")).drop("is_whole"), f"{output_dir}/quarantine")
-        return write_table(csv_files.typed_rows(records, columns), f"{output_dir}/rows")
+    with cached(csv_files.read_records(exports, columns)) as records:
+        write_table(filter_present(records, "malformed").select("file_path", "malformed.*"), f"{output_dir}/quarantine")
+        return write_table(filter_present(records, "row").select("file_path", "row.*"), f"{output_dir}/rows")

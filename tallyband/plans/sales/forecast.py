@@ -3,7 +3,7 @@
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyband.functions.dates import parse_day
@@ -30,21 +30,34 @@ def _history(days: DataFrame, cutoff: dt.date) -> DataFrame:
     return known.withColumn("net", F.col("net_sales_amount").cast("double"))
 
 
+def _in_typical_days(history: DataFrame) -> DataFrame:
+    """Add each location's ``typical`` net, each day's net ``relative`` to that, and its ``weight`` by age."""
+    location, ratio = Window.partitionBy("location_id"), F.try_divide("net", "typical")
+    age = F.datediff(F.max("sales_date").over(location), "sales_date")
+    return (
+        history.withColumn("typical", F.median(F.abs("net")).over(location))
+        .withColumn("weight", F.pow(0.5, age / HALF_LIFE_DAYS))
+        .withColumn("relative", F.when(F.abs(ratio) <= MAX_RELATIVE_NET, ratio).otherwise(1.0))
+    )
+
+
+def _weekday_factor(history: DataFrame) -> Column:
+    """How large a day like ``sales_date`` is across the whole chain, in typical days. It is always positive."""
+    weekday = F.weekday("sales_date")
+
+    def mean_size(day: int) -> Column:
+        total = F.sum(F.when(weekday == day, F.abs("relative")).otherwise(0))
+        return (total + PRIOR_DAYS) / (F.count_if(weekday == day) + PRIOR_DAYS)
+
+    return F.get(history.agg(F.array(*map(mean_size, WEEKDAYS))).scalar(), weekday)
+
+
 def forecast_net_sales(days: DataFrame, cutoff: str | dt.date, horizon: int = 7) -> DataFrame:
     """Forecast the ``horizon`` days after ``cutoff`` from the daily nets up to it, beside the actual nets."""
-    last_day, location, weekday = parse_day(cutoff), Window.partitionBy("location_id"), F.weekday("sales_date")
-    ratio = F.try_divide("net", "typical")
-    relative = F.when(F.abs(ratio) <= MAX_RELATIVE_NET, ratio).otherwise(1.0)
-    history = (
-        _history(days, last_day)
-        .withColumn("typical", F.median(F.abs("net")).over(location))
-        .withColumn("relative", relative)
-        .withColumn("weight", F.pow(0.5, F.datediff(F.max("sales_date").over(location), "sales_date") / HALF_LIFE_DAYS))
-    )
-    sizes = [F.sum(F.when(weekday == day, F.abs("relative")).otherwise(0)) + PRIOR_DAYS for day in WEEKDAYS]
-    week = history.agg(F.array([size / (F.count_if(weekday == day) + PRIOR_DAYS) for day, size in enumerate(sizes)]))
-    factor = F.get(week.scalar(), weekday)
-    level = F.max("typical") * F.sum(F.col("weight") * F.col("relative")) / F.sum(F.col("weight") * F.col("factor"))
+    last_day = parse_day(cutoff)
+    history = _in_typical_days(_history(days, last_day))
+    factor, weight = _weekday_factor(history), F.col("weight")
+    level = F.max("typical") * F.sum(weight * F.col("relative")) / F.sum(weight * F.col("factor"))
     coming = F.lit([last_day + dt.timedelta(days=ahead) for ahead in range(1, horizon + 1)])
     forecasts = (
         history.withColumn("factor", factor)

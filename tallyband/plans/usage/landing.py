@@ -32,7 +32,8 @@ def event_fault() -> Column:
 def land_usage_events(events: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Write the usable events by day, and the others unchanged with their ``reason``; return the landed table.
 
-    The quarantine is partitioned by day of arrival, as its rows may have no other. A rerun replaces both.
+    The quarantine is partitioned by day of arrival, as its rows may have no other. A run replaces every day that it
+    has rows for, so ``events`` must be the whole raw feed and not only its latest delivery.
     """
     require_columns(events, "usage_events", {"loaded_at": "scalar"})
     accepted = events_of_days(events).select(*LANDED_COLUMNS, DAY)

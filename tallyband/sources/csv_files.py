@@ -10,9 +10,9 @@ import sys
 from collections.abc import Iterator
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tallyband.functions.parsing import STRICT_PARSERS, parse_strictly
 from tallyband.sources.files import read_each_file
@@ -53,32 +53,27 @@ def _read_chunks(files: DataFrame) -> DataFrame:
     return read_each_file(files.select("file_path", "file_bytes"), schema, _chunks, CHUNKS_PER_BATCH)
 
 
-def read_records(files: DataFrame) -> DataFrame:
-    """One row per data record: its file's ``header``, its ``record_no`` from 1, its ``fields`` and ``is_whole``.
+def read_records(files: DataFrame, schema: StructType) -> DataFrame:
+    """Each data record with its ``file_path``, as either a typed ``row`` or else as ``malformed``.
 
-    A record is whole if it has as many fields as its header. Blank lines are not records.
+    A row's columns are matched by its own file's header; missing, empty and unfitting values are null. A record is
+    malformed if it has not as many fields as its header. Blank lines are not records.
     """
+
+    def typed(column: StructField) -> Column:
+        text = F.get("fields", F.array_position("header", F.lit(column.name)).cast("int") - 1)
+        return parse_strictly(F.nullif(text, F.lit("")), column.dataType).alias(column.name)
+
+    is_whole = F.size("fields") == F.size("header")
+    record_no = (F.col("chunk") * RECORDS_PER_CHUNK + F.col("position") + 1).alias("record_no")
     records = _read_chunks(files).select("*", F.posexplode("records").alias("position", "fields"))
     return records.select(
         "file_path",
-        (F.col("chunk") * RECORDS_PER_CHUNK + F.col("position") + 1).alias("record_no"),
-        "header",
-        "fields",
-        (F.size("fields") == F.size("header")).alias("is_whole"),
+        F.when(is_whole, F.struct(*map(typed, schema))).alias("row"),
+        F.when(~is_whole, F.struct(record_no, "header", "fields")).alias("malformed"),
     )
 
 
-def typed_rows(records: DataFrame, schema: StructType) -> DataFrame:
-    """The whole records as columns of ``schema``, matched by name. Missing, empty and unfitting values are null."""
-
-    def value(name: str):
-        position = F.array_position("header", F.lit(name)).cast("int") - 1
-        return F.nullif(F.get("fields", position), F.lit(""))
-
-    columns = [parse_strictly(value(field.name), field.dataType).alias(field.name) for field in schema]
-    return records.where("is_whole").select("file_path", *columns)
-
-
 def infer_csv_schema(files: DataFrame) -> DataFrame:
     """One row per header name, with the narrowest type that fits its every value in every file's whole records."""
     columns = _read_chunks(files).select(

@@ -32,7 +32,8 @@ class IncrementalTable:
 
     Each delivery's subtotals are kept in a hidden folder of the table, and the partitions that a delivery touches
     are recomputed from those by ``combine``. Published rows are never an input, so a merge that stopped at any
-    point can simply be run again. One job at a time may merge into a table.
+    point can simply be run again. A merge reads the subtotals of its own partitions and nothing else, so its cost
+    does not grow with the age of the table. One job at a time may merge into a table.
     """
 
     path: str

@@ -1,5 +1,6 @@
 """Reading a folder of arriving files, and the three ways in which a stream's results are stored."""
 
+import logging
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallyband.sources.incremental import IncrementalTable
 from tallyband.sources.tables import FEED_SCHEMAS
 
+log = logging.getLogger(__name__)
+
 # Spark drops a row that lies exactly on the watermark, so every allowance gets this many seconds more.
 WATERMARK_MARGIN = 1
 
@@ -52,12 +55,28 @@ def merge_into(
     return for_each_batch(rows, merge, table.path, interval)
 
 
+def _warn_of_dropped_rows(query: StreamingQuery, first_batch: int) -> int:
+    """Log the rows that the watermark dropped from ``first_batch`` on; return the next batch to look at."""
+    latest = query.lastProgress
+    if latest is None or latest.batchId < first_batch:
+        return first_batch
+    for progress in query.recentProgress:
+        dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+        if dropped and progress.batchId >= first_batch:
+            log.warning("batch %d dropped %d rows that came out of the order of loaded_at", progress.batchId, dropped)
+    return latest.batchId + 1
+
+
 def await_streams(queries: Iterable[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    running = list(queries)
+    running = dict.fromkeys(queries, 0)
     try:
         while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+            for query, next_batch in list(running.items()):
+                has_ended = query.awaitTermination(1)
+                running[query] = _warn_of_dropped_rows(query, next_batch)
+                if has_ended:
+                    del running[query]
     finally:
         for query in running:
             query.stop()

@@ -3,6 +3,7 @@
 import csv
 import datetime as dt
 import io
+import random
 import sqlite3
 from contextlib import closing
 from pathlib import Path
@@ -200,3 +201,22 @@ def test_rental_exports_equal_reading_each_file_alone(spark, medium_dir):
     assert_same_rows(
         queries.ingest_sqlite_listings(spark, medium_dir).select("file_path", "listing_id", "title"), listings
     )
+
+
+def test_randomly_damaged_files_never_stop_a_job(spark, out):
+    draws = random.Random(0)
+    originals = {".db": database(numbered_rooms(400)), ".csv": b"id,title,price\n" + b'1,"a,""b""\n",2.5\r\n' * 20}
+
+    def damaged(data: bytes) -> bytes:
+        copy = bytearray(data[: draws.choice([len(data), len(data), draws.randrange(1, len(data))])])
+        for _ in range(draws.choice([1, 4, 30])):
+            # SQLite keeps its header at the start of the first page and its catalogue at the end of it.
+            position = draws.choice([draws.randrange(110), draws.randrange(3990, 4110), draws.randrange(len(data))])
+            copy[position % len(copy)] = draws.choice([0, 10, 13, 34, 44, 255, draws.randrange(256)])
+        return bytes(copy)
+
+    files = file_table(spark, {f"{n}{kind}": damaged(data) for kind, data in originals.items() for n in range(1500)})
+    assert exports.list_source_tables(files, f"{out}/list").count() > 0
+    assert exports.ingest_sqlite(files, "rooms", ROOMS, f"{out}/sqlite").count() > 0
+    assert exports.ingest_csv(files, ROOMS, f"{out}/csv").count() > 0
+    assert csv_files.infer_csv_schema(files).count() > 0

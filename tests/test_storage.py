@@ -69,7 +69,9 @@ def small_files(spark, out) -> list[tuple]:
 def test_compaction_changes_files_but_no_rows(spark, out, small_files):
     untouched = data_files(out)["single"]
     report = compaction.compact_table(spark, out, "day")
-    assert_same_rows(report, [("single", 1, 1, 1), *[(day, 80, 4, 1) for day in ("2025-10-01", "007", "a/b=c%}", None)]])
+    assert_same_rows(
+        report, [("single", 1, 1, 1), *[(day, 80, 4, 1) for day in ("2025-10-01", "007", "a/b=c%}", None)]]
+    )
     assert_same_rows(parquet.scan_parquet(spark, out, SCHEMA), small_files)
     assert data_files(out)["single"] == untouched
 

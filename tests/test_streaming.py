@@ -1,5 +1,6 @@
 """The streams, fed one delivery at a time. Every delivery is followed by a restart, and some by a repeated batch."""
 
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -90,9 +91,7 @@ def test_net_sales_equal_one_batch(spark, out, awkward_dir):
 
 
 def test_each_event_is_written_once_and_then_forgotten(spark, out):
-    stream = Stream(
-        spark, out, ("usage_events",), lambda rows, table: events.start_deduplication(rows, table, f"{out}/side")
-    )
+    stream = Stream(spark, out, ("usage_events",), partial(events.start_deduplication, side_path=f"{out}/side"))
     week = 7 * 24
     stream.deliver_rows(
         [event(0, 2), event(0, 1), event(0, 3), event(0, 1, msisdn=None), event(week), event(900, -899)]
@@ -108,9 +107,7 @@ def test_each_event_is_written_once_and_then_forgotten(spark, out):
 
 def test_a_repeated_batch_of_events_is_neither_lost_nor_doubled(spark, out, set_conf):
     set_conf("spark.sql.streaming.noDataMicroBatches.enabled", False)
-    stream = Stream(
-        spark, out, ("usage_events",), lambda rows, table: events.start_deduplication(rows, table, f"{out}/side")
-    )
+    stream = Stream(spark, out, ("usage_events",), partial(events.start_deduplication, side_path=f"{out}/side"))
     for rows in ([event(0)], [event(0, 1), event(1)], [event(1, 1), event(2)]):
         stream.deliver_rows(rows)
         stream.forget_last_commit()
@@ -118,10 +115,16 @@ def test_a_repeated_batch_of_events_is_neither_lost_nor_doubled(spark, out, set_
     assert_same_rows(written, [(later(hours=hours),) for hours in range(3)])
 
 
+def test_rows_lost_to_files_out_of_order_are_reported(spark, out, caplog):
+    stream = Stream(spark, out, ("usage_events",), partial(events.start_deduplication, side_path=f"{out}/side"))
+    stream.deliver_rows([event(1000)])
+    assert "dropped" not in caplog.text
+    stream.deliver_rows([event(0), event(1)])
+    assert caplog.text.count("dropped 2 rows") == 1
+
+
 def test_hourly_traffic_takes_late_events_up_to_the_allowance(spark, out, set_conf):
-    stream = Stream(
-        spark, out, ("usage_events",), lambda rows, table: events.start_hourly_traffic(rows, table, f"{out}/side")
-    )
+    stream = Stream(spark, out, ("usage_events",), partial(events.start_hourly_traffic, side_path=f"{out}/side"))
     set_conf("spark.sql.streaming.noDataMicroBatches.enabled", False)
     stream.deliver_rows([event(0), event(0), event(0.5, time_cnt=0), event(2.75, application=None)])
     stream.forget_last_commit()
