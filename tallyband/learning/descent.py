@@ -11,8 +11,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # How quickly AdamW forgets past gradients and their squares, and what keeps it from dividing by zero.
 MOMENTUM_DECAY, VARIANCE_DECAY, EPSILON = 0.9, 0.999, 1e-8
@@ -20,6 +21,9 @@ MOMENTUM_DECAY, VARIANCE_DECAY, EPSILON = 0.9, 0.999, 1e-8
 # With fewer examples, a task would take too few steps between two averages to get anywhere.
 MIN_EXAMPLES_PER_TASK = 128
 
+# The tasks' results are added up in pieces of this length, so that a large model is averaged by many tasks.
+PIECE_VALUES = 4096
+
 # From weights and a mini-batch to its summed loss, its correct predictions and the gradient of its mean loss.
 Objective = Callable[[np.ndarray, pa.RecordBatch], tuple[float, int, np.ndarray]]
 
@@ -90,9 +94,12 @@ def train_epoch(
             seen += batch.num_rows
         weighted = seen * np.concatenate([[state.steps], state.weights, state.momentum, state.variance])
         values = np.concatenate([[seen, total_loss, total_correct], weighted])
-        yield pa.record_batch({"position": np.arange(len(values)), "value": values})
-
-    sums = examples.mapInArrow(descend, "position bigint, value double").groupBy("position").agg(F.sum("value"))
-    totals = sums.toArrow().sort_by("position").column(1).to_numpy()
-    (_, mean_loss, accuracy, steps), vectors = np.split(totals / totals[0], [4])
-    return Descent(*np.split(vectors, 3), steps), float(mean_loss), float(accuracy)
+        pieces = np.split(values, range(PIECE_VALUES, len(values), PIECE_VALUES))
+        yield pa.record_batch({"piece": np.arange(len(pieces)), "values": pieces})
+
+    results = examples.mapInArrow(descend, "piece bigint, values array<double>")
+    sums = results.groupBy("piece").agg(vector_to_array(Summarizer.sum(array_to_vector("values"))).alias("values"))
+    totals = np.concatenate(sums.toArrow().sort_by("piece")["values"].to_numpy())
+    (seen, total_loss, total_correct, steps), vectors = np.split(totals, [4])
+    averaged = Descent(*np.split(vectors / seen, 3), steps / seen)
+    return averaged, float(total_loss / seen), round(total_correct) / round(seen)

@@ -38,8 +38,11 @@ def _monthly_totals(subtotals: DataFrame) -> DataFrame:
 
 
 def monthly_usage_table(path: str) -> IncrementalTable:
-    """Usage per month, subscription and category, partitioned by month."""
-    return IncrementalTable(path, MONTHLY_SCHEMA, "usage_month", _monthly_totals)
+    """Usage per month, subscription and category, partitioned by month.
+
+    A delivery touches a month or two, so its tasks write what they have summed without regrouping it by month.
+    """
+    return IncrementalTable(path, MONTHLY_SCHEMA, "usage_month", _monthly_totals, write=replace_partitions)
 
 
 def merge_monthly_usage(usage: DataFrame, delivery: int, table_path: str) -> bool:

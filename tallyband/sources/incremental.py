@@ -12,14 +12,16 @@ from tallyband.sources.parquet import scan_parquet, write_partitioned
 DELIVERY = "delivery"
 
 
-def store_delivery(rows: DataFrame, path: str, partition_by: str, delivery: int) -> DataFrame | None:
+def store_delivery(
+    rows: DataFrame, path: str, partition_by: str, delivery: int, write: Callable[..., None] = write_partitioned
+) -> DataFrame | None:
     """File ``rows`` under their partition and ``delivery``; return all that those partitions now hold.
 
     None if there are no rows. Storing a delivery again replaces its earlier files, so a retry adds nothing.
     """
     spark = rows.sparkSession
     numbered = rows.withColumn(DELIVERY, F.lit(delivery).cast("bigint"))
-    write_partitioned(numbered, path, partition_by, DELIVERY)
+    write(numbered, path, partition_by, DELIVERY)
     touched = [f"{path}/{name}" for name in Folder(spark, path).subfolders_with(f"{DELIVERY}={delivery}")]
     if not touched:
         return None
@@ -40,6 +42,7 @@ class IncrementalTable:
     schema: str
     partition_by: str
     combine: Callable[[DataFrame], DataFrame]
+    write: Callable[..., None] = write_partitioned
 
     def merged(self, spark: SparkSession) -> Ledger:
         """The deliveries that are completely merged."""
@@ -50,9 +53,9 @@ class IncrementalTable:
         merged = self.merged(subtotals.sparkSession)
         if delivery in merged:
             return False
-        touched = store_delivery(subtotals, f"{self.path}/_subtotals", self.partition_by, delivery)
+        touched = store_delivery(subtotals, f"{self.path}/_subtotals", self.partition_by, delivery, self.write)
         if touched is not None:
-            write_partitioned(self.combine(touched), self.path, self.partition_by)
+            self.write(self.combine(touched), self.path, self.partition_by)
         merged.record(delivery)
         return True
 
