@@ -49,10 +49,11 @@ def subscriber_usage_clusters(
     The means are written to ``centres_path``, with the names of their categories.
     """
     used = filter_present(counted_usage(usage), "mobile_no", "category_level_1")
-    categories = sorted_names(used, "category_level_1", MAX_BROAD_CATEGORIES)
+    totals = used.groupBy("mobile_no", "category_level_1").agg(F.sum("duration").alias("seconds"))
+    seconds = materialize(totals, "category-seconds")
+    categories = sorted_names(seconds, "category_level_1", MAX_BROAD_CATEGORIES)
     if not categories:
         return literal_table(usage.sparkSession, [], CLUSTERS_SCHEMA)
-    seconds = used.groupBy("mobile_no", "category_level_1").agg(F.sum("duration").alias("seconds"))
     profiles = materialize(_profiles(seconds, categories), "profiles").withColumn("features", array_to_vector("shares"))
     assigned = _best_of_starts(profiles.select("features"), clusters, starts, seed).transform(profiles)
     centres = assigned.groupBy("cluster_id").agg(
@@ -62,6 +63,6 @@ def subscriber_usage_clusters(
     )
     gaps = F.zip_with("shares", "centre", lambda share, mean: (share - mean) ** 2)
     squared_distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap)
-    return assigned.join(write_table(centres, centres_path), "cluster_id").select(
-        "mobile_no", "cluster_id", squared_distance.alias("squared_distance")
-    )
+    # One row per cluster, of a length that was checked with the categories.
+    centred = assigned.join(F.broadcast(write_table(centres, centres_path)), "cluster_id")
+    return centred.select("mobile_no", "cluster_id", squared_distance.alias("squared_distance"))

@@ -7,6 +7,7 @@ from tallyband.functions.dates import compact_date
 from tallyband.functions.keys import PREFIX, sort_prefix
 from tallyband.operators.columns import unpivot_levels
 from tallyband.operators.filters import all_of, all_positive, filter_present
+from tallyband.operators.joins import broadcast_if_small
 from tallyband.plans.usage.feeds import (
     DAILY_LEVELS,
     DAY,
@@ -61,7 +62,7 @@ def usage_drop_audit(events: DataFrame, categories: DataFrame, usage: DataFrame)
     return (
         groups.select("*", prefix)
         .join(days.hint("merge"), number_day, "left")
-        .join(apps, "application", "left")
+        .join(broadcast_if_small(apps), "application", "left")
         .groupBy("event_date", outcome.alias("outcome"))
         .agg(F.sum("events").alias("event_count"), F.sum("download").alias("download_byte"))
     )
@@ -72,7 +73,7 @@ def unknown_applications(events: DataFrame, categories: DataFrame) -> DataFrame:
     known = check_categories(categories).select(F.col("application_id").alias("application"))
     return (
         counted_events(events)
-        .join(known, "application", "left_anti")
+        .join(broadcast_if_small(known), "application", "left_anti")
         .groupBy("application")
         .agg(
             F.count("*").alias("event_count"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyband.functions.dates import parse_day
 from tallyband.functions.keys import PREFIX, sort_prefix
 from tallyband.operators.columns import project_columns, require_columns, unpivot_levels
+from tallyband.operators.joins import broadcast_if_small
 from tallyband.plans.usage.daily import SUBSCRIBER_CATEGORY
 from tallyband.plans.usage.feeds import (
     BAND_MEASURES,
@@ -27,15 +28,11 @@ DAILY_TOTALS = {f"{total}_daily": total for total in TOTALS}
 
 
 def join_categories(events: DataFrame, categories: DataFrame) -> DataFrame:
-    """Give each event the categories of its app. Unknown apps drop out; an app listed twice counts twice.
-
-    There is no hint: Spark broadcasts the master while its size is within ``autoBroadcastJoinThreshold``,
-    and beyond that shuffles both sides and splits the busiest apps.
-    """
+    """Give each event the categories of its app. Unknown apps drop out; an app listed twice counts twice."""
     master = check_categories(categories).select(
         F.col("application_id").alias("application"), *LEVELS, F.col("priority").cast("string")
     )
-    return events.join(master, "application")
+    return events.join(broadcast_if_small(master), "application")
 
 
 def pick_priority() -> Column:

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from tallyband.operators import joins
 from tallyband.plans.catalog import QUERIES
 from tallyband.plans.usage.daily import app_category_daily
 from tallyband.sources.parquet import scan_day_partition
@@ -55,10 +56,13 @@ def test_relational_queries_stay_distributed_and_in_the_jvm(plan_of, name):
     assert not re.search("Python|InArrow|SinglePartition|Cartesian|NestedLoop", plan)
 
 
-def test_the_master_is_broadcast_only_while_it_is_small(plan_of, set_conf):
-    assert plan_of("join_daily_totals").count("BroadcastHashJoin") == 1
-    set_conf("spark.sql.autoBroadcastJoinThreshold", 100)
-    assert "Broadcast" not in plan_of("join_daily_totals")
+@pytest.mark.parametrize("name", ["join_daily_totals", "unknown_applications", "usage_drop_audit"])
+def test_the_master_is_broadcast_only_while_it_is_small(plan_of, set_conf, monkeypatch, name):
+    assert plan_of(name).count("BroadcastHashJoin") == 1
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert plan_of(name).count("BroadcastHashJoin") == 1
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
+    assert "Broadcast" not in plan_of(name)
 
 
 def test_filters_and_columns_reach_the_scan(plan_of):

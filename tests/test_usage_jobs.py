@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tallyband.operators import joins
 from tallyband.operators.columns import SchemaError
 from tallyband.plans.usage import backfill, daily, landing, merges, timeband
 from tallyband.plans.usage.feeds import DAILY_MEASURES, DAY, EVENT_MEASURES
@@ -63,12 +64,15 @@ def test_daily_totals(usage):
     assert_same_rows(daily.app_category_daily(usage, ["20251001"]), rows)
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, set_conf, monkeypatch):
+    if request.param == "shuffled":
+        set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+
+
 @pytest.mark.parametrize("match_level, chat_copies", [(False, 2), (True, 1)])
-@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
-def test_a_name_at_two_levels_meets_two_daily_rows(
-    events, categories, usage, set_conf, broadcast_limit, match_level, chat_copies
-):
-    set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+def test_a_name_at_two_levels_meets_two_daily_rows(events, categories, usage, either_join, match_level, chat_copies):
     morning_chat, night = (1, 20, 350, 300, 50), (1, 40, 550, 400, 150)
     expected = [
         ("level_1", "Social", "1", 2, 50, 850, 700, 150, *SOCIAL_DAY, "Morning"),
