@@ -10,7 +10,8 @@ def sort_prefix(*keys: str) -> Column:
     """A hash of ``keys`` to put before them wherever Spark will sort by them. It changes no group and no match.
 
     A sort is fast only while the first eight bytes of its first key tell rows apart, and mobile numbers all start
-    alike. Merge joins, windows and aggregates that keep text or sets all sort.
+    alike. Merge joins, windows and aggregates that keep text or sets all sort. In a join, the keys must have the
+    same types on both sides.
     """
     return F.xxhash64(*keys).alias(PREFIX)
 

@@ -36,6 +36,12 @@ def require_columns(df: DataFrame, table: str, kinds: Mapping[str, str]) -> Data
     return df
 
 
+def as_text(df: DataFrame, *names: str) -> DataFrame:
+    """Turn those of the named columns into text that are not text already."""
+    casts = {name: F.col(name).cast("string") for name, kind in df.dtypes if name in names and kind != "string"}
+    return df.withColumns(casts) if casts else df
+
+
 def project_columns(df: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
     """Keep only the columns in ``aliases``, which maps each new name to its source column."""
     return df.select(*[F.col(source).alias(name) for name, source in aliases.items()])

@@ -12,7 +12,7 @@ BLOCK_SECONDS = 6 * 3600
 ARRIVAL_BLOCK_SECONDS = 60
 
 # Each step of the gap search compares the numbers that agree above this bit.
-GAP_SEARCH_SHIFTS = (16, 40, 63)
+GAP_SEARCH_SHIFTS = (12, 29, 46, 63)
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], second: str, value: str, reach: int) -> DataFrame:

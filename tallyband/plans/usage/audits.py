@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyband.functions.dates import compact_date
 from tallyband.functions.keys import PREFIX, sort_prefix
-from tallyband.operators.columns import unpivot_levels
+from tallyband.operators.columns import project_columns, unpivot_levels
 from tallyband.operators.filters import all_of, all_positive, filter_present
 from tallyband.operators.joins import broadcast_if_small
 from tallyband.plans.usage.feeds import (
@@ -22,12 +22,9 @@ from tallyband.plans.usage.feeds import (
     usage_of_days,
 )
 
-# What both feeds measure in the same unit, with its column in the events and in the daily feed.
-COMPARED_MEASURES = {
-    "visits": ("time_cnt", "count_trans"),
-    "duration": ("duration_sec", "duration"),
-    "download": ("dw_byte", "download_byte"),
-}
+# What both feeds measure in the same unit, in the same order. Uploads are not among it.
+EVENT_SUMS = {"event_visits": "time_cnt", "event_duration": "duration_sec", "event_download": "dw_byte"}
+DAILY_SUMS = {"daily_visits": "count_trans", "daily_duration": "duration", "daily_download": "download_byte"}
 
 
 def _category_names(rows: DataFrame, levels: dict[str, str], keys: list[str], name: str) -> DataFrame:
@@ -108,24 +105,17 @@ def ambiguous_category_names(usage: DataFrame) -> DataFrame:
 
 def timeband_daily_reconciliation(events: DataFrame, usage: DataFrame) -> DataFrame:
     """Both feeds' totals per number and day, side by side, with a ``status`` that says whether they agree."""
-    sides = {"event": events_of_days(events), "daily": usage_of_days(usage)}
-    from_events, from_daily = (
-        filter_present(rows, "mobile_no").select(
-            "mobile_no",
-            DAY,
-            *[F.col(columns[position]).alias(f"{side}_{measure}") for measure, columns in COMPARED_MEASURES.items()],
-        )
-        for position, (side, rows) in enumerate(sides.items())
-    )
-    sums = [f"{side}_{measure}" for side in sides for measure in COMPARED_MEASURES]
+    keys, sums = {"mobile_no": "mobile_no", DAY: DAY}, [*EVENT_SUMS, *DAILY_SUMS]
+    from_events = project_columns(events_of_days(events), keys | EVENT_SUMS)
+    from_daily = project_columns(usage_of_days(usage), keys | DAILY_SUMS)
     status = (
         F.when(F.col("daily_visits").isNull(), "events_only")
         .when(F.col("event_visits").isNull(), "daily_only")
-        .when(all_of(F.col(f"event_{measure}") == F.col(f"daily_{measure}") for measure in COMPARED_MEASURES), "equal")
+        .when(all_of(F.col(event) == F.col(daily) for event, daily in zip(EVENT_SUMS, DAILY_SUMS)), "equal")
         .otherwise("different")
     )
     return (
-        from_events.unionByName(from_daily, allowMissingColumns=True)
+        filter_present(from_events.unionByName(from_daily, allowMissingColumns=True), "mobile_no")
         .groupBy("mobile_no", DAY)
         .agg(*[F.sum(name).alias(name) for name in sums])
         .select("mobile_no", F.col(DAY).cast("date").alias("usage_date"), *sums, status.alias("status"))

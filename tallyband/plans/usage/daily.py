@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyband.functions.dates import parse_day
 from tallyband.operators.columns import set_null_column, unpivot_levels
 from tallyband.plans.usage.feeds import DAILY_LEVELS, DAILY_MEASURES, DAY, TOTALS, Days, sum_totals, usage_of_days
-from tallyband.sources.parquet import MAX_FILES_PER_PARTITION, replace_days, scan_day_partition, scan_parquet
+from tallyband.sources.parquet import MAX_FILES_PER_PARTITION, replace_days, scan_day_partition
 
 SUBSCRIBER_CATEGORY = ["mobile_no", "subscription_identifier", "category_level", "category_name"]
 
@@ -33,10 +33,7 @@ def publish_daily(
 ) -> DataFrame:
     """Replace ``days`` in the stored daily table, keep its other days, and return those days as stored."""
     dates = [parse_day(day) for day in days]
-    table = app_category_daily(usage, dates)
-    replace_days(table, output_path, DAY, dates, max_files)
-    stored = scan_parquet(usage.sparkSession, output_path, table.schema)
-    return stored.where(stored[DAY].isin([date.isoformat() for date in dates]))
+    return replace_days(app_category_daily(usage, dates), output_path, DAY, dates, max_files)
 
 
 def run_daily_job(

@@ -18,7 +18,7 @@ from tallyband.functions.dates import (
     parse_day,
     timeband,
 )
-from tallyband.operators.columns import require_columns, with_computed
+from tallyband.operators.columns import as_text, require_columns, with_computed
 from tallyband.operators.filters import filter_day_prefix, filter_positive, filter_present
 
 DAY = "event_partition_date"
@@ -45,23 +45,23 @@ Days = Sequence[str | dt.date]
 
 
 def check_usage(usage: DataFrame) -> DataFrame:
-    """Refuse a daily feed that lacks a column which the jobs need. Its date column has several accepted names."""
+    """The daily feed with its number as text, unless it lacks a needed column. Its date has several accepted names."""
     kinds = {
         **dict.fromkeys(["mobile_no", "subscription_identifier"], "key"),
         **dict.fromkeys(DAILY_LEVELS.values(), "text"),
         **dict.fromkeys(DAILY_MEASURES, "integer"),
     }
-    return require_columns(usage, "app_usage_daily", kinds)
+    return as_text(require_columns(usage, "app_usage_daily", kinds), "mobile_no")
 
 
 def check_events(events: DataFrame) -> DataFrame:
-    """Refuse an event feed that lacks a column which the jobs need."""
+    """The event feed with its number as text, unless it lacks a needed column."""
     kinds = {"msisdn": "key", "starttime": "text", "ld_hour": "integer", "application": "key"}
-    return require_columns(events, "usage_events", {**kinds, **dict.fromkeys(EVENT_MEASURES, "integer")})
+    return as_text(require_columns(events, "usage_events", kinds | dict.fromkeys(EVENT_MEASURES, "integer")), "msisdn")
 
 
 def check_categories(categories: DataFrame) -> DataFrame:
-    """Refuse a category master that lacks a column which the jobs need."""
+    """The category master, unless it lacks a needed column."""
     kinds = {"application_id": "key", **dict.fromkeys(LEVELS, "text"), "priority": "key"}
     return require_columns(categories, "app_categories", kinds)
 

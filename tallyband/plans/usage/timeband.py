@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyband.functions.dates import parse_day
 from tallyband.functions.keys import PREFIX, sort_prefix
-from tallyband.operators.columns import project_columns, require_columns, unpivot_levels
+from tallyband.operators.columns import as_text, project_columns, require_columns, unpivot_levels
 from tallyband.operators.joins import broadcast_if_small
 from tallyband.plans.usage.daily import SUBSCRIBER_CATEGORY
 from tallyband.plans.usage.feeds import (
@@ -58,9 +58,9 @@ def sum_timeband_usage(events: DataFrame, categories: DataFrame, days: Days | No
 
 
 def suffixed_daily_totals(daily: DataFrame) -> DataFrame:
-    """The daily table's keys, with its day as text and ``_daily`` after the name of each total."""
+    """The daily table's keys as text, and its totals with ``_daily`` after their names."""
     kinds = {**dict.fromkeys(SUBSCRIBER_CATEGORY, "key"), DAY: "day", **dict.fromkeys(TOTALS, "integer")}
-    checked = require_columns(daily, "the daily category table", kinds).withColumn(DAY, F.col(DAY).cast("string"))
+    checked = as_text(require_columns(daily, "the daily category table", kinds), "mobile_no", "category_name", DAY)
     return project_columns(checked, {**{key: key for key in (*SUBSCRIBER_CATEGORY, DAY)}, **DAILY_TOTALS})
 
 
@@ -93,10 +93,8 @@ def publish_timeband(
 ) -> DataFrame:
     """Replace ``days`` in the stored time-band table, keep its other days, and return those days as stored."""
     dates = [parse_day(day) for day in days]
-    wanted = F.col(DAY).isin([date.isoformat() for date in dates])
-    table = app_category_timeband(events, categories, daily.where(wanted), dates, match_level)
-    replace_days(table, output_path, DAY, dates)
-    return scan_parquet(events.sparkSession, output_path, table.schema).where(wanted)
+    totals = daily.where(F.col(DAY).isin([date.isoformat() for date in dates]))
+    return replace_days(app_category_timeband(events, categories, totals, dates, match_level), output_path, DAY, dates)
 
 
 def run_timeband_job(

@@ -22,10 +22,8 @@ def store_delivery(
     spark = rows.sparkSession
     numbered = rows.withColumn(DELIVERY, F.lit(delivery).cast("bigint"))
     write(numbered, path, partition_by, DELIVERY)
-    touched = [f"{path}/{name}" for name in Folder(spark, path).subfolders_with(f"{DELIVERY}={delivery}")]
-    if not touched:
-        return None
-    return spark.read.schema(numbered.schema).option("basePath", path).parquet(*touched)
+    touched = Folder(spark, path).subfolders_with(f"{DELIVERY}={delivery}")
+    return scan_parquet(spark, path, numbered.schema, touched) if touched else None
 
 
 @dataclass(frozen=True)

@@ -14,22 +14,28 @@ from tallyband.sources.folders import Folder
 MAX_FILES_PER_PARTITION = 200
 
 
-def scan_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read a Parquet file or folder.
+def scan_parquet(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, partitions: Iterable[str] = ()
+) -> DataFrame:
+    """Read a Parquet file or folder, or only the named ``partitions`` of it, which saves listing all the others.
 
     With a ``schema`` no footer is read for planning, and partition columns keep their declared type and place.
     """
+    folders = [f"{path}/{name}" for name in partitions]
+    reader, paths = (spark.read.option("basePath", path), folders) if folders else (spark.read, [path])
     if schema is None:
-        return spark.read.parquet(path)
+        return reader.parquet(*paths)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     quoted = [f"`{name.replace('`', '``')}`" for name in fields.names]
-    return spark.read.schema(fields).parquet(path).select(*quoted)
+    return reader.schema(fields).parquet(*paths).select(*quoted)
 
 
 def scan_day_partition(spark: SparkSession, path: str, day: str | dt.date, column: str) -> DataFrame:
-    """Read one day of a table. If it is partitioned by ``column``, no other day's files are opened."""
+    """Read one day of a table. If the day has a partition of its own, no other is even listed."""
     wanted = parse_day(day).isoformat()
-    return require_columns(scan_parquet(spark, path), path, {column: "day"}).where(F.col(column) == wanted)
+    partition = f"{column}={wanted}"
+    rows = scan_parquet(spark, path, partitions=[partition] if Folder(spark, path).exists(partition) else [])
+    return require_columns(rows, path, {column: "day"}).where(F.col(column) == wanted)
 
 
 def spread_over_cores(scan: DataFrame, key: str) -> DataFrame:
@@ -75,8 +81,10 @@ def _shuffle_tasks(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def replace_days(df: DataFrame, path: str, column: str, days: Iterable[dt.date], max_files: int | None = None) -> None:
-    """Make ``df`` the whole content of ``days`` in a day-partitioned table, and keep the other days.
+def replace_days(
+    df: DataFrame, path: str, column: str, days: Iterable[dt.date], max_files: int | None = None
+) -> DataFrame:
+    """Make ``df`` the whole content of ``days`` in a day-partitioned table, and return those days as stored.
 
     Spark leaves a partition alone when a run has no rows for it, so such a day is written as one empty file.
     """
@@ -91,3 +99,4 @@ def replace_days(df: DataFrame, path: str, column: str, days: Iterable[dt.date],
     for partition, files in before.items():
         if table.entries(partition) == files:
             df.drop(column).limit(0).write.mode("overwrite").parquet(f"{table.path}/{partition}")
+    return scan_parquet(df.sparkSession, path, df.schema, before) if before else df.limit(0)

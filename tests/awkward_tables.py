@@ -21,7 +21,7 @@ MEASURES = [1, 2, 3, 60, 900, 1800, 7200] * 4 + [0, -1, None]
 BYTES = [*MEASURES, 5_000_000, 9_999_999, 60_000_000, 2_000_000_000, 10**15]
 DELAYS = [0, 0, 1, 900, 900, 3600, 7200, 7200.000001, 7201, -1, 86_400, 604_800, 604_801]
 RECEIPTS = ["1", "1", "001", " 1 ", "+1", "2", "2", "5", "0", "-3", "7.0", "1e1", "N/A", "", None]
-RECEIPTS += ["65535", "65537", str(2**40), str(LARGEST), str(LARGEST + 1)]
+RECEIPTS += ["4095", "4097", str(2**40), str(LARGEST), str(LARGEST + 1)]
 AMOUNTS = ["10.00", "10.00", "2.5", " 3.10 ", "-4.00", "1.005", "-1.005", "1e2", ".5", "0"]
 AMOUNTS += ["bad", "NaN", "1,200.00", "", None, "9999999999999999.99", "99999999999999999"]
 

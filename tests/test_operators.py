@@ -79,7 +79,8 @@ def test_previous_values_cross_block_borders(spark):
 
 def test_gaps_of_every_size_are_found_once(spark):
     draws = random.Random(0)
-    near = [5, 2**16, 3 * 2**16, 2**40, 2**41, 2**63 - 4]
+    borders = [block << shift for shift in sequences.GAP_SEARCH_SHIFTS[:-1] for block in (1, 2, 5)]
+    near = [5, *borders, 2**63 - 4]
     rows = [(draws.randrange(12), draws.choice(near) + draws.randint(-3, 3)) for _ in range(300)]
     expected = [(a[0], a[1] + 1, b[1] - 1) for a, b in pairwise(sorted(set(rows))) if a[0] == b[0] and b[1] - a[1] > 1]
     assert_same_rows(sequences.missing_ranges(literal_table(spark, rows, "key int, n bigint"), ["key"], "n"), expected)

@@ -76,6 +76,7 @@ def test_run_days_prune_partitions(spark, small_dir, out, explain):
     usage.write.partitionBy("partition_date").parquet(f"{out}/usage")
     one_day = scan_day_partition(spark, f"{out}/usage", "20251001", "partition_date")
     two_days = app_category_daily(spark.read.parquet(f"{out}/usage"), ["20251001", "20251002"])
+    assert all("2025-10-01" in name for name in one_day.inputFiles())
     for df in (one_day, two_days):
         assert re.search(r"PartitionFilters: \[[^\]]*2025-10-01", explain(df))
 

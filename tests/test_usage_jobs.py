@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyband.operators import joins
 from tallyband.operators.columns import SchemaError
-from tallyband.plans.usage import backfill, daily, landing, merges, timeband
+from tallyband.plans.usage import audits, backfill, daily, landing, merges, timeband
 from tallyband.plans.usage.feeds import DAILY_MEASURES, DAY, EVENT_MEASURES
 from tallyband.sources.folders import Ledger
 from tests.comparing import assert_same_rows, rows_of
@@ -91,6 +91,19 @@ def test_a_name_at_two_levels_meets_two_daily_rows(events, categories, usage, ei
     assert_same_rows(found, [("s1", "m1", *row, "2025-10-01") for row in expected])
 
 
+def test_a_number_stored_as_an_integer_meets_the_same_number_as_text(spark, categories):
+    events = feed(spark, "usage_events", {}).withColumn("msisdn", F.lit(42))
+    usage = feed(spark, "app_usage_daily", {"mobile_no": "42"})
+    assert timeband.app_category_timeband(events, categories, daily.app_category_daily(usage)).count() == 5
+    assert_same_rows(audits.usage_drop_audit(events, categories, usage).select("outcome"), [("used",)])
+
+
+def test_a_day_without_usage_gives_readable_empty_tables(spark, out, usage, events, categories):
+    assert daily.run_daily_job(spark, "20251003", save(usage, f"{out}/usage"), f"{out}/daily").count() == 0
+    inputs = (save(events, f"{out}/events"), save(categories, f"{out}/categories"), f"{out}/daily")
+    assert timeband.run_timeband_job(spark, "20251003", *inputs, f"{out}/bands").count() == 0
+
+
 def test_a_rerun_replaces_its_day_and_keeps_the_others(spark, out, usage, events, categories):
     usage.write.partitionBy("partition_date").parquet(f"{out}/usage")
     inputs = (save(events, f"{out}/events"), save(categories, f"{out}/categories"), f"{out}/daily")
