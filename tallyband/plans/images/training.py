@@ -25,7 +25,7 @@ from tallyband.plans.images.features import extract_features, map_views
 from tallyband.sources.literal import literal_table
 from tallyband.sources.parquet import replace_partitions
 from tallyband.threads import map_in_threads
-from tallyband.workspace import cached, materialize
+from tallyband.workspace import cached, checkpoint, materialize
 
 log = logging.getLogger(__name__)
 
@@ -149,7 +149,9 @@ def train_image_classifier(files: DataFrame, network: Network, run: Training) ->
         (SavedModel(run.name, "images", views.head.as_head(weights), layer, run.img_size), loss, accuracy)
         for weights, loss, accuracy in _head_epochs(views, run)
     )
-    return _keep_best(epochs, lambda _model: views.val, views, run)
+    # Stored apart, so that validating an epoch does not scan the far more numerous training views.
+    val = checkpoint(views.val.select("class_name", "features").hint("rebalance"))
+    return _keep_best(epochs, lambda _model: val, views, run)
 
 
 def _network_objective(network: NetworkWeights, seed: int, copy_no: int, size: int) -> Objective:
