@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyband.functions.vectors import is_usable_vector
-from tallyband.learning.models import LinearHead, SavedModel, load_model, save_model, scan_models
+from tallyband.learning.models import LinearHead, SavedModel, load_model, save_model, scan_models, store_set_aside
 from tallyband.learning.regression import fit_head
 from tallyband.learning.scoring import classification_metrics, score
 from tallyband.learning.vocabulary import sorted_names
 from tallyband.sources.literal import literal_table
-from tallyband.sources.parquet import replace_partitions
 from tallyband.threads import map_in_threads
 from tallyband.workspace import checkpoint
 
@@ -53,8 +52,7 @@ def _screen(items: DataFrame, width: int, model_path: str, name: str) -> _Exampl
         .when(F.col("class_name").isNull(), "no_label")
         .when(~F.col("class_name").isin(*classes), "unseen_class")
     )
-    set_aside = in_splits.withColumns({"reason": reason, "model_name": F.lit(name)}).where(reason.isNotNull())
-    replace_partitions(set_aside.drop("usable"), f"{model_path}/_set_aside", "model_name")
+    store_set_aside(in_splits.withColumn("reason", reason).where(reason.isNotNull()).drop("usable"), model_path, name)
     return _Examples(in_splits.where(reason.isNull()), classes, width)
 
 

@@ -17,13 +17,12 @@ from tallyband.imaging.networks import Network, PatchLayer
 from tallyband.imaging.views import VIEW_SIZE, centre_view, random_view
 from tallyband.learning.descent import Descent, Objective, Schedule, deal_examples, train_epoch
 from tallyband.learning.gradients import HeadWeights, NetworkWeights
-from tallyband.learning.models import SavedModel, save_model
+from tallyband.learning.models import SavedModel, save_model, store_set_aside
 from tallyband.learning.scoring import as_matrix, classification_metrics, score
 from tallyband.learning.vocabulary import sorted_names
 from tallyband.plans.images.catalogue import with_labels
 from tallyband.plans.images.features import extract_features, map_views
 from tallyband.sources.literal import literal_table
-from tallyband.sources.parquet import replace_partitions
 from tallyband.threads import map_in_threads
 from tallyband.workspace import cached, checkpoint, materialize
 
@@ -82,8 +81,7 @@ def _freeze(files: DataFrame, network: Network, run: Training) -> _FrozenViews:
 
     indexed = stored.withColumn("label", class_index(F.col("class_name"), F.lit(list(classes))))
     reason = F.when(~F.col("decodable"), "undecodable").when(F.col("label").isNull(), "unseen_class")
-    set_aside = indexed.select("file_path", reason.alias("reason"), F.lit(run.name).alias("model_name")).dropna()
-    replace_partitions(set_aside, f"{run.model_path}/_set_aside", "model_name")
+    store_set_aside(indexed.select("file_path", reason.alias("reason")).dropna(), run.model_path, run.name)
 
     (spread,) = first_epoch.agg(Summarizer.metrics("mean", "std", "count").summary(array_to_vector("features"))).first()
     train, val = (indexed.where(reason.isNull() & (F.col("split") == split)) for split in ("train", "val"))

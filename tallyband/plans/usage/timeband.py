@@ -21,7 +21,7 @@ from tallyband.plans.usage.feeds import (
     events_of_days,
     sum_totals,
 )
-from tallyband.sources.parquet import replace_days, scan_day_partition, scan_parquet
+from tallyband.sources.parquet import replace_listed, scan_day_partition, scan_parquet
 
 BAND_KEY = ["mobile_no", "category_level", "category_name", "timeband", DAY]
 DAILY_TOTALS = {f"{total}_daily": total for total in TOTALS}
@@ -94,7 +94,8 @@ def publish_timeband(
     """Replace ``days`` in the stored time-band table, keep its other days, and return those days as stored."""
     dates = [parse_day(day) for day in days]
     totals = daily.where(F.col(DAY).isin([date.isoformat() for date in dates]))
-    return replace_days(app_category_timeband(events, categories, totals, dates, match_level), output_path, DAY, dates)
+    table = app_category_timeband(events, categories, totals, dates, match_level)
+    return replace_listed(table, output_path, DAY, dates)
 
 
 def run_timeband_job(

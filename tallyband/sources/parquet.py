@@ -13,6 +13,9 @@ from tallyband.sources.folders import Folder
 
 MAX_FILES_PER_PARTITION = 200
 
+# Besides control characters, what Spark escapes in the name of a partition's folder.
+ESCAPED_IN_FOLDERS = "\"#%'*/:=?[\\]^{\x7f"
+
 
 def scan_parquet(
     spark: SparkSession, path: str, schema: StructType | str | None = None, partitions: Iterable[str] = ()
@@ -81,15 +84,20 @@ def _shuffle_tasks(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def replace_days(
-    df: DataFrame, path: str, column: str, days: Iterable[dt.date], max_files: int | None = None
+def _folder_name(column: str, value: dt.date | str) -> str:
+    escaped = (f"%{ord(char):02X}" if char in ESCAPED_IN_FOLDERS or char < " " else char for char in str(value))
+    return f"{column}={''.join(escaped)}"
+
+
+def replace_listed(
+    df: DataFrame, path: str, column: str, values: Iterable[dt.date | str], max_files: int | None = None
 ) -> DataFrame:
-    """Make ``df`` the whole content of ``days`` in a day-partitioned table, and return those days as stored.
+    """Make ``df`` the whole content of the partitions for ``values``, and return those partitions as stored.
 
-    Spark leaves a partition alone when a run has no rows for it, so such a day is written as one empty file.
+    Spark leaves a partition alone when a run has no rows for it, so such a one is written as a single empty file.
     """
     table = Folder(df.sparkSession, path)
-    before = {partition: table.entries(partition) for partition in (f"{column}={day}" for day in days)}
+    before = {partition: table.entries(partition) for partition in (_folder_name(column, value) for value in values)}
     if max_files is not None:
         write_capped(df, path, column, max_files)
     elif len(before) > 1:

@@ -144,3 +144,10 @@ def test_odd_rows_are_set_aside_and_one_class_is_enough(spark, out):
     )
     set_aside = spark.read.parquet(f"{out}/_set_aside").select("item_id", "reason")
     assert_same_rows(set_aside, [(3, "unusable_vector"), (4, "no_label"), (5, "unseen_class")])
+
+
+def test_a_clean_rerun_clears_only_its_own_set_aside_rows(spark, out):
+    rows = [(1, "train", "a", [1.0]), (2, "train", None, [1.0])]
+    for name, count in [("other", 2), ("v1/50%: [a]", 2), ("v1/50%: [a]", 1)]:
+        training.train_linear_head(literal_table(spark, rows[:count], ITEMS_SCHEMA), out, name, width=1)
+    assert_same_rows(spark.read.parquet(f"{out}/_set_aside").select("model_name", "item_id"), [("other", 2)])

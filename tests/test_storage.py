@@ -49,8 +49,8 @@ def test_the_file_cap_holds_for_every_partition(spark, out, set_conf):
 
 def test_a_day_without_rows_is_emptied(spark, out):
     days = [dt.date(2025, 10, n) for n in (1, 2, 3)]
-    parquet.replace_days(literal_table(spark, [(str(day), 1) for day in days], SCHEMA), out, "day", days)
-    parquet.replace_days(literal_table(spark, [("2025-10-02", 2)], SCHEMA), out, "day", days[:2])
+    parquet.replace_listed(literal_table(spark, [(str(day), 1) for day in days], SCHEMA), out, "day", days)
+    parquet.replace_listed(literal_table(spark, [("2025-10-02", 2)], SCHEMA), out, "day", days[:2])
     assert_same_rows(parquet.scan_parquet(spark, out, SCHEMA), [("2025-10-02", 2), ("2025-10-03", 1)])
 
 
