@@ -76,6 +76,11 @@ def _join_up(batches: Iterator[pa.RecordBatch], block_edges: int) -> Iterator[pa
 def _stars(block: pa.RecordBatch) -> pa.RecordBatch:
     names = pa.concat_arrays(block.columns).unique().sort()
     first, second = (pc.index_in(ends, names).to_numpy() for ends in block.columns)
+    return star_edges(names, first, second)
+
+
+def star_edges(names: pa.Array, first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
+    """The fewest edges ``(node, root)`` that connect the same ``names`` as the given pairs of positions do."""
     root = np.arange(len(names))
     while (root[first] != root[second]).any():
         np.minimum.at(root, np.maximum(root[first], root[second]), np.minimum(root[first], root[second]))

@@ -42,9 +42,15 @@ def scan_day_partition(spark: SparkSession, path: str, day: str | dt.date, colum
 
 
 def spread_over_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Deal out a scan with fewer splits than cores by a unique ``key``, for rows that take long to work on."""
+    """Deal out a scan by a unique ``key`` if its splits would leave cores idle, for rows that take long to work on.
+
+    The rows of each split are counted, which reads no column: a file of one row group has many splits but only
+    one with rows.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    splits = scan.select(F.spark_partition_id().alias("split")).groupBy("split").count()
+    largest, total = splits.agg(F.max("count"), F.sum("count")).first()
+    return scan.repartition(cores, key) if total and largest * cores >= 2 * total else scan
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
