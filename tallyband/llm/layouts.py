@@ -11,15 +11,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-GROUPS = 256
+GROUPS = 128
 
 # A piece is large if it takes more than this share of a sequence.
 LARGE_SHARE = 1 / 32
 
-TOLERANCE = 1e-9
-
 # The configurations are improved until their number of sequences is provably within this share of the least.
-OPTIMALITY_GAP = 1e-4
+OPTIMALITY_GAP = 1e-3
 MAX_PRICINGS = 200
 
 
@@ -38,11 +36,27 @@ def plan_layouts(histogram: Mapping[int, int], capacity: int, groups: int = GROU
     layouts = []
     for sequences, sizes in _configurations(np.array(list(stocks), int), np.array(demands, float), capacity):
         layouts += _substitute(sequences, sizes, stocks)
-    unplaced = Counter(histogram)
-    for layout in layouts:
-        for length in layout.lengths:
-            unplaced[length] -= layout.sequences
-    return best_fit(layouts, +unplaced, capacity)
+    return _tightened(best_fit(layouts, Counter(histogram) - _pieces_in(layouts), capacity), capacity)
+
+
+def _pieces_in(layouts: list[Layout]) -> Counter:
+    pieces = Counter()
+    for sequences, lengths in layouts:
+        for length in lengths:
+            pieces[length] += sequences
+    return pieces
+
+
+def _tightened(layouts: list[Layout], capacity: int) -> list[Layout]:
+    """Win back the room that rounding left where no small piece came to fill it.
+
+    The loosest sequences are emptied and best-fitted again, as many of them as saves the most.
+    """
+    options = [layouts]
+    for power in reversed(range(capacity.bit_length())):
+        tight = [layout for layout in layouts if capacity - sum(layout.lengths) < 1 << power]
+        options.append(best_fit(tight, _pieces_in(layouts) - _pieces_in(tight), capacity))
+    return min(options, key=lambda option: sum(layout.sequences for layout in option))
 
 
 def _round_up(histogram: Mapping[int, int], groups: int) -> dict[int, deque]:
@@ -66,25 +80,25 @@ def _configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> It
     """
     if not len(sizes):
         return
-    basis = np.diag(capacity // sizes).astype(float)
+    basis, inverse = np.diag(capacity // sizes), np.diag(1 / (capacity // sizes))
     # Equal demands would make many pivots tie.
-    demands = demands + np.random.default_rng(0).uniform(1e-4, 1e-3, len(sizes))
+    uses = (demands + np.random.default_rng(0).uniform(1e-4, 1e-3, len(sizes))) / (capacity // sizes)
     for _ in range(MAX_PRICINGS):
-        inverse = np.linalg.inv(basis)
-        uses, offers = np.maximum(inverse @ demands, 0), _dearest_fillings(sizes, inverse.sum(axis=0), capacity)
-        for pivots in range(len(sizes)):
-            worth = offers @ inverse.sum(axis=0)
+        offers = _dearest_fillings(sizes, inverse.sum(axis=0), capacity)
+        for pivots in range(len(sizes) + 1):
+            # These products are too small for the threads that a matrix multiplication would start.
+            worth = np.einsum("ij,j->i", offers, inverse.sum(axis=0))
             if worth.max() <= 1 + OPTIMALITY_GAP:
                 break
             entering = offers[worth.argmax()]
-            direction = inverse @ entering
+            direction = np.einsum("ij,j->i", inverse, entering)
             leaving = np.where(direction > 1e-7, uses / np.maximum(direction, 1e-7), np.inf).argmin()
             step, row = uses[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
             uses, inverse = np.maximum(uses - step * direction, 0), inverse - np.outer(direction, row)
             uses[leaving], inverse[leaving], basis[:, leaving] = step, row, entering
         if not pivots:
             break
-    for times, filling in zip(np.floor(uses + TOLERANCE).astype(int).tolist(), basis.T.astype(int)):
+    for times, filling in zip(uses.astype(int).tolist(), basis.T):
         if times:
             yield times, np.repeat(sizes, filling).tolist()
 
