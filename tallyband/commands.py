@@ -5,6 +5,7 @@ A ``source`` of files is a folder, or a ``.parquet`` table with the columns ``fi
 
 import datetime as dt
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 from typing import Literal
 
@@ -12,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyband.imaging.networks import Network
 from tallyband.imaging.views import VIEW_SIZE
-from tallyband.learning.descent import Schedule
 from tallyband.learning.models import load_model, load_onnx_network, scan_models
 from tallyband.plans.audience import clusters, inactivity, reach, recommendations
 from tallyband.plans.catalog import QUERIES
@@ -25,14 +25,15 @@ from tallyband.plans.usage import daily, landing, merges, timeband
 from tallyband.plans.usage.backfill import DAYS_PER_STEP, Backfill
 from tallyband.sources.compaction import TARGET_FILE_BYTES, compact_table
 from tallyband.sources.csv_files import infer_csv_schema
-from tallyband.sources.files import open_files
+from tallyband.sources.files import open_files, open_pieces
+from tallyband.sources.incremental import BUCKETS
 from tallyband.sources.parquet import MAX_FILES_PER_PARTITION, scan_parquet, write_table
-from tallyband.sources.views import sql_over_views
 from tallyband.streaming import events as event_streams
 from tallyband.streaming import images as image_streams
 from tallyband.streaming import sales as sales_streams
 from tallyband.streaming import usage as usage_streams
-from tallyband.streaming.arrivals import await_streams, read_arrivals
+from tallyband.streaming.arrivals import FILES_PER_BATCH, await_streams, read_arrivals
+from tallyband.workspace import scratch_path
 
 COMMANDS: dict[str, Callable[..., None]] = {}
 
@@ -46,11 +47,19 @@ def _scan(spark: SparkSession, *paths: str) -> list[DataFrame]:
     return [scan_parquet(spark, path) for path in paths]
 
 
-def _deliver(result: DataFrame, output: str | None) -> None:
-    if output is None:
-        result.show(100, truncate=False)
-    else:
-        write_table(result, output)
+def _print(report: DataFrame) -> None:
+    """Show all of a report that has a row per day, epoch or partition."""
+    report.show(report.count(), truncate=False)
+
+
+def _bound_table(spark: SparkSession, address: str) -> DataFrame:
+    kind, _, rest = address.partition(":")
+    if kind == "csv":
+        return exports.csv_rows(open_files(spark, rest), None)
+    if kind == "sqlite":
+        table, _, source = rest.partition("@")
+        return exports.sqlite_rows(open_files(spark, source), table, None)
+    return scan_parquet(spark, address)
 
 
 def _network(spark: SparkSession, path: str, name: str) -> tuple[Network, int]:
@@ -64,16 +73,17 @@ def _network(spark: SparkSession, path: str, name: str) -> tuple[Network, int]:
 
 
 @_command
-def query(spark: SparkSession, name: Literal[*QUERIES], data_dir: str, output: str | None = None) -> None:
-    """Run a named query over a data folder, and show its first rows or write them all."""
-    _deliver(QUERIES[name](spark, data_dir), output)
+def query(spark: SparkSession, name: Literal[*QUERIES], data_dir: str, output: str) -> None:
+    """Write the result of a named query over a data folder."""
+    write_table(QUERIES[name](spark, data_dir), output)
 
 
 @_command
-def sql(spark: SparkSession, statement_file: Path, bindings: list[str], output: str | None = None) -> None:
-    """Run a file's SQL statement over Parquet tables, each given as NAME=PATH."""
-    frames = {name: scan_parquet(spark, path) for name, path in (binding.split("=", 1) for binding in bindings)}
-    _deliver(sql_over_views(spark, statement_file.read_text(encoding="utf-8"), **frames), output)
+def sql(spark: SparkSession, statement_file: Path, output: str, bindings: list[str]) -> None:
+    """Run a file's SQL statement over tables given as NAME=PARQUET, NAME=csv:SOURCE or NAME=sqlite:TABLE@SOURCE."""
+    tables = {name: _bound_table(spark, address) for name, address in (binding.split("=", 1) for binding in bindings)}
+    statement = statement_file.read_text(encoding="utf-8")
+    write_table(exports.sql_over_sources(spark, statement, tables, scratch_path(spark, "set-aside")), output)
 
 
 @_command
@@ -112,7 +122,7 @@ def backfill(
     """Build both usage tables for all days that are not finished yet."""
     job = Backfill(*_scan(spark, usage, events, categories), output_dir, first_day, last_day)
     job.run(days_per_step)
-    _deliver(job.report().sort("event_partition_date"), None)
+    _print(job.report().sort("event_partition_date"))
 
 
 @_command
@@ -137,14 +147,13 @@ def compact(
     target_file_bytes: int = TARGET_FILE_BYTES,
 ) -> None:
     """Rewrite a table's small files into few per partition."""
-    report = compact_table(spark, table, partition_by, max_files, target_file_bytes)
-    report.show(report.count(), truncate=False)
+    _print(compact_table(spark, table, partition_by, max_files, target_file_bytes))
 
 
 @_command
-def merge_monthly_usage(spark: SparkSession, delivery: int, usage: str, table: str) -> None:
+def merge_monthly_usage(spark: SparkSession, delivery: int, usage: str, table: str, buckets: int = BUCKETS) -> None:
     """Merge a numbered delivery of the daily feed into the monthly table."""
-    merges.merge_monthly_usage(scan_parquet(spark, usage), delivery, table)
+    merges.merge_monthly_usage(scan_parquet(spark, usage), delivery, table, buckets)
 
 
 @_command
@@ -154,9 +163,9 @@ def merge_category_edits(spark: SparkSession, delivery: int, edits: str, table:
 
 
 @_command
-def rolling_reach(spark: SparkSession, usage: str, sketches: str, days: int = 7, output: str | None = None) -> None:
+def rolling_reach(spark: SparkSession, usage: str, sketches: str, output: str, days: int = 7) -> None:
     """Store audience sketches for the days in a feed, and estimate reach from all stored sketches."""
-    _deliver(reach.rolling_reach(reach.store_audience_sketches(scan_parquet(spark, usage), sketches), days), output)
+    write_table(reach.rolling_reach(reach.store_audience_sketches(scan_parquet(spark, usage), sketches), days), output)
 
 
 @_command
@@ -185,9 +194,9 @@ def product_sales(spark: SparkSession, detail: str, promotion: str, output: str,
 
 
 @_command
-def location_sales(spark: SparkSession, detail: str, promotion: str, output: str | None = None) -> None:
+def location_sales(spark: SparkSession, detail: str, promotion: str, output: str) -> None:
     """Report product-matched net sales per location and day."""
-    _deliver(net_sales.net_sales_by_location_day(*_scan(spark, detail, promotion)), output)
+    write_table(net_sales.net_sales_by_location_day(*_scan(spark, detail, promotion)), output)
 
 
 @_command
@@ -197,9 +206,11 @@ def validate_sales(spark: SparkSession, detail: str, promotion: str, output_dir:
 
 
 @_command
-def merge_sales(spark: SparkSession, delivery: int, detail: str, promotion: str, table: str, quarantine: str) -> None:
+def merge_sales(
+    spark: SparkSession, delivery: int, detail: str, promotion: str, table: str, quarantine: str, buckets: int = BUCKETS
+) -> None:
     """Merge a numbered delivery of the retail feeds into net sales per product."""
-    upsert.merge_sales(*_scan(spark, detail, promotion), delivery, table, quarantine)
+    upsert.merge_sales(*_scan(spark, detail, promotion), delivery, table, quarantine, buckets)
 
 
 @_command
@@ -209,33 +220,51 @@ def forecast_sales(spark: SparkSession, cutoff: dt.date, detail: str, promotion:
 
 
 @_command
-def list_tables(spark: SparkSession, source: str, output_dir: str) -> None:
+def list_tables(spark: SparkSession, source: str, output: str) -> None:
     """List the tables in many SQLite files."""
-    exports.list_source_tables(open_files(spark, source), output_dir)
+    exports.list_source_tables(open_files(spark, source), output)
 
 
 @_command
-def ingest_sqlite(spark: SparkSession, source: str, table: str, output_dir: str, schema: str | None = None) -> None:
+def ingest_sqlite(spark: SparkSession, source: str, table: str, output: str, schema: str | None = None) -> None:
     """Load one table of many SQLite files, with a schema such as 'id bigint, name string' or the declared one."""
-    exports.ingest_sqlite(open_files(spark, source), table, schema, output_dir)
+    exports.ingest_sqlite(open_files(spark, source), table, schema, output)
 
 
 @_command
-def csv_schema(spark: SparkSession, source: str, output: str | None = None) -> None:
+def csv_schema(spark: SparkSession, source: str, output: str) -> None:
     """Infer one schema for many CSV files."""
-    _deliver(infer_csv_schema(exports.with_suffix(open_files(spark, source), ".csv")), output)
+    write_table(infer_csv_schema(exports.with_suffix(open_files(spark, source), ".csv")), output)
 
 
 @_command
-def ingest_csv(spark: SparkSession, source: str, output_dir: str, schema: str | None = None) -> None:
+def ingest_csv(spark: SparkSession, source: str, output: str, schema: str | None = None) -> None:
     """Load many CSV files, with a schema such as 'id bigint, name string' or the inferred one."""
-    exports.ingest_csv(open_files(spark, source), schema, output_dir)
+    exports.ingest_csv(open_files(spark, source), schema, output)
+
+
+@_command
+def preview_tables(spark: SparkSession, source: str, output: str, rows: int = 5) -> None:
+    """Write the columns, the row count and some rows of every SQLite table and CSV file."""
+    exports.preview_source_tables(open_files(spark, source), output, rows)
+
+
+@_command
+def ingest_large_csv(spark: SparkSession, path: str, output: str) -> None:
+    """Load a CSV file, or a folder of them, that is too large for one task, with inferred types."""
+    exports.ingest_large_csv(exports.with_suffix(open_pieces(spark, path), ".csv"), output)
 
 
 @_command
-def catalogue_images(spark: SparkSession, source: str, output: str | None = None) -> None:
+def ingest_large_sqlite(spark: SparkSession, path: str, table: str, schema: str, output: str) -> None:
+    """Load a table of an SQLite file, or a folder of them, that is too large for one task."""
+    exports.ingest_large_sqlite(spark, path, table, schema, output)
+
+
+@_command
+def catalogue_images(spark: SparkSession, source: str, output: str) -> None:
     """List image files with their labels and sizes, flagging the bad ones."""
-    _deliver(catalogue.scan_image_folder(open_files(spark, source)), output)
+    write_table(catalogue.scan_image_folder(open_files(spark, source)), output)
 
 
 @_command
@@ -254,29 +283,23 @@ def train_images(
     base_name: str = "cnn_best",
     name: str = "classifier",
     seed: int = 0,
-    epochs: int = Schedule.epochs,
-    whole_network: bool = False,
+    epochs: int = training.Training.epochs,
+    views: int = training.Training.views,
 ) -> None:
     """Train a classifier from class folders. The network is an .onnx file, or a model table with the base model."""
     base, img_size = _network(spark, network, base_name)
-    train = training.fine_tune_whole_network if whole_network else training.train_image_classifier
-    run = training.Training(models, seed, name, img_size, Schedule(epochs))
-    _deliver(train(open_files(spark, source), base, run), None)
+    run = training.Training(models, seed, name, img_size, epochs, views=views)
+    _print(training.train_image_classifier(open_files(spark, source), base, run))
 
 
 @_command
 def classify_images(
-    spark: SparkSession,
-    source: str,
-    models: str,
-    name: str = "classifier",
-    onnx: str | None = None,
-    output: str | None = None,
+    spark: SparkSession, source: str, models: str, output: str, name: str = "classifier", onnx: str | None = None
 ) -> None:
     """Predict a class for every image file. A model trained on an ONNX network needs that file again."""
     model = load_model(scan_models(spark, models), name)
     network = load_onnx_network(spark, onnx) if onnx else None
-    _deliver(features.classify_images(open_files(spark, source), model, network), output)
+    write_table(features.classify_images(open_files(spark, source), model, network), output)
 
 
 @_command
@@ -284,55 +307,94 @@ def tune_head(
     spark: SparkSession, items: str, models: str, name: str = "head", width: int = head_training.FEATURE_WIDTH
 ) -> None:
     """Fit a linear head on cached features under several penalties, and save the best."""
-    _deliver(head_training.tune_head_penalty(scan_parquet(spark, items), models, name, width=width), None)
+    _print(head_training.tune_head_penalty(scan_parquet(spark, items), models, name, width=width))
 
 
 @_command
-def stream_daily_usage(spark: SparkSession, inbox: str, table: str, interval: str | None = None) -> None:
+def stream_daily_usage(
+    spark: SparkSession,
+    inbox: str,
+    table: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    buckets: int = BUCKETS,
+) -> None:
     """Keep daily usage per category current from arriving files."""
-    await_streams(usage_streams.start_daily_usage(read_arrivals(spark, inbox, "app_usage_daily"), table, interval))
+    usage = read_arrivals(spark, inbox, "app_usage_daily", files_per_batch)
+    await_streams(usage_streams.start_daily_usage(usage, table, interval, buckets))
 
 
 @_command
 def stream_timeband_usage(
-    spark: SparkSession, inbox: str, categories: str, table: str, interval: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    categories: str,
+    table: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    buckets: int = BUCKETS,
 ) -> None:
     """Keep usage per time band current from arriving events."""
-    events = read_arrivals(spark, inbox, "usage_events")
-    await_streams(usage_streams.start_timeband_usage(events, scan_parquet(spark, categories), table, interval))
+    events = read_arrivals(spark, inbox, "usage_events", files_per_batch)
+    await_streams(usage_streams.start_timeband_usage(events, scan_parquet(spark, categories), table, interval, buckets))
 
 
 @_command
 def stream_unique_events(
-    spark: SparkSession, inbox: str, table: str, side_table: str, interval: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    table: str,
+    side_table: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Write each arriving event once."""
-    events = read_arrivals(spark, inbox, "usage_events")
+    events = read_arrivals(spark, inbox, "usage_events", files_per_batch)
     await_streams(event_streams.start_deduplication(events, table, side_table, interval))
 
 
 @_command
 def stream_hourly_traffic(
-    spark: SparkSession, inbox: str, table: str, side_table: str, interval: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    table: str,
+    side_table: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Keep hourly traffic per app current from arriving events."""
-    events = read_arrivals(spark, inbox, "usage_events")
+    events = read_arrivals(spark, inbox, "usage_events", files_per_batch)
     await_streams(event_streams.start_hourly_traffic(events, table, side_table, interval))
 
 
 @_command
-def stream_volume_alerts(spark: SparkSession, inbox: str, table: str, interval: str | None = None) -> None:
+def stream_volume_alerts(
+    spark: SparkSession,
+    inbox: str,
+    table: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    buckets: int = BUCKETS,
+) -> None:
     """Raise an alert when a number's volume for a day reaches an allowance."""
-    await_streams(event_streams.start_volume_alerts(read_arrivals(spark, inbox, "usage_events"), table, interval))
+    events = read_arrivals(spark, inbox, "usage_events", files_per_batch)
+    await_streams(event_streams.start_volume_alerts(events, table, interval, buckets=buckets))
 
 
 @_command
 def stream_net_sales(
-    spark: SparkSession, detail_inbox: str, promotion_inbox: str, table: str, interval: str | None = None
+    spark: SparkSession,
+    detail_inbox: str,
+    promotion_inbox: str,
+    table: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    buckets: int = BUCKETS,
 ) -> None:
     """Keep net sales per location and day current from arriving files."""
-    feeds = [read_arrivals(spark, *arrivals) for arrivals in zip((detail_inbox, promotion_inbox), AMOUNT_COLUMNS)]
-    await_streams(sales_streams.start_net_sales(*feeds, table, interval))
+    inboxes = zip((detail_inbox, promotion_inbox), AMOUNT_COLUMNS)
+    feeds = [read_arrivals(spark, inbox, feed, files_per_batch) for inbox, feed in inboxes]
+    await_streams(sales_streams.start_net_sales(*feeds, table, interval, buckets))
 
 
 @_command
@@ -341,23 +403,33 @@ def stream_promotion_matches(
     detail_inbox: str,
     promotion_inbox: str,
     table: str,
+    side_table: str,
     interval: str | None = None,
-    close_feeds: bool = False,
+    files_per_batch: int = FILES_PER_BATCH,
+    salts: int = sales_streams.SALTS,
+    settle: bool = False,
 ) -> None:
-    """Match arriving sales with arriving promotions. Closing the feeds, which is final, settles all waiting sales."""
-    inboxes = list(zip((detail_inbox, promotion_inbox), AMOUNT_COLUMNS))
-    if close_feeds:
-        for inbox, feed in inboxes:
-            sales_streams.close_feed(spark, inbox, feed)
-    feeds = [read_arrivals(spark, inbox, feed) for inbox, feed in inboxes]
-    await_streams(sales_streams.start_promotion_matches(*feeds, table, interval))
+    """Match arriving sales with arriving promotions. Settling, which is final, writes out all sales still waiting."""
+    inboxes = zip((detail_inbox, promotion_inbox), AMOUNT_COLUMNS)
+    feeds = [read_arrivals(spark, inbox, feed, files_per_batch) for inbox, feed in inboxes]
+    start = partial(sales_streams.start_promotion_matches, *feeds, table, side_table, salts=salts)
+    await_streams(start(None if settle else interval))
+    if settle:
+        sales_streams.settle_matches(spark, table)
+        await_streams(start())
 
 
 @_command
 def stream_classify_images(
-    spark: SparkSession, inbox: str, models: str, table: str, name: str = "classifier", interval: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    models: str,
+    table: str,
+    name: str = "classifier",
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Classify the images in arriving tables of files."""
     model = load_model(scan_models(spark, models), name)
-    files = read_arrivals(spark, inbox, "image_files")
+    files = read_arrivals(spark, inbox, "image_files", files_per_batch)
     await_streams(image_streams.start_classification(files, model, table, interval))

@@ -8,6 +8,9 @@ from pyspark.sql.types import DataType
 
 from tallyband.functions.dates import iso_date
 
+MONEY_TYPE = "decimal(18,2)"
+WITH_EXPONENT = r"^[\x00-\x20]*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)[eE]([+-]?[0-9]++)[\x00-\x20]*+\z"
+
 
 def try_bigint(text: Column) -> Column:
     """A 64-bit integer. Padding and leading zeros are ignored, so ``' 007'`` and ``'7'`` are one key."""
@@ -15,8 +18,22 @@ def try_bigint(text: Column) -> Column:
 
 
 def try_money(text: Column) -> Column:
-    """An amount with two places; padding is ignored and halves go away from zero."""
-    return text.try_cast("decimal(18,2)")
+    """An amount with two places; padding is ignored and halves go away from zero.
+
+    Spark's cast stalls or throws on an extreme exponent, and takes zero for too large if it has a high one. So it gets
+    to see no exponent that outweighs all the digits before it: such an amount is either 0.00 or too large.
+    """
+    written = text.cast("string")
+    exponent = F.regexp_extract(written, WITH_EXPONENT, 1).try_cast("double")
+    is_moderate = F.abs(exponent) <= F.length(written) + 18
+    tamed = (
+        F.when(~written.contains("e") & ~written.contains("E"), written)
+        .when(exponent.isNull(), None)
+        .when(~written.rlike("^[^eE1-9]*+[1-9]"), "0")
+        .when(is_moderate, written)
+        .when(exponent < 0, "0")
+    )
+    return tamed.try_cast(MONEY_TYPE)
 
 
 def _spelled_as(pattern: str, type_name: str) -> Callable[[Column], Column]:

@@ -1,4 +1,4 @@
-"""Fitting a head to convergence with MLlib."""
+"""Fitting a head with MLlib."""
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -13,15 +13,27 @@ from tallyband.learning.models import LinearHead
 TOLERANCE = 1e-8
 MAX_ITERATIONS = 1000
 
+WEIGHT_DECAY = 0.01
 
-def fit_head(train: DataFrame, classes: tuple[str, ...], width: int, penalty: float) -> LinearHead:
-    """Minimise the mean cross-entropy plus ``penalty / 2`` times the squared weights, on unscaled ``features``."""
+
+def fit_head(
+    train: DataFrame,
+    classes: tuple[str, ...],
+    width: int,
+    penalty: float,
+    steps: int = MAX_ITERATIONS,
+    standardised: bool = False,
+) -> LinearHead:
+    """Minimise the mean cross-entropy plus ``penalty / 2`` times the squared weights, in at most so many ``steps``.
+
+    If ``standardised``, the penalty applies to the weights of ``features`` scaled to unit variance.
+    """
     if len(classes) == 1:
         return LinearHead(classes, np.zeros((1, width), np.float32), np.zeros(1, np.float32))
     label = class_index(F.col("class_name"), F.lit(list(classes)))
     examples = train.select(label.alias("label"), array_to_vector("features").alias("features"))
     regression = LogisticRegression(
-        family="multinomial", regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
+        family="multinomial", regParam=penalty, standardization=standardised, maxIter=steps, tol=TOLERANCE
     )
     fitted = regression.fit(examples)
     weight = np.ascontiguousarray(fitted.coefficientMatrix.toArray(), np.float32)

@@ -1,8 +1,9 @@
 """Near-duplicate embeddings, by an exact pigeonhole join over low-dimensional subspaces.
 
 Exact copies are merged first. Each subspace is then range-joined through a grid whose cells are Spark groups, and a
-crowded cell is cut into tiles of bounded size. A candidate pair is verified in the first subspace in which it is
-close, so the union of the candidates needs no shuffle. Tasks return link counts and spanning stars, never pairs.
+crowded cell is cut into tiles of bounded size, which tasks sweep. A candidate pair is verified in the first subspace
+in which it is close, so the union of the candidates needs no shuffle. Tasks return link counts and spanning stars,
+never pairs.
 """
 
 from collections.abc import Callable, Iterator
@@ -25,9 +26,11 @@ from tallyband.workspace import materialize
 
 THRESHOLD = 0.93
 SUBSPACE_WIDTH = 8
-TILE_ROWS = 2048
 PLACED_AT_ONCE = 512
 
+# About so many vector components lie on either side of a tile: 32,768 vectors of 64.
+TILE_VALUES = 1 << 21
+
 CELL = ["family", "subspace", "cell"]
 
 Geometry = Callable[[int], Subspaces]
@@ -38,7 +41,7 @@ def embedding_groups(
     threshold: float = THRESHOLD,
     within: str | None = None,
     width: int = SUBSPACE_WIDTH,
-    tile_rows: int = TILE_ROWS,
+    tile_values: int = TILE_VALUES,
 ) -> DataFrame:
     """Each row's ``vec_id``, its ``n_links``, the smallest id it is connected to as ``component_id``, and ``kept``.
 
@@ -65,7 +68,7 @@ def embedding_groups(
     rotated = distinct.mapInArrow(lambda batches: _rotate(batches, geometry), _extended(distinct, "rotated binary"))
     points = materialize(rotated, "points")
 
-    tiles = _tiles(points, geometry, tile_rows).groupBy(*CELL, "low", "high")
+    tiles = _tiles(points, geometry, tile_values).groupBy(*CELL, "low", "high")
     found = tiles.applyInArrow(lambda tile: _join_tile(tile, geometry), "node binary, root binary, links long")
     found = materialize(found, "links")
     roots = connected_components(found.where(F.col("root").isNotNull()), "node", "root")
@@ -115,12 +118,13 @@ def _place(batches: Iterator[pa.RecordBatch], geometry: Geometry) -> Iterator[pa
                     yield pa.record_batch([*rows.take(row).columns, *added], names)
 
 
-def _tiles(points: DataFrame, geometry: Geometry, tile_rows: int) -> DataFrame:
+def _tiles(points: DataFrame, geometry: Geometry, tile_values: int) -> DataFrame:
     """The points of every tile ``(low, high)`` of every cell.
 
     A cell's residents are dealt to its first slices and its visitors to further ones. A tile is a slice of residents
     with itself or with a later slice.
     """
+    tile_rows = tile_values / F.col("family.length")
     halvings = F.greatest(F.ceil(F.log2(F.count("*") / tile_rows)), F.lit(0))
     grids = materialize(points.groupBy("family").agg(halvings.alias("halvings")), "grids")
     gridded = points.join(broadcast_if_small(grids), "family")
@@ -149,23 +153,15 @@ def _join_tile(tile: pa.Table, geometry: Geometry) -> pa.Table:
     head = tile.select(["family", "subspace", "low", "high"]).slice(0, 1).to_pylist()[0]
     spaces, coordinates = geometry(head["family"]["length"]), _coordinates(tile["rotated"])
     left, right = (np.flatnonzero(tile["slice"].to_numpy() == head[side]) for side in ("low", "high"))
-    close = spaces.are_close(coordinates[left], coordinates[right], head["subspace"])
-    if head["low"] == head["high"]:
-        close = np.triu(close, 1)
-    in_left, in_right = close.any(axis=1), close.any(axis=0)
-    left, right, close = left[in_left], right[in_right], close[in_left][:, in_right]
-    for earlier in range(head["subspace"]):
-        if close.any():
-            close &= ~spaces.are_close(coordinates[left], coordinates[right], earlier)
-    if close.any():
-        vectors = vector_matrix(tile["embedding"])
-        norms = np.linalg.norm(vectors, axis=1)
-        close &= vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= spaces.threshold
-
-    copies, links = tile["copies"].to_numpy(), np.zeros(tile.num_rows, np.int64)
-    links[left] += np.einsum("ij,j->i", close, copies[right])
-    links[right] += np.einsum("ij,i->j", close, copies[left])
-    one, other = np.nonzero(close)
-    stars = pa.table(star_edges(tile["node"].combine_chunks(), left[one], right[other]))
+    vectors, copies = vector_matrix(tile["embedding"]), tile["copies"].to_numpy()
+    norms, links, edges = np.linalg.norm(vectors, axis=1), np.zeros(tile.num_rows, np.int64), [np.zeros((2, 0), int)]
+    others = None if head["low"] == head["high"] else right
+    for one, other, close in spaces.candidates(coordinates, left, others, head["subspace"]):
+        linked = close & (vectors[one] @ vectors[other].T / np.outer(norms[one], norms[other]) >= spaces.threshold)
+        links[one] += np.einsum("ij,j->i", linked, copies[other])
+        links[other] += np.einsum("ij,i->j", linked, copies[one])
+        rows, columns = np.nonzero(linked)
+        edges.append(np.array(star_edges(pa.array(np.concatenate([one, other])), rows, len(one) + columns).columns))
+    stars = pa.table(star_edges(tile["node"].combine_chunks(), *np.concatenate(edges, axis=1)))
     counted = pa.table({"node": tile["node"], "links": links}).filter(links > 0)
     return pa.concat_tables([stars, counted], promote_options="default")

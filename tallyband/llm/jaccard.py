@@ -144,13 +144,16 @@ def _compare_with_leaders(suspects: DataFrame, partition: Partition) -> DataFram
     segments = suspects.select("text").mapInArrow(voting, "seat long, subset long")
     segments = segments.select(F.shiftright("seat", 1).alias("member"), "subset")
     voters = materialize(segments.join(suspects.select("member", "node", "oddity"), "member"), "voters")
-    votes = with_group_totals(voters, "subset", "member", {"best": (F.min, F.struct("oddity", "node"))})
-    tally = votes.groupBy("node", "best").count()
-    chosen = tally.groupBy("node").agg(F.min(F.struct(-F.col("count"), "best"))["best"]["node"].alias("leader"))
+    lists = {"best": (F.min, F.struct("oddity", "node")), "holders": (F.sum, F.lit(1))}
+    votes = with_group_totals(voters, "subset", "member", lists).where("holders > 1")
+    # Long lists weigh more, so that a large group does not fall apart among members that share some edit.
+    tally = votes.groupBy("node", "best").agg(F.sum(F.ceil(F.log2("holders"))).alias("weight"))
+    chosen = tally.groupBy("node").agg(F.min(F.struct(-F.col("weight"), "best"))["best"]["node"].alias("leader"))
     leaders = suspects.select(F.col("node").alias("leader"), F.col("text").alias("leader_text"))
     pairs = suspects.join(chosen, "node", "left").withColumn("leader", F.coalesce("leader", "node"))
     pairs = pairs.join(leaders, "leader").select("node", "n_shingles", "leader", "text", "leader_text")
-    return pairs.mapInArrow(partial(_verify_pairs, partition), "node binary, n_shingles long, leader binary, linked boolean")
+    schema = "node binary, n_shingles long, leader binary, linked boolean"
+    return pairs.mapInArrow(partial(_verify_pairs, partition), schema)
 
 
 def _verify_pairs(partition: Partition, batches: Batches) -> Batches:
@@ -230,28 +233,38 @@ def _cheapest_probes(entries: DataFrame) -> DataFrame:
     taken = steps.withColumn("turn", F.row_number().over(dearest_first)).where("turn > spare")
     taken = taken.select("seat", "segment", (F.col("step") + 1).alias("depth"))
     probes = lookups.join(taken, ["seat", "segment", "depth"], "left_semi")
-    member, in_deleted = F.shiftright("seat", 1), F.col("in_deleted")
-    return probes.select(member.alias("member"), "rank", "block", "subset", in_deleted.alias("deleted"))
+    return probes.select("seat", "rank", "block", "subset", F.col("in_deleted").alias("deleted"))
 
 
 def _remaining_links(placed: DataFrame, partition: Partition) -> DataFrame:
     """Edges that connect all similar suspects of different rank."""
     entries = materialize(_contested_entries(placed, partition), "entries")
     probes = materialize(_cheapest_probes(entries), "probes")
-    asking = probes.groupBy("subset", "deleted", F.col("block").alias("asking")).agg(F.min("rank").alias("bottom"))
-    listed = entries.groupBy("subset", "deleted", F.col("block").alias("listed")).agg(F.max("rank").alias("top"))
-    meetings = asking.join(listed, ["subset", "deleted"]).where("top > bottom")
-    tiles = broadcast_if_small(materialize(meetings.select("asking", "listed").distinct(), "tiles"))
-
-    def side(sets: DataFrame, block: str) -> DataFrame:
-        rows = sets.select(F.col("block").alias(block), "node", "text").join(tiles, block)
-        return rows.select("asking", "listed", "node", "text", F.lit(block == "asking").alias("asks"))
-
-    rows = side(placed.join(probes.select("member"), "member", "left_semi"), "asking").union(side(placed, "listed"))
+    tiles = materialize(_tile_members(probes, entries), "tiles")
+    rows = placed.select("member", "node", "text").join(broadcast_if_small(tiles), "member")
     verify = rows.groupBy("asking", "listed").applyInArrow
     return verify(lambda tile: _verify_tile(partition, tile), "node binary, root binary")
 
 
+def _tile_members(probes: DataFrame, entries: DataFrame) -> DataFrame:
+    """For every two blocks that meet in a list, each ``member`` that ``asks`` there and each that is found.
+
+    Probes meet entries block by block, so a list with many of both never gives a row for each pair.
+    """
+
+    def by_block(rows: DataFrame, block: str, rank: Column) -> DataFrame:
+        members = F.collect_set(F.shiftright("seat", 1)).alias(f"{block}_members")
+        return rows.groupBy("subset", "deleted", F.col("block").alias(block)).agg(rank, members)
+
+    asking = by_block(probes, "asking", F.min("rank").alias("bottom"))
+    listed = by_block(entries, "listed", F.max("rank").alias("top"))
+    meetings = asking.join(listed, ["subset", "deleted"]).where("top > bottom")
+    sides = [F.array_distinct(F.flatten(F.collect_list(f"{block}_members"))) for block in ("asking", "listed")]
+    tiles = meetings.groupBy("asking", "listed").agg(F.array(*sides).alias("sides"))
+    tiles = tiles.select("asking", "listed", F.posexplode("sides").alias("side", "members"))
+    return tiles.select("asking", "listed", (F.col("side") == 0).alias("asks"), F.explode("members").alias("member"))
+
+
 def _verify_tile(partition: Partition, tile: pa.Table) -> pa.Table:
     sets = shingle_sets(tile["text"].combine_chunks(), partition.width, exact=True)
     sizes, asks = np.fromiter(map(len, sets), np.int64), tile["asks"].to_numpy()

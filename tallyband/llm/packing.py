@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyband.llm.layouts import GROUPS, Layout, plan_layouts
 from tallyband.operators.joins import broadcast_if_small
-from tallyband.operators.skew import SALTS
+from tallyband.operators.skew import salt_of
 from tallyband.sources.literal import literal_table
 from tallyband.workspace import materialize
 
@@ -22,10 +22,11 @@ def pack_pieces(pieces: DataFrame, capacity: int, groups: int = GROUPS) -> DataF
     """``pieces`` with a ``sequence_id`` from 0 and their ``offset`` in that sequence, which is filled without gaps.
 
     A piece has a ``doc_id``, a ``piece`` number and a ``length``; a length that is null or outside 1 to ``capacity``
-    is refused. Pieces of equal length take their places in an order fixed by their ids, and every row gets a place of
-    its own, also where ids are null or repeat. Other columns stay, unless they have the new columns' names.
+    is refused. Pieces of equal length take their places in an order fixed by their ids and the number of shuffle
+    partitions. Every row gets a place of its own, also where ids are null or repeat. Other columns stay, unless they
+    have the new columns' names.
     """
-    salt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(SALTS))
+    salt = salt_of(pieces, "doc_id", "piece")
     whole = F.struct("*").dropFields("sequence_id", "offset")
     rows = materialize(pieces.select("length", salt.alias("salt"), whole.alias("row")), "pieces")
     fits = F.col("length").between(1, capacity)

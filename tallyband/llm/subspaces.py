@@ -6,6 +6,7 @@ first spreads the variance evenly, so that unrelated vectors are far apart in ev
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from statistics import NormalDist
 
@@ -18,6 +19,8 @@ SCALE = 1024
 # The grid halves each coordinate at most so many times; finer cells would be much narrower than the search radius.
 MAX_HALVINGS = 3
 
+SWEEP_ROWS = 1024
+
 
 @dataclass(frozen=True)
 class Subspaces:
@@ -53,6 +56,33 @@ class Subspaces:
         distances += np.square(other).sum(axis=1)
         return distances <= self.budget
 
+    def candidates(
+        self, coordinates: np.ndarray, left: np.ndarray, right: np.ndarray | None, subspace: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Blocks of ``left`` and ``right`` rows, with the pairs that are close in this subspace and in no earlier one.
+
+        Both sides are swept along one coordinate, so a block meets only the rows within reach on it. Without ``right``
+        rows, the left ones are paired with each other.
+        """
+        along, reach = self.part(coordinates, subspace)[:, -1], math.ceil(math.sqrt(self.budget))
+        left = left[np.argsort(along[left])]
+        others = left if right is None else right[np.argsort(along[right])]
+        for start in range(0, len(left), SWEEP_ROWS):
+            block = left[start : start + SWEEP_ROWS]
+            first, end = np.searchsorted(along[others], [along[block[0]] - reach, along[block[-1]] + reach + 1])
+            for at in range(start if right is None else first, end, SWEEP_ROWS):
+                met = others[at : min(at + SWEEP_ROWS, end)]
+                close = self.are_close(coordinates[block], coordinates[met], subspace)
+                if right is None and at == start:
+                    close = np.triu(close, 1)
+                has_row, has_column = close.any(axis=1), close.any(axis=0)
+                one, other, close = block[has_row], met[has_column], close[has_row][:, has_column]
+                for earlier in range(subspace):
+                    if close.any():
+                        close &= ~self.are_close(coordinates[one], coordinates[other], earlier)
+                if close.any():
+                    yield one, other, close
+
     def cells(self, points: np.ndarray, halvings: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ``(row, cell, is_home)`` of one subspace's points, in a grid made by so many halvings.
 

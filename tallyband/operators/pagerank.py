@@ -1,15 +1,15 @@
 """Weighted PageRank by power iteration over a table of edges."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyband.operators.columns import union_by_position
 from tallyband.operators.skew import with_group_totals
-from tallyband.workspace import checkpoint
+from tallyband.workspace import checkpoint, materialize
 
 # A node and its score take 16 bytes. Larger score tables are joined through a shuffle.
 MAX_BROADCAST_NODES = 1_000_000
-STEPS_PER_TEST = 4
+STEPS_PER_TEST = 6
 
 
 def _jumps(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
@@ -35,18 +35,14 @@ def _walk(jumps: DataFrame, edges: DataFrame, damping: float, node_count: int, k
     ).toDF("node", "target", "share")
 
 
-def _distance(scores: DataFrame, others: DataFrame) -> float:
-    signed = scores.union(others.withColumn("score", -F.col("score")))
-    return signed.groupBy("node").agg(F.abs(F.sum("score")).alias("change")).agg(F.sum("change")).first()[0]
-
-
 def pagerank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, max_steps: int = 400
 ) -> DataFrame:
     """The ``score`` of every ``node``, given ``edges`` with a ``source``, a ``target`` and a positive ``weight``.
 
     Random jumps, and the score of nodes without outgoing edges, are spread evenly over all nodes. The iteration
-    ends when a step moves less than ``tolerance`` of the total score.
+    ends when a step moves less than ``tolerance`` of the total score. Several steps run as one query, and only
+    their result is stored and tested.
     """
     jumps = checkpoint(_jumps(nodes, edges, damping))
     node_count, mean_jump = jumps.agg(F.count("*"), F.avg("jump")).first()
@@ -55,16 +51,21 @@ def pagerank(
         return scores
     walk = checkpoint(_walk(jumps, edges, damping, node_count, kept=min(mean_jump, 0.5)).hint("rebalance"))
 
-    def step(before: DataFrame) -> DataFrame:
-        held = before.toDF("holder", "score").hint("broadcast" if node_count <= MAX_BROADCAST_NODES else "merge")
-        sent = walk.join(held, F.col("node").eqNullSafe(F.col("holder")))
-        received = F.sum(F.col("score") * F.col("share")).alias("score")
-        return checkpoint(sent.groupBy(F.col("target").alias("node")).agg(received))
+    def sent(before: DataFrame) -> DataFrame:
+        held = before.select(F.col("node").alias("holder"), "score")
+        held = held.hint("broadcast" if node_count <= MAX_BROADCAST_NODES else "merge")
+        moves = walk.join(held, F.col("node").eqNullSafe(F.col("holder")))
+        return moves.select(F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("score"))
 
     for _ in range(0, max_steps, STEPS_PER_TEST):
-        for _ in range(STEPS_PER_TEST):
-            previous, scores = scores, step(scores)
-        if _distance(scores, previous) < tolerance:
+        for _ in range(STEPS_PER_TEST - 1):
+            scores = sent(scores).groupBy("node").agg(F.sum("score").alias("score"))
+        both = sent(scores).unionByName(scores.withColumnRenamed("score", "previous"), allowMissingColumns=True)
+        moved = Observation()
+        last = both.groupBy("node").agg(F.sum("score").alias("score"), F.sum("previous").alias("previous"))
+        last = last.observe(moved, F.sum(F.abs(F.col("score") - F.col("previous"))).alias("total"))
+        scores = materialize(last.drop("previous"), "scores")
+        if moved.get["total"] < tolerance:
             real = scores.where(F.col("node").isNotNull())
             return real.withColumn("score", F.col("score") / real.agg(F.sum("score")).scalar())
     raise RuntimeError(f"PageRank did not settle within {max_steps} steps")

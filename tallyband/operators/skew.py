@@ -5,7 +5,10 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SALTS = 1024
+
+def salt_of(df: DataFrame, *columns: str) -> Column:
+    """Deals rows by ``columns`` to as many slices as a shuffle has tasks, which is as far as a group can be spread."""
+    return F.pmod(F.xxhash64(*columns), F.lit(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def with_group_totals(
@@ -14,10 +17,10 @@ def with_group_totals(
     """Add to each row the totals of all rows with its non-null ``key``.
 
     ``totals`` maps a new column to ``F.sum``, ``F.min`` or ``F.max`` and the value to apply it to. A window over
-    ``key`` would send a hot group to one task. Here ``spread_by`` cuts each group into at most ``SALTS`` slices,
+    ``key`` would send a hot group to one task. Here ``spread_by`` cuts each group into one slice per task,
     only the slices' subtotals meet in a window, and the result is joined back slice by slice.
     """
-    sliced = df.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    sliced = df.withColumn("_salt", salt_of(df, spread_by))
     subtotals = sliced.groupBy(key, "_salt").agg(*[fold(value).alias(name) for name, (fold, value) in totals.items()])
     group = Window.partitionBy(key)
     whole = subtotals.withColumns({name: fold(F.col(name)).over(group) for name, (fold, _) in totals.items()})

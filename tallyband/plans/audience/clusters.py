@@ -1,33 +1,38 @@
 """Groups of numbers that divide their time among the broad categories in a similar way."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyband.learning.vocabulary import sorted_names
 from tallyband.operators.filters import filter_present
+from tallyband.operators.joins import broadcast_if_small
+from tallyband.operators.ranking import number_in_order
 from tallyband.plans.usage.feeds import counted_usage
 from tallyband.sources.literal import literal_table
 from tallyband.sources.parquet import write_table
 from tallyband.threads import map_in_threads
 from tallyband.workspace import cached, materialize
 
-MAX_BROAD_CATEGORIES = 4096
 CLUSTERS_SCHEMA = "mobile_no string, cluster_id int, squared_distance double"
 
 
-def _profiles(seconds: DataFrame, categories: tuple[str, ...]) -> DataFrame:
-    """Each number's ``shares`` of its time, in the order of ``categories``."""
-    numbers = seconds.groupBy("mobile_no").agg(
-        F.map_from_entries(F.collect_list(F.struct("category_level_1", "seconds"))).alias("seconds"),
-        F.sum("seconds").alias("total"),
-    )
-    shares = F.transform(
-        F.lit(list(categories)), lambda name: F.coalesce(F.try_element_at("seconds", name) / F.col("total"), F.lit(0.0))
-    )
-    return numbers.select("mobile_no", shares.alias("shares"))
+def _profiles(seconds: DataFrame, width: int) -> DataFrame:
+    """Each number's ``shares`` of its time at the ``positions`` of the categories it uses, also as sparse ``features``."""
+    used = F.sort_array(F.collect_list(F.struct(F.col("position").cast("int").alias("position"), "seconds")))
+    numbers = seconds.groupBy("mobile_no").agg(used.alias("used"), F.sum("seconds").alias("total"))
+    positions, shares = F.col("used.position"), F.transform("used.seconds", lambda part: part / F.col("total"))
+    # No built-in function makes a sparse vector, but one can be read from the fields that it is stored as.
+    stored = F.struct(F.lit(0), F.lit(width), positions, shares).cast(VectorUDT.sqlType().toNullable())
+    vector = F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+    return numbers.select("mobile_no", positions.alias("positions"), shares.alias("shares"), vector.alias("features"))
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
 def _best_of_starts(points: DataFrame, clusters: int, starts: int, seed: int) -> KMeansModel:
@@ -51,18 +56,20 @@ def subscriber_usage_clusters(
     used = filter_present(counted_usage(usage), "mobile_no", "category_level_1")
     totals = used.groupBy("mobile_no", "category_level_1").agg(F.sum("duration").alias("seconds"))
     seconds = materialize(totals, "category-seconds")
-    categories = sorted_names(seconds, "category_level_1", MAX_BROAD_CATEGORIES)
-    if not categories:
+    names = seconds.select("category_level_1").distinct()
+    categories = materialize(number_in_order(names, "category_level_1", F.lit(True), "position"), "categories")
+    width = categories.count()
+    if not width:
         return literal_table(usage.sparkSession, [], CLUSTERS_SCHEMA)
-    profiles = materialize(_profiles(seconds, categories), "profiles").withColumn("features", array_to_vector("shares"))
+    profiles = materialize(_profiles(seconds.join(broadcast_if_small(categories), "category_level_1"), width), "profiles")
     assigned = _best_of_starts(profiles.select("features"), clusters, starts, seed).transform(profiles)
     centres = assigned.groupBy("cluster_id").agg(
-        F.count("*").alias("numbers"),
-        F.lit(list(categories)).alias("category_names"),
-        vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"),
+        F.count("*").alias("numbers"), vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
     )
-    gaps = F.zip_with("shares", "centre", lambda share, mean: (share - mean) ** 2)
-    squared_distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap)
-    # One row per cluster, of a length that was checked with the categories.
-    centred = assigned.join(F.broadcast(write_table(centres, centres_path)), "cluster_id")
-    return centred.select("mobile_no", "cluster_id", squared_distance.alias("squared_distance"))
+    in_order = categories.agg(F.sort_array(F.collect_list("category_level_1"))).scalar()
+    centres = write_table(centres.withColumn("category_names", in_order), centres_path)
+    centres = centres.select("cluster_id", "centre", _total(F.transform("centre", lambda mean: mean**2)).alias("length"))
+    # Only the categories that a number uses move it from the origin's distance to the centre.
+    moves = F.zip_with("shares", "positions", lambda share, position: share * (share - 2 * F.get("centre", position)))
+    squared_distance = F.greatest(F.col("length") + _total(moves), F.lit(0.0)).alias("squared_distance")
+    return assigned.join(broadcast_if_small(centres), "cluster_id").select("mobile_no", "cluster_id", squared_distance)

@@ -1,89 +1,57 @@
 """Recommending categories that are used by the same numbers as the ones a number already uses."""
 
 import datetime as dt
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyband.functions.dates import parse_day
-from tallyband.learning.vocabulary import sorted_names
-from tallyband.operators.columns import union_by_name
 from tallyband.operators.filters import filter_present
+from tallyband.operators.joins import broadcast_if_small
 from tallyband.operators.overlap import co_occurrence, item_sets
-from tallyband.operators.ranking import top_per_group
+from tallyband.operators.ranking import number_in_order, top_per_group
 from tallyband.plans.usage.feeds import DAILY_LEVELS, DAY, usage_of_days
-from tallyband.sources.literal import literal_table
 from tallyband.workspace import materialize
 
-# The most similarities that are sent to the tasks at once: 32 MB. A larger catalogue is scored in several passes.
-MAX_BLOCK_CELLS = 4_000_000
-RECOMMENDATIONS_SCHEMA = "mobile_no string, category_rank int, category_name string, score double"
+NEIGHBOURS = 50
 
 
-def _similarities(counts: DataFrame, names: pa.Array, block: slice) -> np.ndarray:
-    """The cosine between the audiences of every category and of each category in ``block``."""
-    first, last = names[block][0].as_py(), names[block][-1].as_py()
-    needed = F.col("item_a").between(first, last) | F.col("item_b").between(first, last)
-    pairs = counts.where(needed | (F.col("item_a") == F.col("item_b"))).toArrow()
-    a, b = (pc.index_in(pairs[end], names).to_numpy() for end in ("item_a", "item_b"))
-    shared, audience = pairs["owners"].to_numpy(), np.zeros(len(names))
-    audience[a[a == b]] = shared[a == b]
-    cosine, similar = shared / np.sqrt(audience[a] * audience[b]), np.zeros((len(names), len(names[block])))
-    for used, candidate in ((a, b), (b, a)):
-        inside = (block.start <= candidate) & (candidate < block.stop)
-        similar[used[inside], candidate[inside] - block.start] = cosine[inside]
-    return similar
-
-
-def _best_in_block(sets: DataFrame, names: pa.Array, block: slice, similar: np.ndarray, count: int) -> DataFrame:
-    """Each number's best unused categories within ``block``, scored by their mean similarity to its used ones."""
-    step = max(1, MAX_BLOCK_CELLS // len(names))
-
-    def recommend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for numbers in (batch.slice(start, step) for batch in batches for start in range(0, batch.num_rows, step)):
-            items = numbers["items"]
-            used = np.zeros((len(items), len(names)), bool)
-            owners = np.repeat(np.arange(len(items)), pc.list_value_length(items))
-            used[owners, pc.index_in(items.flatten(), names)] = True
-            # The last digits depend on the order of adding, and must not decide a tie.
-            scores = np.where(used[:, block], -np.inf, (used @ similar / used.sum(axis=1, keepdims=True)).round(12))
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-            rows, places = np.isfinite(np.take_along_axis(scores, best, axis=1)).nonzero()
-            chosen = best[rows, places]
-            yield pa.record_batch(
-                {
-                    "mobile_no": numbers["mobile_no"].take(rows),
-                    "category_rank": np.int32(places + 1),
-                    "category_name": names[block].take(chosen),
-                    "score": scores[rows, chosen],
-                }
-            )
-
-    return sets.mapInArrow(recommend, RECOMMENDATIONS_SCHEMA)
+def similar_categories(counts: DataFrame, neighbours: int) -> DataFrame:
+    """Each ``used`` category's nearest others by the cosine between their audiences, from ``co_occurrence``."""
+    audiences = counts.where("item_a = item_b").select("item_a", "owners")
+    sized = counts.where("item_a != item_b")
+    for end in "ab":
+        sized = sized.join(broadcast_if_small(audiences.toDF(f"item_{end}", f"owners_{end}")), f"item_{end}")
+    cosine = F.col("owners") / F.sqrt(F.col("owners_a").cast("double") * F.col("owners_b"))
+    ends = [F.struct(F.col(f"item_{a}").alias("used"), F.col(f"item_{b}").alias("category_name")) for a, b in ("ab", "ba")]
+    pairs = sized.select(F.inline(F.array(*ends)), cosine.alias("similarity"))
+    return top_per_group(pairs, ["used"], [F.desc("similarity"), F.asc("category_name")], neighbours, "place").drop("place")
 
 
 def recommend_categories(
-    usage: DataFrame, cutoff: str | dt.date, count: int = 5, level: str = "level_2", block_cells: int = MAX_BLOCK_CELLS
+    usage: DataFrame, cutoff: str | dt.date, count: int = 5, level: str = "level_2", neighbours: int = NEIGHBOURS
 ) -> DataFrame:
     """For each number, the ``count`` best categories that it had not used by ``cutoff``; the lesser name wins a tie.
 
-    Scores are worked out inside the tasks, so no row is ever made for a pair that is not recommended.
+    This is the item-based nearest-neighbour model: each used category votes for its ``neighbours`` nearest with their
+    similarity, and a score is the mean vote. So the work per number does not grow with the catalogue.
     """
     category = DAILY_LEVELS[level]
     known = filter_present(usage_of_days(usage), "mobile_no", category).where(F.col(DAY) <= str(parse_day(cutoff)))
     sets = materialize(item_sets(known, "mobile_no", category), "used-categories")
     counts = materialize(co_occurrence(sets), "shared-audiences")
-    names = pa.array(sorted_names(counts, "item_a", MAX_BLOCK_CELLS), pa.string())
-    if len(names) == 0:
-        return literal_table(usage.sparkSession, [], RECOMMENDATIONS_SCHEMA)
-    width = max(1, block_cells // len(names))
-    blocks = [slice(start, start + width) for start in range(0, len(names), width)]
-    passes = (_best_in_block(sets, names, block, _similarities(counts, names, block), count) for block in blocks)
-    if len(blocks) == 1:
-        return next(passes)
-    finalists = union_by_name(*[materialize(best, "finalists") for best in passes])
-    return top_per_group(finalists, ["mobile_no"], [F.desc("score"), F.asc("category_name")], count, "category_rank")
+    similar = broadcast_if_small(materialize(similar_categories(counts, neighbours), "similar-categories"))
+    voted = sets.withColumn("used", F.explode("items")).join(similar, "used").drop("used")
+
+    # Categories without a vote score 0, so only the first of them by name can be needed.
+    names = counts.where("item_a = item_b").select(F.col("item_a").alias("category_name"))
+    by_name = broadcast_if_small(materialize(number_in_order(names, "category_name", F.lit(True), "place"), "names"))
+    places = sets.withColumn("place", F.explode(F.sequence(F.lit(0), F.size("items") + count - 1)))
+    unvoted = places.join(by_name, "place").drop("place").withColumn("similarity", F.lit(0.0))
+
+    votes = voted.unionByName(unvoted).where(~F.array_contains("items", F.col("category_name")))
+    # The last digits depend on the order of adding, and must not decide a tie.
+    score = F.round(F.sum(F.col("similarity") / F.size("items")), 12)
+    scores = votes.groupBy("mobile_no", "category_name").agg(score.alias("score"))
+    best = top_per_group(scores, ["mobile_no"], [F.desc("score"), F.asc("category_name")], count, "category_rank")
+    return best.select("mobile_no", "category_rank", "category_name", "score")

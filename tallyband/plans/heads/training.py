@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyband.functions.vectors import is_usable_vector
 from tallyband.learning.models import LinearHead, SavedModel, load_model, save_model, scan_models, store_set_aside
-from tallyband.learning.regression import fit_head
+from tallyband.learning.regression import WEIGHT_DECAY, fit_head
 from tallyband.learning.scoring import classification_metrics, score
 from tallyband.learning.vocabulary import sorted_names
 from tallyband.sources.literal import literal_table
@@ -17,7 +17,6 @@ from tallyband.threads import map_in_threads
 from tallyband.workspace import checkpoint
 
 FEATURE_WIDTH = 64
-WEIGHT_DECAY = 0.01
 PENALTIES = ("0.001", "0.010", "0.100")
 TUNING_SCHEMA = (
     "penalty decimal(4,3), train_rows bigint, val_rows bigint, objective double, val_acc double, is_best boolean"

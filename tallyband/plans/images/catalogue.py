@@ -6,9 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyband.imaging.decoding import decode_rgb
 from tallyband.operators.ranking import number_in_order
-from tallyband.sources.files import read_each_file
+from tallyband.sources.images import read_each_image
 
 SPLITS = ("train", "val")
 
@@ -22,32 +21,26 @@ def with_labels(files: DataFrame) -> DataFrame:
     )
 
 
-def _measure(_path: str, data: bytes | None) -> Iterator[tuple]:
-    pixels = decode_rgb(data)
-    if pixels is None:
-        yield False, None, None, None, None, None
-    else:
-        height, width, _ = pixels.shape
-        yield True, width, height, *pixels.sum(axis=0, dtype=np.int64).sum(axis=0).tolist()
+def _measure(_digest: str, pixels: np.ndarray) -> Iterator[tuple]:
+    height, width, _ = pixels.shape
+    yield width, height, *pixels.sum(axis=0, dtype=np.int64).sum(axis=0).tolist()
 
 
 def scan_image_folder(files: DataFrame) -> DataFrame:
     """One row per file with its labels and size, and, if it is ``decodable``, its dimensions and colour totals."""
     labelled = with_labels(files.select("file_path", "file_bytes"))
     sized = labelled.withColumn("size_bytes", F.length("file_bytes").cast("bigint"))
-    schema = "decodable boolean, width int, height int, red_sum bigint, green_sum bigint, blue_sum bigint"
-    return read_each_file(sized, schema, _measure, batch_rows=1024)
+    schema = "width int, height int, red_sum bigint, green_sum bigint, blue_sum bigint"
+    return read_each_image(sized, schema, _measure, batch_rows=1024)
 
 
-def _planes(_path: str, data: bytes | None) -> Iterator[tuple]:
-    pixels = decode_rgb(data)
-    if pixels is not None:
-        yield (pixels.transpose(2, 0, 1).astype(np.int16).ravel(),)
+def _planes(_digest: str, pixels: np.ndarray) -> Iterator[tuple]:
+    yield (pixels.transpose(2, 0, 1).astype(np.int16).ravel(),)
 
 
 def decode_pixels(files: DataFrame) -> DataFrame:
     """The decodable files with their ``pixels`` from 0 to 255, one whole channel after another."""
-    return read_each_file(files, "pixels array<smallint>", _planes, batch_rows=16)
+    return read_each_image(files, "pixels array<smallint>", _planes, batch_rows=16).where("decodable").drop("decodable")
 
 
 def index_classes(files: DataFrame) -> DataFrame:

@@ -66,15 +66,14 @@ def classify_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.classify_images(_files(spark, data_dir), load_image_model(spark, data_dir))
 
 
+def classify_photos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and the saved model's class of every camera picture, whatever its format and its name."""
+    files = open_files(spark, table_path(data_dir, "photo_files")).select("file_path", "file_bytes")
+    return features.classify_photos(files, load_image_model(spark, data_dir))
+
+
 def train_image_classifier(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Train a new head on the saved model's frozen layer, and return each epoch's metrics."""
     base = load_image_model(spark, data_dir)
     run = training.Training(scratch_path(spark, "models"), seed, img_size=base.img_size)
     return training.train_image_classifier(_files(spark, data_dir), base.layer, run)
-
-
-def fine_tune_whole_network(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Train the saved model's layer together with a new head, and return each epoch's metrics."""
-    base = load_image_model(spark, data_dir)
-    run = training.Training(scratch_path(spark, "models"), seed, img_size=base.img_size)
-    return training.fine_tune_whole_network(_files(spark, data_dir), base.layer, run)

@@ -1,38 +1,28 @@
-"""Training an image classifier from class folders: a new head on a frozen network, or the whole network."""
+"""Training an image classifier from class folders: a new linear head on a frozen network."""
 
 import logging
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyband.functions.vectors import class_index
-from tallyband.imaging.decoding import decode_rgb
 from tallyband.imaging.networks import Network, PatchLayer
-from tallyband.imaging.views import VIEW_SIZE, centre_view, random_view
-from tallyband.learning.descent import Descent, Objective, Schedule, deal_examples, train_epoch
-from tallyband.learning.gradients import HeadWeights, NetworkWeights
-from tallyband.learning.models import SavedModel, save_model, store_set_aside
-from tallyband.learning.scoring import as_matrix, classification_metrics, score
+from tallyband.imaging.views import VIEW_SIZE, random_view
+from tallyband.learning.models import LinearHead, SavedModel, save_model, store_set_aside
+from tallyband.learning.regression import WEIGHT_DECAY, fit_head
+from tallyband.learning.scoring import classification_metrics, score
 from tallyband.learning.vocabulary import sorted_names
 from tallyband.plans.images.catalogue import with_labels
 from tallyband.plans.images.features import extract_features, map_views
 from tallyband.sources.literal import literal_table
 from tallyband.threads import map_in_threads
-from tallyband.workspace import cached, checkpoint, materialize
+from tallyband.workspace import checkpoint, materialize
 
 log = logging.getLogger(__name__)
 
-# A new head learns on standardised features and can take long steps. In fine-tuning, both parts are only adjusted:
-# the layer's rate is a share of the typical size of its weights.
-HEAD_RATE = 0.1
-TUNED_HEAD_RATE = 0.01
-TUNED_LAYER_RATE = 0.001
+FITS_AT_ONCE = 10
 
 HISTORY_SCHEMA = (
     "epoch int, train_images bigint, val_images bigint, train_loss double, train_acc double, "
@@ -48,144 +38,61 @@ class Training:
     seed: int
     name: str = "classifier"
     img_size: int = VIEW_SIZE
-    schedule: Schedule = Schedule()
+    epochs: int = 10
+    steps_per_epoch: int = 2
+    views: int = 3
 
 
-@dataclass(frozen=True)
-class _FrozenViews:
-    """The frozen network's features: each training image's for every ``epoch``, and each validation image's once."""
-
-    train: DataFrame
-    val: DataFrame
-    train_images: int
-    head: HeadWeights
-
-
-def _freeze(files: DataFrame, network: Network, run: Training) -> _FrozenViews:
-    """Decode every labelled file once and store the features of all views that the run will need."""
-    seed, size, epochs = run.seed, run.img_size, run.schedule.epochs
-
-    def views(path: str, pixels: np.ndarray) -> Iterator[tuple[tuple, np.ndarray]]:
-        if path.startswith("train/"):
-            for epoch in range(1, epochs + 1):
-                yield (epoch,), random_view(pixels, (seed, path, epoch), size)[1]
-        else:
-            yield (None,), centre_view(pixels, size)[1]
-
-    labelled = with_labels(files.select("file_path", "file_bytes")).where(F.col("split").isNotNull())
-    stored = materialize(map_views(labelled, views, ["epoch int"], {"features array<float>": network}), "views")
-    first_epoch = stored.where(F.col("epoch") == 1)
-    classes = sorted_names(first_epoch, "class_name")
-    if not classes:
-        raise ValueError("there is no decodable image under train/<class>/")
-
-    indexed = stored.withColumn("label", class_index(F.col("class_name"), F.lit(list(classes))))
-    reason = F.when(~F.col("decodable"), "undecodable").when(F.col("label").isNull(), "unseen_class")
-    store_set_aside(indexed.select("file_path", reason.alias("reason")).dropna(), run.model_path, run.name)
-
-    (spread,) = first_epoch.agg(Summarizer.metrics("mean", "std", "count").summary(array_to_vector("features"))).first()
-    train, val = (indexed.where(reason.isNull() & (F.col("split") == split)) for split in ("train", "val"))
-    head = HeadWeights(classes, spread["mean"].toArray(), spread["std"].toArray())
-    return _FrozenViews(train, val, spread["count"], head)
-
+def _freeze(files: DataFrame, network: Network, run: Training) -> DataFrame:
+    """Decode every labelled file once; store the features of its random views, or for validation its central one."""
+    seed, size, copies = run.seed, run.img_size, run.views
 
-def _head_epochs(views: _FrozenViews, run: Training) -> Iterator[tuple[np.ndarray, float, float]]:
-    """The head's weights after each epoch, with the epoch's training loss and accuracy."""
-    head = views.head
+    def views(digest: str, pixels: np.ndarray) -> Iterator[tuple[tuple, np.ndarray]]:
+        for copy_no in range(1, copies + 1):
+            yield (), random_view(pixels, (seed, digest, copy_no), size)[1]
 
-    def objective(weights: np.ndarray, batch: pa.RecordBatch) -> tuple[float, int, np.ndarray]:
-        return head.gradient(weights, as_matrix(batch["features"], head.width), batch["label"].to_numpy())[:3]
+    labelled = with_labels(files.select("file_path", "file_bytes"))
+    train = map_views(labelled.where(F.col("split") == "train"), views, [], {"features array<float>": network})
+    return materialize(train.union(extract_features(labelled.where(F.col("split") == "val"), network, size)), "views")
 
-    dealt = deal_examples(views.train, "file_path", views.train_images)
-    shuffled = dealt.sortWithinPartitions("epoch", F.xxhash64(F.lit(run.seed), "file_path", "epoch"))
-    state = Descent.starting_at(np.zeros(head.size))
-    with cached(shuffled.select("epoch", "label", "features")) as examples:
-        for epoch in range(1, run.schedule.epochs + 1):
-            rate = HEAD_RATE * run.schedule.rate_factor(epoch)
-            this_epoch = examples.where(F.col("epoch") == epoch)
-            state, loss, accuracy = train_epoch(this_epoch, state, objective, rate, run.schedule)
-            yield state.weights, loss, accuracy
 
+def train_image_classifier(files: DataFrame, network: Network, run: Training) -> DataFrame:
+    """Fit a new head on a frozen ``network`` with MLlib, save the best epoch's, and return each epoch's metrics.
 
-def _keep_best(
-    epochs: Iterator[tuple[SavedModel, float, float]],
-    val_features: Callable[[SavedModel], DataFrame],
-    views: _FrozenViews,
-    run: Training,
-) -> DataFrame:
-    """Validate each epoch's model exactly as it would be saved, and save it if it beats all before it.
-
-    This happens in order on a second thread, while the next epoch is already training.
+    An epoch is ``steps_per_epoch`` full passes of L-BFGS, so partitioning does not change the result. MLlib cannot
+    resume a fit, so the epochs are fitted side by side from the same start. Undecodable files and validation images
+    of unseen classes are listed in the model table's ``_set_aside`` folder.
     """
-    spark, best_epoch, best_accuracy = views.train.sparkSession, 0, 0.0
-
-    def validate(numbered: tuple[int, tuple[SavedModel, float, float]]) -> tuple:
-        nonlocal best_epoch, best_accuracy
-        epoch, (model, train_loss, train_acc) = numbered
-        val = classification_metrics(score(val_features(model), {model.name: model.head}), []).first()
-        metrics = (epoch, views.train_images, val.scored, train_loss, train_acc, val.mean_loss, val.accuracy)
-        log.info("epoch %d: %d and %d images, train loss %s accuracy %s, val loss %s accuracy %s", *metrics)
-        if val.scored and val.accuracy > best_accuracy:
-            best_epoch, best_accuracy = epoch, val.accuracy
-            save_model(spark, model, run.model_path)
-        return metrics
-
-    history = map_in_threads(spark, validate, enumerate(epochs, start=1), threads=1)
-    if not best_epoch:
+    spark, stored = files.sparkSession, _freeze(files, network, run)
+    classes = sorted_names(stored.where("decodable AND split = 'train'"), "class_name")
+    if not classes:
+        raise ValueError("there is no decodable image under train/<class>/")
+    reason = F.when(~F.col("decodable"), "undecodable").when(~F.col("class_name").isin(*classes), "unseen_class")
+    store_set_aside(stored.select("file_path", reason.alias("reason")).dropna(), run.model_path, run.name)
+
+    examples = stored.where(reason.isNull()).select("split", "class_name", "features")
+    train = checkpoint(examples.where(F.col("split") == "train").hint("rebalance"))
+    width = len(train.first().features)
+
+    def fit(epoch: int) -> LinearHead:
+        return fit_head(train, classes, width, WEIGHT_DECAY, epoch * run.steps_per_epoch, standardised=True)
+
+    epochs = range(1, run.epochs + 1)
+    heads = dict(zip(map(str, epochs), map_in_threads(spark, fit, epochs, FITS_AT_ONCE)))
+    measured = classification_metrics(score(examples, heads), ["model_name", "split"]).collect()
+    metrics = {(int(row.model_name), row["split"]): (row.scored, row.mean_loss, row.accuracy) for row in measured}
+
+    history, best_epoch, best_accuracy = [], 0, 0.0
+    for epoch in epochs:
+        train_views, train_loss, train_acc = metrics[epoch, "train"]
+        val_images, val_loss, val_acc = metrics.get((epoch, "val"), (0, None, None))
+        history.append((epoch, train_views // run.views, val_images, train_loss, train_acc, val_loss, val_acc))
+        log.info("epoch %d: %d and %d images, train loss %s accuracy %s, val loss %s accuracy %s", *history[-1])
+        if val_images and val_acc > best_accuracy:
+            best_epoch, best_accuracy = epoch, val_acc
+    if best_epoch:
+        layer = network if isinstance(network, PatchLayer) else None
+        save_model(spark, SavedModel(run.name, "images", heads[str(best_epoch)], layer, run.img_size), run.model_path)
+    else:
         log.warning("no epoch classified a validation image correctly, so no model was saved")
     return literal_table(spark, history, HISTORY_SCHEMA).withColumn("is_best", F.col("epoch") == best_epoch)
-
-
-def train_image_classifier(files: DataFrame, network: Network, run: Training) -> DataFrame:
-    """Train a new head on a frozen ``network``, with fresh random views in every epoch; return each epoch's metrics.
-
-    Undecodable files and validation images of unseen classes are listed in the model table's ``_set_aside`` folder.
-    """
-    views = _freeze(files, network, run)
-    layer = network if isinstance(network, PatchLayer) else None
-    epochs = (
-        (SavedModel(run.name, "images", views.head.as_head(weights), layer, run.img_size), loss, accuracy)
-        for weights, loss, accuracy in _head_epochs(views, run)
-    )
-    # Stored apart, so that validating an epoch does not scan the far more numerous training views.
-    val = checkpoint(views.val.select("class_name", "features").hint("rebalance"))
-    return _keep_best(epochs, lambda _model: val, views, run)
-
-
-def _network_objective(network: NetworkWeights, seed: int, copy_no: int, size: int) -> Objective:
-    def objective(weights: np.ndarray, batch: pa.RecordBatch) -> tuple[float, int, np.ndarray]:
-        files = zip(batch["file_path"].to_pylist(), batch["file_bytes"].to_pylist())
-        tensors = (random_view(decode_rgb(data), (seed, path, copy_no), size)[1] for path, data in files)
-        return network.gradient(weights, tensors, batch["label"].to_numpy())
-
-    return objective
-
-
-def fine_tune_whole_network(files: DataFrame, layer: PatchLayer, run: Training, head_epochs: int = 3) -> DataFrame:
-    """Train the feature ``layer`` together with a new head; return each epoch's metrics.
-
-    The head is first trained alone for ``head_epochs``, so that its early errors do not distort the layer.
-    """
-    if not isinstance(layer, PatchLayer):
-        raise TypeError("only a saved model's own feature layer can be trained; an ONNX network stays frozen")
-    warm_up = replace(run, schedule=replace(run.schedule, epochs=head_epochs))
-    views = _freeze(files, layer, warm_up)
-    *_, (head_weights, _, _) = _head_epochs(views, warm_up)
-    network = NetworkWeights(views.head, layer.weight.shape)
-    rates = np.where(np.arange(network.size) < views.head.size, TUNED_HEAD_RATE, TUNED_LAYER_RATE * layer.weight.std())
-
-    images = files.select("file_path", "file_bytes")
-    train_files = images.join(views.train.where(F.col("epoch") == 1).select("file_path", "label"), "file_path")
-    val_files = images.join(views.val.select("file_path", "class_name"), "file_path")
-
-    def epochs(examples: DataFrame) -> Iterator[tuple[SavedModel, float, float]]:
-        state = Descent.starting_at(network.flatten(head_weights, layer))
-        for epoch in range(1, run.schedule.epochs + 1):
-            shuffled = examples.sortWithinPartitions(F.xxhash64(F.lit(run.seed), "file_path", F.lit(epoch)))
-            objective = _network_objective(network, run.seed, head_epochs + epoch, run.img_size)
-            rate = rates * run.schedule.rate_factor(epoch)
-            state, loss, accuracy = train_epoch(shuffled, state, objective, rate, run.schedule)
-            yield SavedModel(run.name, "images", *network.as_parts(state.weights), run.img_size), loss, accuracy
-
-    with cached(deal_examples(train_files, "file_path", views.train_images)) as examples, cached(val_files) as val:
-        return _keep_best(epochs(examples), lambda model: extract_features(val, model.layer, run.img_size), views, run)

@@ -1,14 +1,19 @@
-"""The ingestion jobs. Given a schema, each reads every file once, and also writes down what it could not use."""
+"""The ingestion jobs. Each writes one table, in which what it could not use lies under ``row_status=set_aside``."""
 
-from pyspark.sql import DataFrame
+import logging
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyband.operators.filters import filter_present
-from tallyband.sources import csv_files, sqlite_files
-from tallyband.sources.files import schema_from_rows
-from tallyband.sources.parquet import write_table
-from tallyband.workspace import cached
+from tallyband.sources import csv_files, large_csv, sqlite_files
+from tallyband.sources.outcomes import REASON, store_outcomes
+from tallyband.sources.parquet import replace_listed
+from tallyband.sources.views import sql_over_views
+from tallyband.workspace import materialize
+
+log = logging.getLogger(__name__)
 
 LISTINGS_SCHEMA = (
     "listing_id bigint, title string, district string, room_type string, price double, minimum_nights bigint, "
@@ -25,41 +30,76 @@ def with_suffix(files: DataFrame, suffix: str) -> DataFrame:
     return files.where(F.col("file_path").endswith(suffix))
 
 
-def _report_problems(results: DataFrame, output_dir: str) -> None:
-    write_table(filter_present(results, "problem").select("file_path", "problem"), f"{output_dir}/problems")
-
+def sqlite_rows(files: DataFrame, table: str, schema: str | None) -> DataFrame:
+    """The rows of ``table`` in all ``.db`` files, typed by ``schema`` or else as declared.
 
-def list_source_tables(files: DataFrame, output_dir: str) -> DataFrame:
-    """Write and return the ``tables`` in all ``.db`` files; the unreadable files go to ``problems``."""
-    with cached(sqlite_files.list_tables(with_suffix(files, ".db"))) as listed:
-        _report_problems(listed, output_dir)
-        return write_table(filter_present(listed, "table_name").drop("problem"), f"{output_dir}/tables")
+    A file that is unreadable or lacks the table gives one row that is set aside for that reason.
+    """
+    databases = with_suffix(files, ".db")
+    columns = StructType.fromDDL(schema) if schema else sqlite_files.declared_schema(databases, table)
+    chunks = sqlite_files.read_table(databases, table, columns)
+    return chunks.select("file_path", F.inline_outer("rows"), F.col("problem").alias(REASON))
 
 
-def ingest_sqlite(files: DataFrame, table: str, schema: str | None, output_dir: str) -> DataFrame:
-    """Write and return the ``rows`` of ``table`` in all ``.db`` files, typed by ``schema`` or else as declared.
+def csv_rows(files: DataFrame, schema: str | None) -> DataFrame:
+    """The records of all ``.csv`` files, typed by ``schema`` or else by inference.
 
-    Files that are unreadable or lack the table go to ``problems``.
+    One with too few or too many fields is set aside, with its fields and its number in the file.
     """
-    databases = with_suffix(files, ".db")
-    columns = StructType.fromDDL(schema) if schema else sqlite_files.declared_schema(databases, table)
-    with cached(sqlite_files.read_table(databases, table, columns)) as chunks:
-        _report_problems(chunks, output_dir)
-        return write_table(chunks.select("file_path", F.inline("rows")), f"{output_dir}/rows")
+    chunks = csv_files.read_chunks(with_suffix(files, ".csv"))
+    return csv_files.typed_records(chunks, StructType.fromDDL(schema) if schema else csv_files.inferred_schema(chunks))
+
+
+def list_source_tables(files: DataFrame, output: str) -> DataFrame:
+    """Write and return the tables in all ``.db`` files; unreadable files are set aside."""
+    listed = sqlite_files.list_tables(with_suffix(files, ".db"))
+    return store_outcomes(listed.withColumnRenamed("problem", REASON), output)[0]
+
+
+def preview_source_tables(files: DataFrame, output: str, rows: int = 5) -> DataFrame:
+    """Write and return the columns, the row count and some ``rows`` of every SQLite table and CSV file."""
+    tables = sqlite_files.preview_tables(with_suffix(files, ".db"), rows)
+    both = tables.unionByName(csv_files.preview_files(with_suffix(files, ".csv"), rows))
+    return store_outcomes(both.withColumnRenamed("problem", REASON), output)[0]
+
+
+def ingest_sqlite(files: DataFrame, table: str, schema: str | None, output: str) -> DataFrame:
+    """Write :func:`sqlite_rows`, and return the accepted ones."""
+    return store_outcomes(sqlite_rows(files, table, schema), output)[0]
+
+
+def ingest_csv(files: DataFrame, schema: str | None, output: str) -> DataFrame:
+    """Write :func:`csv_rows`, and return the accepted ones."""
+    return store_outcomes(csv_rows(files, schema), output)[0]
+
+
+def ingest_large_sqlite(
+    spark: SparkSession, path: str, table: str, schema: str, output: str, rows_per_range: int = sqlite_files.ROWS_PER_RANGE
+) -> DataFrame:
+    """Like :func:`ingest_sqlite`, for one file or a folder of ``.db`` files that many tasks each must share."""
+    rows = sqlite_files.scan_sqlite(spark, path, table, StructType.fromDDL(schema), rows_per_range)
+    return store_outcomes(rows.withColumnRenamed("problem", REASON), output)[0]
 
 
-def _inferred_schema(exports: DataFrame) -> StructType:
-    columns = csv_files.infer_csv_schema(exports).select("column_name", "inferred_type")
-    return schema_from_rows(columns.orderBy("column_name"))
+def ingest_large_csv(pieces: DataFrame, output: str) -> DataFrame:
+    """Like :func:`ingest_csv`, for the pieces of files that many tasks each must share. Incomplete ones are set aside."""
+    incomplete = materialize(large_csv.incomplete_files(pieces), "incomplete-files")
+    chunks = large_csv.read_large_chunks(pieces.join(incomplete, "file_path", "left_anti"))
+    reported = incomplete.withColumn(REASON, F.struct(F.lit("incomplete file").alias("problem")))
+    rows = csv_files.typed_records(chunks, csv_files.inferred_schema(chunks))
+    return store_outcomes(rows.unionByName(reported, allowMissingColumns=True), output)[0]
 
 
-def ingest_csv(files: DataFrame, schema: str | None, output_dir: str) -> DataFrame:
-    """Write and return the ``rows`` of all ``.csv`` files, typed by ``schema`` or else by inference.
+def sql_over_sources(spark: SparkSession, statement: str, sources: Mapping[str, DataFrame], report: str) -> DataFrame:
+    """Run ``statement`` over named tables, each of them a plain one, :func:`sqlite_rows` or :func:`csv_rows`.
 
-    Records with too few or too many fields go to ``quarantine``, with their file and their number in it.
+    The statement sees the accepted rows. What was set aside is written to ``report``, under the table's name.
     """
-    exports = with_suffix(files, ".csv")
-    columns = StructType.fromDDL(schema) if schema else _inferred_schema(exports)
-    with cached(csv_files.read_records(exports, columns)) as records:
-        write_table(filter_present(records, "malformed").select("file_path", "malformed.*"), f"{output_dir}/quarantine")
-        return write_table(filter_present(records, "row").select("file_path", "row.*"), f"{output_dir}/rows")
+    tables = dict(sources)
+    for name, rows in sources.items():
+        if REASON in rows.columns:
+            problems = rows.where(F.col(REASON).isNotNull()).select("file_path", F.col(REASON).cast("string"))
+            if count := replace_listed(problems.withColumn("name", F.lit(name)), report, "name", [name]).count():
+                log.warning("%d files or records of %s were set aside; see %s", count, name, report)
+            tables[name] = rows.where(F.col(REASON).isNull()).drop(REASON)
+    return sql_over_views(spark, statement, **tables)

@@ -1,13 +1,25 @@
-"""The ingestion jobs over the ``source_files`` table of a data folder. What they write goes to the shared folder."""
+"""The ingestion jobs over the tables of files in a data folder. What they write goes to the shared folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyband.plans.ingest import exports
 from tallyband.sources import csv_files
-from tallyband.sources.files import open_files
+from tallyband.sources.files import open_files, open_pieces
 from tallyband.sources.tables import table_path
 from tallyband.workspace import scratch_path
 
+PLACES_STATEMENT = """
+WITH rentals AS (
+    SELECT district AS place, count(*) AS listings, avg(price) AS mean_price FROM Listings GROUP BY district
+), shops AS (
+    SELECT city AS place, count(*) AS stores, count(DISTINCT store_id) AS distinct_stores, sum(seats) AS seats
+    FROM Stores GROUP BY city
+)
+SELECT place, coalesce(listings, 0) AS listings, mean_price,
+    coalesce(stores, 0) AS stores, coalesce(distinct_stores, 0) AS distinct_stores, seats
+FROM rentals FULL JOIN shops USING (place) WHERE place IS NOT NULL
+"""
+
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_files(spark, table_path(data_dir, "source_files"))
@@ -32,3 +44,24 @@ def ingest_csv_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one schema that fits all CSV files."""
     return csv_files.infer_csv_schema(exports.with_suffix(_files(spark, data_dir), ".csv"))
+
+
+def preview_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns, the row count and five rows of every SQLite table and CSV file."""
+    return exports.preview_source_tables(_files(spark, data_dir), scratch_path(spark, "previews"))
+
+
+def sql_over_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings and stores per place, by one statement straight over the SQLite and CSV files."""
+    files = _files(spark, data_dir)
+    sources = {
+        "Listings": exports.sqlite_rows(files, "listings", exports.LISTINGS_SCHEMA),
+        "Stores": exports.csv_rows(files, exports.STORES_SCHEMA),
+    }
+    return exports.sql_over_sources(spark, PLACES_STATEMENT, sources, scratch_path(spark, "set-aside"))
+
+
+def ingest_large_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stores of the very large CSV files as one table, with inferred types."""
+    pieces = exports.with_suffix(open_pieces(spark, table_path(data_dir, "large_files")), ".csv")
+    return exports.ingest_large_csv(pieces, scratch_path(spark, "large-stores"))

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tallyband.functions.parsing import try_bigint, try_money
 from tallyband.operators.columns import require_columns, union_by_name
-from tallyband.sources.parquet import write_table
+from tallyband.sources.outcomes import REASON, store_outcomes
 
 LOCATION_DAY = ["location_id", "sales_date"]
 PRODUCT_KEY = [*LOCATION_DAY, "product_code"]
@@ -33,6 +34,14 @@ def typed_promotions(promotion: DataFrame, keys: list[str], *extra: str) -> Data
     return _typed(promotion, "sales_promotion", keys, extra)
 
 
+def product_amounts(rows: DataFrame, feed: str) -> DataFrame:
+    """A feed's product key and amount. Text is read to two places, but a numeric amount keeps its further ones."""
+    typed, amount = _typed(rows, feed, PRODUCT_KEY, ()), AMOUNT_COLUMNS[feed]
+    if isinstance(rows.schema[amount].dataType, NumericType):
+        return rows.select(*PRODUCT_KEY, F.col(amount).try_cast("decimal(34,18)").alias(amount))
+    return typed
+
+
 def stack_feeds(detail: DataFrame, promotion: DataFrame, keys: list[str]) -> DataFrame:
     """Both typed feeds in one table, where ``sale_rows`` and ``promotion_rows`` say which feed a row is from."""
     one, none = F.lit(1), F.lit(0)
@@ -63,14 +72,14 @@ def with_faults(rows: DataFrame, feed: str) -> DataFrame:
 
 
 def validate_sales_feeds(detail: DataFrame, promotion: DataFrame, output_dir: str) -> DataFrame:
-    """Write each feed's valid rows as a typed table and all others to ``quarantine``, which is returned."""
+    """Write a table per feed, with its valid rows typed and the others set aside as they came; return the latter."""
     checked = {feed: with_faults(rows, feed) for feed, rows in zip(AMOUNT_COLUMNS, (detail, promotion))}
-    is_valid = F.col("faults") == ""
     rejected = []
     for feed, rows in checked.items():
         amount = AMOUNT_COLUMNS[feed]
-        others = tuple(name for name in rows.columns if name not in (*LINE_KEY, amount, "faults"))
-        write_table(_typed(rows.where(is_valid), feed, LINE_KEY, others), f"{output_dir}/{feed}")
-        raw = [F.lit(feed).alias("feed"), *LINE_KEY, F.col(amount).cast("string").alias("raw_amount"), "faults"]
-        rejected.append(rows.where(~is_valid).select(raw))
-    return write_table(union_by_name(*rejected), f"{output_dir}/quarantine")
+        others = [name for name in rows.columns if name not in (*LINE_KEY, amount, "faults")]
+        raw = F.struct(*LINE_KEY, F.col(amount).cast("string").alias("raw_amount"), "faults")
+        typed = _typed(rows.withColumn(REASON, F.when(F.col("faults") != "", raw)), feed, LINE_KEY, (*others, REASON))
+        _, set_aside = store_outcomes(typed, f"{output_dir}/{feed}")
+        rejected.append(set_aside.select(F.lit(feed).alias("feed"), f"{REASON}.*"))
+    return union_by_name(*rejected)

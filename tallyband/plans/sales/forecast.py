@@ -1,4 +1,7 @@
-"""A forecast of each location's daily net sales: its recent level times the chain's pattern over the week."""
+"""A forecast of each location's daily net sales: its recent level times the chain's pattern over the week.
+
+Both are medians over all days, so that a mistyped amount cannot carry the forecast away and no day need be left out.
+"""
 
 import datetime as dt
 import logging
@@ -17,10 +20,8 @@ log = logging.getLogger(__name__)
 
 # A day's weight in a location's level halves with every so many days of age.
 HALF_LIFE_DAYS = 14
-# A day beyond this many typical days is taken for a mistyped amount or a one-off, and counts as typical.
-MAX_RELATIVE_NET = 4.0
-# A weekday starts from this many ordinary days, so that one without history is forecast as ordinary.
-PRIOR_DAYS = 2
+# Weights are whole numbers, which the latest day has this many of.
+FULL_WEIGHT = 1_000_000
 
 WEEKDAYS = range(7)
 
@@ -36,8 +37,8 @@ def _in_typical_days(history: DataFrame) -> DataFrame:
     age = F.datediff(F.max("sales_date").over(location), "sales_date")
     return (
         history.withColumn("typical", F.median(F.abs("net")).over(location))
-        .withColumn("weight", F.pow(0.5, age / HALF_LIFE_DAYS))
-        .withColumn("relative", F.when(F.abs(ratio) <= MAX_RELATIVE_NET, ratio).otherwise(1.0))
+        .withColumn("weight", F.greatest(F.ceil(FULL_WEIGHT * F.pow(0.5, age / HALF_LIFE_DAYS)), F.lit(1)))
+        .withColumn("relative", ratio)
     )
 
 
@@ -45,19 +46,18 @@ def _weekday_factor(history: DataFrame) -> Column:
     """How large a day like ``sales_date`` is across the whole chain, in typical days. It is always positive."""
     weekday = F.weekday("sales_date")
 
-    def mean_size(day: int) -> Column:
-        total = F.sum(F.when(weekday == day, F.abs("relative")).otherwise(0))
-        return (total + PRIOR_DAYS) / (F.count_if(weekday == day) + PRIOR_DAYS)
+    def median_size(day: int) -> Column:
+        median = F.percentile_approx(F.when(weekday == day, F.abs("relative")), 0.5)
+        return F.when(median > 0, median).otherwise(1.0)
 
-    return F.get(history.agg(F.array(*map(mean_size, WEEKDAYS))).scalar(), weekday)
+    return F.get(history.agg(F.array(*map(median_size, WEEKDAYS))).scalar(), weekday)
 
 
 def forecast_net_sales(days: DataFrame, cutoff: str | dt.date, horizon: int = 7) -> DataFrame:
     """Forecast the ``horizon`` days after ``cutoff`` from the daily nets up to it, beside the actual nets."""
     last_day = parse_day(cutoff)
     history = _in_typical_days(_history(days, last_day))
-    factor, weight = _weekday_factor(history), F.col("weight")
-    level = F.max("typical") * F.sum(weight * F.col("relative")) / F.sum(weight * F.col("factor"))
+    factor, level = _weekday_factor(history), F.percentile(F.col("net") / F.col("factor"), 0.5, F.col("weight"))
     coming = F.lit([last_day + dt.timedelta(days=ahead) for ahead in range(1, horizon + 1)])
     forecasts = (
         history.withColumn("factor", factor)

@@ -10,15 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyband.functions.money import as_total, net_amount, or_zero
 from tallyband.operators.filters import all_present
-from tallyband.plans.sales.feeds import (
-    LINE_KEY,
-    LOCATION_DAY,
-    PRODUCT_KEY,
-    stack_feeds,
-    sum_feeds,
-    typed_promotions,
-    typed_sales,
-)
+from tallyband.plans.sales.feeds import LINE_KEY, LOCATION_DAY, PRODUCT_KEY, product_amounts, stack_feeds, sum_feeds
 
 
 def sold_keys(totals: DataFrame, keys: list[str]) -> DataFrame:
@@ -74,8 +66,8 @@ def join_product_totals(sales: DataFrame, discounts: DataFrame) -> DataFrame:
 def product_totals(detail: DataFrame, promotion: DataFrame) -> DataFrame:
     """Product-matched sales and discounts per location, day and sold product."""
     return join_product_totals(
-        sum_by_product(typed_sales(detail, PRODUCT_KEY), "total_amount"),
-        sum_by_product(typed_promotions(promotion, PRODUCT_KEY), "discount_amount"),
+        sum_by_product(product_amounts(detail, "sales_detail"), "total_amount"),
+        sum_by_product(product_amounts(promotion, "sales_promotion"), "discount_amount"),
     )
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyband.functions.money import as_total, net_amount, or_zero
 from tallyband.operators.filters import all_present
-from tallyband.plans.sales.feeds import PRODUCT_KEY, stack_feeds, sum_feeds
-from tallyband.sources.incremental import DELIVERY, IncrementalTable
+from tallyband.plans.sales.feeds import PRODUCT_KEY, stack_feeds
+from tallyband.sources.incremental import BUCKETS, DELIVERY, IncrementalTable, RunningTotals
 from tallyband.sources.parquet import replace_partitions
 
 PRODUCT_SALES_SCHEMA = (
@@ -15,31 +15,39 @@ PRODUCT_SALES_SCHEMA = (
 )
 
 
-def _net_per_product(subtotals: DataFrame) -> DataFrame:
-    """A promotion that comes before its sale waits among the subtotals and is published with the sale."""
-    gross, discount = F.sum("total_amount"), F.sum("discount_amount")
-    products = subtotals.groupBy(PRODUCT_KEY).agg(
+def _sum_products(rows: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("sale_rows", "total_amount", "discount_amount")]
+    return rows.groupBy(PRODUCT_KEY).agg(*sums, F.max("last_delivery").alias("last_delivery"))
+
+
+def _net_per_product(totals: DataFrame) -> DataFrame:
+    """A promotion that comes before its sale waits among the totals and is published with the sale."""
+    gross, discount = F.col("total_amount"), F.col("discount_amount")
+    return totals.where(F.col("sale_rows") > 0).select(
+        *PRODUCT_KEY,
         as_total(gross).alias("total_amount"),
         as_total(or_zero(discount)).alias("discount_amount"),
         net_amount(gross, discount).alias("net_sales_amount"),
-        F.max(DELIVERY).cast("int").alias("last_delivery"),
-        F.sum("sale_rows").alias("sale_rows"),
+        "last_delivery",
     )
-    return products.where(F.col("sale_rows") > 0).drop("sale_rows")
 
 
-def product_sales_table(path: str) -> IncrementalTable:
+def product_sales_table(path: str, buckets: int = BUCKETS) -> IncrementalTable:
     """Net sales per location, day and product, partitioned by day."""
-    return IncrementalTable(path, PRODUCT_SALES_SCHEMA, "sales_date", _net_per_product)
+    totals = RunningTotals(path, "sales_date", "location_id", _sum_products, buckets)
+    return IncrementalTable(totals, PRODUCT_SALES_SCHEMA, _net_per_product)
 
 
-def merge_sales(detail: DataFrame, promotion: DataFrame, delivery: int, table_path: str, quarantine_path: str) -> bool:
+def merge_sales(
+    detail: DataFrame, promotion: DataFrame, delivery: int, table_path: str, quarantine_path: str, buckets: int = BUCKETS
+) -> bool:
     """Merge one delivery of both feeds; rows with a null key go to the quarantine as they came.
 
     False if the delivery had been merged before.
     """
-    table, has_key = product_sales_table(table_path), all_present(PRODUCT_KEY)
-    subtotals = sum_feeds(stack_feeds(detail, promotion, PRODUCT_KEY).where(has_key), PRODUCT_KEY)
+    table, has_key = product_sales_table(table_path, buckets), all_present(PRODUCT_KEY)
+    keyed = stack_feeds(detail, promotion, PRODUCT_KEY).where(has_key)
+    subtotals = _sum_products(keyed.withColumn("last_delivery", F.lit(delivery).cast("int")))
     if delivery in table.merged(detail.sparkSession):
         return False
     sales = detail.withColumn("feed", F.lit("sales_detail"))

@@ -1,13 +1,14 @@
 """The daily job: usage per subscriber, app category and day, at all four category levels."""
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyband.functions.dates import parse_day
 from tallyband.operators.columns import set_null_column, unpivot_levels
 from tallyband.plans.usage.feeds import DAILY_LEVELS, DAILY_MEASURES, DAY, TOTALS, Days, sum_totals, usage_of_days
-from tallyband.sources.parquet import MAX_FILES_PER_PARTITION, replace_listed, scan_day_partition
+from tallyband.sources.parquet import MAX_FILES_PER_PARTITION, replace_listed, scan_day_partition, write_capped
 
 SUBSCRIBER_CATEGORY = ["mobile_no", "subscription_identifier", "category_level", "category_name"]
 
@@ -33,7 +34,8 @@ def publish_daily(
 ) -> DataFrame:
     """Replace ``days`` in the stored daily table, keep its other days, and return those days as stored."""
     dates = [parse_day(day) for day in days]
-    return replace_listed(app_category_daily(usage, dates), output_path, DAY, dates, max_files)
+    write = partial(write_capped, max_files=max_files)
+    return replace_listed(app_category_daily(usage, dates), output_path, DAY, dates, write)
 
 
 def run_daily_job(
@@ -46,5 +48,5 @@ def run_daily_job(
 def publish_touched_days(usage: DataFrame, new_rows: DataFrame, output_path: str) -> list[dt.date]:
     """Rebuild from ``usage`` exactly the days on which one of its ``new_rows`` counts, and return those days."""
     days = sorted(parse_day(row[DAY]) for row in usage_of_days(new_rows).select(DAY).distinct().collect())
-    replace_listed(app_category_daily(usage, days), output_path, DAY, days, MAX_FILES_PER_PARTITION)
+    publish_daily(usage, days, output_path)
     return days

@@ -17,7 +17,8 @@ from tallyband.plans.usage.feeds import (
     conform_date_column,
     events_of_days,
 )
-from tallyband.sources.parquet import scan_parquet, write_partitioned
+from tallyband.sources.folders import Folder
+from tallyband.sources.parquet import partition_folder, replace_listed, scan_parquet, write_partitioned
 
 LANDED_COLUMNS = ["mobile_no", "starttime", "application", "time_cnt", "duration_sec", "dw_byte", "ul_byte", "timeband"]
 DAILY_FEED_COLUMNS = ["mobile_no", "subscription_identifier", DAY, *DAILY_LEVELS.values(), *DAILY_MEASURES]
@@ -32,17 +33,25 @@ def event_fault() -> Column:
 def land_usage_events(events: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Write the usable events by day, and the others unchanged with their ``reason``; return the landed table.
 
-    The quarantine is partitioned by day of arrival, as its rows may have no other. A run replaces every day that it
-    has rows for, so ``events`` must be the whole raw feed and not only its latest delivery.
+    The quarantine is partitioned by day of arrival, as its rows may have no other. In both tables a run replaces
+    every day that ``events`` has rows for, so it must be the whole raw feed and not only its latest delivery.
     """
     require_columns(events, "usage_events", {"loaded_at": "scalar"})
     accepted = events_of_days(events).select(*LANDED_COLUMNS, DAY)
     rejected = events.withColumns({"reason": event_fault(), "loaded_on": F.col("loaded_at").cast("date")})
-    write_partitioned(rejected.where(F.col("reason").isNotNull()), quarantine_path, "loaded_on")
-    write_partitioned(accepted, table_path, DAY)
+    days, arrival_days = rejected.agg(F.collect_set(compact_date(F.col("starttime"))), F.collect_set("loaded_on")).first()
+    _replace_days(rejected.where(F.col("reason").isNotNull()), quarantine_path, "loaded_on", [*arrival_days, None])
+    _replace_days(accepted, table_path, DAY, days)
     return scan_parquet(events.sparkSession, table_path, accepted.schema)
 
 
+def _replace_days(rows: DataFrame, path: str, column: str, days: list) -> None:
+    """Write ``rows``, and empty those of the ``days`` that only an earlier run had rows for."""
+    table = Folder(rows.sparkSession, path)
+    stored = [day for day in days if table.exists(partition_folder(column, day))]
+    replace_listed(rows, path, column, stored, write_partitioned)
+
+
 def stack_deliveries(named: Sequence[DataFrame], positional: Sequence[DataFrame] = ()) -> DataFrame:
     """Stack deliveries of the daily feed that differ in layout, changing no value and dropping no row.
 

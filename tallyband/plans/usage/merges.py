@@ -15,7 +15,7 @@ from tallyband.plans.usage.feeds import (
     dated_usage,
     sum_totals,
 )
-from tallyband.sources.incremental import DELIVERY, IncrementalTable
+from tallyband.sources.incremental import BUCKETS, DELIVERY, IncrementalTable, RunningTotals
 from tallyband.sources.parquet import replace_partitions
 
 MONTHLY_KEY = ["usage_month", "subscription_identifier", "category_level", "category_name"]
@@ -33,19 +33,20 @@ MASTER_SHARDS = 8
 
 
 def _monthly_totals(subtotals: DataFrame) -> DataFrame:
-    active_days = F.bit_count(F.bit_or("day_bits")).alias("active_days")
-    return subtotals.groupBy(MONTHLY_KEY).agg(*sum_totals(TOTALS), active_days)
+    return subtotals.groupBy(MONTHLY_KEY).agg(*sum_totals(TOTALS), F.bit_or("day_bits").alias("day_bits"))
 
 
-def monthly_usage_table(path: str) -> IncrementalTable:
-    """Usage per month, subscription and category, partitioned by month.
+def _count_active_days(totals: DataFrame) -> DataFrame:
+    return totals.withColumn("active_days", F.bit_count("day_bits")).drop("day_bits")
 
-    A delivery touches a month or two, so its tasks write what they have summed without regrouping it by month.
-    """
-    return IncrementalTable(path, MONTHLY_SCHEMA, "usage_month", _monthly_totals, write=replace_partitions)
+
+def monthly_usage_table(path: str, buckets: int = BUCKETS) -> IncrementalTable:
+    """Usage per month, subscription and category, partitioned by month."""
+    totals = RunningTotals(path, "usage_month", "subscription_identifier", _monthly_totals, buckets)
+    return IncrementalTable(totals, MONTHLY_SCHEMA, _count_active_days)
 
 
-def merge_monthly_usage(usage: DataFrame, delivery: int, table_path: str) -> bool:
+def merge_monthly_usage(usage: DataFrame, delivery: int, table_path: str, buckets: int = BUCKETS) -> bool:
     """Merge one delivery of the daily feed into the monthly table. False if it had been merged before.
 
     Active days travel as one bit per day of the month, so a day that is spread over deliveries counts once.
@@ -54,7 +55,7 @@ def merge_monthly_usage(usage: DataFrame, delivery: int, table_path: str) -> boo
     rows = dated_usage(usage).withColumns({"usage_month": month_of(F.col(DAY)), "day_bit": day_bit})
     levels = unpivot_levels(rows, DAILY_LEVELS)
     subtotals = levels.groupBy(MONTHLY_KEY).agg(*sum_totals(DAILY_MEASURES), F.bit_or("day_bit").alias("day_bits"))
-    return monthly_usage_table(table_path).merge(subtotals, delivery)
+    return monthly_usage_table(table_path, buckets).merge(subtotals, delivery)
 
 
 def _winning_edits(edits: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def _winning_edits(edits: DataFrame) -> DataFrame:
 
 def category_master_table(path: str) -> IncrementalTable:
     """The current row of each app. It is sharded by id, so that a few edits rewrite only part of it."""
-    return IncrementalTable(path, MASTER_SCHEMA, "shard", _winning_edits)
+    return IncrementalTable(RunningTotals(path, "shard", "application_id", _winning_edits, buckets=1), MASTER_SCHEMA)
 
 
 def merge_category_edits(edits: DataFrame, delivery: int, table_path: str, quarantine_path: str) -> bool:

@@ -8,9 +8,26 @@ from tallyband.plans.usage.feeds import counted_events
 # An estimate's position in its group is off by about one in this many rows.
 QUANTILE_ACCURACY = 1000
 
+# The summaries hold doubles, which round larger volumes.
+LARGEST_EXACT = 2**53
+
 
 def approx_volume_quantiles(events: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
-    """Estimated percentiles of event volume per app and time band, from summaries that are merged across tasks."""
-    estimates = F.percentile_approx("volume_byte", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
-    columns = [estimates[position].alias(f"p{percent}_byte") for position, percent in enumerate(percents)]
-    return counted_events(events).groupBy("application", "timeband").agg(F.count("*").alias("event_count"), *columns)
+    """Estimated percentiles of event volume per app and time band, from summaries that are merged across tasks.
+
+    An estimate that was rounded is replaced by the least real volume that rounds to it.
+    """
+    counted, group, volume = counted_events(events), ["application", "timeband"], F.col("volume_byte")
+    estimates = F.percentile_approx(volume.cast("double"), [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    summaries = counted.groupBy(F.struct(*group).alias("group")).agg(F.count("*").alias("n"), estimates.alias("all"))
+    # The conditions on the stored columns let the scan skip nearly all of the feed.
+    may_round = (F.col("dw_byte") >= LARGEST_EXACT // 2) | (F.col("ul_byte") >= LARGEST_EXACT // 2)
+    huge = counted.where(may_round).groupBy(F.struct(*group).alias("group"), volume.cast("double").alias("estimate"))
+    each = summaries.select("group", "n", F.posexplode("all").alias("position", "estimate"))
+    snapped = each.join(huge.agg(F.min(volume).alias("real")), ["group", "estimate"], "left")
+    value = F.coalesce("real", F.col("estimate").try_cast("bigint"))
+    columns = [
+        F.max(F.when(F.col("position") == position, value)).alias(f"p{percent}_byte")
+        for position, percent in enumerate(percents)
+    ]
+    return snapped.groupBy(*[f"group.{key}" for key in group]).agg(F.max("n").alias("event_count"), *columns)

@@ -26,13 +26,18 @@ from tallyband.sources.parquet import replace_listed, scan_day_partition, scan_p
 BAND_KEY = ["mobile_no", "category_level", "category_name", "timeband", DAY]
 DAILY_TOTALS = {f"{total}_daily": total for total in TOTALS}
 
+# Up to so many different priorities are compared by their rank, and more as text.
+MAX_RANKED_PRIORITIES = 1000
+
+
+def _master(categories: DataFrame) -> DataFrame:
+    application = F.col("application_id").alias("application")
+    return check_categories(categories).select(application, *LEVELS, F.col("priority").cast("string"))
+
 
 def join_categories(events: DataFrame, categories: DataFrame) -> DataFrame:
     """Give each event the categories of its app. Unknown apps drop out; an app listed twice counts twice."""
-    master = check_categories(categories).select(
-        F.col("application_id").alias("application"), *LEVELS, F.col("priority").cast("string")
-    )
-    return events.join(broadcast_if_small(master), "application")
+    return events.join(broadcast_if_small(_master(categories)), "application")
 
 
 def pick_priority() -> Column:
@@ -50,11 +55,18 @@ def sum_timeband_usage(events: DataFrame, categories: DataFrame, days: Days | No
     """Event totals per number, category, time band and day, for the given days or every real day.
 
     Events are first summed per app, which leaves even the busiest number one row per app and band. Those narrow
-    rows are brought together per band, so the four times as many category rows need no shuffle.
+    rows are brought together per band, so the four times as many category rows need no shuffle. The least of a text
+    can only be found by sorting those rows, so priorities go through as their ranks.
     """
     band = ["mobile_no", DAY, "timeband"]
     apps = events_of_days(events, days).groupBy(*band, "application").agg(*sum_totals(BAND_MEASURES))
-    return sum_bands(unpivot_levels(join_categories(apps.repartition(*band), categories), MASTER_LEVELS))
+    master, priority = _master(categories), F.col("priority")
+    names = sorted(name for (name,) in master.select(priority).dropna().distinct().take(MAX_RANKED_PRIORITIES + 1))
+    if 0 < len(names) <= MAX_RANKED_PRIORITIES:
+        master = master.withColumn("priority", F.array_position(F.lit(names), priority).cast("int") - 1)
+        priority = F.get(F.lit(names), priority)
+    categorised = apps.repartition(*band).join(broadcast_if_small(master), "application")
+    return sum_bands(unpivot_levels(categorised, MASTER_LEVELS)).withColumn("priority", priority)
 
 
 def suffixed_daily_totals(daily: DataFrame) -> DataFrame:

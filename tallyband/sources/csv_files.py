@@ -1,25 +1,34 @@
 """CSV exports: UTF-8, comma-separated, with a header, and quotes escaped by doubling them.
 
 ``scan_csv`` is Spark's own reader, for files that share one header. It matches columns by position, so files with
-differing headers go through ``read_records``, where tasks only split the text and Spark does the rest.
+differing headers go through ``read_chunks``, where tasks only split the text and Spark does the rest.
 """
 
 import csv
 import io
+import re
 import sys
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallyband.functions.parsing import STRICT_PARSERS, parse_strictly
-from tallyband.sources.files import read_each_file
+from tallyband.sources.files import read_each_file, schema_from_rows
+from tallyband.sources.outcomes import REASON
 
 RECORDS_PER_CHUNK = 1024
 CHUNKS_PER_BATCH = 64
 
+PREVIEW_SCHEMA = (
+    "table_name string, column_names array<string>, row_count bigint, preview array<array<string>>, problem string"
+)
+
+# Python's splitter would end a record at a CR without an LF. Such a one passes it as a character that UTF-8 lacks.
+LONE_RETURN, STAND_IN = re.compile(rb"\r(?!\n)"), "\udc0d"
+
 
 def scan_csv(
     spark: SparkSession, path: str, schema: StructType | str | None = None, multiline: bool = True
@@ -36,48 +45,77 @@ def scan_csv(
     return rows.withColumns({name: rows[f"`{name}`"].cast("bigint") for name, kind in rows.dtypes if kind == "int"})
 
 
-def _chunks(_path: str, data: bytes | None) -> Iterator[tuple]:
+def split_records(data: bytes) -> Iterator[list[str]]:
+    """The fields of each record. Records end at LF or CRLF, and blank lines are none."""
     csv.field_size_limit(sys.maxsize)
-    text = io.TextIOWrapper(io.BytesIO(data or b""), encoding="utf-8-sig", errors="replace", newline="")
-    records = filter(None, csv.reader(text))
+    lines = io.TextIOWrapper(io.BytesIO(data), encoding="utf-8-sig", errors="replace", newline="\n")
+    if not LONE_RETURN.search(data):
+        return filter(None, csv.reader(lines))
+    hidden = (line.replace("\r", STAND_IN).replace(f"{STAND_IN}\n", "\r\n") for line in lines)
+    return ([field.replace(STAND_IN, "\r") for field in record] for record in csv.reader(hidden) if record)
+
+
+def _chunks(_path: str, data: bytes | None) -> Iterator[tuple]:
+    records = split_records(data or b"")
     header = next(records, None)
     if header is not None:
         chunks = batched(records, RECORDS_PER_CHUNK)
-        yield header, 0, next(chunks, ())
+        yield header, 1, next(chunks, ())
         for number, chunk in enumerate(chunks, start=1):
-            yield header, number, chunk
+            yield header, number * RECORDS_PER_CHUNK + 1, chunk
 
 
-def _read_chunks(files: DataFrame) -> DataFrame:
-    schema = "header array<string>, chunk bigint, records array<array<string>>"
+def read_chunks(files: DataFrame) -> DataFrame:
+    """Each file's data ``records`` in chunks, with its ``header`` and the number of the chunk's ``first_record``."""
+    schema = "header array<string>, first_record bigint, records array<array<string>>"
     return read_each_file(files.select("file_path", "file_bytes"), schema, _chunks, CHUNKS_PER_BATCH)
 
 
-def read_records(files: DataFrame, schema: StructType) -> DataFrame:
-    """Each data record with its ``file_path``, as either a typed ``row`` or else as ``malformed``.
+def preview_files(files: DataFrame, rows: int) -> DataFrame:
+    """Each file's header, the number of its whole records and the first ``rows`` of them, or else its ``problem``."""
+
+    def read(_path: str, data: bytes | None) -> list[tuple]:
+        records = split_records(data or b"")
+        header = next(records, None)
+        if header is None:
+            return [(None, None, None, None, "file is empty")]
+        whole = (record for record in records if len(record) == len(header))
+        shown = [[field or None for field in record] for record in islice(whole, rows)]
+        return [("csv", header, len(shown) + sum(1 for _ in whole), shown, None)]
+
+    return read_each_file(files.select("file_path", "file_bytes"), PREVIEW_SCHEMA, read, CHUNKS_PER_BATCH)
+
 
-    A row's columns are matched by its own file's header; missing, empty and unfitting values are null. A record is
-    malformed if it has not as many fields as its header. Blank lines are not records.
+def typed_records(chunks: DataFrame, schema: StructType) -> DataFrame:
+    """Each data record with its ``file_path``: typed, or set aside if it has not as many fields as its header.
+
+    Columns are matched by each file's own header; missing, empty and unfitting values are null.
     """
+    is_whole = F.size("fields") == F.size("header")
 
     def typed(column: StructField) -> Column:
         text = F.get("fields", F.array_position("header", F.lit(column.name)).cast("int") - 1)
-        return parse_strictly(F.nullif(text, F.lit("")), column.dataType).alias(column.name)
+        return F.when(is_whole, parse_strictly(F.nullif(text, F.lit("")), column.dataType)).alias(column.name)
 
-    is_whole = F.size("fields") == F.size("header")
-    record_no = (F.col("chunk") * RECORDS_PER_CHUNK + F.col("position") + 1).alias("record_no")
-    records = _read_chunks(files).select("*", F.posexplode("records").alias("position", "fields"))
-    return records.select(
-        "file_path",
-        F.when(is_whole, F.struct(*map(typed, schema))).alias("row"),
-        F.when(~is_whole, F.struct(record_no, "header", "fields")).alias("malformed"),
-    )
+    record_no = (F.col("first_record") + F.col("position")).alias("record_no")
+    malformed = F.struct(F.lit("wrong field count").alias("problem"), record_no, "header", "fields")
+    records = chunks.select("*", F.posexplode("records").alias("position", "fields"))
+    return records.select("file_path", *map(typed, schema), F.when(~is_whole, malformed).alias(REASON))
+
+
+def inferred_schema(chunks: DataFrame) -> StructType:
+    """All header names in their usual order, each with the type of :func:`infer_csv_schema`."""
+    return schema_from_rows(_profile_columns(chunks).orderBy("place", "column_name").select("column_name", "inferred_type"))
 
 
 def infer_csv_schema(files: DataFrame) -> DataFrame:
     """One row per header name, with the narrowest type that fits its every value in every file's whole records."""
-    columns = _read_chunks(files).select(
-        "chunk",
+    return _profile_columns(read_chunks(files)).drop("place")
+
+
+def _profile_columns(chunks: DataFrame) -> DataFrame:
+    columns = chunks.select(
+        "first_record",
         "header",
         F.filter("records", lambda fields: F.size(fields) == F.size("header")).alias("records"),
     )
@@ -85,7 +123,8 @@ def infer_csv_schema(files: DataFrame) -> DataFrame:
         "header",
         lambda name, position: F.struct(
             name.alias("column_name"),
-            ((F.col("chunk") == 0) & (F.array_position("header", name) == position + 1)).alias("opens_file"),
+            position.alias("place"),
+            ((F.col("first_record") == 1) & (F.array_position("header", name) == position + 1)).alias("opens_file"),
             F.transform("records", lambda fields: F.get(fields, position)).alias("values"),
         ),
     )
@@ -101,4 +140,5 @@ def infer_csv_schema(files: DataFrame) -> DataFrame:
         F.count_if(F.col("opens_file") & (F.coalesce("position", F.lit(0)) == 0)).alias("files"),
         filled.alias("filled_values"),
         F.count_if(value == "").alias("empty_values"),
+        F.avg("place").alias("place"),
     )

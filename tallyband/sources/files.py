@@ -1,36 +1,100 @@
 """Tables of whole files, one row of ``file_path`` and ``file_bytes`` each, and running a reader over them."""
 
-from collections.abc import Callable, Iterable, Iterator
+import math
+import posixpath
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
-from tallyband.operators.columns import require_columns
-from tallyband.sources.folders import Folder
+from tallyband.operators.columns import require_columns, union_by_name
+from tallyband.sources.literal import literal_table
 from tallyband.sources.parquet import scan_parquet, spread_over_cores
+from tallyband.sources.stores import Location
+from tallyband.workspace import materialize
 
 FILE_KINDS = {"file_path": "text", "file_bytes": "bytes"}
+PIECE_KINDS = {"file_path": "text", "file_size": "integer", "piece_offset": "integer", "piece_bytes": "bytes"}
 MAX_COLUMNS = 10_000
 
+PIECE_BYTES = 1024 * 1024
+TASK_BYTES = 128 * 1024 * 1024
+BATCH_BYTES = 16 * 1024 * 1024
+NAMES_PER_BATCH = 4096
 
-def _unescaped_path(uri: Column) -> Column:
-    """A URI without its scheme and host, and with its percent escapes undone."""
-    return F.url_decode(F.replace(F.parse_url(uri, F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+
+def list_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Every file at or below ``root``: its relative ``file_path``, its ``address`` in the store and its ``file_size``.
+
+    Tasks list the folders, one level at a time, so the names never pass through one machine.
+    """
+    location, cores = Location.of(spark, root), spark.sparkContext.defaultParallelism
+
+    def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, top = location.connect()
+        for folder in (address or top for batch in batches for address in batch["address"].to_pylist()):
+            itself = store.get_file_info(folder)
+            entries = [itself] if itself.is_file else store.get_file_info(fs.FileSelector(folder))
+            base = posixpath.dirname(top) if itself.is_file else top
+            rows = [
+                (entry.path.removeprefix(base).lstrip("/"), entry.path, entry.size if entry.is_file else None)
+                for entry in entries
+                if entry.type in (fs.FileType.File, fs.FileType.Directory)
+            ]
+            for chunk in batched(rows, NAMES_PER_BATCH):
+                paths, addresses, sizes = map(list, zip(*chunk))
+                yield pa.record_batch({"file_path": paths, "address": addresses, "file_size": pa.array(sizes, "int64")})
+
+    levels, folders = [], literal_table(spark, [(None,)], "address string")
+    while not folders.isEmpty():
+        listed = folders.mapInArrow(children, "file_path string, address string, file_size bigint")
+        levels.append(materialize(listed, "listing"))
+        folders = levels[-1].where(F.col("file_size").isNull()).select("address").repartition(cores, "address")
+    return union_by_name(*levels).where(F.col("file_size").isNotNull())
+
+
+def _fetch(ranges: DataFrame, root: str) -> DataFrame:
+    """Add the ``data`` of each ``address``, ``offset`` and ``length``, read by as many tasks as their total calls for."""
+    spark = ranges.sparkSession
+    location, total = Location.of(spark, root), ranges.agg(F.sum("length")).first()[0] or 0
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, _ = location.connect()
+        for batch in batches:
+            contents, held = [], 0
+            for end, row in enumerate(batch.to_pylist(), start=1):
+                with store.open_input_file(row["address"]) as file:
+                    contents.append(file.read_at(row["length"], row["offset"]))
+                held += row["length"]
+                if held >= BATCH_BYTES or end == batch.num_rows:
+                    yield batch[end - len(contents) : end].append_column("data", pa.array(contents, pa.binary()))
+                    contents, held = [], 0
+
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total / TASK_BYTES))
+    dealt = ranges.repartition(tasks, "address", "offset")
+    return dealt.mapInArrow(read, StructType([*ranges.schema]).add("data", "binary"))
 
 
 def scan_folder(spark: SparkSession, root: str) -> DataFrame:
-    """All files below ``root``, with relative paths. Names that start with ``_`` or ``.`` are hidden."""
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    filled = found.select(_unescaped_path(F.col("_metadata.file_path")).alias("path"), "content")
-    # The reader lists empty files but gives them no row.
-    listed = spark.createDataFrame(found.inputFiles(), "string").select(_unescaped_path(F.col("value")).alias("path"))
-    empty = listed.join(filled, "path", "left_anti").withColumn("content", F.lit(b""))
-    relative = F.substr("path", F.lit(len(Folder(spark, root).absolute_path()) + 2))
-    return filled.unionByName(empty).select(relative.alias("file_path"), F.col("content").alias("file_bytes"))
+    """All files below ``root`` with their relative paths, whatever their names and including empty ones."""
+    whole = list_folder(spark, root).withColumns({"offset": F.lit(0), "length": F.col("file_size")})
+    return _fetch(whole, root).select("file_path", F.col("data").alias("file_bytes"))
+
+
+def open_pieces(spark: SparkSession, source: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """A table of pieces of files if ``source`` ends in ``.parquet``, or else that file or folder cut into pieces."""
+    if source.rstrip("/").endswith(".parquet"):
+        return spread_over_cores(require_columns(scan_parquet(spark, source), source, PIECE_KINDS), "piece_offset")
+    size = F.col("file_size")
+    offsets = F.explode(F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(piece_bytes)))
+    ranges = list_folder(spark, source).withColumn("offset", offsets)
+    pieces = _fetch(ranges.withColumn("length", F.least(size - F.col("offset"), F.lit(piece_bytes))), source)
+    return pieces.select("file_path", size, F.col("offset").alias("piece_offset"), F.col("data").alias("piece_bytes"))
 
 
 def open_files(spark: SparkSession, source: str) -> DataFrame:
@@ -58,13 +122,26 @@ def read_each_file(
 
     The other columns of ``files`` are repeated on each of its rows. A task holds at most ``batch_rows`` rows at a time.
     """
+    carried = require_columns(files, "files", FILE_KINDS).drop("file_bytes").columns
+    return map_rows(files, list(FILE_KINDS), carried, schema, read, batch_rows)
+
+
+def map_rows(
+    df: DataFrame,
+    arguments: Sequence[str],
+    kept: Sequence[str],
+    schema: StructType | str,
+    read: Callable[..., Iterable[tuple]],
+    batch_rows: int,
+) -> DataFrame:
+    """Each row's ``kept`` columns beside every tuple of ``schema`` that ``read`` yields for its ``arguments``."""
     added = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    carried = require_columns(files, "files", FILE_KINDS).drop("file_bytes").schema
+    carried = StructType([df.schema[name] for name in kept])
     arrow_types = to_arrow_schema(added).types
 
     def results(batch: pa.RecordBatch) -> Iterator[tuple[int, tuple]]:
-        for position, (path, data) in enumerate(zip(batch["file_path"], batch["file_bytes"])):
-            for result in read(path.as_py(), data.as_py()):
+        for position, values in enumerate(zip(*[batch[name] for name in arguments])):
+            for result in read(*[value.as_py() for value in values]):
                 yield position, result
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,4 +152,4 @@ def read_each_file(
                 new = [pa.array(column, kind) for column, kind in zip(zip(*rows), arrow_types, strict=True)]
                 yield pa.record_batch(old + new, names=carried.names + added.names)
 
-    return files.mapInArrow(read_batches, StructType([*carried, *added]))
+    return df.mapInArrow(read_batches, StructType([*carried, *added]))

@@ -1,6 +1,7 @@
 """Listing, marking and moving on the file system behind a path, through the session's Hadoop client."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -20,9 +21,9 @@ class Folder:
         literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{self.path}/{name}")
         return self._files.globStatus(self._hadoop_path(f"{literal}/{pattern}")) or []
 
-    def absolute_path(self) -> str:
-        """The folder's path from the root of its file system."""
-        return self._files.makeQualified(self._resolve("")).toUri().getPath().rstrip("/")
+    def uri(self) -> str:
+        """The folder's full address, with its scheme."""
+        return self._files.makeQualified(self._resolve("")).toUri().toASCIIString()
 
     def exists(self, name: str = "") -> bool:
         """Whether a file or folder of that name is there."""
@@ -39,9 +40,15 @@ class Folder:
         """The number of :meth:`entries` in a subfolder, without fetching their names."""
         return len(self._matches(name, "[^_.]*"))
 
-    def subfolders_with(self, name: str) -> list[str]:
-        """The sorted names of the subfolders that hold an entry called ``name``."""
-        return sorted(status.getPath().getParent().getName() for status in self._matches("", f"*/{name}"))
+    def find(self, name: str, pattern: str) -> list[str]:
+        """What a glob matches within a subfolder, as paths from there."""
+        paths = (status.getPath().toString() for status in self._matches(name, pattern))
+        return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths]
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._resolve(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
     def mark(self, name: str) -> None:
         """Create an empty file, which either exists whole or not at all."""

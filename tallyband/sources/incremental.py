@@ -7,56 +7,108 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyband.sources.folders import Folder, Ledger
-from tallyband.sources.parquet import scan_parquet, write_partitioned
+from tallyband.sources.parquet import partition_folder, scan_parquet, write_partitioned
+from tallyband.workspace import checkpoint
 
 DELIVERY = "delivery"
+BUCKET, SLOT = "bucket", "slot"
 
-
-def store_delivery(
-    rows: DataFrame, path: str, partition_by: str, delivery: int, write: Callable[..., None] = write_partitioned
-) -> DataFrame | None:
-    """File ``rows`` under their partition and ``delivery``; return all that those partitions now hold.
-
-    None if there are no rows. Storing a delivery again replaces its earlier files, so a retry adds nothing.
-    """
-    spark = rows.sparkSession
-    numbered = rows.withColumn(DELIVERY, F.lit(delivery).cast("bigint"))
-    write(numbered, path, partition_by, DELIVERY)
-    touched = Folder(spark, path).subfolders_with(f"{DELIVERY}={delivery}")
-    return scan_parquet(spark, path, numbered.schema, touched) if touched else None
+# Enough for a small feed. A large one wants so many that a bucket of one partition is about a gigabyte.
+BUCKETS = 2
 
 
 @dataclass(frozen=True)
-class IncrementalTable:
-    """A plain partitioned Parquet table into which numbered deliveries are merged.
+class RunningTotals:
+    """One row per key for all deliveries so far, in a hidden folder of the table at ``path``.
 
-    Each delivery's subtotals are kept in a hidden folder of the table, and the partitions that a delivery touches
-    are recomputed from those by ``combine``. Published rows are never an input, so a merge that stopped at any
-    point can simply be run again. A merge reads the subtotals of its own partitions and nothing else, so its cost
-    does not grow with the age of the table. One job at a time may merge into a table.
+    The rows are kept by partition, and within it in ``buckets`` by a hash of ``bucket_by``. ``fold`` reduces rows of
+    several deliveries to one per key. A delivery reads and rewrites only the buckets that it touches, so its cost
+    does not depend on how many came before it.
+
+    A bucket has two slots. A merge reads the current one and writes the other, which becomes current only when the
+    delivery is recorded as merged; so a merge that stopped at any point can simply be run again. One job at a time
+    may merge into a table.
     """
 
     path: str
-    schema: str
     partition_by: str
-    combine: Callable[[DataFrame], DataFrame]
-    write: Callable[..., None] = write_partitioned
+    bucket_by: str
+    fold: Callable[[DataFrame], DataFrame]
+    buckets: int = BUCKETS
 
     def merged(self, spark: SparkSession) -> Ledger:
         """The deliveries that are completely merged."""
         return Ledger(spark, f"{self.path}/_merged")
 
-    def merge(self, subtotals: DataFrame, delivery: int) -> bool:
-        """Insert the delivery's new keys and update its known ones. False if it had been merged before."""
-        merged = self.merged(subtotals.sparkSession)
+    def bucketed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their ``bucket``."""
+        return rows.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(self.bucket_by).cast("string")), F.lit(self.buckets)))
+
+    def add(self, subtotals: DataFrame, delivery: int, publish: Callable[[DataFrame, DataFrame], None]) -> bool:
+        """Fold a delivery in, and let ``publish`` see the touched buckets before and after. False if it was merged."""
+        spark = subtotals.sparkSession
+        merged, state = self.merged(spark), Folder(spark, f"{self.path}/_totals")
         if delivery in merged:
             return False
-        touched = store_delivery(subtotals, f"{self.path}/_subtotals", self.partition_by, delivery, self.write)
-        if touched is not None:
-            self.write(self.combine(touched), self.path, self.partition_by)
+        if state.find("", "_buckets-*") not in ([], [f"_buckets-{self.buckets}"]):
+            raise ValueError(f"{self.path} was not made with {self.buckets} buckets")
+        state.mark(f"_buckets-{self.buckets}")
+
+        added = checkpoint(subtotals)
+        place = F.to_json(F.struct(self.partition_by, BUCKET))
+        touched = self.bucketed(added).select(place, F.col(self.partition_by).cast("string"), BUCKET).distinct()
+        folders = {
+            name: f"{partition_folder(self.partition_by, value)}/{BUCKET}={bucket}"
+            for name, value, bucket in touched.collect()
+        }
+        if folders:
+            versions = {folder: _current_version(state, folder, merged) for folder in folders.values()}
+
+            def stored(ahead: int) -> DataFrame:
+                slots = [f"{folder}/{SLOT}={(n + ahead) % 2}" for folder, n in versions.items() if n + ahead]
+                return scan_parquet(spark, state.path, added.schema, slots) if slots else added.limit(0)
+
+            before = stored(0)
+            next_slot = (~place.isin([name for name, folder in folders.items() if versions[folder] % 2])).cast("int")
+            folded = self.bucketed(self.fold(before.unionByName(added)).to(added.schema.toNullable()))
+            write_partitioned(folded.withColumn(SLOT, next_slot), state.path, self.partition_by, BUCKET, SLOT)
+            for folder, version in versions.items():
+                state.mark(f"{folder}/{SLOT}={(version + 1) % 2}/_version_{version + 1}_{delivery}")
+            publish(before, stored(1))
         merged.record(delivery)
         return True
 
+
+def _current_version(state: Folder, bucket: str, merged: Ledger) -> int:
+    """How many merged deliveries have touched a bucket."""
+    marks = (mark.split("_")[-2:] for mark in state.find(bucket, f"{SLOT}=*/_version_*"))
+    return max((int(version) for version, delivery in marks if delivery in merged), default=0)
+
+
+@dataclass(frozen=True)
+class IncrementalTable:
+    """A plain partitioned Parquet table that shows running totals, as they are or as ``present`` turns them."""
+
+    totals: RunningTotals
+    schema: str
+    present: Callable[[DataFrame], DataFrame] = lambda totals: totals
+
+    @property
+    def path(self) -> str:
+        return self.totals.path
+
+    def merged(self, spark: SparkSession) -> Ledger:
+        """The deliveries that are completely merged."""
+        return self.totals.merged(spark)
+
+    def merge(self, subtotals: DataFrame, delivery: int) -> bool:
+        """Insert the delivery's new keys and update its known ones. False if it had been merged before."""
+
+        def publish(_before: DataFrame, after: DataFrame) -> None:
+            write_partitioned(self.totals.bucketed(self.present(after)), self.path, self.totals.partition_by, BUCKET)
+
+        return self.totals.add(subtotals, delivery, publish)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as it stands."""
         return scan_parquet(spark, self.path, self.schema)

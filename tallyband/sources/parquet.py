@@ -1,7 +1,7 @@
 """Parquet tables. A write replaces at most the partitions that it computed, never a whole table."""
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,10 @@ MAX_FILES_PER_PARTITION = 200
 
 # Besides control characters, what Spark escapes in the name of a partition's folder.
 ESCAPED_IN_FOLDERS = "\"#%'*/:=?[\\]^{\x7f"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# Takes the rows, the table's path and its partition columns.
+Writer = Callable[..., None]
 
 
 def scan_parquet(
@@ -73,43 +77,32 @@ def write_partitioned(df: DataFrame, path: str, *by: str) -> None:
 def write_capped(df: DataFrame, path: str, by: str, max_files: int = MAX_FILES_PER_PARTITION) -> None:
     """Replace the partitions that ``df`` has rows for, with at most ``max_files`` files in each.
 
-    In a session that works with more tasks than that, rows are dealt to so many slots per partition: ``coalesce``
-    would narrow the work before the write too, and would make all partitions share the same few writers.
+    Rows are dealt to so many slots per partition. ``coalesce`` would narrow the work before the write too, and would
+    make all partitions share the same few writers.
     """
     if max_files < 1:
         raise ValueError(f"max_files must be at least 1, not {max_files}")
-    if _shuffle_tasks(df.sparkSession) <= max_files:
-        capped = df.coalesce(max_files)
-    else:
-        capped = df.repartition(F.col(by), F.pmod(F.xxhash64(*df.columns), F.lit(max_files)))
-    replace_partitions(capped, path, by)
-
-
-def _shuffle_tasks(spark: SparkSession) -> int:
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    replace_partitions(df.repartition(F.col(by), F.pmod(F.xxhash64(*df.columns), F.lit(max_files))), path, by)
 
 
-def _folder_name(column: str, value: dt.date | str) -> str:
-    escaped = (f"%{ord(char):02X}" if char in ESCAPED_IN_FOLDERS or char < " " else char for char in str(value))
+def partition_folder(column: str, value: object) -> str:
+    """The name that Spark gives the folder of a partition."""
+    text = NULL_PARTITION if value in (None, "") else str(value)
+    escaped = (f"%{ord(char):02X}" if char in ESCAPED_IN_FOLDERS or char < " " else char for char in text)
     return f"{column}={''.join(escaped)}"
 
 
 def replace_listed(
-    df: DataFrame, path: str, column: str, values: Iterable[dt.date | str], max_files: int | None = None
+    df: DataFrame, path: str, column: str, values: Iterable[dt.date | str | None], write: Writer | None = None
 ) -> DataFrame:
     """Make ``df`` the whole content of the partitions for ``values``, and return those partitions as stored.
 
     Spark leaves a partition alone when a run has no rows for it, so such a one is written as a single empty file.
+    Unless another way to ``write`` is given, the rows of several partitions are first brought together by partition.
     """
     table = Folder(df.sparkSession, path)
-    before = {partition: table.entries(partition) for partition in (_folder_name(column, value) for value in values)}
-    if max_files is not None:
-        write_capped(df, path, column, max_files)
-    elif len(before) > 1:
-        write_partitioned(df, path, column)
-    else:
-        replace_partitions(df, path, column)
+    before = {name: table.entries(name) for name in (partition_folder(column, value) for value in values)}
+    (write or (write_partitioned if len(before) > 1 else replace_partitions))(df, path, column)
     for partition, files in before.items():
         if table.entries(partition) == files:
             df.drop(column).limit(0).write.mode("overwrite").parquet(f"{table.path}/{partition}")

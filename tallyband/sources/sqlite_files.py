@@ -1,21 +1,24 @@
 """SQLite exports, opened read-only inside tasks.
 
-``list_tables`` and ``read_table`` work on a table of many small files. ``scan_sqlite`` is for large files on a mount
-that all executors share, and cuts each of them into ranges of row ids.
+``list_tables``, ``preview_tables`` and ``read_table`` work on a table of many small files. ``scan_sqlite`` is for large
+files on storage, and cuts each of them into ranges of row ids.
 """
 
 import sqlite3
+from collections import deque
 from collections.abc import Iterator
 from contextlib import closing
 from pathlib import Path
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
-from tallyband.sources.files import read_each_file, schema_from_rows
+from tallyband.sources.csv_files import PREVIEW_SCHEMA
+from tallyband.sources.files import list_folder, map_rows, read_each_file, schema_from_rows
+from tallyband.sources.stores import Location
+from tallyband.workspace import materialize
 
 # The SQLite storage classes that fit each Spark type.
 STORAGE_CLASSES = {"bigint": ["integer"], "double": ["integer", "real"], "string": ["text"], "binary": ["blob"]}
@@ -58,8 +61,13 @@ def _open_bytes(data: bytes | None) -> closing[sqlite3.Connection]:
     return closing(database)
 
 
-def _open_path(path: str) -> closing[sqlite3.Connection]:
-    return closing(_connect(f"{Path(path).absolute().as_uri()}?mode=ro"))
+def _open_stored(location: Location, address: str) -> closing[sqlite3.Connection]:
+    """SQLite can read single pages only from a mount; a file in any other store is fetched into memory."""
+    store, _ = location.connect()
+    if isinstance(store, fs.LocalFileSystem):
+        return closing(_connect(f"{Path(address).as_uri()}?mode=ro"))
+    with store.open_input_file(address) as file:
+        return _open_bytes(file.read())
 
 
 def _quoted(name: str) -> str:
@@ -107,6 +115,28 @@ def list_tables(files: DataFrame) -> DataFrame:
     return read_each_file(files.select("file_path", "file_bytes"), schema, read, ROWS_PER_CHUNK)
 
 
+def preview_tables(files: DataFrame, rows: int) -> DataFrame:
+    """Each table's column names, its number of rows and the first ``rows`` of them as text, or its file's ``problem``."""
+
+    def as_text(value: object) -> str | None:
+        return value.hex().upper() if isinstance(value, bytes) else value if value is None else str(value)
+
+    def describe(database: sqlite3.Connection, table: str) -> tuple:
+        (count,) = database.execute(f"SELECT count(*) FROM {_quoted(table)} NOT INDEXED").fetchone()
+        cursor = database.execute(f"SELECT * FROM {_quoted(table)} LIMIT ?", [rows])
+        names = [column[0] for column in cursor.description]
+        return table, names, count, [list(map(as_text, row)) for row in cursor], None
+
+    def read(_path: str, data: bytes | None) -> list[tuple]:
+        try:
+            with _open_bytes(data) as database:
+                return [describe(database, table) for table in _table_names(database)]
+        except UNREADABLE as error:
+            return [(None, None, None, None, f"unreadable: {error}")]
+
+    return read_each_file(files.select("file_path", "file_bytes"), PREVIEW_SCHEMA, read, CHUNKS_PER_BATCH)
+
+
 def _declared_type(declaration: str) -> str:
     """The Spark type for a column's declared type, by SQLite's rules of affinity; text where those leave it open."""
     return next((kind for part, kind in DECLARED_TYPES.items() if part in declaration.upper()), "string")
@@ -136,24 +166,36 @@ def read_table(files: DataFrame, table: str, schema: StructType) -> DataFrame:
     counted in its row's ``bad_values``.
     """
 
-    def read(_path: str, data: bytes | None) -> list[tuple]:
+    def read(_path: str, data: bytes | None) -> Iterator[tuple]:
         try:
             with _open_bytes(data) as database:
                 if table not in _table_names(database):
-                    return [(None, f"no table named {table}")]
-                cursor = database.execute(_typed_select(database, table, schema))
-                return [(rows, None) for rows in iter(lambda: cursor.fetchmany(ROWS_PER_CHUNK), [])]
+                    yield None, f"no table named {table}"
+                    return
+                select = _typed_select(database, table, schema)
+                cursor = database.execute(select)
+                first = cursor.fetchmany(ROWS_PER_CHUNK)
+                # A longer table is read to its end once, to meet any damage before a row is given out.
+                if deque(cursor, maxlen=1):
+                    yield from _in_chunks(database.execute(select))
+                elif first:
+                    yield first, None
         except UNREADABLE as error:
-            return [(None, f"unreadable: {error}")]
+            yield None, f"unreadable: {error}"
 
-    chunk = StructType().add("rows", ArrayType(_row_schema(schema))).add("problem", "string")
-    return read_each_file(files.select("file_path", "file_bytes"), chunk, read, CHUNKS_PER_BATCH)
+    return read_each_file(files.select("file_path", "file_bytes"), _chunk_schema(schema), read, CHUNKS_PER_BATCH)
+
+
+def _chunk_schema(schema: StructType) -> StructType:
+    return StructType().add("rows", ArrayType(_row_schema(schema))).add("problem", "string")
+
+
+def _in_chunks(cursor: sqlite3.Cursor) -> Iterator[tuple]:
+    return ((rows, None) for rows in iter(lambda: cursor.fetchmany(ROWS_PER_CHUNK), []))
 
 
 def _row_ranges(database: sqlite3.Connection, table: str, rows_per_range: int) -> Iterator[str]:
     """Conditions that cut a table into ranges of equally many rows, however its row ids are spaced."""
-    if table not in _table_names(database):
-        return
     (without_ids,) = database.execute("SELECT wr FROM pragma_table_list(?)", [table]).fetchone()
     if without_ids or "_rowid_" in map(str.lower, _stored_columns(database, table)):
         yield "TRUE"
@@ -166,32 +208,38 @@ def _row_ranges(database: sqlite3.Connection, table: str, rows_per_range: int) -
         start = end
 
 
-def scan_sqlite(paths: DataFrame, table: str, schema: StructType, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
-    """The rows of ``table`` in the files named by ``file_path``, typed as by :func:`read_table`.
+def scan_sqlite(
+    spark: SparkSession, path: str, table: str, schema: StructType, rows_per_range: int = ROWS_PER_RANGE
+) -> DataFrame:
+    """The rows of ``table`` in one ``.db`` file or all below a folder, typed as by :func:`read_table`.
 
-    Many tasks share one large file, except for tables without row ids. Files without the table give no rows.
-    A damaged file fails the job, since its other ranges could otherwise pass for the whole.
+    Many tasks share one file, except for tables without row ids. A file that lacks the table, or whose pages cannot
+    be walked, gives one row with its ``problem``. Damage that shows only later fails the job, since the file's other
+    ranges could otherwise pass for the whole.
     """
     if rows_per_range < 1:
         raise ValueError("rows_per_range must be positive")
-    result = StructType([*paths.select("file_path").schema, *_row_schema(schema)])
-    arrow_schema = to_arrow_schema(result)
-
-    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path in batch["file_path"].to_pylist():
-                with _open_path(path) as database:
-                    if conditions := list(_row_ranges(database, table, rows_per_range)):
-                        yield pa.record_batch({"file_path": [path] * len(conditions), "condition": conditions})
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, condition in zip(*batch.to_pydict().values()):
-                with _open_path(path) as database:
-                    cursor = database.execute(f"{_typed_select(database, table, schema)} WHERE {condition}")
-                    while rows := cursor.fetchmany(ROWS_PER_CHUNK):
-                        yield pa.record_batch([[path] * len(rows), *map(list, zip(*rows))], schema=arrow_schema)
-
-    ranges = paths.select("file_path").mapInArrow(plan, "file_path string, condition string")
-    tasks = paths.sparkSession.sparkContext.defaultParallelism
-    return ranges.repartition(tasks, "file_path", "condition").mapInArrow(read, result)
+    location = Location.of(spark, path)
+
+    def plan(address: str) -> list[tuple]:
+        try:
+            with _open_stored(location, address) as database:
+                if table not in _table_names(database):
+                    return [(None, f"no table named {table}")]
+                return [(condition, None) for condition in _row_ranges(database, table, rows_per_range)]
+        except UNREADABLE as error:
+            return [(None, f"unreadable: {error}")]
+
+    def read(address: str, condition: str | None, problem: str | None) -> Iterator[tuple]:
+        if problem:
+            yield None, problem
+            return
+        with _open_stored(location, address) as database:
+            yield from _in_chunks(database.execute(f"{_typed_select(database, table, schema)} WHERE {condition}"))
+
+    cores, file = spark.sparkContext.defaultParallelism, ["file_path", "address"]
+    files = list_folder(spark, path).where(F.col("file_path").endswith(".db")).repartition(cores, "address")
+    ranges = materialize(map_rows(files, ["address"], file, "condition string, problem string", plan, 1024), "ranges")
+    dealt = ranges.repartition(max(cores, ranges.count() * rows_per_range // ROWS_PER_RANGE), "address", "condition")
+    chunks = map_rows(dealt, ranges.columns[1:], ["file_path"], _chunk_schema(schema), read, CHUNKS_PER_BATCH)
+    return chunks.select("file_path", F.inline_outer("rows"), "problem")

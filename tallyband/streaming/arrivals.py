@@ -1,26 +1,29 @@
-"""Reading a folder of arriving files, and the three ways in which a stream's results are stored."""
+"""Reading a folder of arriving files, and the ways in which a stream's results are stored."""
 
-import logging
+import json
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyband.sources.incremental import IncrementalTable
+from tallyband.sources.folders import Folder
+from tallyband.sources.incremental import DELIVERY, IncrementalTable
+from tallyband.sources.parquet import replace_partitions
 from tallyband.sources.tables import FEED_SCHEMAS
-
-log = logging.getLogger(__name__)
+from tallyband.workspace import checkpoint
 
 # Spark drops a row that lies exactly on the watermark, so every allowance gets this many seconds more.
 WATERMARK_MARGIN = 1
 
+# Without a limit, a backlog would become a single batch.
+FILES_PER_BATCH = 1000
+
 
-def read_arrivals(spark: SparkSession, inbox: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
+def read_arrivals(spark: SparkSession, inbox: str, feed: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that arrive anywhere below ``inbox``, oldest first, with the feed's declared schema."""
-    reader = spark.readStream.schema(FEED_SCHEMAS[feed]).option("recursiveFileLookup", True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
+    reader = spark.readStream.schema(FEED_SCHEMAS[feed])
+    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).parquet(inbox)
 
 
 def _start(writer: DataStreamWriter, table_path: str, interval: str | None) -> StreamingQuery:
@@ -29,54 +32,67 @@ def _start(writer: DataStreamWriter, table_path: str, interval: str | None) -> S
     return writer.option("checkpointLocation", f"{table_path}/_checkpoint").trigger(**trigger).start()
 
 
-def append_to(rows: DataFrame, table_path: str, interval: str | None, *partition_by: str) -> StreamingQuery:
+def append_to(rows: DataFrame, table_path: str, interval: str | None) -> StreamingQuery:
     """Append final rows to a table through Spark's file sink, which commits each batch once."""
-    writer = rows.writeStream.format("parquet").option("path", table_path).partitionBy(*partition_by)
-    return _start(writer, table_path, interval)
+    return _start(rows.writeStream.format("parquet").option("path", table_path), table_path, interval)
 
 
 def for_each_batch(
-    rows: DataFrame, store: Callable[[DataFrame, int], None], table_path: str, interval: str | None
+    rows: DataFrame, store: Callable[[DataFrame, int], object], table_path: str, interval: str | None, mode: str = "append"
 ) -> StreamingQuery:
-    """Hand each batch's new or changed rows to ``store``, which must give the same table if it gets a batch twice."""
-    return _start(rows.writeStream.outputMode("update").foreachBatch(store), table_path, interval)
+    """Hand each batch to ``store``, which must give the same table if it gets a batch twice."""
+    return _start(rows.writeStream.outputMode(mode).foreachBatch(store), table_path, interval)
+
+
+def store_batch(rows: DataFrame, table_path: str, number: int, *partition_by: str) -> None:
+    """Append a batch as a partition of its own, which a repeated batch replaces."""
+    replace_partitions(rows.withColumn(DELIVERY, F.lit(number)), table_path, *partition_by, DELIVERY)
 
 
 def merge_into(
     rows: DataFrame, subtotal: Callable[[DataFrame], DataFrame], table: IncrementalTable, interval: str | None
 ) -> StreamingQuery:
     """Merge each batch's subtotals into a table, as the delivery with the batch's number."""
+    return for_each_batch(rows, lambda batch, number: table.merge(subtotal(batch), number), table.path, interval)
+
+
+def append_with_side_table(
+    results: DataFrame, inputs: DataFrame, table_path: str, side_path: str, interval: str | None, mode: str = "append"
+) -> StreamingQuery:
+    """Append the ``results`` of a stream with a watermark to a table, and the rows that it did not use to another.
+
+    ``inputs`` are all rows of that stream, each with its watermarked ``time`` and the ``reason``, if any, to set it
+    aside. They run in the same batches, so those that the watermark drops are known, and kept as ``out_of_order``.
+    """
+    both = results.select(F.struct("*").alias("result")).unionByName(
+        inputs.select(F.struct("*").alias("input")), allowMissingColumns=True
+    )
 
-    def merge(batch: DataFrame, number: int) -> None:
-        if not table.merge(subtotal(batch), number):
-            # A repeated batch must still be computed, or the stream's own state would miss it.
-            batch.write.format("noop").mode("append").save()
+    def store(batch: DataFrame, number: int) -> None:
+        dropped = F.unix_micros("input.time") <= 1000 * _dropping_watermark(batch.sparkSession, table_path, number)
+        reason = F.coalesce("input.reason", F.when(dropped, "out_of_order"))
+        rows = checkpoint(batch.where(F.col("result").isNotNull() | reason.isNotNull()))
+        store_batch(rows.where(F.col("result").isNotNull()).select("result.*"), table_path, number)
+        set_aside = F.col("input").withField("reason", reason).dropFields("time").alias("input")
+        store_batch(rows.where(reason.isNotNull()).select(set_aside).select("input.*"), side_path, number)
 
-    return for_each_batch(rows, merge, table.path, interval)
+    return for_each_batch(both, store, table_path, interval, mode)
 
 
-def _warn_of_dropped_rows(query: StreamingQuery, first_batch: int) -> int:
-    """Log the rows that the watermark dropped from ``first_batch`` on; return the next batch to look at."""
-    latest = query.lastProgress
-    if latest is None or latest.batchId < first_batch:
-        return first_batch
-    for progress in query.recentProgress:
-        dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-        if dropped and progress.batchId >= first_batch:
-            log.warning("batch %d dropped %d rows that came out of the order of loaded_at", progress.batchId, dropped)
-    return latest.batchId + 1
+def _dropping_watermark(spark: SparkSession, table_path: str, number: int) -> int:
+    """The millisecond up to which a batch drops rows: the watermark that the checkpoint records for the batch before."""
+    if number == 0:
+        return 0
+    offsets = Folder(spark, table_path).read_text(f"_checkpoint/offsets/{number - 1}")
+    return json.loads(offsets.splitlines()[1])["batchWatermarkMs"]
 
 
 def await_streams(queries: Iterable[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    running = dict.fromkeys(queries, 0)
+    running = list(queries)
     try:
         while running:
-            for query, next_batch in list(running.items()):
-                has_ended = query.awaitTermination(1)
-                running[query] = _warn_of_dropped_rows(query, next_batch)
-                if has_ended:
-                    del running[query]
+            running = [query for query in running if not query.awaitTermination(1)]
     finally:
         for query in running:
             query.stop()

@@ -1,6 +1,6 @@
 """Streams over the raw events: removing redeliveries, hourly traffic and volume alerts.
 
-All three expect the batches to come in order of ``loaded_at``. Within a batch any order will do.
+The first and the last expect the batches to come in order of ``loaded_at``. Within a batch any order will do.
 """
 
 import datetime as dt
@@ -10,14 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyband.functions.dates import as_instant, compact_timestamp, from_epoch_seconds
+from tallyband.functions.dates import as_instant, compact_timestamp, epoch_seconds, from_epoch_seconds
 from tallyband.operators.columns import with_computed
 from tallyband.operators.sequences import first_reaching
 from tallyband.plans.usage.feeds import counted_events, timed_events
-from tallyband.sources.incremental import DELIVERY, IncrementalTable, store_delivery
-from tallyband.sources.parquet import replace_partitions, scan_parquet
+from tallyband.sources.incremental import BUCKETS, IncrementalTable, RunningTotals
+from tallyband.sources.parquet import scan_parquet
 from tallyband.sources.tables import FEED_SCHEMAS
-from tallyband.streaming.arrivals import WATERMARK_MARGIN, append_to, for_each_batch, merge_into
+from tallyband.streaming.arrivals import (
+    WATERMARK_MARGIN,
+    append_to,
+    append_with_side_table,
+    for_each_batch,
+    merge_into,
+    store_batch,
+)
 
 REDELIVERY_SECONDS = 7 * 24 * 3600
 LATENESS_SECONDS = 2 * 3600
@@ -29,11 +36,10 @@ HOURLY_SCHEMA = "hour_start timestamp_ntz, application bigint, " + ", ".join(f"{
 ALERTS_SCHEMA = "mobile_no string, usage_date date, allowance_byte bigint, reached_at timestamp_ntz"
 
 
-def _split_by_delay(events: DataFrame, allowed_seconds: int) -> tuple[DataFrame, DataFrame]:
-    """The timely events, with a watermark on ``started``, and the others with their ``reason``.
+def _with_reason(events: DataFrame, allowed_seconds: int) -> DataFrame:
+    """Add when each event ``started``, and the ``reason`` why it is not timely, if there is one.
 
     Whether an event is timely depends on its own row alone: it started at most the allowance before it arrived.
-    So the watermark never overtakes an event that is still to come; it only ends state that cannot change.
     """
     timed = with_computed(events, "started", compact_timestamp(F.col("starttime")))
     delay = F.col("loaded_at") - F.col("started")
@@ -42,14 +48,7 @@ def _split_by_delay(events: DataFrame, allowed_seconds: int) -> tuple[DataFrame,
         .when(delay < dt.timedelta(0), "too_early")
         .when(delay > dt.timedelta(seconds=allowed_seconds), "too_late")
     )
-    timely = timed.where(reason.isNull()).withColumn("started", as_instant(F.col("started")))
-    others = timed.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("started")
-    return timely.withWatermark("started", f"{allowed_seconds + WATERMARK_MARGIN} seconds"), others
-
-
-def _store_batch(rows: DataFrame, table_path: str, number: int) -> None:
-    """Append a batch as a partition of its own, which a repeated batch replaces."""
-    replace_partitions(rows.withColumn(DELIVERY, F.lit(number)), table_path, DELIVERY)
+    return timed.withColumn("reason", reason)
 
 
 def start_deduplication(
@@ -58,9 +57,11 @@ def start_deduplication(
     """Append each event once, with its ``first_loaded_at``. Rows later than ``seconds`` go to the side table.
 
     ``dropDuplicates`` would keep any one of a batch's copies, and would shuffle them all to one task. An aggregate
-    finds the earliest, and merges the copies before the shuffle.
+    finds the earliest, and merges the copies before the shuffle. While files come in order, the watermark never
+    overtakes a timely event; one that it does overtake goes to the side table too.
     """
-    timely, others = _split_by_delay(events, seconds)
+    judged = _with_reason(events, seconds).withColumn("started", as_instant(F.col("started")))
+    timely = judged.where(F.col("reason").isNull()).withWatermark("started", f"{seconds + WATERMARK_MARGIN} seconds")
     identity = [name for name in events.columns if name != "loaded_at"]
     # In a stream this is the time of the batch, which a restart repeats.
     stamped = timely.withColumn("batch_time", F.current_timestamp())
@@ -68,10 +69,8 @@ def start_deduplication(
         F.min("loaded_at").alias("first_loaded_at"), (F.min("batch_time") == F.max("batch_time")).alias("is_new")
     )
     new = seen.where("is_new").select(*identity, "first_loaded_at")
-    return [
-        for_each_batch(new, lambda batch, number: _store_batch(batch, table_path, number), table_path, interval),
-        append_to(others, side_path, interval),
-    ]
+    inputs = judged.withColumnRenamed("started", "time")
+    return [append_with_side_table(new, inputs, table_path, side_path, interval, "update")]
 
 
 def read_unique_events(spark: SparkSession, table_path: str) -> DataFrame:
@@ -79,54 +78,57 @@ def read_unique_events(spark: SparkSession, table_path: str) -> DataFrame:
     return scan_parquet(spark, table_path, UNIQUE_EVENTS_SCHEMA)
 
 
-def _latest_totals(versions: DataFrame) -> DataFrame:
-    latest = [F.max_by(name, DELIVERY).alias(name) for name in HOURLY_TOTALS]
-    return versions.groupBy("traffic_date", "hour_start", "application").agg(*latest)
+def _sum_hours(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("traffic_date", "hour_start", "application").agg(*[F.sum(n).alias(n) for n in HOURLY_TOTALS])
 
 
 def hourly_traffic_table(path: str) -> IncrementalTable:
-    """Events, visits and volume per hour and app, partitioned by day."""
-    return IncrementalTable(path, HOURLY_SCHEMA, "traffic_date", _latest_totals)
+    """Events, visits and volume per hour and app, partitioned by day. A day's size does not grow with the traffic."""
+    return IncrementalTable(RunningTotals(path, "traffic_date", "application", _sum_hours, buckets=1), HOURLY_SCHEMA)
 
 
 def start_hourly_traffic(
     events: DataFrame, table_path: str, side_path: str, interval: str | None = None, seconds: int = LATENESS_SECONDS
 ) -> list[StreamingQuery]:
-    """Keep the hourly table current, open hours included. Rows later than ``seconds`` go to the side table."""
-    timely, others = _split_by_delay(events, seconds)
-    totals = [F.count("*"), F.sum("time_cnt"), F.sum("volume_byte")]
-    hours = (
-        counted_events(timely)
-        .groupBy(F.window("started", "1 hour"), "application")
-        .agg(*[total.alias(name) for total, name in zip(totals, HOURLY_TOTALS)])
-        .select(from_epoch_seconds(F.unix_seconds("window.start")).alias("hour_start"), "application", *HOURLY_TOTALS)
-        .withColumn("traffic_date", F.col("hour_start").cast("date"))
-    )
+    """Keep the hourly table current, open hours included. Rows later than ``seconds`` go to the side table.
+
+    The stream itself holds no state, and a day whose hours can no longer change is never read again. So there is no
+    watermark either, and files may come in any order.
+    """
+    judged = _with_reason(events, seconds)
+    hour_start = from_epoch_seconds(F.floor(epoch_seconds(F.col("started")) / 3600) * 3600)
+    totals = dict(zip(HOURLY_TOTALS, [F.lit(1), F.col("time_cnt"), F.col("volume_byte")]))
+    timely = counted_events(judged.where(F.col("reason").isNull()))
+    hours = timely.withColumns({"traffic_date": F.col("started").cast("date"), "hour_start": hour_start, **totals})
     return [
-        merge_into(hours, lambda changed: changed, hourly_traffic_table(table_path), interval),
-        append_to(others, side_path, interval),
+        merge_into(hours, _sum_hours, hourly_traffic_table(table_path), interval),
+        append_to(judged.where(F.col("reason").isNotNull()).drop("started"), side_path, interval),
     ]
 
 
 def start_volume_alerts(
-    events: DataFrame, table_path: str, interval: str | None = None, allowances: Sequence[int] = ALLOWANCES
+    events: DataFrame,
+    table_path: str,
+    interval: str | None = None,
+    allowances: Sequence[int] = ALLOWANCES,
+    buckets: int = BUCKETS,
 ) -> list[StreamingQuery]:
     """Append an alert, in the batch that causes it, when a number's volume for a day reaches each allowance.
 
-    No event is too late, so the running totals are kept by day in a hidden folder of the table, and a batch reads
-    only the days that it touches.
+    No event is too late, so one total per number and day is kept in a hidden folder of the table.
     """
-    keys = ["mobile_no", "usage_date"]
+    keys, volume = ["mobile_no", "usage_date"], F.sum("volume_byte").alias("volume_byte")
+    totals = RunningTotals(table_path, "usage_date", "mobile_no", lambda rows: rows.groupBy(keys).agg(volume), buckets)
 
     def alert(batch: DataFrame, number: int) -> None:
         dated = timed_events(batch).withColumn("usage_date", from_epoch_seconds(F.col("start_second")).cast("date"))
-        arrivals = dated.groupBy(*keys, "loaded_at").agg(F.sum("volume_byte").alias("volume_byte"))
-        volumes = store_delivery(arrivals, f"{table_path}/_volumes", "usage_date", number)
-        if volumes is None:
-            return
-        current, earlier = volumes.where(F.col(DELIVERY) == number), volumes.where(F.col(DELIVERY) < number)
-        reached = first_reaching(current, earlier, keys, "loaded_at", "volume_byte", allowances)
-        _store_batch(reached.toDF(*keys, "allowance_byte", "reached_at"), table_path, number)
+
+        def publish(before: DataFrame, _after: DataFrame) -> None:
+            arrivals = dated.groupBy(*keys, "loaded_at").agg(volume)
+            reached = first_reaching(arrivals, before, keys, "loaded_at", "volume_byte", allowances)
+            store_batch(reached.toDF(*keys, "allowance_byte", "reached_at"), table_path, number)
+
+        totals.add(totals.fold(dated), number, publish)
 
     return [for_each_batch(events, alert, table_path, interval)]
 

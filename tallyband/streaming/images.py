@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyband.learning.models import SavedModel
 from tallyband.plans.images.features import classify_images
 from tallyband.sources.parquet import scan_parquet
-from tallyband.streaming.arrivals import append_to
+from tallyband.streaming.arrivals import for_each_batch, store_batch
 
 PREDICTIONS_SCHEMA = "file_path string, loaded_at timestamp_ntz, predicted_class string, decodable boolean"
 
@@ -14,8 +14,12 @@ PREDICTIONS_SCHEMA = "file_path string, loaded_at timestamp_ntz, predicted_class
 def start_classification(
     files: DataFrame, model: SavedModel, table_path: str, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Append each file's prediction. Bad files are quarantined under ``decodable=false`` in the same commit."""
-    return [append_to(classify_images(files, model), table_path, interval, "decodable")]
+    """Append each file's prediction. Bad files are quarantined under ``decodable=false``."""
+
+    def classify(batch: DataFrame, number: int) -> None:
+        store_batch(classify_images(batch, model), table_path, number, "decodable")
+
+    return [for_each_batch(files, classify, table_path, interval)]
 
 
 def read_predictions(spark: SparkSession, table_path: str) -> DataFrame:

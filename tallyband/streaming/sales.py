@@ -1,12 +1,15 @@
 """Streams over receipt lines and promotions, either of which may arrive first."""
 
+import datetime as dt
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyband.functions.dates import as_instant
 from tallyband.functions.keys import slot_by_position
-from tallyband.operators.filters import all_of, filter_present
+from tallyband.operators.filters import all_of, all_present, filter_present
 from tallyband.plans.sales.feeds import (
     AMOUNT_COLUMNS,
     LINE_KEY,
@@ -17,14 +20,17 @@ from tallyband.plans.sales.feeds import (
     typed_sales,
 )
 from tallyband.plans.sales.net_sales import sold_keys, sum_by_location_day
-from tallyband.sources.incremental import IncrementalTable
+from tallyband.sources.folders import Folder
+from tallyband.sources.incremental import BUCKETS, IncrementalTable, RunningTotals
+from tallyband.sources.literal import literal_table
 from tallyband.sources.parquet import scan_parquet
-from tallyband.streaming.arrivals import WATERMARK_MARGIN, append_to, merge_into
+from tallyband.streaming.arrivals import WATERMARK_MARGIN, append_with_side_table, merge_into
 
 MATCH_HOURS = 48
 # Spark adds intervals to instants in the session's time zone, where a clock change can move them by this much.
 CLOCK_CHANGE_HOURS = 2
-END_OF_FEED = "TIMESTAMP_NTZ '9999-01-01 00:00:00'"
+SALTS = 4
+END_OF_FEEDS = dt.datetime(9999, 12, 1)
 
 NET_SALES_SCHEMA = "location_id bigint, sales_date date, net_sales_amount decimal(38,2)"
 MATCHES_SCHEMA = (
@@ -33,52 +39,56 @@ MATCHES_SCHEMA = (
 )
 
 
-def _net_per_location_day(subtotals: DataFrame) -> DataFrame:
-    return sum_by_location_day(sold_keys(sum_feeds(subtotals, PRODUCT_KEY), PRODUCT_KEY))
-
-
-def net_sales_table(path: str) -> IncrementalTable:
+def net_sales_table(path: str, buckets: int = BUCKETS) -> IncrementalTable:
     """Product-matched net sales per location and day, partitioned by day."""
-    return IncrementalTable(path, NET_SALES_SCHEMA, "sales_date", _net_per_location_day)
+    totals = RunningTotals(path, "sales_date", "location_id", partial(sum_feeds, keys=PRODUCT_KEY), buckets)
+    return IncrementalTable(totals, NET_SALES_SCHEMA, lambda sums: sum_by_location_day(sold_keys(sums, PRODUCT_KEY)))
 
 
 def start_net_sales(
-    detail: DataFrame, promotion: DataFrame, table_path: str, interval: str | None = None
+    detail: DataFrame, promotion: DataFrame, table_path: str, interval: str | None = None, buckets: int = BUCKETS
 ) -> list[StreamingQuery]:
     """Keep :func:`net_sales_table` current. No row is too late, and an early promotion waits for its sale."""
-    both = stack_feeds(detail, promotion, PRODUCT_KEY)
-    return [merge_into(both, lambda batch: sum_feeds(batch, PRODUCT_KEY), net_sales_table(table_path), interval)]
+    table = net_sales_table(table_path, buckets)
+    return [merge_into(stack_feeds(detail, promotion, PRODUCT_KEY), table.totals.fold, table, interval)]
 
 
-def _with_arrival_watermark(rows: DataFrame) -> DataFrame:
-    """The closing row of :func:`close_feed` moves the watermark and is dropped only after that."""
-    timed = rows.withColumn("arrived", as_instant(F.col("loaded_at"))).drop("loaded_at")
-    marked = timed.withWatermark("arrived", f"{WATERMARK_MARGIN} seconds")
-    return marked.where(F.col("arrived") < as_instant(F.expr(END_OF_FEED)))
+def _with_arrival_watermark(rows: DataFrame, signals: DataFrame) -> DataFrame:
+    """The signals of :func:`settle_matches` move the watermark, and are dropped only after that."""
+    both = rows.unionByName(signals, allowMissingColumns=True)
+    timed = both.withColumn("arrived", as_instant(F.col("loaded_at"))).drop("loaded_at")
+    # A filter that did not name the watermarked column would be moved in front of the watermark.
+    is_row = F.col("location_id").isNotNull() | F.col("arrived").isNull()
+    return timed.withWatermark("arrived", f"{WATERMARK_MARGIN} seconds").where(is_row)
 
 
 def start_promotion_matches(
     detail: DataFrame,
     promotion: DataFrame,
     table_path: str,
+    side_path: str,
     interval: str | None = None,
     hours: int = MATCH_HOURS,
-    salts: int = 4,
+    salts: int = SALTS,
 ) -> list[StreamingQuery]:
     """Append each sale with every promotion for its line that arrives within ``hours`` before or after it.
 
-    Each feed must come in order of ``loaded_at``. A sale is written as unmatched once both feeds have moved past its
-    window, or are closed. Each line's sales are dealt to ``salts`` tasks, all of which get the line's promotions.
+    A sale is written as unmatched once both feeds have moved past its window, or at once if its key has a null. Each
+    feed must come in order of ``loaded_at``; rows that do not go to the side table. Each line's sales are dealt to
+    ``salts`` tasks, all of which get the line's promotions. That number must stay the same for a table.
     """
-    dealt = detail.withColumn("salt", slot_by_position(salts))
-    sales = _with_arrival_watermark(typed_sales(dealt, LINE_KEY, "loaded_at", "salt")).alias("sale")
-    promotions = (
-        _with_arrival_watermark(filter_present(typed_promotions(promotion, LINE_KEY, "loaded_at"), *LINE_KEY))
-        .withColumn("salt", F.explode(F.lit(list(range(salts))).cast("array<bigint>")))
-        .alias("promotion")
-    )
+    control = Folder(detail.sparkSession, f"{table_path}/_control")
+    control.mark("signals/_open")
+    signals = detail.sparkSession.readStream.schema("loaded_at timestamp_ntz").parquet(f"{control.path}/signals")
+    lines = typed_sales(detail.withColumn("salt", slot_by_position(salts)), LINE_KEY, "loaded_at", "salt")
+    keyed = filter_present(lines, *LINE_KEY)
+    discounts = filter_present(typed_promotions(promotion, LINE_KEY, "loaded_at"), *LINE_KEY)
+    copies = discounts.withColumn("salt", F.explode(F.lit(list(range(salts))).cast("array<bigint>")))
+    sales = _with_arrival_watermark(keyed, signals).alias("sale")
+    promotions = _with_arrival_watermark(copies, signals).alias("promotion")
     sold, granted = F.col("sale.arrived"), F.col("promotion.arrived")
-    same_line = all_of(F.col(f"sale.{key}") == F.col(f"promotion.{key}") for key in (*LINE_KEY, "salt"))
+    # No key is null here, but from plain equality Spark would derive a filter that drops the signals too early.
+    same_line = all_of(F.col(f"sale.{key}").eqNullSafe(F.col(f"promotion.{key}")) for key in (*LINE_KEY, "salt"))
     in_time = F.abs(F.unix_micros(granted) - F.unix_micros(sold)) <= hours * 3600 * 10**6
     # Only a range in this form tells Spark when a row can be forgotten.
     kept = F.expr(f"INTERVAL {hours + CLOCK_CHANGE_HOURS} HOURS")
@@ -86,21 +96,19 @@ def start_promotion_matches(
     matches = pairs.select(
         *[f"sale.{key}" for key in LINE_KEY], "total_amount", "discount_amount", granted.isNotNull().alias("matched")
     )
-    return [append_to(matches, table_path, interval)]
+    unmatchable = lines.where(~all_present(LINE_KEY)).select(*LINE_KEY, "total_amount", F.lit(None), F.lit(False))
+    feeds = [rows.withColumn("feed", F.lit(feed)) for feed, rows in zip(AMOUNT_COLUMNS, (keyed.drop("salt"), discounts))]
+    inputs = feeds[0].unionByName(feeds[1], allowMissingColumns=True)
+    inputs = inputs.withColumns({"time": as_instant(F.col("loaded_at")), "reason": F.lit(None).cast("string")})
+    return [append_with_side_table(matches.union(unmatchable), inputs, table_path, side_path, interval)]
 
 
-def close_feed(spark: SparkSession, inbox: str, feed: str) -> None:
-    """Declare for good that nothing more will arrive in ``inbox``, so that waiting sales are settled.
+def settle_matches(spark: SparkSession, table_path: str, until: dt.datetime = END_OF_FEEDS) -> None:
+    """Tell the job that writes a table of matches that both feeds are complete ``until`` a time, or for good.
 
-    Only :func:`start_promotion_matches` knows the closing row, so it must be the inbox's only reader.
+    Its next batch then settles the sales that were still waiting. The feeds' inboxes are not touched.
     """
-    closing_row = spark.range(1, numPartitions=1).select(
-        F.col("id").alias("location_id"),
-        F.expr(END_OF_FEED).cast("date").alias("sales_date"),
-        *[F.lit("0").alias(name) for name in ("running_no", "product_code", AMOUNT_COLUMNS[feed])],
-        F.expr(END_OF_FEED).alias("loaded_at"),
-    )
-    closing_row.write.mode("append").parquet(f"{inbox}/end-of-feed")
+    literal_table(spark, [(until,)], "loaded_at timestamp_ntz").write.parquet(f"{table_path}/_control/signals", "append")
 
 
 def read_promotion_matches(spark: SparkSession, table_path: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The usage tables, kept current from streams.
 
 A row counts however late it comes, so no watermark could ever close a day. The totals therefore live in the stored
-table, where only the days that a batch touches are read, and not in the state of the stream.
+table, where only the buckets that a batch touches are read, and not in the state of the stream.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyband.plans.usage.daily import SUBSCRIBER_CATEGORY, app_category_daily, as_daily_table
 from tallyband.plans.usage.feeds import DAY, TOTALS, check_categories, sum_totals
 from tallyband.plans.usage.timeband import sum_bands, sum_timeband_usage
-from tallyband.sources.incremental import IncrementalTable
+from tallyband.sources.incremental import BUCKETS, IncrementalTable, RunningTotals
 from tallyband.streaming.arrivals import merge_into
 
 _TOTALS_SCHEMA = ", ".join(f"{total} bigint" for total in TOTALS)
@@ -23,25 +23,27 @@ def _add_daily(subtotals: DataFrame) -> DataFrame:
     return as_daily_table(subtotals.groupBy(*SUBSCRIBER_CATEGORY, DAY).agg(*sum_totals(TOTALS)))
 
 
-def daily_usage_table(path: str) -> IncrementalTable:
+def daily_usage_table(path: str, buckets: int = BUCKETS) -> IncrementalTable:
     """Usage per subscriber, category and day, laid out like the daily job's table."""
-    return IncrementalTable(path, DAILY_SCHEMA, DAY, _add_daily)
+    return IncrementalTable(RunningTotals(path, DAY, "mobile_no", _add_daily, buckets), DAILY_SCHEMA)
 
 
-def timeband_usage_table(path: str) -> IncrementalTable:
+def timeband_usage_table(path: str, buckets: int = BUCKETS) -> IncrementalTable:
     """Usage per number, category, time band and day."""
-    return IncrementalTable(path, BANDS_SCHEMA, DAY, sum_bands)
+    return IncrementalTable(RunningTotals(path, DAY, "mobile_no", sum_bands, buckets), BANDS_SCHEMA)
 
 
-def start_daily_usage(usage: DataFrame, table_path: str, interval: str | None = None) -> list[StreamingQuery]:
+def start_daily_usage(
+    usage: DataFrame, table_path: str, interval: str | None = None, buckets: int = BUCKETS
+) -> list[StreamingQuery]:
     """Keep :func:`daily_usage_table` current from the daily feed."""
-    return [merge_into(usage, app_category_daily, daily_usage_table(table_path), interval)]
+    return [merge_into(usage, app_category_daily, daily_usage_table(table_path, buckets), interval)]
 
 
 def start_timeband_usage(
-    events: DataFrame, categories: DataFrame, table_path: str, interval: str | None = None
+    events: DataFrame, categories: DataFrame, table_path: str, interval: str | None = None, buckets: int = BUCKETS
 ) -> list[StreamingQuery]:
     """Keep :func:`timeband_usage_table` current from the events and a fixed category master."""
     master = check_categories(categories)
-    table = timeband_usage_table(table_path)
+    table = timeband_usage_table(table_path, buckets)
     return [merge_into(events, lambda batch: sum_timeband_usage(batch, master), table, interval)]

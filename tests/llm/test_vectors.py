@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tallyband.llm import queries
+from tallyband.llm import queries, subspaces
 from tallyband.llm.duckdb_sql import EMBEDDING_NEAR_DEDUP
 from tallyband.llm.embedding_dedup import embedding_groups
 from tallyband.llm.forest import Forest
@@ -23,7 +23,8 @@ def cosines(vectors: np.ndarray) -> np.ndarray:
 
 
 @pytest.mark.parametrize(("length", "width", "tile_rows"), [(64, 8, 2048), (64, 8, 40), (10, 4, 16)])
-def test_links_and_components_equal_those_of_all_pairs(spark, length, width, tile_rows):
+def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch, length, width, tile_rows):
+    monkeypatch.setattr(subspaces, "SWEEP_ROWS", 24)
     rng = np.random.default_rng(length)
     # A third of the rows lie around one centre, and the noise puts many pairs close to the threshold.
     centres = rng.standard_normal((80, length))[np.maximum(rng.integers(-40, 80, 500), 0)]
@@ -32,7 +33,8 @@ def test_links_and_components_equal_those_of_all_pairs(spark, length, width, til
     labels = rng.integers(2, size=500)
     linked = (cosines(vectors) >= 0.93) & (labels[:, None] == labels)
     roots = smallest_reachable(range(500), np.argwhere(linked).tolist())
-    found = embedding_groups(embeddings(spark, zip(range(500), vectors, labels)), 0.93, "label", width, tile_rows)
+    table = embeddings(spark, zip(range(500), vectors, labels))
+    found = embedding_groups(table, 0.93, "label", width, tile_rows * length)
     assert_same_rows(found, [(row, int(linked[row].sum()), root, row == root) for row, root in roots.items()])
 
 

@@ -44,7 +44,7 @@ def save(rows: DataFrame, path: str) -> str:
 def data_files(path: str) -> dict[str, list[str]]:
     """The Parquet files in each partition folder of a table. Spark never uses a file name twice."""
     return {
-        folder.name.partition("=")[2]: sorted(f.name for f in folder.glob("*.parquet"))
+        folder.name.partition("=")[2]: sorted(str(f.relative_to(folder)) for f in folder.rglob("*.parquet"))
         for folder in Path(path).glob("*=*")
     }
 

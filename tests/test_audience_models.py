@@ -72,6 +72,12 @@ def test_few_profiles_get_a_cluster_each(spark, out, names):
     assert all(distance < 1e-12 for *_, distance in found)
 
 
+def test_any_number_of_categories_can_be_clustered(spark, out):
+    uses = [{"mobile_no": str(n % 2), "category_level_1": str(n)} for n in range(5000)]
+    found = rows_of(clusters.subscriber_usage_clusters(feed(spark, "app_usage_daily", *uses), f"{out}/centres"))
+    assert len({cluster for _, cluster, _ in found}) == 2
+
+
 def test_inactivity_is_predicted_from_the_past_alone(spark, medium_dir, out):
     usage = load_table(spark, medium_dir, "app_usage_daily")
     found = queries.predict_subscriber_inactivity(spark, medium_dir)
@@ -103,8 +109,8 @@ def used_categories(data_dir: str, period: str) -> dict[str, set[str]]:
     return {number: set(names) for number, names in rows_of(run_sql(uses, data_dir))}
 
 
-@pytest.mark.parametrize("block_cells", [700, recommendations.MAX_BLOCK_CELLS])
-def test_recommendations_equal_scoring_every_candidate(spark, small_dir, block_cells):
+@pytest.mark.parametrize("neighbours", [3, 1000])
+def test_recommendations_equal_scoring_every_candidate(spark, small_dir, neighbours):
     known, audiences = used_categories(small_dir, f"<= '{CUTOFF}'"), defaultdict(set)
     for number, names in known.items():
         for name in names:
@@ -113,13 +119,17 @@ def test_recommendations_equal_scoring_every_candidate(spark, small_dir, block_c
     def cosine(a: str, b: str) -> float:
         return len(audiences[a] & audiences[b]) / (len(audiences[a]) * len(audiences[b])) ** 0.5
 
+    nearest = {a: sorted(audiences.keys() - {a}, key=lambda b: (-cosine(a, b), b))[:neighbours] for a in audiences}
     expected = []
     for number, names in known.items():
-        scores = {new: sum(cosine(new, name) for name in names) / len(names) for new in audiences.keys() - names}
+        scores = {
+            new: sum(cosine(new, name) for name in names if new in nearest[name]) / len(names)
+            for new in audiences.keys() - names
+        }
         best = sorted(scores, key=lambda name: (-round(scores[name], 12), name))[:5]
         expected += [(number, place, name, scores[name]) for place, name in enumerate(best, start=1)]
     usage = load_table(spark, small_dir, "app_usage_daily")
-    assert_same_rows(recommendations.recommend_categories(usage, CUTOFF, block_cells=block_cells), expected)
+    assert_same_rows(recommendations.recommend_categories(usage, CUTOFF, neighbours=neighbours), expected)
 
 
 def test_recommendations_with_few_candidates(spark):

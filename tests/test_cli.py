@@ -1,6 +1,8 @@
 """Each command runs from its arguments."""
 
 import shlex
+import sqlite3
+from contextlib import closing
 from pathlib import Path
 
 import pytest
@@ -15,8 +17,8 @@ SALES, SALES_INBOXES = "{sales_detail} {sales_promotion}", "{inbox}/sales_detail
 
 # Sequences of commands, the last of which writes the table ``{out}``, or a folder of tables called ``{dir}``.
 SCRIPTS = [
-    ["query best_epoch {data} --output {out}"],
-    ["sql {statement} Slips={bills} --output {out}"],
+    ["query best_epoch {data} {out}"],
+    ["sql {statement} {out} Slips={bills} Stores=csv:{exports} Rooms=sqlite:rooms@{exports}"],
     [
         "daily-usage 2025-10-01 {app_usage_daily} {side}",
         "timeband-usage 20251001 {usage_events} {app_categories} {side} {out}",
@@ -26,21 +28,24 @@ SCRIPTS = [
     ["land-events {inbox}/usage_events {out} {side}", "compact {out} --partition-by event_partition_date"],
     ["merge-monthly-usage 1 {app_usage_daily} {out}"],
     ["merge-category-edits 1 {app_categories} {out} {side}"],
-    ["rolling-reach {app_usage_daily} {side} --days 3 --output {out}"],
+    ["rolling-reach {app_usage_daily} {side} {out} --days 3"],
     ["cluster-numbers {app_usage_daily} {dir} --count 2"],
     ["predict-inactivity 20251005 {app_usage_daily} {dir}"],
     ["recommend 20251005 {app_usage_daily} {out}"],
     [f"forecast-sales 20251005 {SALES} {{dir}}"],
     [f"product-sales {SALES} {{out}} --count-once"],
-    [f"location-sales {SALES} --output {{out}}"],
+    [f"location-sales {SALES} {{out}}"],
     [f"validate-sales {SALES} {{dir}}"],
     [f"merge-sales 1 {SALES_INBOXES} {{out}} {{side}}"],
-    ["list-tables {source_files} {dir}"],
-    ["ingest-sqlite {source_files} listings {dir}"],
-    ["csv-schema {source_files}", "ingest-csv {source_files} {dir} --schema 'store_id bigint'"],
-    ["catalogue-images {images} --output {out}"],
+    ["list-tables {source_files} {out}"],
+    ["preview-tables {exports} {out}"],
+    ["ingest-sqlite {source_files} listings {out}"],
+    ["csv-schema {source_files} {side}", "ingest-csv {source_files} {out} --schema 'store_id bigint'"],
+    ["ingest-large-csv {exports}/stores.csv {out}"],
+    ["ingest-large-sqlite {exports}/rooms.db rooms 'id bigint' {out}"],
+    ["catalogue-images {images} {out}"],
     ["extract-features {images} {model_checkpoints} {out} --name cnn_best"],
-    ["train-images {images} {model_checkpoints} {side} --epochs 1", "classify-images {images} {side} --output {out}"],
+    ["train-images {images} {model_checkpoints} {side} --epochs 1", "classify-images {images} {side} {out}"],
     ["tune-head {labelled_features} {out}"],
     ["stream-daily-usage {inbox}/app_usage_daily {out}"],
     ["stream-timeband-usage {inbox}/usage_events {inbox}/app_categories {out}"],
@@ -48,7 +53,7 @@ SCRIPTS = [
     ["stream-hourly-traffic {inbox}/usage_events {out} {side}"],
     ["stream-volume-alerts {inbox}/usage_events {out}"],
     [f"stream-net-sales {SALES_INBOXES} {{out}}"],
-    [f"stream-promotion-matches {SALES_INBOXES} {{out}} --close-feeds"],
+    [f"stream-promotion-matches {SALES_INBOXES} {{out}} {{side}} --settle --salts 2 --files-per-batch 1"],
     ["stream-classify-images {inbox}/image_files {model_checkpoints} {out} --name cnn_best"],
 ]
 
@@ -63,7 +68,11 @@ def inputs(spark, small_dir, tmp_path_factory) -> dict[str, object]:
     for path, data in class_folders(2).items():
         (folder / "images" / path).parent.mkdir(parents=True, exist_ok=True)
         (folder / "images" / path).write_bytes(data)
-    (folder / "statement").write_text("SELECT count(*) AS slips FROM Slips")
+    (folder / "statement").write_text("SELECT bill_id FROM Slips UNION SELECT id FROM Stores JOIN Rooms USING (id)")
+    (folder / "exports").mkdir()
+    (folder / "exports" / "stores.csv").write_text("id\n1")
+    with closing(sqlite3.connect(folder / "exports" / "rooms.db")) as database:
+        database.executescript("CREATE TABLE rooms (id INTEGER); INSERT INTO rooms VALUES (1);")
     return {path.stem: path for path in [*Path(small_dir).iterdir(), *folder.iterdir()]} | {"data": small_dir}
 
 

@@ -87,6 +87,13 @@ def test_amounts(check):
     check(parsing.try_money, "string", {text: Decimal(value) for text, value in right.items()} | dict.fromkeys(wrong))
 
 
+def test_amounts_with_extreme_exponents(check):
+    right = dict.fromkeys(["1e-999999999", "-1E-15000000", "0e99", " 0.0e+999999999999 ", "1e-" + "9" * 400], "0")
+    right |= {"5e-3": "0.01", "0." + "0" * 59 + "7e61": "70", "1" + "0" * 60 + "e-60": "1"}
+    wrong = ["1e999999999", "1e16", "e5", "0e", "1e-\u0669" + "9" * 8, "1e1e1"]
+    check(parsing.try_money, "string", {text: Decimal(value) for text, value in right.items()} | dict.fromkeys(wrong))
+
+
 def test_strict_parsers_take_no_liberties(check):
     parsers = parsing.STRICT_PARSERS
     check(parsers["bigint"], "string", {"-01": -1} | dict.fromkeys([" 1", "1\n", "1.0", str(LARGEST + 1)]))

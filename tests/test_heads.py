@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyband.learning import models, scoring
-from tallyband.learning.descent import Descent, Schedule, train_epoch
 from tallyband.learning.vocabulary import sorted_names
 from tallyband.plans.heads import queries, training
 from tallyband.sources.literal import literal_table
@@ -59,20 +58,6 @@ def test_no_heads_give_no_scores(spark):
     assert scoring.score(literal_table(spark, [(1, "val", "a", [1.0])], ITEMS_SCHEMA), {}).count() == 0
 
 
-def test_an_epoch_averages_the_tasks_by_their_examples(spark):
-    """One task pushes the weight up with three examples and another pushes it down with one."""
-    up, down = spark.range(3, numPartitions=1), spark.range(1, numPartitions=2)
-    examples = up.select(F.lit(-1.0)).union(down.select(F.lit(1.0)))
-
-    def objective(_weights, batch):
-        return 2.0 * batch.num_rows, 1, batch.column(0).to_numpy()[:1]
-
-    state, loss, accuracy = train_epoch(
-        examples.toDF("slope"), Descent.starting_at(np.zeros(1)), objective, 0.1, Schedule()
-    )
-    assert (state.weights[0], state.steps, loss, accuracy) == pytest.approx((0.05, 1, 2, 0.5))
-
-
 def examples_of(data_dir: str) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     """Each split's usable vectors, and their classes marked in one column per training class."""
     rows = [

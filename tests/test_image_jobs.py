@@ -5,13 +5,13 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from tallyband.imaging.decoding import decode_rgb
-from tallyband.learning.descent import Schedule
+from tallyband.imaging.decoding import decode_png
 from tallyband.learning.models import LinearHead, SavedModel, load_model, load_onnx_network, scan_models
 from tallyband.plans.images import catalogue, features, queries, training
+from tallyband.sources.files import open_files
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.onnx_models import as_onnx
-from tests.pictures import CLASS_COLOURS, class_folders, noise, png, random_layer, slow_features, slow_view
+from tests.pictures import CLASS_COLOURS, class_folders, noise, png, random_layer, reencoded, slow_features, slow_view
 from tests.rows import file_table
 
 BAD_FILES = {
@@ -70,7 +70,7 @@ def test_predictions_follow_the_models_own_weights_and_size(spark):
 
 
 def test_the_queries_equal_working_through_each_file(spark, small_dir):
-    images = {path: decode_rgb(data) for path, data, _ in rows_of(run_sql("FROM image_files", small_dir))}
+    images = {path: decode_png(data) for path, data, _ in rows_of(run_sql("FROM image_files", small_dir))}
     model = queries.load_image_model(spark, small_dir)
     crops, vectors, classes, ranges = (
         {row[0]: row for row in query(spark, small_dir).collect()}
@@ -106,10 +106,7 @@ def test_an_onnx_network_gives_the_same_features_as_the_same_layer(spark, tmp_pa
     assert np.allclose(loaded, own, atol=1e-4)
 
 
-@pytest.mark.parametrize(
-    "train, changes_layer", [(training.train_image_classifier, False), (training.fine_tune_whole_network, True)]
-)
-def test_the_saved_model_reproduces_the_best_epoch(spark, out, train, changes_layer):
+def test_the_saved_model_reproduces_the_best_epoch(spark, out):
     folders, layer = class_folders(), random_layer()
     odd_files = {
         "val/Red/misfiled.png": folders["val/blue/0.png"],
@@ -117,14 +114,14 @@ def test_the_saved_model_reproduces_the_best_epoch(spark, out, train, changes_la
         "train/lost/a.png": None,
     }
     files = file_table(spark, folders | BAD_FILES | odd_files)
-    history = train(files, layer, training.Training(out, seed=3, schedule=Schedule(epochs=3))).collect()
+    history = training.train_image_classifier(files, layer, training.Training(out, seed=3, epochs=3)).collect()
     assert [row[:3] for row in history] == [(epoch, 24, 13) for epoch in (1, 2, 3)]
     best = max(history, key=lambda row: row.val_acc)
     assert [row for row in history if row.is_best] == [best] and best.val_acc == pytest.approx(12 / 13)
 
     model = load_model(scan_models(spark, out), "classifier")
     assert model.head.classes == tuple(CLASS_COLOURS) and model.img_size == 224
-    assert np.array_equal(model.layer.weight, layer.weight) != changes_layer
+    assert np.array_equal(model.layer.weight, layer.weight)
     predictions = catalogue.with_labels(features.classify_images(files, model))
     assert predictions.where("split = 'val' AND predicted_class = class_name").count() == 12
     reasons = dict.fromkeys(["train/Red/cut.png", "val/blue/notes.txt", "train/lost/a.png"], "undecodable")
@@ -133,7 +130,7 @@ def test_the_saved_model_reproduces_the_best_epoch(spark, out, train, changes_la
 
 
 def test_validation_never_affects_training(spark, out):
-    folders, run = class_folders(4), training.Training(f"{out}/with", seed=0, schedule=Schedule(epochs=2))
+    folders, run = class_folders(4), training.Training(f"{out}/with", seed=0, epochs=2)
     train_only = {path: data for path, data in folders.items() if path.startswith("train/")}
     validated = training.train_image_classifier(file_table(spark, folders), random_layer(), run)
     blind = training.train_image_classifier(
@@ -151,3 +148,40 @@ def test_training_beats_the_commonest_class_on_held_out_images(spark, medium_dir
     assert len(history) == 10 and max(row.val_acc for row in history) >= max(sizes) / sum(sizes) + 0.25
     training_images = queries.scan_image_folder(spark, medium_dir).where("decodable AND split = 'train'")
     assert history[0].train_images == training_images.count()
+
+
+def test_partitioning_does_not_change_training(spark, out, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    histories = []
+    for partitions in (1, 16):
+        set_conf("spark.sql.shuffle.partitions", partitions)
+        files, run = file_table(spark, class_folders()).repartition(partitions), training.Training(out, 0, epochs=3)
+        histories.append(rows_of(training.train_image_classifier(files, random_layer(), run)))
+    assert np.allclose(*histories, atol=1e-5)
+
+
+def test_every_file_of_a_folder_is_accounted_for_whatever_its_name_and_format(spark, tmp_path):
+    orange, grey = png(np.full((16, 24, 3), (250, 120, 10), np.uint8)), png(np.full((16, 24, 1), 90, np.uint8))
+    photo = reencoded(spark, orange, "jpeg")
+    with_thumbnail = photo[:2] + b"\xff\xfe" + (len(photo) + 2).to_bytes(2) + photo + photo[2:]
+    whole = {"train/a/_DSC0001.png": orange, "train/_other/x.jpg": photo + bytes(9), ".new/y.jpg": orange}
+    whole |= {f"z.{kind}": reencoded(spark, orange, kind) for kind in ("gif", "bmp")}
+    damaged = {"cut.jpg": photo[:-2], "cut with thumbnail.jpg": with_thumbnail[:-9], "BMW.txt": b"BMW", ".empty": b""}
+    for name, data in {**whole, **damaged, "grey.jpg": reencoded(spark, grey, "jpeg")}.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(data)
+    found = {row.file_path: row for row in catalogue.scan_image_folder(open_files(spark, str(tmp_path))).collect()}
+    assert {name for name, row in found.items() if not row.decodable} == damaged.keys()
+    assert found["train/_other/x.jpg"].class_name == "_other"
+    for name, colour in {**dict.fromkeys(whole, (250, 120, 10)), "grey.jpg": (90, 90, 90)}.items():
+        assert found[name][-5:-3] == (24, 16) and np.allclose(np.divide(found[name][-3:], 16 * 24), colour, atol=2)
+
+
+def test_photos_get_the_classes_of_their_lossless_copies(spark, medium_dir):
+    files = dict(rows_of(run_sql("SELECT file_path, file_bytes FROM photo_files", medium_dir)))
+    found = rows_of(queries.classify_photos(spark, medium_dir))
+    whole = {path for path, data in files.items() if b"\xff\xd9" in (data or b"") or decode_png(data) is not None}
+    assert [row[0] for row in found] == sorted(files, key=repr) and len(whole) > len(files) / 2
+    copies = {path: reencoded(spark, data, "png") if path in whole else None for path, data in files.items()}
+    model = queries.load_image_model(spark, medium_dir)
+    assert_same_rows(features.classify_photos(file_table(spark, copies), model), found)

@@ -6,14 +6,13 @@ import io
 import random
 import sqlite3
 from contextlib import closing
-from pathlib import Path
 
 import pytest
 from pyspark.sql.types import StructType
 
 from tallyband.plans.ingest import exports, queries
-from tallyband.sources import csv_files, sqlite_files
-from tallyband.sources.files import open_files
+from tallyband.sources import csv_files, outcomes, sqlite_files
+from tallyband.sources.files import open_files, open_pieces
 from tallyband.sources.literal import literal_table
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.rows import file_table
@@ -33,8 +32,12 @@ def numbered_rooms(count: int) -> str:
         INSERT INTO rooms SELECT i * i * i - 100, 'room' FROM n;"""
 
 
+def set_aside(spark, table: str):
+    return spark.read.parquet(f"{table}/row_status=set_aside").select("file_path", "set_aside_for")
+
+
 def test_a_folder_becomes_a_table_of_files(spark, tmp_path):
-    files = {"a b/c+d%20.csv": b"x", "empty.db": b"", "day=1/deep/er.png": b"y"}
+    files = {"a b/c+d%20.csv": b"x", "empty.db": b"", "day=1/deep/er.png": b"y", "_a/.b/_c": b"z"}
     for name, data in files.items():
         (tmp_path / "the root" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "the root" / name).write_bytes(data)
@@ -61,7 +64,7 @@ def test_csv_fields_are_matched_by_each_files_own_header(spark, out):
         ("b.csv", None, long_text, None, None),
     ]
     assert_same_rows(rows, expected)
-    quarantine = spark.read.parquet(f"{out}/quarantine").drop("header")
+    quarantine = set_aside(spark, out).select("file_path", "set_aside_for.record_no", "set_aside_for.fields")
     assert_same_rows(quarantine, [("a.csv", 3, ["3", "short"]), ("b.csv", 3, ["1", "2", "3", "4"])])
 
 
@@ -80,8 +83,8 @@ def test_one_value_in_any_file_widens_a_columns_type(spark, out):
         ("unused", "string", 1, 0, 0),
     ]
     assert_same_rows(csv_files.infer_csv_schema(files), expected)
-    assert exports.ingest_csv(files, None, out).dtypes[1:] == sorted(column[:2] for column in expected)
-    assert rows_of(spark.read.parquet(f"{out}/quarantine").select("record_no")) == [(2501,)]
+    assert sorted(exports.ingest_csv(files, None, out).dtypes[1:]) == sorted(column[:2] for column in expected)
+    assert rows_of(set_aside(spark, out).select("set_aside_for.record_no")) == [(2501,)]
 
 
 def test_scan_csv_infers_types_and_reads_quoted_fields(spark, tmp_path):
@@ -122,7 +125,7 @@ def test_sqlite_values_of_the_wrong_type_are_counted(spark, databases, out):
         ("no ids.db", None, None, None, 1),
     ]
     assert_same_rows(exports.ingest_sqlite(databases, "rooms", ROOMS, out), expected)
-    problems = dict(rows_of(spark.read.parquet(f"{out}/problems")))
+    problems = dict(rows_of(set_aside(spark, out)))
     assert problems.pop("view.db") == "no table named rooms"
     assert problems.keys() == {"damaged.db", "text.db", "empty.db", "lost.db"}
     assert all(problem.startswith("unreadable") for problem in problems.values())
@@ -133,7 +136,7 @@ def test_sqlite_tables_are_listed_as_stored(spark, databases, out):
     assert_same_rows(
         exports.list_source_tables(databases, out), [*tables, ("no ids.db", "rooms"), ("damaged.db", "rooms")]
     )
-    assert dict(rows_of(spark.read.parquet(f"{out}/problems"))).keys() == {"text.db", "empty.db", "lost.db"}
+    assert dict(rows_of(set_aside(spark, out))).keys() == {"text.db", "empty.db", "lost.db"}
 
 
 def test_sqlite_schema_can_come_from_the_files(databases, out):
@@ -143,22 +146,87 @@ def test_sqlite_schema_can_come_from_the_files(databases, out):
 
 def test_a_large_sqlite_file_is_read_in_ranges_and_left_unchanged(spark, tmp_path):
     files = {
-        str(tmp_path / "large?.db"): database(numbered_rooms(100)),
-        str(tmp_path / "keyed.db"): database(
-            "CREATE TABLE rooms (id PRIMARY KEY) WITHOUT ROWID; INSERT INTO rooms VALUES (5);"
-        ),
-        str(tmp_path / "vacant.db"): database("CREATE TABLE rooms (id);"),
-        str(tmp_path / "other.db"): database("CREATE TABLE halls (id);"),
+        "large?.db": database(numbered_rooms(100)),
+        "keyed.db": database("CREATE TABLE rooms (id PRIMARY KEY) WITHOUT ROWID; INSERT INTO rooms VALUES (5);"),
+        "vacant.db": database("CREATE TABLE rooms (id);"),
+        "other.db": database("CREATE TABLE halls (id);"),
+        "damaged.db": database(numbered_rooms(9000))[:-4096] + b"\xff" * 4096,
     }
-    for path, data in files.items():
-        Path(path).write_bytes(data)
-    large, keyed, *_ = files
-    rows = sqlite_files.scan_sqlite(
-        literal_table(spark, zip(files), "file_path string"), "rooms", StructType.fromDDL(ROOMS), 7
-    )
-    assert_same_rows(rows, [(keyed, 5, None, None, 0), *[(large, n**3 - 100, "room", None, 0) for n in range(1, 101)]])
+    for name, data in files.items():
+        (tmp_path / name).write_bytes(data)
+    rows = sqlite_files.scan_sqlite(spark, str(tmp_path), "rooms", StructType.fromDDL(ROOMS), 7)
+    expected = [("keyed.db", 5, None, None, 0), *[("large?.db", n**3 - 100, "room", None, 0) for n in range(1, 101)]]
+    assert_same_rows(rows.where("problem IS NULL").drop("problem"), expected)
+    assert_same_rows(rows.where("problem IS NOT NULL").select("file_path"), [("other.db",), ("damaged.db",)])
     assert rows.where("title = 'room'").selectExpr("spark_partition_id()").distinct().count() > 1
-    assert {str(path): path.read_bytes() for path in tmp_path.iterdir()} == files
+    assert {path.name: path.read_bytes() for path in tmp_path.iterdir()} == files
+
+
+def test_a_table_of_several_chunks_is_read_whole(spark, out):
+    rows = exports.ingest_sqlite(file_table(spark, {"a.db": database(numbered_rooms(9000))}), "rooms", ROOMS, out)
+    assert_same_rows(rows.select("id"), [(n**3 - 100,) for n in range(1, 9001)])
+
+
+def test_a_lone_carriage_return_is_text(spark, out):
+    files = file_table(spark, {"a.csv": b'id,name\r\n3,left\rright\n4,"a\rb\r\n"\n5,end\r\r\n6,\r'})
+    expected = [(3, "left\rright"), (4, "a\rb\r\n"), (5, "end\r"), (6, "\r")]
+    assert_same_rows(exports.ingest_csv(files, None, out).drop("file_path"), expected)
+
+
+def test_a_stopped_ingestion_can_be_run_again(spark, out, monkeypatch):
+    def write_and_stop(*job):
+        write(*job)
+        raise InterruptedError
+
+    write = outcomes.replace_partitions
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(outcomes, "replace_partitions", write_and_stop)
+        exports.ingest_csv(file_table(spark, {"a.csv": b"id\n1\n2,3"}), "id bigint", out)
+    rows = exports.ingest_csv(file_table(spark, {"a.csv": b"id\n1\n2"}), "id bigint", out)
+    assert_same_rows(rows, [("a.csv", 1), ("a.csv", 2)])
+    assert set_aside(spark, out).isEmpty()
+
+
+def test_previews_show_values_as_stored(spark, databases, out):
+    exported = file_table(spark, {"a.csv": "x,y\n1,\nshort\n3,4\n5,6".encode("utf-8-sig"), "b.csv": b""})
+    previews = exports.preview_source_tables(databases.union(exported), out, rows=2)
+    expected = [
+        ("mixed.db", "rooms", ["price", "title", "id"], 3, [["7", " a\nb ", "1"], ["free", "00", "2"]]),
+        ("mixed.db", "sqlite_sequence", ["name", "seq"], 1, [["rooms", str(2**63 - 1)]]),
+        ("mixed.db", 'guest "notes', ["note"], 0, []),
+        ("no ids.db", "rooms", ["id"], 2, [["1.5"], ["5"]]),
+        ("a.csv", "csv", ["x", "y"], 3, [["1", None], ["3", "4"]]),
+    ]
+    assert_same_rows(previews, expected)
+    assert dict(rows_of(set_aside(spark, out))).keys() == {"damaged.db", "text.db", "empty.db", "lost.db", "b.csv"}
+
+
+def test_where_a_large_csv_file_is_cut_changes_nothing(spark, out):
+    draws = random.Random(0)
+    parts = ['"', '""', ",", ",", "\n", "\r\n", "\r", "a", "é", '"x,\ny"', "\ufeff"]
+    header = '\ufeff"one\n",two\r\n'
+    files = {f"{n}.csv": (header + "".join(draws.choices(parts, k=80))).encode() for n in range(60)}
+    pieces = [
+        (path, len(data), start, data[start : start + step])
+        for step, (path, data) in enumerate(files.items(), start=1)
+        for start in range(0, len(data), step)
+    ]
+    pieces += [("gap.csv", 4, 0, b"a\n"), ("twice.csv", 4, 0, b"a\n"), ("twice.csv", 4, 0, b"a\n")]
+    table = literal_table(spark, pieces, "file_path string, file_size long, piece_offset long, piece_bytes binary")
+    whole = exports.ingest_csv(file_table(spark, files), None, f"{out}/whole")
+    assert whole.count() > 100
+    assert_same_rows(exports.ingest_large_csv(table.repartition(5), f"{out}/cut"), whole)
+    reports = [set_aside(spark, f"{out}/{name}").select("file_path", "set_aside_for.*") for name in ("cut", "whole")]
+    incomplete = [(path, "incomplete file", None, None, None) for path in ("gap.csv", "twice.csv")]
+    assert_same_rows(reports[0], rows_of(reports[1]) + incomplete)
+
+
+def test_a_large_csv_file_on_storage_is_shared_among_tasks(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,note\n" + "".join(f'{n},"line\n{n},x"\n' for n in range(2000)))
+    pieces = open_pieces(spark, str(tmp_path / "a.csv"), piece_bytes=1000)
+    assert pieces.selectExpr("spark_partition_id()").distinct().count() > 1
+    rows = exports.ingest_large_csv(pieces, str(tmp_path / "table"))
+    assert_same_rows(rows, [("a.csv", n, f"line\n{n},x") for n in range(2000)])
 
 
 def test_a_file_with_a_write_ahead_log_setting_is_readable(spark, tmp_path):
@@ -203,6 +271,29 @@ def test_rental_exports_equal_reading_each_file_alone(spark, medium_dir):
     )
 
 
+def test_large_store_exports_equal_reading_each_file_whole(spark, medium_dir):
+    csv.field_size_limit(2**30)
+    listed = "SELECT file_path, max(file_size), list(piece_bytes ORDER BY piece_offset) FROM large_files GROUP BY 1"
+    files = {path: b"".join(parts) for path, size, parts in rows_of(run_sql(listed, medium_dir)) if sum(map(len, parts)) == size}
+    expected = [
+        (path, store["store_name"] or None, store["postcode"] or None)
+        for path, data in files.items()
+        if path.endswith(".csv")
+        for store in csv.DictReader(io.StringIO(data.decode("utf-8-sig"), newline=""))
+        if None not in store and None not in store.values()
+    ]
+    rows = queries.ingest_large_csv(spark, medium_dir)
+    kinds = ["string", "bigint", *["string"] * 3, *["double"] * 3, "bigint", "date", "boolean"]
+    assert [kind for _, kind in rows.dtypes] == kinds
+    assert_same_rows(rows.select("file_path", "store_name", "postcode"), expected)
+
+
+def test_sql_over_the_files_equals_sql_over_the_ingested_tables(spark, medium_dir, out):
+    queries.ingest_sqlite_listings(spark, medium_dir).write.parquet(f"{out}/Listings.parquet")
+    queries.ingest_csv_stores(spark, medium_dir).write.parquet(f"{out}/Stores.parquet")
+    assert_same_rows(queries.sql_over_source_files(spark, medium_dir), run_sql(queries.PLACES_STATEMENT, out))
+
+
 def test_randomly_damaged_files_never_stop_a_job(spark, out):
     draws = random.Random(0)
     originals = {".db": database(numbered_rooms(400)), ".csv": b"id,title,price\n" + b'1,"a,""b""\n",2.5\r\n' * 20}

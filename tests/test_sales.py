@@ -3,14 +3,16 @@
 import datetime as dt
 import math
 from collections import Counter
+from decimal import Decimal
 from itertools import combinations
+from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyband.operators.columns import SchemaError
-from tallyband.plans.sales import baskets, feeds, forecast, net_sales, queries, reports, step_queries, upsert
-from tallyband.plans.sales.duckdb_sql import WITH_SALES
+from tallyband.plans.sales import baskets, feeds, forecast, net_sales, queries, step_queries, upsert
+from tallyband.plans.sales.duckdb_sql import NET_SALES_BY_LOCATION_DAY, WITH_SALES
 from tallyband.sources.literal import literal_table
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.rows import NOON, data_files, feed
@@ -41,6 +43,21 @@ def test_product_matched_net_sales_need_no_receipt_number(example):
     assert_same_rows(net_sales.net_sales_by_location_day(*[rows.drop("running_no") for rows in example]), [(*DAY, 180)])
 
 
+def test_extreme_exponents_stop_no_job(spark, out):
+    amounts = ["1e-999999999", "1e-15000000", "0e99", "1e999999999"]
+    both = [lines(spark, name, *[("1", text, text) for text in amounts]) for name in feeds.AMOUNT_COLUMNS]
+    nets = net_sales.net_sales_by_product(*both).select("product_code", "net_sales_amount")
+    assert_same_rows(nets, zip(amounts, [0, 0, 0, None]))
+    assert_same_rows(net_sales.net_sales_by_location_day(*both), [(*DAY, 0)])
+    assert_same_rows(feeds.validate_sales_feeds(*both, out).select("raw_amount"), [("1e999999999",)] * 2)
+
+
+def test_numeric_amounts_are_rounded_only_in_the_location_report(spark):
+    detail = feed(spark, "sales_detail", *[{}] * 5).withColumn("total_amount", F.lit(0.004))
+    report = net_sales.net_sales_by_location_day(detail, feed(spark, "sales_promotion"))
+    assert_same_rows(report, [(*DAY, Decimal("0.02"))])
+
+
 def test_a_missing_column_is_refused(example):
     detail, promotion = example
     with pytest.raises(SchemaError, match="sales_promotion: discount_amount is missing"):
@@ -60,12 +77,13 @@ def test_reports_are_sorted_with_nulls_first(spark, awkward_dir, query):
 
 
 def test_validation_accounts_for_every_row_once(spark, out, example):
-    quarantine = feeds.validate_sales_feeds(*example, out)
+    for _ in range(2):
+        quarantine = feeds.validate_sales_feeds(*example, out)
     faults = [("sales_detail", "running_no"), ("sales_detail", "amount"), ("sales_promotion", "running_no")]
     assert_same_rows(quarantine.select("feed", "faults"), faults)
     valid = [(*DAY, 1, "A", 100, NOON), (*DAY, 2, "A", 50, NOON), (*DAY, 4, "D", 20, NOON)]
-    assert_same_rows(spark.read.parquet(f"{out}/sales_detail"), valid)
-    assert spark.read.parquet(f"{out}/sales_promotion").count() == 4
+    assert_same_rows(spark.read.parquet(f"{out}/sales_detail/row_status=accepted").drop("set_aside_for"), valid)
+    assert spark.read.parquet(f"{out}/sales_promotion/row_status=accepted").count() == 4
 
 
 def test_a_promotion_waits_for_its_sale(spark, out):
@@ -106,10 +124,17 @@ def test_support_is_inclusive_and_counts_single_product_receipts(spark):
 
 
 def test_the_forecast_beats_repeating_last_week(spark, medium_dir):
-    days = reports.daily_net_sales(*queries.load_feeds(spark, medium_dir))
-    forecasts = queries.forecast_net_sales(spark, medium_dir)
-    errors = forecast.forecast_errors(forecasts, days, queries.FORECAST_CUTOFF).first()
-    assert errors.actuals > 40 and errors.forecast_error <= 0.95 * errors.baseline_error
+    days = rows_of(run_sql(NET_SALES_BY_LOCATION_DAY, medium_dir))
+    nets = {(location, date): float(net) for location, date, net in days if None not in (location, date, net)}
+    past = {key: net for key, net in nets.items() if str(key[1]) <= queries.FORECAST_CUTOFF}
+    errors = []
+    for location, date, amount, _ in rows_of(queries.forecast_net_sales(spark, medium_dir)):
+        if (location, date) in nets:
+            usual = mean(net for (place, _), net in past.items() if place == location)
+            baseline = past.get((location, date - dt.timedelta(days=7)), usual)
+            errors.append([abs(guess - nets[location, date]) for guess in (amount, baseline)])
+    forecast_error, baseline_error = map(mean, zip(*errors))
+    assert len(errors) > 40 and forecast_error <= 0.95 * baseline_error
 
 
 def test_the_forecast_ignores_the_future_and_survives_odd_histories(spark):

@@ -13,7 +13,7 @@ from tallyband.sources import compaction, incremental, parquet
 from tallyband.sources.literal import literal_table
 from tallyband.sources.views import sql_over_views
 from tests.comparing import assert_same_rows, rows_of
-from tests.rows import data_files
+from tests.rows import data_files, save
 
 SCHEMA = "day string, n bigint"
 
@@ -47,6 +47,11 @@ def test_the_file_cap_holds_for_every_partition(spark, out, set_conf):
     assert spark.read.parquet(out).count() == 600
 
 
+def test_capped_files_do_not_multiply_with_the_input_tasks(spark, out):
+    parquet.write_capped(spark.range(0, 600, 1, 8).withColumn("day", F.col("id") % 10), out, "day")
+    assert [len(files) for files in data_files(out).values()] == [1] * 10
+
+
 def test_a_day_without_rows_is_emptied(spark, out):
     days = [dt.date(2025, 10, n) for n in (1, 2, 3)]
     parquet.replace_listed(literal_table(spark, [(str(day), 1) for day in days], SCHEMA), out, "day", days)
@@ -114,9 +119,8 @@ def test_compaction_skips_a_partition_that_got_a_file_meanwhile(spark, out, smal
 
 @pytest.fixture
 def sums(spark, out) -> incremental.IncrementalTable:
-    table = incremental.IncrementalTable(
-        out, SCHEMA, "day", lambda rows: rows.groupBy("day").agg(F.sum("n").alias("n"))
-    )
+    totals = incremental.RunningTotals(out, "day", "day", lambda rows: rows.groupBy("day").agg(F.sum("n").alias("n")))
+    table = incremental.IncrementalTable(totals, SCHEMA)
     assert table.merge(literal_table(spark, [("a", 1), ("b", 2), (None, 4)], SCHEMA), 1)
     return table
 
@@ -130,14 +134,39 @@ def test_a_merge_inserts_updates_and_leaves_the_rest(spark, sums):
     assert sums.merged(spark).finished() == ["1", "2", "3"]
 
 
-@pytest.mark.parametrize("step", ["Folder.subfolders_with", "Ledger.record"])
+@pytest.mark.parametrize("step", ["incremental.write_partitioned", "folders.Ledger.record"])
 def test_a_stopped_merge_can_be_run_again(spark, sums, monkeypatch, step):
     second = literal_table(spark, [("b", 10)], SCHEMA)
     with monkeypatch.context() as patched, pytest.raises(Stop):
-        patched.setattr(f"tallyband.sources.folders.{step}", stop)
+        patched.setattr(f"tallyband.sources.{step}", stop)
         sums.merge(second, 2)
-    assert sums.merge(second, 2)
-    assert_same_rows(sums.read(spark), [("a", 1), ("b", 12), (None, 4)])
+    assert sums.merge(literal_table(spark, [("b", 100)], SCHEMA), 3) and sums.merge(second, 2)
+    assert_same_rows(sums.read(spark), [("a", 1), ("b", 112), (None, 4)])
+
+
+def test_the_thirtieth_delivery_of_a_day_reads_no_more_than_the_third(spark, out):
+    def fold(rows):
+        files_read.append(len(rows.inputFiles()))
+        return rows.groupBy("day", "key").agg(F.sum("n").alias("n"))
+
+    schema, files_read = "day string, key int, n bigint", []
+    table = incremental.IncrementalTable(incremental.RunningTotals(out, "day", "key", fold, buckets=4), schema)
+    table.merge(literal_table(spark, [("a", key, 1) for key in range(40)], schema), 1)
+    first = set(data_files(out)["a"])
+    for delivery in range(2, 31):
+        table.merge(literal_table(spark, [("a", 0, 1)], schema), delivery)
+    assert files_read[-1] == files_read[2] == 1 and len(first & set(data_files(out)["a"])) == 3
+    assert len(data_files(f"{out}/_totals")["a"]) == 5
+    assert_same_rows(table.read(spark), [("a", key, 1 if key else 30) for key in range(40)])
+    with pytest.raises(ValueError, match="8 buckets"):
+        incremental.RunningTotals(out, "day", "key", fold, buckets=8).add(table.read(spark), 31, stop)
+
+
+def test_a_file_of_one_row_group_is_spread_over_all_cores(spark, out, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", 1000)
+    scan = spark.read.parquet(save(spark.range(5000), f"{out}/numbers.parquet"))
+    tasks = parquet.spread_over_cores(scan, "id").select(F.spark_partition_id()).distinct()
+    assert scan.rdd.getNumPartitions() > tasks.count() == spark.sparkContext.defaultParallelism
 
 
 def test_bound_names_leave_the_session_as_it_was(spark):

@@ -115,12 +115,13 @@ def test_a_repeated_batch_of_events_is_neither_lost_nor_doubled(spark, out, set_
     assert_same_rows(written, [(later(hours=hours),) for hours in range(3)])
 
 
-def test_rows_lost_to_files_out_of_order_are_reported(spark, out, caplog):
+def test_rows_of_files_out_of_order_are_kept_in_the_side_table(spark, out):
     stream = Stream(spark, out, ("usage_events",), partial(events.start_deduplication, side_path=f"{out}/side"))
     stream.deliver_rows([event(1000)])
-    assert "dropped" not in caplog.text
-    stream.deliver_rows([event(0), event(1)])
-    assert caplog.text.count("dropped 2 rows") == 1
+    stream.deliver_rows([event(0), event(831), event(832)])
+    side = spark.read.parquet(f"{out}/side").select("reason", "loaded_at")
+    assert_same_rows(side, [("out_of_order", later(hours=hours)) for hours in (0, 831)])
+    assert events.read_unique_events(spark, stream.table).count() == 2
 
 
 def test_hourly_traffic_takes_late_events_up_to_the_allowance(spark, out, set_conf):
@@ -134,7 +135,9 @@ def test_hourly_traffic_takes_late_events_up_to_the_allowance(spark, out, set_co
     expected = [(NOON, 1, 3, 3, 15), (later(hours=2), None, 1, 1, 2), (later(hours=skipped_hour), 1, 1, 1, 2)]
     assert_same_rows(events.hourly_traffic_table(stream.table).read(spark), expected)
     assert_same_rows(spark.read.parquet(f"{out}/side").select("reason"), [("too_late",)])
-    assert rows_in_state(queries) == 1
+    assert rows_in_state(queries) == 0
+    stream.deliver_rows([event(0)])
+    assert events.hourly_traffic_table(stream.table).read(spark).where("event_count = 4").count() == 1
 
 
 def test_each_alert_is_raised_once_in_the_batch_that_causes_it(spark, out):
@@ -149,6 +152,8 @@ def test_each_alert_is_raised_once_in_the_batch_that_causes_it(spark, out):
     stream.deliver_rows([event(999, time_cnt=0)])
     others = [("m1", NOON.date(), allowance, later(hours=901)) for allowance in (20, 30)]
     assert_same_rows(events.read_volume_alerts(spark, stream.table), [first, *others])
+    totals = spark.read.parquet(f"{stream.table}/_totals/usage_date={NOON.date()}").select("slot", "volume_byte")
+    assert_same_rows(totals, [(1, 12), (0, 30)])
 
 
 def test_promotions_match_within_two_days_either_way(spark, out):
@@ -156,18 +161,24 @@ def test_promotions_match_within_two_days_either_way(spark, out):
         # The later rows lie beyond the night in which the session's clocks change.
         return {"running_no": receipt, "loaded_at": later(hours=48 + hours), **values}
 
-    stream = Stream(spark, out, SALES_FEEDS, sales.start_promotion_matches)
+    def start_both(detail, promotion, table: str) -> list:
+        matcher = sales.start_promotion_matches(detail, promotion, table, f"{out}/side", salts=3)
+        return matcher + sales.start_net_sales(detail, promotion, f"{out}/net")
+
+    stream = Stream(spark, out, SALES_FEEDS, start_both)
     stream.deliver_rows([line("1", 0), line("1", 0), line("3", 0), line(None, 48)], [line("2", 0), line(None, 48)])
     stream.deliver_rows([line("02", 48)], [line("1", 48), line("1", 48, discount_amount="bad"), line("3", 48.001)])
     queries = stream.deliver_rows([line("4", 200)], [line("9", 200)])
-    assert rows_in_state(queries) == 1 + 4
-    for name, inbox in stream.inboxes.items():
-        sales.close_feed(spark, inbox, name)
+    assert rows_in_state(queries) == 1 + 3
+    sales.settle_matches(spark, stream.table)
     assert rows_in_state(stream.deliver()) == 0
     matched = [(1, 1, True), (1, None, True)] * 2 + [(2, 1, True)]
     expected = matched + [(receipt, None, False) for receipt in (3, None, 4)]
     matches = sales.read_promotion_matches(spark, stream.table)
     assert_same_rows(matches.select("running_no", "discount_amount", "matched"), expected)
+    stream.deliver_rows([line("5", 300)])
+    assert_same_rows(spark.read.parquet(f"{out}/side").select("running_no", "reason"), [(5, "out_of_order")])
+    assert_same_rows(sales.net_sales_table(f"{out}/net").read(spark), [(1, NOON.date(), 7 * 10 - 5)])
 
 
 def test_each_image_is_classified_once(spark, out):

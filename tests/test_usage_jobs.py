@@ -188,6 +188,12 @@ def test_landing_accounts_for_every_row_once(spark, out):
     assert set(data_files(f"{out}/events")) == {"2025-10-01", "2025-10-02"}
 
 
+def test_a_corrected_row_leaves_the_table_that_it_was_in(spark, out):
+    for measure, counts in [(0, (0, 1)), (1, (1, 0)), (0, (0, 1))]:
+        landed = landing.land_usage_events(feed(spark, "usage_events", {"dw_byte": measure}), f"{out}/a", f"{out}/b")
+        assert (landed.count(), spark.read.parquet(f"{out}/b").count()) == counts
+
+
 def test_deliveries_in_different_layouts_are_stacked(spark):
     usual = feed(spark, "app_usage_daily", {"partition_date": "someday", "duration": 9}).drop("loaded_at")
     reordered = usual.select(usual.columns[::-1]).withColumnRenamed("partition_date", DAY)
