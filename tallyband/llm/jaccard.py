@@ -26,7 +26,7 @@ from tallyband.llm.columns import document_key, fingerprint, keyed_rows, whole_t
 from tallyband.llm.shingles import Partition, common_shingles, shingle_sets
 from tallyband.operators.components import connected_components, star_edges
 from tallyband.operators.joins import broadcast_if_small
-from tallyband.operators.skew import with_group_totals
+from tallyband.operators.skew import salt_of, with_group_totals
 from tallyband.workspace import materialize
 
 SHINGLE_WORDS = 5
@@ -149,11 +149,16 @@ def _compare_with_leaders(suspects: DataFrame, partition: Partition) -> DataFram
     # Long lists weigh more, so that a large group does not fall apart among members that share some edit.
     tally = votes.groupBy("node", "best").agg(F.sum(F.ceil(F.log2("holders"))).alias("weight"))
     chosen = tally.groupBy("node").agg(F.min(F.struct(-F.col("weight"), "best"))["best"]["node"].alias("leader"))
+    led = materialize(chosen.where("node != leader").withColumn("salt", salt_of(chosen, "node")), "leaders")
+    # A leader's text goes once to each salt of its followers, so that a large group is verified by many tasks.
     leaders = suspects.select(F.col("node").alias("leader"), F.col("text").alias("leader_text"))
-    pairs = suspects.join(chosen, "node", "left").withColumn("leader", F.coalesce("leader", "node"))
-    pairs = pairs.join(leaders, "leader").select("node", "n_shingles", "leader", "text", "leader_text")
+    leaders = leaders.join(led.select("leader", "salt").distinct(), "leader")
+    pairs = suspects.join(broadcast_if_small(led), "node").join(leaders, ["leader", "salt"])
+    pairs = pairs.select("node", "n_shingles", "leader", "text", "leader_text")
     schema = "node binary, n_shingles long, leader binary, linked boolean"
-    return pairs.mapInArrow(partial(_verify_pairs, partition), schema)
+    leading = suspects.join(broadcast_if_small(led), "node", "left_anti")
+    verified = pairs.mapInArrow(partial(_verify_pairs, partition), schema)
+    return verified.union(leading.select("node", "n_shingles", F.col("node").alias("leader"), F.lit(True)))
 
 
 def _verify_pairs(partition: Partition, batches: Batches) -> Batches:
