@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,13 +42,31 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once into a scratch table.
 
-    Unlike a checkpoint, the table can be read by column and tells the optimizer its true size.
+    Unlike a checkpoint, the table can be read by column and tells the optimizer its true size. The shuffles that led
+    to it are released, so the executors' disks hold one step of a job at a time.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    with _releasing_shuffles(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files as it ends, not at some later garbage collection.
+
+    A session that has made its own choice keeps it.
+    """
+    if spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors while a loop reads it. Its lineage stays, so lost blocks are recomputed."""
