@@ -110,7 +110,7 @@ def encode(docs: DataFrame, model: PieceModel, common_words: int = MAX_COMMON_WO
     uses = materialize(listed, "rare-words").select("key", F.posexplode("words").alias("place", "word"))
     spelled = uses.join(segment_words(uses, model), "word")
     in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"]
-    rare = spelled.groupBy("key").agg(in_order.alias("rare"))
+    rare = materialize(spelled.groupBy("key").agg(in_order.alias("rare")), "rare-ids")
     rows = docs.select(document_key(), whole_text(), F.struct("*").dropFields("text", "ids").alias("row"))
     joined = rows.mapInArrow(abbreviate, rows.schema).join(rare, "key", "left")
     return joined.select("row.*", spell_out("text", "rare").alias("ids"))
