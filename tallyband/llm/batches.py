@@ -32,24 +32,24 @@ def offsets_of(counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
 
 
-def cut_into_words(
-    texts: list[str], may_cut: Callable[[np.ndarray, np.ndarray], np.ndarray]
-) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut texts wherever ``may_cut`` allows it between two code points, losing no character.
+def byte_pairs(data: bytes) -> np.ndarray:
+    """Every two neighbouring bytes as one number, with the earlier in its high half."""
+    values = np.frombuffer(data, np.uint8)
+    return values[:-1].astype(np.uint16) << 8 | values[1:]
+
+
+def cut_into_words(texts: list[str], may_cut: Callable[[np.ndarray], np.ndarray]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Cut texts within the ``byte_pairs`` that ``may_cut`` marks, which must never lie inside a character.
 
     Returns the words of all texts in order, and the offsets at which each text's words lie among them.
     """
-    joined = "".join(texts)
-    codes = np.frombuffer(joined.encode("utf-32-le"), "<u4")
-    text_starts = offsets_of(np.fromiter(map(len, texts), np.int64))
-    cuts = np.ones(len(codes) + 1, bool)
-    cuts[1:-1] = may_cut(codes[:-1], codes[1:])
+    encoded = [text.encode() for text in texts]
+    data, text_starts = b"".join(encoded), offsets_of(np.fromiter(map(len, encoded), np.int64))
+    cuts = np.ones(len(data) + 1, bool)
+    cuts[1:-1] = may_cut(byte_pairs(data))
     cuts[text_starts] = True
     starts = np.flatnonzero(cuts)
-    data = f"{joined} ".encode()
-    char_offsets = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
-    word_offsets = pa.py_buffer(char_offsets[starts].astype(np.int32))
-    words = pa.StringArray.from_buffers(len(starts) - 1, word_offsets, pa.py_buffer(data))
+    words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data))
     return words.dictionary_encode(), np.searchsorted(starts, text_starts)
 
 

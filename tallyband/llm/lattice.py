@@ -7,7 +7,7 @@ That is how a unigram model segments. The scores of a BPE model are merge ranks,
 it was trained with. Its lattice is therefore first cut down, by another fold, to the edges that its merges leave.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -28,6 +28,9 @@ MAX_PIECES = 1_000_000
 # How far below the worst piece SentencePiece scores a character that has none.
 UNKNOWN_PENALTY = 10.0
 
+# What a model writes for a space. Words and pieces keep plain spaces here, which take one byte instead of three.
+SPACE_MARK = "▁"
+
 
 @dataclass(frozen=True)
 class PieceModel:
@@ -54,7 +57,18 @@ class PieceModel:
 
     def pieces(self) -> list[tuple[str, int, float]]:
         """The text, id and score of every piece that can match a substring."""
-        return [(p.piece, number, p.score) for number, p in enumerate(self.spec().pieces) if p.type == p.NORMAL]
+        numbered = enumerate(self.spec().pieces)
+        return [(p.piece.replace(SPACE_MARK, " "), number, p.score) for number, p in numbered if p.type == p.NORMAL]
+
+    def normaliser(self) -> Callable[[str], str]:
+        """What the model makes of a text before it segments it. Many models only put a space in front."""
+        spec = self.spec()
+        rules = spec.normalizer_spec
+        if rules.precompiled_charsmap or rules.remove_extra_whitespaces or spec.trainer_spec.treat_whitespace_as_suffix:
+            processor = self.processor()
+            return lambda text: processor.normalize(text).replace(SPACE_MARK, " ")
+        prefix = " " if rules.add_dummy_prefix else ""
+        return lambda text: text and prefix + text.replace(SPACE_MARK, " ")
 
     def verbatim(self) -> "PieceModel":
         """The same model for text that is already normalised."""
@@ -149,7 +163,8 @@ def _best_path(edges: Column, word: Column, model: PieceModel) -> Column:
     def ids_of(edge: Column) -> Column:
         unknown = F.array(F.lit(processor.unk_id()))
         if model.spec().trainer_spec.byte_fallback:
-            pairs = F.regexp_extract_all(F.hex(F.substring(word, edge["end"], 1)), F.lit(".."), 0)
+            character = F.translate(F.substring(word, edge["end"], 1), " ", SPACE_MARK)
+            pairs = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
             unknown = F.transform(pairs, lambda pair: F.conv(pair, 16, 10).cast("int") + processor["<0x00>"])
         return F.when(edge["id"].isNotNull(), F.array(edge["id"])).otherwise(unknown)
 

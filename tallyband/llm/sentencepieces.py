@@ -15,7 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyband.llm.batches import bounded_slices, cut_into_words, hash_words, join_words, offsets_of, text_slices
+from tallyband.llm.batches import (
+    bounded_slices,
+    byte_pairs,
+    cut_into_words,
+    hash_words,
+    join_words,
+    offsets_of,
+    text_slices,
+)
 from tallyband.llm.columns import document_key, whole_text
 from tallyband.llm.lattice import MAX_WORD_CHARS, PieceModel, segment_words
 from tallyband.workspace import materialize
@@ -27,29 +35,23 @@ MAX_COMMON_WORDS = 1_000_000
 SURVEYED_BYTES = 64 * 1024 * 1024
 
 SURROGATES = range(0xD800, 0xE000)
-PAIR_SLOTS = 1 << 20
 
 
 class _WordCutter:
-    """Normalises texts, and cuts them between any two characters that stand side by side in no piece."""
+    """Normalises texts, and cuts them between any two characters whose bytes stand side by side in no piece."""
 
     def __init__(self, model: PieceModel):
         self.model = model
-        pairs = {pair for piece, _, _ in model.pieces() for pair in zip(map(ord, piece), map(ord, piece[1:]))}
-        self.spanned = self._slots(*np.array(list(pairs), np.uint32).reshape(-1, 2).T)
-
-    @staticmethod
-    def _slots(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        """Pairs that share a slot only lose a cut, which is always safe."""
-        return (before * np.uint32(1031) + after) % PAIR_SLOTS
+        self.is_free = np.arange(1 << 16) & 0xC0 != 0x80
+        # The pieces are joined by a byte that UTF-8 never uses.
+        self.is_free[byte_pairs(b"\xff".join(piece.encode() for piece, _, _ in model.pieces()))] = False
 
     def cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.DictionaryArray, np.ndarray]]:
         """Bounded batches of rows, each with its words and the offsets of its texts among them."""
-        processor, is_free = self.model.processor(), np.ones(PAIR_SLOTS, bool)
-        is_free[self.spanned] = False
+        normalise = self.model.normaliser()
         for batch in text_slices(batches):
-            texts = [processor.normalize(text) for text in batch["text"].to_pylist()]
-            yield batch, *cut_into_words(texts, lambda before, after: is_free.take(self._slots(before, after)))
+            texts = list(map(normalise, batch["text"].to_pylist()))
+            yield batch, *cut_into_words(texts, lambda pairs: self.is_free[pairs])
 
 
 class _CommonWords(NamedTuple):

@@ -2,7 +2,7 @@
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -15,19 +15,30 @@ from tokenizers import Tokenizer
 from tallyband.llm.batches import cut_into_words, join_words, offsets_of, text_slices
 from tallyband.llm.columns import whole_text
 
-# A task forgets the words it has encoded once they and their ids take more than this.
+# A worker forgets the words it has encoded once they and their ids take more than this.
 MEMO_BYTES = 32 * 1024 * 1024
 WORDS_PER_CALL = 256
 
-# Beyond the last white-space character of Unicode, nothing counts as either.
-IS_SPACE = np.array([chr(code).isspace() for code in range(0x3002)])
-IS_LATIN_LETTER = np.array([chr(code).isalpha() for code in range(0x250)] + [False])
+# The white space of Unicode, in UTF-8.
+SPACES = [chr(code).encode() for code in range(0x3001) if chr(code).isspace()]
 
 
-def _ends_word(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+def _pair_table(pairs: Iterable[bytes]) -> np.ndarray:
+    return np.isin(np.arange(1 << 16), list(map(int.from_bytes, pairs)))
+
+
+BYTES = [bytes([value]) for value in range(256)]
+AT_GAP = _pair_table(before + after for before in BYTES if before not in SPACES for after in (b" ", b"\n"))
+AT_STOP = _pair_table(before + after for before in BYTES if before.isalpha() for after in (b".", b","))
+ENDS_WIDE_SPACE = _pair_table(space[-2:] for space in SPACES if len(space) > 1)
+
+
+def _ends_word(pairs: np.ndarray) -> np.ndarray:
     """Places at which the byte-level split pattern cuts whatever stands around them."""
-    at_gap = ((after == ord(" ")) | (after == ord("\n"))) & ~IS_SPACE.take(before, mode="clip")
-    return at_gap | ((after == ord(".")) | (after == ord(","))) & IS_LATIN_LETTER.take(before, mode="clip")
+    cuts = (AT_GAP | AT_STOP)[pairs]
+    before = np.flatnonzero(cuts[1:])
+    cuts[before + 1] = ~ENDS_WIDE_SPACE[pairs[before]]
+    return cuts
 
 
 class WordwiseEncoder:

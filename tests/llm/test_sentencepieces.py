@@ -57,6 +57,15 @@ def test_viterbi_finds_paths_as_good_as_the_librarys_for_a_unigram_model(spark,
     assert_same_rows(found, [(doc_id, sorted(processor.encode(text))) for doc_id, text in enumerate(texts)])
 
 
+@pytest.mark.parametrize(("prefix", "squeeze"), [(True, False), (False, False), (True, True)])
+def test_texts_are_normalised_as_by_the_library(model, prefix, squeeze):
+    spec, texts = model.spec(), [*ODD_TEXTS[1:], "▁marked▁ space"]
+    spec.normalizer_spec.add_dummy_prefix, spec.normalizer_spec.remove_extra_whitespaces = prefix, squeeze
+    changed = PieceModel(spec.SerializeToString())
+    expected = [text.replace("▁", " ") for text in changed.processor().normalize(texts)]
+    assert list(map(changed.normaliser(), texts)) == expected
+
+
 def test_decoding_takes_any_ids(spark, model):
     lists = [[1, 264, 2], [3 + 0xC3, 3 + 0xA9], [3 + 0xFF, 264], [0], [], [3 + 32, 264]]
     expected = [*model.processor().decode(lists), " ⁇  ⁇  ⁇ ", None]
