@@ -25,7 +25,7 @@ from tallyband.llm.batches import (
     text_slices,
 )
 from tallyband.llm.columns import document_key, whole_text
-from tallyband.llm.lattice import MAX_WORD_CHARS, PieceModel, segment_words
+from tallyband.llm.lattice import MAX_WORD_CHARS, SPACE_MARK, PieceModel, segment_words
 from tallyband.workspace import materialize
 
 # At most so many words are common; there are not many more characters to write the shorthand with.
@@ -36,6 +36,9 @@ SURVEYED_BYTES = 64 * 1024 * 1024
 
 SURROGATES = range(0xD800, 0xE000)
 
+# The first character that stands for no byte.
+BETWEEN_SURFACES = chr(0x100)
+
 
 class _WordCutter:
     """Normalises texts, and cuts them between any two characters whose bytes stand side by side in no piece."""
@@ -160,24 +163,21 @@ def decode(ids: Column, model: PieceModel) -> Column:
     null id, and one that the model lacks, reads like the unknown piece.
     """
     spec = model.spec()
-    shown = {"UNKNOWN": spec.trainer_spec.unk_surface, "CONTROL": ""}
+    unknown = _bytewise(spec.trainer_spec.unk_surface)
+    shown = {"UNKNOWN": unknown, "CONTROL": ""}
     surfaces = [
-        bytes.fromhex(p.piece[3:5]) if p.type == p.BYTE else shown.get(p.Type.Name(p.type), p.piece).encode()
+        chr(int(p.piece[3:5], 16)) if p.type == p.BYTE else shown.get(p.Type.Name(p.type), _bytewise(p.piece))
         for p in spec.pieces
     ]
-    table, unknown = pa.array(surfaces), model.processor().unk_id()
-    prefix = "▁" if spec.normalizer_spec.add_dummy_prefix else ""
-
-    def texts_of(lists: pa.ListArray) -> Iterator[str]:
-        values = lists.flatten().fill_null(unknown).to_numpy()
-        pieces = table.take(np.where((values >= 0) & (values < len(table)), values, unknown))
-        offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-        for data in pc.binary_join(pa.ListArray.from_arrays(offsets, pieces), b"").to_pylist():
-            yield data.decode(errors="replace").removeprefix(prefix).replace("▁", " ")
-
-    @F.arrow_udf("string")
-    def decoded(lists: pa.Array) -> pa.Array:
-        texts = [text for rows in bounded_slices(pc.list_value_length(lists)) for text in texts_of(lists[rows])]
-        return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(False))
-
-    return decoded(ids)
+    # Spark folds this into one constant array. Building that piece by piece would take a call to the JVM for each.
+    table = F.split(F.lit(BETWEEN_SURFACES.join(surfaces)), BETWEEN_SURFACES)
+    marked = F.array_join(F.transform(ids, lambda number: F.get(table, number.try_cast("int"))), "", unknown)
+    if spec.normalizer_spec.add_dummy_prefix:
+        marked = F.regexp_replace(marked, f"^{SPACE_MARK}", "")
+    data = F.encode(F.replace(marked, F.lit(SPACE_MARK), F.lit(" ")), "ISO-8859-1")
+    return F.make_valid_utf8(data.cast("string"))
+
+
+def _bytewise(piece: str) -> str:
+    """A piece with one character for each byte, so that it can be joined to pieces that hold part of a character."""
+    return SPACE_MARK.join(part.encode().decode("latin-1") for part in piece.split(SPACE_MARK))
