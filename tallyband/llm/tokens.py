@@ -19,6 +19,9 @@ from tallyband.llm.columns import whole_text
 MEMO_BYTES = 32 * 1024 * 1024
 WORDS_PER_CALL = 256
 
+# The tokenizer's file goes to every executor.
+MAX_DEFINITION_BYTES = 64 * 1024 * 1024
+
 # The white space of Unicode, in UTF-8.
 SPACES = [chr(code).encode() for code in range(0x3001) if chr(code).isspace()]
 
@@ -59,11 +62,14 @@ class WordwiseEncoder:
         if self.words.nbytes + self.ids.nbytes > MEMO_BYTES:
             self._forget()
         words, offsets = cut_into_words(texts, _ends_word)
-        entries = pc.index_in(words.dictionary, self.words).fill_null(-1).to_numpy().copy()
+        # The many known words are looked up among the few of these texts, which keeps the hash table small.
+        places = pc.index_in(self.words, words.dictionary)
+        entries = np.full(len(words.dictionary), -1, np.int32)
+        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
         unseen = np.flatnonzero(entries < 0)
         entries[unseen] = len(self.words) + np.arange(len(unseen))
         self._learn(words.dictionary.take(unseen))
-        return join_words(self.ids.take(entries[words.indices.to_numpy()]), offsets)
+        return join_words(self.ids.take(entries).take(words.indices), offsets)
 
     def _learn(self, words: pa.Array) -> None:
         found = []
@@ -79,6 +85,8 @@ class WordwiseEncoder:
 
 def read_definition(path: str) -> str:
     """Read a ``tokenizers`` file on the driver, and refuse one under which a word's ids depend on its neighbours."""
+    if Path(path).stat().st_size > MAX_DEFINITION_BYTES:
+        raise ValueError(f"{path} is larger than {MAX_DEFINITION_BYTES} bytes")
     definition = Path(path).read_text(encoding="utf-8")
     settings = json.loads(definition)
     split = settings["pre_tokenizer"] or {}
@@ -100,13 +108,15 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     little-endian unsigned 32-bit numbers. A null or empty text is ``end_id`` alone. Every row gives its own pieces,
     also where ids are null or repeat. Other columns are ignored.
     """
-    definition = read_definition(tokenizer_path)
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": read_definition(tokenizer_path)})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = WordwiseEncoder(definition)
+        # A worker keeps a broadcast value between its tasks, and with it the words that it has already encoded.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = WordwiseEncoder(shared.value["definition"])
         for batch in text_slices(batches):
-            encoded = encoder.encode(batch["text"].to_pylist())
+            encoded = shared.value["encoder"].encode(batch["text"].to_pylist())
             ends = encoded.offsets.to_numpy()
             ids, sizes = np.insert(encoded.values.to_numpy(), ends[1:], end_id).astype("<u4"), np.diff(ends) + 1
             counts = -(-sizes // capacity)
