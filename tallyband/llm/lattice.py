@@ -87,10 +87,11 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     # A word grows to some tens of edges, which adaptive execution cannot foresee when it sizes the partitions.
     distinct = words.select("word").repartition(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), "word")
     short = distinct.where(F.length("word") <= MAX_WORD_CHARS).distinct()
-    lattices = _edges(short, model).groupBy("word").agg(F.collect_list("edge").alias("edges"))
+    lists = F.collect_list("edge").alias("edges"), F.collect_list("merge").alias("merges")
+    lattices = _edges(short, model).groupBy("word").agg(*lists)
     edges = F.col("edges")
     if model.spec().trainer_spec.model_type == formats.TrainerSpec.BPE:
-        edges = _left_by_merges(edges, F.length("word"))
+        edges = _left_by_merges(edges, F.col("merges"))
     by_lattice = lattices.select("word", _best_path(F.sort_array(edges), F.col("word"), model).alias("ids"))
 
     verbatim = model.verbatim()
@@ -105,7 +106,11 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
-    """One ``edge`` for every piece within a ``word``, and one without an id for every character that is no piece."""
+    """One ``edge`` for every piece within a ``word``, and one without an id for every character that is no piece.
+
+    A piece of several characters is also a ``merge``. The masks of the places that it ``ends`` at and has ``inside``
+    are made here, where Spark compiles expressions; within the folds it interprets them.
+    """
     rows = model.pieces()
     pieces = literal_table(words.sparkSession, rows, "piece string, id int, score float")
     longest, worst = max(len(piece) for piece, _, _ in rows), min(score for _, _, score in rows)
@@ -115,45 +120,56 @@ def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
     substrings = starts.withColumn("length", F.explode(F.sequence(F.lit(1), F.length("rest"))))
     matched = substrings.withColumn("piece", F.substring("rest", 1, length)).join(F.broadcast(pieces), "piece", "left")
     score = F.coalesce("score", F.lit(worst - UNKNOWN_PENALTY).cast("float"))
-    edge = F.struct((start + length).alias("end"), start, score.alias("score"), "id")
-    return matched.where(F.col("id").isNotNull() | (length == 1)).select("word", edge.alias("edge"))
+    end = start + length
+    ends, inside = _bit(start) + _bit(end), _bit(end) - _bit(start + 1)
+    edge = F.struct(end.alias("end"), start, score.alias("score"), "id", ends.alias("ends"), (ends + inside).alias("span"))
+    merge = F.when(length > 1, F.struct((-score).alias("rank"), ends.alias("ends"), inside.alias("inside")))
+    kept = matched.where(F.col("id").isNotNull() | (length == 1))
+    return kept.select("word", edge.alias("edge"), merge.alias("merge"))
 
 
 def _bit(place: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), place)
 
 
-def _ends(edge: Column) -> Column:
-    return _bit(edge["start"]) + _bit(edge["end"])
+def _using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, rather than at every use within a fold."""
+    return F.transform(F.array(value), body)[0]
 
 
-def _inside(edge: Column) -> Column:
-    return _bit(edge["end"]) - _bit(edge["start"] + 1)
+def _left_by_merges(edges: Column, merges: Column) -> Column:
+    """The edges between the cuts that remain once neighbours have been merged, the best and leftmost pair first.
+
+    The merges take one turn each, from the best down. One whose turn has passed can only become possible through a
+    merge inside it, so only those around a new piece are tried again.
+    """
 
+    def joins_two(cuts: Column, merge: Column) -> Column:
+        return (cuts.bitwiseAND(merge["ends"]) == merge["ends"]) & (F.bit_count(cuts.bitwiseAND(merge["inside"])) == 1)
 
-def _left_by_merges(edges: Column, length: Column) -> Column:
-    """The edges between the cuts that remain once neighbours have been merged, the best and leftmost pair first."""
+    def after(cuts: Column, merge: Column) -> Column:
+        return cuts.bitwiseAND(F.bitwise_not(merge["inside"]))
 
-    def as_merge(edge: Column) -> Column:
-        return F.struct((-edge["score"]).alias("rank"), _ends(edge).alias("ends"), _inside(edge).alias("inside"))
+    def try_again(cuts: Column, passed: Column) -> Column:
+        def merge_best(cuts: Column, _: Column) -> Column:
+            return F.coalesce(after(cuts, F.get(F.filter(passed, lambda merge: joins_two(cuts, merge)), 0)), cuts)
 
-    def remaining_cuts(merges: Column) -> Column:
-        def merge_once(cuts: Column, _: Column) -> Column:
-            def joins_two(merge: Column) -> Column:
-                has_ends = cuts.bitwiseAND(merge["ends"]) == merge["ends"]
-                return has_ends & (F.bit_count(cuts.bitwiseAND(merge["inside"])) == 1)
+        return F.aggregate(passed, cuts, merge_best)
 
-            best = F.get(F.filter(merges, joins_two), 0)
-            return F.coalesce(cuts.bitwiseAND(F.bitwise_not(best["inside"])), cuts)
+    def remaining_cuts(ranked: Column) -> Column:
+        def take_turn(cuts: Column, turn: Column) -> Column:
+            merge = F.get(ranked, turn)
+            inside = merge["inside"]
+            around = F.filter(F.slice(ranked, 1, turn), lambda passed: passed["inside"].bitwiseAND(inside) == inside)
+            merged = _using(around, lambda passed: try_again(after(cuts, merge), passed))
+            return F.when(joins_two(cuts, merge), merged).otherwise(cuts)
 
-        return F.aggregate(F.array_repeat(F.lit(0), length - 1), F.lit(-1).cast("long"), merge_once)
+        return F.aggregate(F.transform(ranked, lambda _, turn: turn), F.lit(-1).cast("long"), take_turn)
 
     def between(cuts: Column) -> Column:
-        return F.filter(edges, lambda edge: cuts.bitwiseAND(_ends(edge) + _inside(edge)) == _ends(edge))
+        return F.filter(edges, lambda edge: cuts.bitwiseAND(edge["span"]) == edge["ends"])
 
-    merges = F.sort_array(F.transform(F.filter(edges, lambda edge: edge["end"] - edge["start"] > 1), as_merge))
-    # Passing a value through an array of one computes it once, rather than at every use within a fold.
-    return F.transform(F.transform(F.array(merges), remaining_cuts), between)[0]
+    return _using(_using(F.sort_array(merges), remaining_cuts), between)
 
 
 def _best_path(edges: Column, word: Column, model: PieceModel) -> Column:

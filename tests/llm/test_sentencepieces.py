@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyband.llm import queries
-from tallyband.llm.lattice import PieceModel
+from tallyband.llm.lattice import PieceModel, segment_words
 from tallyband.llm.sentencepieces import decode, encode
 from tallyband.sources.literal import literal_table
 from tallyband.sources.tables import load_table
@@ -48,6 +48,18 @@ def test_bpe_ids_are_the_librarys_and_decode_to_the_text(spark, model, common_wo
     assert_same_rows(encoded.select("doc_id", "ids", decode(F.col("ids"), model)), expected)
 
 
+def test_merges_that_become_possible_after_their_turn_are_made(spark, model):
+    # Under drawn ranks, many pieces outrank their own parts, and many tie.
+    spec, draws = model.spec(), random.Random(2)
+    for piece in spec.pieces:
+        piece.score = -draws.randrange(30)
+    shuffled = PieceModel(spec.SerializeToString())
+    words = {f" {word}" for text in drawn_texts(model) for word in text.split(" ")} | {" " * 40, "a" * 62}
+    found = segment_words(literal_table(spark, zip(words), "word string"), shuffled)
+    processor = shuffled.verbatim().processor()
+    assert_same_rows(found, [(word, processor.encode(word)) for word in words])
+
+
 @pytest.mark.parametrize("byte_fallback", [True, False])
 def test_viterbi_finds_paths_as_good_as_the_librarys_for_a_unigram_model(spark, model, byte_fallback):
     unigram, texts = as_unigram(model, byte_fallback), ODD_TEXTS[1:6] + drawn_texts(model)
