@@ -36,8 +36,8 @@ SURVEYED_BYTES = 64 * 1024 * 1024
 
 SURROGATES = range(0xD800, 0xE000)
 
-# The first character that stands for no byte.
-BETWEEN_SURFACES = chr(0x100)
+# Characters that stand for no byte: one parts the pieces, the other is a space that stays even at the start of a text.
+BETWEEN_SURFACES, KEPT_SPACE = chr(0x100), chr(0x101)
 
 
 class _WordCutter:
@@ -163,21 +163,23 @@ def decode(ids: Column, model: PieceModel) -> Column:
     null id, and one that the model lacks, reads like the unknown piece.
     """
     spec = model.spec()
-    unknown = _bytewise(spec.trainer_spec.unk_surface)
+    unknown = _bytewise(spec.trainer_spec.unk_surface).replace(" ", KEPT_SPACE)
     shown = {"UNKNOWN": unknown, "CONTROL": ""}
     surfaces = [
-        chr(int(p.piece[3:5], 16)) if p.type == p.BYTE else shown.get(p.Type.Name(p.type), _bytewise(p.piece))
+        chr(int(p.piece[3:5], 16)).replace(" ", KEPT_SPACE)
+        if p.type == p.BYTE
+        else shown.get(p.Type.Name(p.type), _bytewise(p.piece))
         for p in spec.pieces
     ]
     # Spark folds this into one constant array. Building that piece by piece would take a call to the JVM for each.
     table = F.split(F.lit(BETWEEN_SURFACES.join(surfaces)), BETWEEN_SURFACES)
     marked = F.array_join(F.transform(ids, lambda number: F.get(table, number.try_cast("int"))), "", unknown)
     if spec.normalizer_spec.add_dummy_prefix:
-        marked = F.regexp_replace(marked, f"^{SPACE_MARK}", "")
-    data = F.encode(F.replace(marked, F.lit(SPACE_MARK), F.lit(" ")), "ISO-8859-1")
+        marked = F.regexp_replace(marked, "^ ", "")
+    data = F.encode(F.replace(marked, F.lit(KEPT_SPACE), F.lit(" ")), "ISO-8859-1")
     return F.make_valid_utf8(data.cast("string"))
 
 
 def _bytewise(piece: str) -> str:
     """A piece with one character for each byte, so that it can be joined to pieces that hold part of a character."""
-    return SPACE_MARK.join(part.encode().decode("latin-1") for part in piece.split(SPACE_MARK))
+    return piece.replace(SPACE_MARK, " ").encode().decode("latin-1")
