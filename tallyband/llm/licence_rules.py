@@ -1,7 +1,11 @@
 """What the licence scan knows: how to normalise a sentence, the sentences of common licences, and their order."""
 
-# Every known sentence that can start a rule holds one of these, so other texts need not be cut into sentences.
-CUES = r"licen[cs]|copyright|rights|public\W+domain|creative\W*commons|permission|redistribut|\bcc\W?(by|0)|gpl"
+# Every known sentence holds one of these in each of its spellings, so other texts need not be cut into sentences.
+# A cue never spans two words, as any punctuation may stand between them, underscores included.
+CUES = (
+    r"licen[cs]|permission|redistribut|software|rights|domain|commons|apache|gpl"
+    r"|(?<![a-z])(mit|bsd|isc|mpl|epl|bsl|cc)(?![a-z])"
+)
 
 # Spellings that mean the same, applied in turn to a sentence in lower case without punctuation.
 EQUIVALENTS = (

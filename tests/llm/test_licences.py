@@ -1,6 +1,9 @@
 """Licence recognition on notices as they are found in files."""
 
+import re
+
 from tallyband.llm import queries
+from tallyband.llm.licence_rules import SENTENCES
 from tallyband.llm.licences import scan_licences
 from tallyband.sources.tables import load_table
 from tests.comparing import assert_same_rows, rows_of
@@ -33,6 +36,9 @@ CASES = [
     ("This Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If not", ["MPL-2.0"], "copyleft"),
     ("a | b\nLicensed under the Apache License, Version 2.0.", ["Apache-2.0"], "permissive"),
     ("licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 License", ["CC-BY-NC-SA-3.0"], "non-commercial"),
+    ("Released under Apache 2.0.", ["Apache-2.0"], "permissive"),
+    ("Released under _MIT_.", ["MIT"], "permissive"),
+    ("Distributed under the terms of the MPL 2.0.", ["MPL-2.0"], "copyleft"),
     ("Photo under CC BY-SA", ["CC-BY-SA"], "copyleft"),
     ("This is free and unencumbered software released into the public domain.", ["Unlicense"], "public-domain"),
     ("ALL RIGHTS\r\nRESERVED", [], "proprietary"),
@@ -58,6 +64,30 @@ def test_notices_are_recognised_by_their_sentences_in_order(spark):
     assert scan_licences(documents(spark, [])).isEmpty()
 
 
+def shortest_wordings(pattern: str) -> set[str]:
+    """A pattern's words without its optional parts and lookarounds, once for each choice of alternatives."""
+    group = re.search(r"\((\?<?[!=])?([^()]*)\)(\?)?", pattern)
+    if not group:
+        return {pattern.replace("\\", "")}
+    choices = [""] if group[1] or group[3] else group[2].split("|")
+    before, after = pattern[: group.start()], pattern[group.end() :]
+    return {wording for choice in choices for wording in shortest_wordings(before + choice + after)}
+
+
+def test_the_cues_let_every_known_sentence_through(spark, monkeypatch):
+    notices = [
+        (name, text)
+        for name, pattern in SENTENCES.items()
+        for wording in sorted(shortest_wordings(pattern))
+        for text in (wording, wording.upper().replace(" ", "_"))
+    ]
+    docs = documents(spark, [(doc_id, text) for doc_id, (_, text) in enumerate(notices)])
+    found = sorted(scan_licences(docs).collect())
+    assert [text for (name, text), row in zip(notices, found, strict=True) if name not in row.sentences] == []
+    monkeypatch.setattr("tallyband.llm.licences.CUES", "")
+    assert sorted(scan_licences(docs).collect()) == found
+
+
 def test_the_query_finds_the_notices_of_the_sample_tables(spark, medium_dir):
     rows = rows_of(load_table(spark, medium_dir, "documents").select("doc_id", "text"))
     expected = [(doc_id, [name for notice, name in SAMPLE_NOTICES.items() if notice in text]) for doc_id, text in rows]
