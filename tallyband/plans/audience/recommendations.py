@@ -13,34 +13,29 @@ from tallyband.operators.ranking import number_in_order, top_per_group
 from tallyband.plans.usage.feeds import DAILY_LEVELS, DAY, usage_of_days
 from tallyband.workspace import materialize
 
-NEIGHBOURS = 50
 
-
-def similar_categories(counts: DataFrame, neighbours: int) -> DataFrame:
-    """Each ``used`` category's nearest others by the cosine between their audiences, from ``co_occurrence``."""
+def similar_categories(counts: DataFrame) -> DataFrame:
+    """The cosine between the audiences of each ``used`` category and all that overlap it, from ``co_occurrence``."""
     audiences = counts.where("item_a = item_b").select("item_a", "owners")
     sized = counts.where("item_a != item_b")
     for end in "ab":
         sized = sized.join(broadcast_if_small(audiences.toDF(f"item_{end}", f"owners_{end}")), f"item_{end}")
     cosine = F.col("owners") / F.sqrt(F.col("owners_a").cast("double") * F.col("owners_b"))
     ends = [F.struct(F.col(f"item_{a}").alias("used"), F.col(f"item_{b}").alias("category_name")) for a, b in ("ab", "ba")]
-    pairs = sized.select(F.inline(F.array(*ends)), cosine.alias("similarity"))
-    return top_per_group(pairs, ["used"], [F.desc("similarity"), F.asc("category_name")], neighbours, "place").drop("place")
+    return sized.select(F.inline(F.array(*ends)), cosine.alias("similarity"))
 
 
-def recommend_categories(
-    usage: DataFrame, cutoff: str | dt.date, count: int = 5, level: str = "level_2", neighbours: int = NEIGHBOURS
-) -> DataFrame:
+def recommend_categories(usage: DataFrame, cutoff: str | dt.date, count: int = 5, level: str = "level_2") -> DataFrame:
     """For each number, the ``count`` best categories that it had not used by ``cutoff``; the lesser name wins a tie.
 
-    This is the item-based nearest-neighbour model: each used category votes for its ``neighbours`` nearest with their
-    similarity, and a score is the mean vote. So the work per number does not grow with the catalogue.
+    This is the item-based model: each used category votes for every other with their similarity, and a score is the
+    mean vote.
     """
     category = DAILY_LEVELS[level]
     known = filter_present(usage_of_days(usage), "mobile_no", category).where(F.col(DAY) <= str(parse_day(cutoff)))
     sets = materialize(item_sets(known, "mobile_no", category), "used-categories")
     counts = materialize(co_occurrence(sets), "shared-audiences")
-    similar = broadcast_if_small(materialize(similar_categories(counts, neighbours), "similar-categories"))
+    similar = broadcast_if_small(materialize(similar_categories(counts), "similar-categories"))
     voted = sets.withColumn("used", F.explode("items")).join(similar, "used").drop("used")
 
     # Categories without a vote score 0, so only the first of them by name can be needed.

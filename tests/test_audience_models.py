@@ -109,8 +109,7 @@ def used_categories(data_dir: str, period: str) -> dict[str, set[str]]:
     return {number: set(names) for number, names in rows_of(run_sql(uses, data_dir))}
 
 
-@pytest.mark.parametrize("neighbours", [3, 1000])
-def test_recommendations_equal_scoring_every_candidate(spark, small_dir, neighbours):
+def test_recommendations_equal_scoring_every_candidate(spark, small_dir):
     known, audiences = used_categories(small_dir, f"<= '{CUTOFF}'"), defaultdict(set)
     for number, names in known.items():
         for name in names:
@@ -119,17 +118,21 @@ def test_recommendations_equal_scoring_every_candidate(spark, small_dir, neighbo
     def cosine(a: str, b: str) -> float:
         return len(audiences[a] & audiences[b]) / (len(audiences[a]) * len(audiences[b])) ** 0.5
 
-    nearest = {a: sorted(audiences.keys() - {a}, key=lambda b: (-cosine(a, b), b))[:neighbours] for a in audiences}
     expected = []
     for number, names in known.items():
-        scores = {
-            new: sum(cosine(new, name) for name in names if new in nearest[name]) / len(names)
-            for new in audiences.keys() - names
-        }
+        scores = {new: sum(cosine(new, name) for name in names) / len(names) for new in audiences.keys() - names}
         best = sorted(scores, key=lambda name: (-round(scores[name], 12), name))[:5]
         expected += [(number, place, name, scores[name]) for place, name in enumerate(best, start=1)]
     usage = load_table(spark, small_dir, "app_usage_daily")
-    assert_same_rows(recommendations.recommend_categories(usage, CUTOFF, neighbours=neighbours), expected)
+    assert_same_rows(recommendations.recommend_categories(usage, CUTOFF), expected)
+
+
+def test_every_similarity_counts_in_a_large_catalogue(spark):
+    names = [f"c{number:02}" for number in range(60)]
+    uses = [("all", name) for name in names] + [("most", name) for name in names[:55]]
+    usage = feed(spark, "app_usage_daily", *[{"mobile_no": number, "category_level_2": name} for number, name in uses])
+    expected = [("most", place, name, 0.5**0.5) for place, name in enumerate(names[55:], start=1)]
+    assert_same_rows(recommendations.recommend_categories(usage, CUTOFF), expected)
 
 
 def test_recommendations_with_few_candidates(spark):
