@@ -1,4 +1,4 @@
-"""From raw documents to the layout of the training sequences, in five stages.
+"""From raw documents to token ids packed into training sequences, in five stages.
 
 Every stage takes the session, the documents that the one before kept, and the data folder. Its result is stored
 before the next reads it, so a lost executor never costs more than part of one stage.
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyband.llm.jaccard import drop_near_duplicates
 from tallyband.llm.language import keep_identified, train_language_model
 from tallyband.llm.lines import drop_repeated_lines
-from tallyband.llm.queries import is_held_out, packing_manifest
+from tallyband.llm.queries import is_held_out, packed_tokens
 from tallyband.llm.secret_scan import mask_secrets
 from tallyband.sources.parquet import spread_over_cores
 from tallyband.sources.tables import load_table
@@ -38,8 +38,8 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return packing_manifest(spread_over_cores(docs, "doc_id"))
+    """Give every piece of every document its token ids and its place in a training sequence."""
+    return packed_tokens(spread_over_cores(docs, "doc_id"))
 
 
 STAGES = [

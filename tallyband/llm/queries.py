@@ -42,10 +42,19 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
 
+def packed_tokens(docs: DataFrame) -> DataFrame:
+    """Each piece of ``docs`` with its ``ids``, their checksum and its place, ready for ``assemble_sequences``."""
+    return pack_pieces(_pieces(docs), SEQUENCE_TOKENS)
+
+
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Where each piece of ``docs`` lies in the training sequences, with a checksum in place of its ids."""
+    return pack_pieces(_pieces(docs).drop("ids"), SEQUENCE_TOKENS)
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
     pieces = token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), END_OF_DOCUMENT, SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,12 @@
 """The five stages in turn, over the sample documents and a few planted ones."""
 
+import numpy as np
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tallyband.llm.packing import assemble_sequences
+from tallyband.llm.queries import END_OF_DOCUMENT, tokenizer_file
 from tallyband.sources.literal import literal_table
 from tallyband.sources.tables import load_table
 from tallyband.workspace import materialize
@@ -32,6 +36,17 @@ def test_each_stage_acts_on_its_planted_case_and_leaves_clean_documents_alone(sp
     assert rows_of(manifest.where("piece = 0").select("doc_id")) == rows_of(docs.select("doc_id"))
     assert docs.where(F.col("n_chars") != F.length("text")).isEmpty()
 
+    assert manifest.where(F.crc32("ids") != F.col("ids_crc32")).isEmpty()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(manifest).collect()}
+    found = {}
+    for row in manifest.orderBy("doc_id", "piece").collect():
+        found.setdefault(row.doc_id, []).extend(sequences[row.sequence_id][row.offset : row.offset + row.length])
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    assert found == {
+        doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, END_OF_DOCUMENT]
+        for doc_id, text in rows_of(docs.select("doc_id", "text"))
+    }
+
 
 def test_an_empty_corpus_passes_through(spark, small_dir, out):
     load_table(spark, small_dir, "documents").limit(0).write.parquet(f"{out}/documents.parquet")
