@@ -1,13 +1,17 @@
 """SQLite exports, opened read-only inside tasks.
 
 ``list_tables``, ``preview_tables`` and ``read_table`` work on a table of many small files. ``scan_sqlite`` is for large
-files on storage, and cuts each of them into ranges of row ids.
+files on storage, and cuts each of them into ranges of row ids or of the primary key.
 """
 
+import math
+import shutil
 import sqlite3
+import tempfile
 from collections import deque
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
+from itertools import chain, islice, pairwise
 from pathlib import Path
 
 from pyarrow import fs
@@ -16,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tallyband.sources.csv_files import PREVIEW_SCHEMA
-from tallyband.sources.files import list_folder, map_rows, read_each_file, schema_from_rows
+from tallyband.sources.files import BATCH_BYTES, list_folder, map_rows, read_each_file, schema_from_rows
 from tallyband.sources.stores import Location
 from tallyband.workspace import materialize
 
@@ -36,6 +40,9 @@ DECLARED_TYPES = {
 JOURNAL_BYTES = slice(18, 20)
 WRITE_AHEAD_LOG, ROLLBACK_JOURNAL = b"\x02\x02", b"\x01\x01"
 
+# A column with one of these names hides the row id under that name only.
+ROW_ID_NAMES = ("_rowid_", "rowid", "oid")
+
 ROWS_PER_CHUNK = 4096
 CHUNKS_PER_BATCH = 32
 ROWS_PER_RANGE = 1_000_000
@@ -61,13 +68,20 @@ def _open_bytes(data: bytes | None) -> closing[sqlite3.Connection]:
     return closing(database)
 
 
-def _open_stored(location: Location, address: str) -> closing[sqlite3.Connection]:
-    """SQLite can read single pages only from a mount; a file in any other store is fetched into memory."""
+@contextmanager
+def _open_stored(location: Location, address: str) -> Iterator[sqlite3.Connection]:
+    """SQLite can read single pages only from a mount; a file in any other store is streamed to a temporary copy."""
     store, _ = location.connect()
     if isinstance(store, fs.LocalFileSystem):
-        return closing(_connect(f"{Path(address).as_uri()}?mode=ro"))
-    with store.open_input_file(address) as file:
-        return _open_bytes(file.read())
+        with closing(_connect(f"{Path(address).as_uri()}?mode=ro")) as database:
+            yield database
+        return
+    with tempfile.NamedTemporaryFile(prefix="tallyband-", suffix=".db") as copy:
+        with store.open_input_file(address) as file:
+            shutil.copyfileobj(file, copy, BATCH_BYTES)
+        copy.flush()
+        with closing(_connect(f"{Path(copy.name).as_uri()}?immutable=1")) as database:
+            yield database
 
 
 def _quoted(name: str) -> str:
@@ -194,17 +208,77 @@ def _in_chunks(cursor: sqlite3.Cursor) -> Iterator[tuple]:
     return ((rows, None) for rows in iter(lambda: cursor.fetchmany(ROWS_PER_CHUNK), []))
 
 
+def _exact_real(value: float) -> str:
+    """An expression for ``value`` in powers of two, as SQLite may round decimal digits to a neighbouring number."""
+    if math.isinf(value):
+        return "9e999" if value > 0 else "-9e999"
+    fraction, exponent = math.frexp(value)
+    steps, rest = divmod(abs(exponent - 53), 62)
+    terms = [int(fraction * 2**53), 2**rest, *[2**62] * steps]
+    return f"(1.0 * {(' * ' if exponent > 53 else ' / ').join(map(str, terms))})"
+
+
+def _key_ranges(database: sqlite3.Connection, table: str, rows_per_range: int) -> Iterator[str]:
+    """Conditions that cut a table without row ids at every ``rows_per_range``-th primary key.
+
+    Each fixes some leading columns and bounds the next, which SQLite can seek whatever the columns' directions and
+    collations. The rows between two keys of several columns may therefore take several conditions.
+    """
+    key = database.execute(
+        "SELECT part.name, part.coll, part.desc FROM pragma_index_list(?) AS own, pragma_index_xinfo(own.name) AS part"
+        " WHERE own.origin = 'pk' AND part.key ORDER BY part.seqno",
+        [table],
+    ).fetchall()
+    collations = [f"COLLATE {_quoted(collation)}" for _, collation, _ in key]
+    columns = [f"{_quoted(name)} {collation}" for (name, _, _), collation in zip(key, collations)]
+    after, before, directions = zip(*[("<", ">", "DESC") if falls else (">", "<", "ASC") for _, _, falls in key])
+    last = len(key) - 1
+
+    def differ(start: list[str], end: list[str], at: int) -> bool:
+        return database.execute(f"SELECT {start[at]} != {end[at]} {collations[at]}").fetchone()[0]
+
+    def condition(leading: list[str], *bounds: str) -> str:
+        fixed = [f"{column} = {value}" for column, value in zip(columns, leading)]
+        return " AND ".join(fixed + [f"{columns[len(leading)]} {bound}" for bound in bounds])
+
+    # Text is written as its bytes, which need not be valid and may hold zeros.
+    literals = ", ".join(
+        f"CASE typeof({column}) WHEN 'real' THEN {column}"
+        f" WHEN 'text' THEN '+CAST(' || quote(CAST({column} AS BLOB)) || ' AS TEXT)' ELSE quote({column}) END"
+        for column in columns
+    )
+    order = ", ".join(map(" ".join, zip(columns, directions)))
+    keys = islice(database.execute(f"SELECT {literals} FROM {_quoted(table)} ORDER BY {order}"), 0, None, rows_per_range)
+    cuts = ([_exact_real(value) if isinstance(value, float) else value for value in row] for row in keys)
+    for start, end in pairwise(chain(cuts, [None])):
+        fork = next((at for at in range(last) if differ(start, end, at)), last) if end else 0
+        for at in range(fork, last + 1):
+            lower = f"{after[at]}{'=' if at == last else ''} {start[at]}"
+            if not end:
+                yield condition(start[:at], lower)
+            elif at == fork:
+                yield condition(start[:at], lower, f"{before[at]} {end[at]}")
+            else:
+                yield condition(start[:at], lower)
+                yield condition(end[:at], f"{before[at]} {end[at]}")
+
+
 def _row_ranges(database: sqlite3.Connection, table: str, rows_per_range: int) -> Iterator[str]:
-    """Conditions that cut a table into ranges of equally many rows, however its row ids are spaced."""
+    """Conditions that cut a table into ranges of at most ``rows_per_range`` rows, however its keys are spaced."""
     (without_ids,) = database.execute("SELECT wr FROM pragma_table_list(?)", [table]).fetchone()
-    if without_ids or "_rowid_" in map(str.lower, _stored_columns(database, table)):
+    if without_ids:
+        yield from _key_ranges(database, table, rows_per_range)
+        return
+    taken = set(map(str.lower, _stored_columns(database, table)))
+    row_id = next((name for name in ROW_ID_NAMES if name not in taken), None)
+    if row_id is None:
         yield "TRUE"
         return
-    seek = f"SELECT _rowid_ FROM {_quoted(table)} WHERE _rowid_ >= ? ORDER BY _rowid_ LIMIT 1 OFFSET ?"
+    seek = f"SELECT {row_id} FROM {_quoted(table)} WHERE {row_id} >= ? ORDER BY {row_id} LIMIT 1 OFFSET ?"
     start = database.execute(seek, [-(2**63), 0]).fetchone()
     while start:
         end = database.execute(seek, [*start, rows_per_range]).fetchone()
-        yield f"_rowid_ >= {start[0]}" + (f" AND _rowid_ < {end[0]}" if end else "")
+        yield f"{row_id} >= {start[0]}" + (f" AND {row_id} < {end[0]}" if end else "")
         start = end
 
 
@@ -213,9 +287,9 @@ def scan_sqlite(
 ) -> DataFrame:
     """The rows of ``table`` in one ``.db`` file or all below a folder, typed as by :func:`read_table`.
 
-    Many tasks share one file, except for tables without row ids. A file that lacks the table, or whose pages cannot
-    be walked, gives one row with its ``problem``. Damage that shows only later fails the job, since the file's other
-    ranges could otherwise pass for the whole.
+    Many tasks share one file, and each opens it once; unless the store is a mount, that takes a copy on the task's
+    disk. A file that lacks the table, or whose pages cannot be walked, gives one row with its ``problem``. Damage that
+    shows only later fails the job, since the file's other ranges could otherwise pass for the whole.
     """
     if rows_per_range < 1:
         raise ValueError("rows_per_range must be positive")
@@ -230,16 +304,22 @@ def scan_sqlite(
         except UNREADABLE as error:
             return [(None, f"unreadable: {error}")]
 
-    def read(address: str, condition: str | None, problem: str | None) -> Iterator[tuple]:
+    def read(address: str, conditions: list[str], problem: str | None) -> Iterator[tuple]:
         if problem:
             yield None, problem
             return
         with _open_stored(location, address) as database:
-            yield from _in_chunks(database.execute(f"{_typed_select(database, table, schema)} WHERE {condition}"))
+            select = _typed_select(database, table, schema)
+            for condition in conditions:
+                yield from _in_chunks(database.execute(f"{select} WHERE {condition}"))
 
     cores, file = spark.sparkContext.defaultParallelism, ["file_path", "address"]
     files = list_folder(spark, path).where(F.col("file_path").endswith(".db")).repartition(cores, "address")
     ranges = materialize(map_rows(files, ["address"], file, "condition string, problem string", plan, 1024), "ranges")
-    dealt = ranges.repartition(max(cores, ranges.count() * rows_per_range // ROWS_PER_RANGE), "address", "condition")
-    chunks = map_rows(dealt, ranges.columns[1:], ["file_path"], _chunk_schema(schema), read, CHUNKS_PER_BATCH)
+    # Away from a mount, more tasks than cores would only fetch the same files again.
+    tasks = max(cores, ranges.count() * rows_per_range // ROWS_PER_RANGE) if location.uri.startswith("file:") else cores
+    task = F.pmod(F.hash("address", "condition"), F.lit(tasks)).alias("task")
+    shares = ranges.groupBy(*file, "problem", task).agg(F.sort_array(F.collect_list("condition")).alias("conditions"))
+    dealt, arguments = shares.repartitionById(tasks, "task"), ["address", "conditions", "problem"]
+    chunks = map_rows(dealt, arguments, ["file_path"], _chunk_schema(schema), read, CHUNKS_PER_BATCH)
     return chunks.select("file_path", F.inline_outer("rows"), "problem")

@@ -8,12 +8,15 @@ import sqlite3
 from contextlib import closing
 
 import pytest
+from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql.types import StructType
 
 from tallyband.plans.ingest import exports, queries
 from tallyband.sources import csv_files, outcomes, sqlite_files
 from tallyband.sources.files import open_files, open_pieces
 from tallyband.sources.literal import literal_table
+from tallyband.sources.stores import Location
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.rows import file_table
 
@@ -162,6 +165,55 @@ def test_a_large_sqlite_file_is_read_in_ranges_and_left_unchanged(spark, tmp_pat
     assert {path.name: path.read_bytes() for path in tmp_path.iterdir()} == files
 
 
+def test_a_remote_sqlite_file_is_fetched_once_per_task(spark, tmp_path, monkeypatch):
+    log = tmp_path / "fetches.txt"
+
+    class LoggingStore(fs.SubTreeFileSystem):
+        def open_input_file(self, path):
+            with log.open("a") as file:
+                file.write(f"{TaskContext.get().taskAttemptId()}\n")
+            return super().open_input_file(path)
+
+    class Remote(Location):
+        def connect(self):
+            return LoggingStore("/", fs.LocalFileSystem()), str(tmp_path)
+
+    monkeypatch.setattr(sqlite_files, "Location", Remote)
+    monkeypatch.setattr(Remote, "of", lambda _spark, _path: Remote("remote://rooms"))
+    with closing(sqlite3.connect(tmp_path / "large.db")) as connection:
+        connection.executescript(f"PRAGMA journal_mode = WAL; {numbered_rooms(100)}")
+    rows = sqlite_files.scan_sqlite(spark, str(tmp_path), "rooms", StructType.fromDDL(ROOMS), 3)
+    assert_same_rows(rows.select("id"), [(n**3 - 100,) for n in range(1, 101)])
+    fetches = log.read_text().split()
+    assert 2 < len(fetches) == len(set(fetches)) <= spark.sparkContext.defaultParallelism + 1
+
+
+@pytest.mark.parametrize("encoding", ["UTF-8", "UTF-16le"])
+@pytest.mark.parametrize(
+    "definition",
+    [
+        "(id, a, b, PRIMARY KEY (a)) WITHOUT ROWID",
+        "(id, a, b, PRIMARY KEY (a COLLATE NOCASE DESC, b, id DESC)) WITHOUT ROWID",
+        "(id, a REAL, b TEXT COLLATE RTRIM, PRIMARY KEY (b, a DESC)) WITHOUT ROWID",
+        "(id, _ROWID_, rowid)",
+    ],
+)
+def test_ranges_hold_every_row_once_whatever_the_key(definition, encoding):
+    values = [-(2**63), 2**63 - 1, 1, 1.0, 0.0, 0.3, 0.1 + 0.2, 5e-324, 1.7e308, float("inf"), -float("inf")]
+    values += ["", "1", "a", "A", "a ", "a\0b", "it's", "é", b"", b"\xff"]
+    rows = [(number, *pair) for number, pair in enumerate((a, b) for a in values for b in values)]
+    with closing(sqlite3.connect(":memory:")) as connection:
+        connection.executescript(f"PRAGMA encoding = '{encoding}'; CREATE TABLE rooms {definition}")
+        connection.executemany("INSERT OR IGNORE INTO rooms VALUES (?, ?, ?)", rows)
+        connection.execute("INSERT INTO rooms VALUES (-1, CAST(X'80d8' AS TEXT), 0)")
+        for size in (1, 7, 50):
+            selects = [f"SELECT id FROM rooms WHERE {each}" for each in sqlite_files._row_ranges(connection, "rooms", size)]
+            parts = [connection.execute(select).fetchall() for select in selects]
+            assert sorted(row for part in parts for row in part) == sorted(connection.execute("SELECT id FROM rooms"))
+            assert max(map(len, parts)) <= size
+            assert all("SEARCH" in connection.execute(f"EXPLAIN QUERY PLAN {select}").fetchone()[3] for select in selects)
+
+
 def test_a_table_of_several_chunks_is_read_whole(spark, out):
     rows = exports.ingest_sqlite(file_table(spark, {"a.db": database(numbered_rooms(9000))}), "rooms", ROOMS, out)
     assert_same_rows(rows.select("id"), [(n**3 - 100,) for n in range(1, 9001)])
