@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyband.functions.dates import parse_day
 from tallyband.operators.columns import set_null_column, unpivot_levels
+from tallyband.operators.sizing import tasks_for
 from tallyband.plans.usage.feeds import DAILY_LEVELS, DAILY_MEASURES, DAY, TOTALS, Days, sum_totals, usage_of_days
 from tallyband.sources.parquet import MAX_FILES_PER_PARTITION, replace_listed, scan_day_partition, write_capped
 
-SUBSCRIBER_CATEGORY = ["mobile_no", "subscription_identifier", "category_level", "category_name"]
+SUBSCRIBER = ["mobile_no", "subscription_identifier"]
+SUBSCRIBER_CATEGORY = [*SUBSCRIBER, "category_level", "category_name"]
 
 
 def as_daily_table(totals: DataFrame) -> DataFrame:
@@ -19,8 +21,12 @@ def as_daily_table(totals: DataFrame) -> DataFrame:
 
 
 def sum_daily_usage(counted: DataFrame) -> DataFrame:
-    """Sum counted rows of the daily feed under each of their four categories. Nulls form groups of their own."""
-    levels = unpivot_levels(counted, DAILY_LEVELS)
+    """Sum counted rows of the daily feed under each of their four categories. Nulls form groups of their own.
+
+    The feed is already summed per day, so a subscriber's day is short. Its rows are brought together before they fan
+    out, in more tasks the larger the feed is.
+    """
+    levels = unpivot_levels(counted.repartition(tasks_for(counted), *SUBSCRIBER, DAY), DAILY_LEVELS)
     return as_daily_table(levels.groupBy(*SUBSCRIBER_CATEGORY, DAY).agg(*sum_totals(DAILY_MEASURES)))
 
 

@@ -14,7 +14,9 @@ def rows_of_largest_task(df: DataFrame) -> int:
     return df.select(F.spark_partition_id().alias("task")).groupBy("task").count().agg(F.max("count")).first()[0]
 
 
-@pytest.mark.parametrize("name", ["sum_timeband_usage", "join_daily_totals"])
+@pytest.mark.parametrize(
+    "name", ["sum_timeband_usage", "join_daily_totals", "sum_daily_usage", "timeband_share_of_day"]
+)
 def test_ten_times_the_input_does_not_make_tasks_larger(spark, small_dir, medium_dir, set_conf, name):
     set_conf(ADVISORY_SIZE, "128k")
     small, large = (rows_of_largest_task(QUERIES[name](spark, folder)) for folder in (small_dir, medium_dir))
