@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 # A task takes an advisory partition divided by this, since its rows are unpacked and fan out to four levels.
 GROWTH = 8
 
+# About so much of a stored feed lies behind each row that it fans out to.
+STORED_BYTES_PER_ROW = 12
+
 # With less than this, a task is not worth a core of its own.
 MIN_TASK_BYTES = 128 * 1024
 
@@ -26,6 +29,11 @@ def tasks_for(*frames: DataFrame) -> int:
     return _tasks(spark, size) if size < settings.defaultSizeInBytes() else settings.numShufflePartitions()
 
 
+def tasks_for_rows(spark: SparkSession, rows: int) -> int:
+    """Enough tasks that each holds a bounded share of so many ``rows``, counted after any fan-out."""
+    return _tasks(spark, rows * STORED_BYTES_PER_ROW)
+
+
 def _tasks(spark: SparkSession, stored_bytes: float) -> int:
     advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     needed = stored_bytes * GROWTH / spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advisory)

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyband.operators.sizing import tasks_for_rows
 from tallyband.sources.folders import Folder, Ledger
-from tallyband.sources.parquet import partition_folder, scan_parquet, write_partitioned
+from tallyband.sources.parquet import Writer, partition_folder, replace_partitions, scan_parquet, write_partitioned
 from tallyband.workspace import checkpoint
 
 DELIVERY = "delivery"
@@ -16,6 +17,9 @@ BUCKET, SLOT = "bucket", "slot"
 # Enough for a small feed. A large one wants so many that a bucket of one partition is about a gigabyte.
 BUCKETS = 2
 
+# A merge whose files would average fewer rows gathers each bucket with a second shuffle.
+MIN_FILE_ROWS = 20_000
+
 
 @dataclass(frozen=True)
 class RunningTotals:
@@ -56,10 +60,10 @@ class RunningTotals:
 
         added = checkpoint(subtotals)
         place = F.to_json(F.struct(self.partition_by, BUCKET))
-        touched = self.bucketed(added).select(place, F.col(self.partition_by).cast("string"), BUCKET).distinct()
+        touched = self.bucketed(added).select(place, F.col(self.partition_by).cast("string"), BUCKET)
+        sizes = touched.toDF("place", "value", BUCKET).groupBy("place", "value", BUCKET).count().collect()
         folders = {
-            name: f"{partition_folder(self.partition_by, value)}/{BUCKET}={bucket}"
-            for name, value, bucket in touched.collect()
+            name: f"{partition_folder(self.partition_by, value)}/{BUCKET}={bucket}" for name, value, bucket, _ in sizes
         }
         if folders:
             versions = {folder: _current_version(state, folder, merged) for folder in folders.values()}
@@ -70,14 +74,27 @@ class RunningTotals:
 
             before = stored(0)
             next_slot = (~place.isin([name for name, folder in folders.items() if versions[folder] % 2])).cast("int")
-            folded = self.bucketed(self.fold(before.unionByName(added)).to(added.schema.toNullable()))
-            write_partitioned(folded.withColumn(SLOT, next_slot), state.path, self.partition_by, BUCKET, SLOT)
+            count = before.count() + sum(size["count"] for size in sizes)
+            rows, write = self._arranged(before.unionByName(added), count, len(folders))
+            folded = self.bucketed(self.fold(rows).to(added.schema.toNullable()))
+            write(folded.withColumn(SLOT, next_slot), state.path, self.partition_by, BUCKET, SLOT)
             for folder, version in versions.items():
                 state.mark(f"{folder}/{SLOT}={(version + 1) % 2}/_version_{version + 1}_{delivery}")
             publish(before, stored(1))
         merged.record(delivery)
         return True
 
+    def _arranged(self, rows: DataFrame, count: int, folders: int) -> tuple[DataFrame, Writer]:
+        """The rows to fold into so many ``folders``, and the way to write the result.
+
+        Ranges of partition and ``bucket_by`` keep each key in one task and each task in few folders, so that a single
+        shuffle serves both the fold and the write.
+        """
+        tasks = tasks_for_rows(rows.sparkSession, count)
+        if count < MIN_FILE_ROWS * (folders + tasks * self.buckets):
+            return rows, write_partitioned
+        return rows.repartitionByRange(tasks, self.partition_by, self.bucket_by), replace_partitions
+
 
 def _current_version(state: Folder, bucket: str, merged: Ledger) -> int:
     """How many merged deliveries have touched a bucket."""

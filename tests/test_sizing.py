@@ -1,13 +1,19 @@
 """Larger inputs get more tasks instead of larger ones, and wide rows are shuffled no more than they must be."""
 
+import uuid
+from collections.abc import Callable
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyband.operators.sizing import tasks_for
 from tallyband.plans.catalog import QUERIES
+from tallyband.sources.incremental import IncrementalTable, RunningTotals
+from tests.comparing import rows_of
 
 ADVISORY_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+KEYS = 400_000
 
 
 def rows_of_largest_task(df: DataFrame) -> int:
@@ -26,3 +32,35 @@ def test_ten_times_the_input_does_not_make_tasks_larger(spark, small_dir, medium
 def test_an_input_of_unknown_size_gets_the_sessions_partitions(spark, set_conf):
     set_conf("spark.sql.shuffle.partitions", 7)
     assert tasks_for(spark.createDataFrame(spark.sparkContext.emptyRDD(), "n int")) == 7
+
+
+def rows_shuffled(spark, action: Callable[[], object]) -> int:
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    stages = {stage for job in core.statusTracker().getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(core.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages if tracker.getStageInfo(n))
+
+
+@pytest.fixture
+def table(out) -> IncrementalTable:
+    totals = RunningTotals(out, "day", "key", lambda rows: rows.groupBy("day", "key").agg(F.sum("n").alias("n")))
+    return IncrementalTable(totals, "day string, key bigint, n bigint")
+
+
+@pytest.fixture
+def delivery(spark) -> DataFrame:
+    return spark.range(KEYS).selectExpr("if(id % 2 = 0, 'a', NULL) AS day", "nullif(id, 7) AS key", "1L AS n")
+
+
+def test_a_large_merge_shuffles_its_rows_once(spark, table, delivery):
+    table.merge(delivery, 1)
+    totals = []
+    shuffled = rows_shuffled(spark, lambda: table.totals.add(delivery, 2, lambda _, after: totals.append(after)))
+    assert 2 * KEYS <= shuffled < 2.01 * KEYS
+    assert rows_of(totals[0].groupBy("n").count()) == [(2, KEYS)]
