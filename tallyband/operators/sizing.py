@@ -1,8 +1,16 @@
 """How many tasks a step needs when its rows grow after their shuffle, which adaptive execution cannot foresee."""
 
 import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+SHARD = "_shard"
+
+# Shards are hashed to tasks, which evens out only if each task gets several.
+SHARDS_PER_TASK = 4
 
 # A task takes an advisory partition divided by this, since its rows are unpacked and fan out to four levels.
 GROWTH = 8
@@ -39,3 +47,31 @@ def _tasks(spark: SparkSession, stored_bytes: float) -> int:
     needed = stored_bytes * GROWTH / spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advisory)
     busy = min(spark.sparkContext.defaultParallelism, stored_bytes / MIN_TASK_BYTES)
     return min(math.ceil(max(needed, busy, 2)), max(MAX_TASKS, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
+@dataclass(frozen=True)
+class Shards:
+    """Each partition of a table cut into ``count`` shards by a hash of some ``keys``, and dealt to ``tasks``.
+
+    A task holds few partitions and a partition lies in few tasks, so rows that are dealt once can be grouped, joined
+    and written where they are. For that, the shard must be among the keys of each grouping and join.
+    """
+
+    partition_by: str
+    keys: Sequence[str]
+    count: int
+    tasks: int
+
+    @classmethod
+    def sized(cls, spark: SparkSession, rows: int, partition_by: str, partitions: int, keys: Sequence[str]) -> "Shards":
+        """Shards for so many ``rows`` in so many ``partitions``."""
+        tasks = tasks_for_rows(spark, rows)
+        return cls(partition_by, keys, math.ceil(SHARDS_PER_TASK * tasks / max(partitions, 1)), tasks)
+
+    def column(self) -> Column:
+        """A row's shard."""
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.count)).alias(SHARD)
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in the tasks of their shards. Spark skips the shuffle if they are there already."""
+        return rows.repartition(self.tasks, self.partition_by, self.column())

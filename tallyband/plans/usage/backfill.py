@@ -36,7 +36,7 @@ class Backfill:
     def run(self, days_per_step: int = DAYS_PER_STEP, max_steps: int | None = None) -> list[tuple[str, list[str]]]:
         """Do what is not yet finished, stopping early after ``max_steps``; return each step's job and days.
 
-        A step is one job over several days, which share one scan of its input. Its days are recorded only after its
+        A step is one job over several days, which share the scans of its input. Its days are recorded only after its
         write is committed, so whatever a failed step left behind is replaced by the next run.
         """
         ledgers = {job: Ledger(self.usage.sparkSession, f"{self.output_dir}/_finished/{job}") for job in JOBS}

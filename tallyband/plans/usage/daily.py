@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyband.functions.dates import parse_day
 from tallyband.operators.columns import set_null_column, unpivot_levels
-from tallyband.operators.sizing import tasks_for
+from tallyband.operators.sizing import Shards, tasks_for
 from tallyband.plans.usage.feeds import DAILY_LEVELS, DAILY_MEASURES, DAY, TOTALS, Days, sum_totals, usage_of_days
 from tallyband.sources.parquet import MAX_FILES_PER_PARTITION, replace_listed, scan_day_partition, write_capped
 
@@ -20,19 +20,20 @@ def as_daily_table(totals: DataFrame) -> DataFrame:
     return set_null_column(totals, "priority", "string").select(*SUBSCRIBER_CATEGORY, "priority", DAY, *TOTALS)
 
 
-def sum_daily_usage(counted: DataFrame) -> DataFrame:
+def sum_daily_usage(counted: DataFrame, shards: Shards | None = None) -> DataFrame:
     """Sum counted rows of the daily feed under each of their four categories. Nulls form groups of their own.
 
     The feed is already summed per day, so a subscriber's day is short. Its rows are brought together before they fan
-    out, in more tasks the larger the feed is.
+    out: in the given ``shards`` of subscribers, or in more tasks the larger the feed is.
     """
-    levels = unpivot_levels(counted.repartition(tasks_for(counted), *SUBSCRIBER, DAY), DAILY_LEVELS)
-    return as_daily_table(levels.groupBy(*SUBSCRIBER_CATEGORY, DAY).agg(*sum_totals(DAILY_MEASURES)))
+    dealt = shards.deal(counted) if shards else counted.repartition(tasks_for(counted), *SUBSCRIBER, DAY)
+    levels, within = unpivot_levels(dealt, DAILY_LEVELS), [shards.column()] if shards else []
+    return as_daily_table(levels.groupBy(*SUBSCRIBER_CATEGORY, DAY, *within).agg(*sum_totals(DAILY_MEASURES)))
 
 
-def app_category_daily(usage: DataFrame, days: Days | None = None) -> DataFrame:
+def app_category_daily(usage: DataFrame, days: Days | None = None, shards: Shards | None = None) -> DataFrame:
     """The daily category table for the given days, or for every real day in the feed."""
-    return sum_daily_usage(usage_of_days(usage, days))
+    return sum_daily_usage(usage_of_days(usage, days), shards)
 
 
 def publish_daily(
@@ -40,8 +41,10 @@ def publish_daily(
 ) -> DataFrame:
     """Replace ``days`` in the stored daily table, keep its other days, and return those days as stored."""
     dates = [parse_day(day) for day in days]
-    write = partial(write_capped, max_files=max_files)
-    return replace_listed(app_category_daily(usage, dates), output_path, DAY, dates, write)
+    rows = len(DAILY_LEVELS) * usage_of_days(usage, dates).count()
+    shards = Shards.sized(usage.sparkSession, rows, DAY, len(dates), SUBSCRIBER)
+    write = partial(write_capped, max_files=max_files, shards=shards)
+    return replace_listed(app_category_daily(usage, dates, shards), output_path, DAY, dates, write)
 
 
 def run_daily_job(

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyband.operators.sizing import tasks_for
 from tallyband.plans.catalog import QUERIES
+from tallyband.plans.usage.backfill import Backfill
 from tallyband.sources.incremental import IncrementalTable, RunningTotals
+from tallyband.sources.tables import load_tables
 from tests.comparing import rows_of
 
 ADVISORY_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -64,3 +66,10 @@ def test_a_large_merge_shuffles_its_rows_once(spark, table, delivery):
     shuffled = rows_shuffled(spark, lambda: table.totals.add(delivery, 2, lambda _, after: totals.append(after)))
     assert 2 * KEYS <= shuffled < 2.01 * KEYS
     assert rows_of(totals[0].groupBy("n").count()) == [(2, KEYS)]
+
+
+def test_a_backfill_writes_its_tables_without_shuffling_them(spark, small_dir, out):
+    job = Backfill(*load_tables(spark, small_dir, "app_usage_daily", "usage_events", "app_categories"), out)
+    daily, bands = (rows_shuffled(spark, lambda: job.run(days_per_step=100, max_steps=1)) for _ in range(2))
+    assert 0 < daily < job.table("daily").count()
+    assert 0 < bands < 2 * job.events.count() + job.table("daily").count()
