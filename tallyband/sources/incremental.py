@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyband.operators.sizing import tasks_for_rows
 from tallyband.sources.folders import Folder, Ledger
 from tallyband.sources.parquet import Writer, partition_folder, replace_partitions, scan_parquet, write_partitioned
-from tallyband.workspace import checkpoint
+from tallyband.workspace import checkpoint, preferring
 
 DELIVERY = "delivery"
 BUCKET, SLOT = "bucket", "slot"
@@ -20,6 +20,9 @@ BUCKETS = 2
 # A merge whose files would average fewer rows gathers each bucket with a second shuffle.
 MIN_FILE_ROWS = 20_000
 
+# A task that copies totals sorts them by folder, unpacked to more than ten times this.
+COPIED_PER_TASK = "32m"
+
 
 @dataclass(frozen=True)
 class RunningTotals:
@@ -122,7 +125,11 @@ class IncrementalTable:
         """Insert the delivery's new keys and update its known ones. False if it had been merged before."""
 
         def publish(_before: DataFrame, after: DataFrame) -> None:
-            write_partitioned(self.totals.bucketed(self.present(after)), self.path, self.totals.partition_by, BUCKET)
+            shown = self.present(after)
+            # Totals that are shown as they are come from files that are already cut by partition and bucket.
+            write = replace_partitions if shown is after else write_partitioned
+            with preferring(after.sparkSession, "spark.sql.files.maxPartitionBytes", COPIED_PER_TASK):
+                write(self.totals.bucketed(shown), self.path, self.totals.partition_by, BUCKET)
 
         return self.totals.add(subtotals, delivery, publish)
 

@@ -73,3 +73,8 @@ def test_a_backfill_writes_its_tables_without_shuffling_them(spark, small_dir, o
     daily, bands = (rows_shuffled(spark, lambda: job.run(days_per_step=100, max_steps=1)) for _ in range(2))
     assert 0 < daily < job.table("daily").count()
     assert 0 < bands < 2 * job.events.count() + job.table("daily").count()
+
+
+def test_totals_are_published_without_another_shuffle(spark, table, delivery):
+    assert KEYS <= rows_shuffled(spark, lambda: table.merge(delivery, 1)) < 1.01 * KEYS
+    assert rows_of(table.read(spark).groupBy("n").count()) == [(1, KEYS)]
