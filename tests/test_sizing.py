@@ -11,7 +11,8 @@ from tallyband.operators.sizing import tasks_for
 from tallyband.plans.catalog import QUERIES
 from tallyband.plans.usage.backfill import Backfill
 from tallyband.sources.incremental import IncrementalTable, RunningTotals
-from tallyband.sources.tables import load_tables
+from tallyband.sources.tables import load_table, load_tables
+from tallyband.streaming.arrivals import stream_session
 from tests.comparing import rows_of
 
 ADVISORY_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -78,3 +79,12 @@ def test_a_backfill_writes_its_tables_without_shuffling_them(spark, small_dir, o
 def test_totals_are_published_without_another_shuffle(spark, table, delivery):
     assert KEYS <= rows_shuffled(spark, lambda: table.merge(delivery, 1)) < 1.01 * KEYS
     assert rows_of(table.read(spark).groupBy("n").count()) == [(1, KEYS)]
+
+
+def test_the_state_of_a_larger_feed_is_cut_into_more_stores(spark, small_dir, medium_dir, set_conf):
+    set_conf(ADVISORY_SIZE, "128k")
+    before = spark.conf.getAll
+    small, large = (stream_session(load_table(spark, folder, "usage_events")) for folder in (small_dir, medium_dir))
+    assert int(large.conf.get("spark.sql.shuffle.partitions")) > 5 * int(small.conf.get("spark.sql.shuffle.partitions"))
+    assert large.conf.get("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage") == "true"
+    assert spark.conf.getAll == before
