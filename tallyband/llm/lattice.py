@@ -31,6 +31,9 @@ UNKNOWN_PENALTY = 10.0
 # What a model writes for a space. Words and pieces keep plain spaces here, which take one byte instead of three.
 SPACE_MARK = "▁"
 
+# An edge is one number, which Spark gathers and sorts far faster than a struct: each field's lowest bit and its width.
+EDGE_FIELDS = {"entry": (0, 20), "overtaken": (20, 1), "start": (21, 6), "end": (27, 6), "rank": (33, 20)}
+
 
 @dataclass(frozen=True)
 class PieceModel:
@@ -87,12 +90,12 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     # A word grows to some tens of edges, which adaptive execution cannot foresee when it sizes the partitions.
     distinct = words.select("word").repartition(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), "word")
     short = distinct.where(F.length("word") <= MAX_WORD_CHARS).distinct()
-    lists = F.collect_list("edge").alias("edges"), F.collect_list("merge").alias("merges")
-    lattices = _edges(short, model).groupBy("word").agg(*lists)
+    lattices = _edges(short, model).groupBy("word").agg(F.collect_list("edge").alias("edges"))
     edges = F.col("edges")
     if model.spec().trainer_spec.model_type == formats.TrainerSpec.BPE:
-        edges = _left_by_merges(edges, F.col("merges"))
-    by_lattice = lattices.select("word", _best_path(F.sort_array(edges), F.col("word"), model).alias("ids"))
+        edges = _left_by_merges(edges)
+    by_ends = F.sort_array(_unpacked(edges, model))
+    by_lattice = lattices.select("word", _best_path(by_ends, F.col("word"), model).alias("ids"))
 
     verbatim = model.verbatim()
 
@@ -108,24 +111,64 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
 def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
     """One ``edge`` for every piece within a ``word``, and one without an id for every character that is no piece.
 
-    A piece of several characters is also a ``merge``. The masks of the places that it ``ends`` at and has ``inside``
-    are made here, where Spark compiles expressions; within the folds it interprets them.
+    Its ``entry`` is one more than the id, or 0. Edges sort in the order in which a BPE model merges them.
     """
-    rows = model.pieces()
-    pieces = literal_table(words.sparkSession, rows, "piece string, id int, score float")
-    longest, worst = max(len(piece) for piece, _, _ in rows), min(score for _, _, score in rows)
+    rows = _packed_pieces(model)
+    pieces = literal_table(words.sparkSession, rows, "piece string, fields long")
+    longest = max(len(piece) for piece, _ in rows)
     start, length = F.col("start"), F.col("length")
     starts = words.select("word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start"))
     starts = starts.withColumn("rest", F.substring("word", start + 1, longest))
     substrings = starts.withColumn("length", F.explode(F.sequence(F.lit(1), F.length("rest"))))
     matched = substrings.withColumn("piece", F.substring("rest", 1, length)).join(F.broadcast(pieces), "piece", "left")
-    score = F.coalesce("score", F.lit(worst - UNKNOWN_PENALTY).cast("float"))
-    end = start + length
-    ends, inside = _bit(start) + _bit(end), _bit(end) - _bit(start + 1)
-    edge = F.struct(end.alias("end"), start, score.alias("score"), "id", ends.alias("ends"), (ends + inside).alias("span"))
-    merge = F.when(length > 1, F.struct((-score).alias("rank"), ends.alias("ends"), inside.alias("inside")))
-    kept = matched.where(F.col("id").isNotNull() | (length == 1))
-    return kept.select("word", edge.alias("edge"), merge.alias("merge"))
+    kept = matched.where(F.col("fields").isNotNull() | (length == 1))
+    place = _pack(start=start.cast("long"), end=(start + length).cast("long"))
+    return kept.select("word", (F.coalesce("fields", F.lit(0)) + place).alias("edge"))
+
+
+def _packed_pieces(model: PieceModel) -> list[tuple[str, int]]:
+    """Each piece with those fields of its edges that do not depend on the place. Merges are ranked from 1."""
+    pieces = model.pieces()
+    ranks = {score: rank for rank, score in enumerate(sorted({score for _, _, score in pieces}, reverse=True), start=1)}
+    overtaken = overtaken_pieces({piece: score for piece, _, score in pieces})
+    return [
+        (piece, _pack(entry=number + 1, overtaken=piece in overtaken, rank=ranks[score] if len(piece) > 1 else 0))
+        for piece, number, score in pieces
+    ]
+
+
+def overtaken_pieces(scores: dict[str, float]) -> set[str]:
+    """The merges that lie within a longer one whose turn may come before theirs."""
+    return {
+        part
+        for piece, score in scores.items()
+        for start in range(len(piece))
+        for end in range(start + 2, len(piece) + 1)
+        if (part := piece[start:end]) in scores and part != piece and scores[part] <= score
+    }
+
+
+def _pack(**fields: Column | int) -> Column | int:
+    return sum(value * (1 << EDGE_FIELDS[name][0]) for name, value in fields.items())
+
+
+def _field(edge: Column, name: str) -> Column:
+    lowest, width = EDGE_FIELDS[name]
+    return F.shiftright(edge, lowest).bitwiseAND((1 << width) - 1).cast("int")
+
+
+def _unpacked(edges: Column, model: PieceModel) -> Column:
+    """Each edge's ``end``, ``start``, ``score`` and ``id``."""
+    unknown = min(score for _, _, score in model.pieces()) - UNKNOWN_PENALTY
+    listed = " ".join(map(repr, [unknown, *(piece.score for piece in model.spec().pieces)]))
+    # Spark folds this into one constant array.
+    scores = F.split(F.lit(listed), " ").cast("array<double>").cast("array<float>")
+
+    def unpack(edge: Column) -> Column:
+        entry, place = _field(edge, "entry"), [_field(edge, name).alias(name) for name in ("end", "start")]
+        return F.struct(*place, F.get(scores, entry).alias("score"), F.when(entry > 0, entry - 1).alias("id"))
+
+    return F.transform(edges, unpack)
 
 
 def _bit(place: Column) -> Column:
@@ -137,38 +180,44 @@ def _using(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _left_by_merges(edges: Column, merges: Column) -> Column:
+def _left_by_merges(edges: Column) -> Column:
     """The edges between the cuts that remain once neighbours have been merged, the best and leftmost pair first.
 
     The merges take one turn each, from the best down. One whose turn has passed can only become possible through a
-    merge inside it, so only those around a new piece are tried again.
+    merge inside it, so only those around a new piece are tried again, and only if that piece is ``overtaken``.
     """
 
-    def joins_two(cuts: Column, merge: Column) -> Column:
-        return (cuts.bitwiseAND(merge["ends"]) == merge["ends"]) & (F.bit_count(cuts.bitwiseAND(merge["inside"])) == 1)
+    def inside(edge: Column) -> Column:
+        return _bit(_field(edge, "end")) - _bit(_field(edge, "start") + 1)
+
+    def covers(cuts: Column, edge: Column, pieces: int) -> Column:
+        at_start, at_end = (F.getbit(cuts, _field(edge, name)) == 1 for name in ("start", "end"))
+        return at_start & at_end & (F.bit_count(cuts.bitwiseAND(inside(edge))) == pieces - 1)
 
     def after(cuts: Column, merge: Column) -> Column:
-        return cuts.bitwiseAND(F.bitwise_not(merge["inside"]))
+        return cuts.bitwiseAND(F.bitwise_not(inside(merge)))
 
     def try_again(cuts: Column, passed: Column) -> Column:
         def merge_best(cuts: Column, _: Column) -> Column:
-            return F.coalesce(after(cuts, F.get(F.filter(passed, lambda merge: joins_two(cuts, merge)), 0)), cuts)
+            best = F.get(F.filter(passed, lambda merge: covers(cuts, merge, 2)), 0)
+            return F.coalesce(_using(best, lambda merge: after(cuts, merge)), cuts)
 
         return F.aggregate(passed, cuts, merge_best)
 
     def remaining_cuts(ranked: Column) -> Column:
-        def take_turn(cuts: Column, turn: Column) -> Column:
-            merge = F.get(ranked, turn)
-            inside = merge["inside"]
-            around = F.filter(F.slice(ranked, 1, turn), lambda passed: passed["inside"].bitwiseAND(inside) == inside)
-            merged = _using(around, lambda passed: try_again(after(cuts, merge), passed))
-            return F.when(joins_two(cuts, merge), merged).otherwise(cuts)
+        def take_turn(cuts: Column, merge: Column) -> Column:
+            own, merged = inside(merge), after(cuts, merge)
+            around = F.filter(ranked, lambda other: (other < merge) & (inside(other).bitwiseAND(own) == own))
+            retried = _using(around, lambda passed: try_again(merged, passed))
+            is_overtaken = _field(merge, "overtaken") == 1
+            return F.when(~covers(cuts, merge, 2), cuts).when(is_overtaken, retried).otherwise(merged)
 
-        return F.aggregate(F.transform(ranked, lambda _, turn: turn), F.lit(-1).cast("long"), take_turn)
+        return F.aggregate(ranked, F.lit(-1).cast("long"), take_turn)
 
     def between(cuts: Column) -> Column:
-        return F.filter(edges, lambda edge: cuts.bitwiseAND(edge["span"]) == edge["ends"])
+        return F.filter(edges, lambda edge: covers(cuts, edge, 1))
 
+    merges = F.filter(edges, lambda edge: edge >= _pack(rank=1))
     return _using(_using(F.sort_array(merges), remaining_cuts), between)
 
 

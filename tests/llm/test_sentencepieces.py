@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyband.llm import queries
-from tallyband.llm.lattice import PieceModel, segment_words
+from tallyband.llm.lattice import PieceModel, overtaken_pieces, segment_words
 from tallyband.llm.sentencepieces import decode, encode
 from tallyband.sources.literal import literal_table
 from tallyband.sources.tables import load_table
@@ -60,6 +60,11 @@ def test_merges_that_become_possible_after_their_turn_are_made(spark, model):
     assert_same_rows(found, [(word, processor.encode(word)) for word in words])
 
 
+def test_only_merges_within_an_earlier_or_equal_one_cause_a_retry():
+    scores = {"a": -9, "ab": -1, "abc": -2, "bc": -3, "cd": -4, "cde": -4, "abcd": -5}
+    assert overtaken_pieces(scores) == {"bc", "cd"}
+
+
 @pytest.mark.parametrize("byte_fallback", [True, False])
 def test_viterbi_finds_paths_as_good_as_the_librarys_for_a_unigram_model(spark, model, byte_fallback):
     unigram, texts = as_unigram(model, byte_fallback), ODD_TEXTS[1:6] + drawn_texts(model)
