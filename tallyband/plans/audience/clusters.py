@@ -39,7 +39,8 @@ def _best_of_starts(points: DataFrame, clusters: int, starts: int, seed: int) ->
     """Of several k-means runs, made side by side, the tightest among those that use the most clusters."""
 
     def fit(start: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed + start, tol=1e-3, predictionCol="cluster_id").fit(points)
+        # The block solver fails when there are fewer distinct points than clusters.
+        return KMeans(k=clusters, seed=seed + start, tol=1e-3, solver="row", predictionCol="cluster_id").fit(points)
 
     with cached(points):
         models = map_in_threads(points.sparkSession, fit, range(starts), starts)
