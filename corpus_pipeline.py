@@ -13,33 +13,43 @@ from tallyband.llm.queries import is_held_out, packed_tokens
 from tallyband.llm.secret_scan import mask_secrets
 from tallyband.sources.parquet import spread_over_cores
 from tallyband.sources.tables import load_table
-from tallyband.workspace import materialize
+from tallyband.workspace import ARROW_BATCH_SETTING, ARROW_BATCH_SIZE, materialize
+
+
+def _prepared(docs: DataFrame) -> DataFrame:
+    """A stage's documents, spread over the cores, in a session that hands texts to Python in small batches.
+
+    A stage is computed only after it has returned, so the limit stays set. A session that has its own keeps that.
+    """
+    settings = docs.sparkSession.conf
+    settings.set(ARROW_BATCH_SETTING, settings.get(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE))
+    return spread_over_cores(docs, "doc_id")
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language cannot be told, by a model learned from the corpus's own labels."""
-    docs = spread_over_cores(docs, "doc_id")
+    docs = _prepared(docs)
     return keep_identified(docs, train_language_model(docs.where(~is_held_out())))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove runs of three lines that came before, and the documents that consist of nothing else."""
-    return drop_repeated_lines(spread_over_cores(docs, "doc_id"))
+    return drop_repeated_lines(_prepared(docs))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
-    return drop_near_duplicates(spread_over_cores(docs, "doc_id"), width=5, threshold=0.8)
+    return drop_near_duplicates(_prepared(docs), width=5, threshold=0.8)
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask credentials, and keep the text around them."""
-    return mask_secrets(spread_over_cores(docs, "doc_id"))
+    return mask_secrets(_prepared(docs))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every document its token ids and its place in a training sequence."""
-    return packed_tokens(spread_over_cores(docs, "doc_id"))
+    return packed_tokens(_prepared(docs))
 
 
 STAGES = [

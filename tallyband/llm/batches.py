@@ -12,19 +12,20 @@ import xxhash
 SLICE_BYTES = 2 * 1024 * 1024
 
 
-def bounded_slices(sizes: pa.Array) -> list[slice]:
-    """Cut rows of the given sizes into runs that exceed ``SLICE_BYTES`` by at most their last row."""
+def bounded_slices(sizes: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
+    """Cut rows of the given sizes into runs that exceed ``limit`` by at most their last row."""
     counts = sizes.fill_null(0).to_numpy()
-    run = (np.cumsum(counts) - counts) // SLICE_BYTES
+    run = (np.cumsum(counts) - counts) // limit
     starts = np.flatnonzero(np.diff(run, prepend=-1)).tolist()
     return [slice(start, end) for start, end in pairwise([*starts, len(counts)])]
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches with a bounded amount of ``text``."""
+def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches with a bounded amount of ``text``. At their end, Arrow's spare memory is given back."""
     for batch in batches:
-        for rows in bounded_slices(pc.binary_length(batch["text"])):
+        for rows in bounded_slices(pc.binary_length(batch["text"]), limit):
             yield batch[rows]
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:

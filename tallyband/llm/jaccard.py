@@ -39,6 +39,9 @@ BLOCK_SETS = 1024
 # A set's first segments are enough to choose the one it is compared with in step 3.
 VOTING_SEGMENTS = 16
 
+# The index has a row for every shingle of every seat, so it is made from less text at a time than the other steps.
+INDEXED_BYTES = 512 * 1024
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -192,7 +195,7 @@ def _index_entries(partition: Partition, batches: Batches) -> Batches:
     A segment can be probed to depth 1, which finds equal subsets, or 2, which also finds those one shingle away. Depths
     that add up to more than the allowance find every partner, which leaves so many steps of depth ``spare``.
     """
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, INDEXED_BYTES):
         sets = _Sets(batch["text"], partition)
         for visiting, tops in enumerate(sets.tops):
             spare = 2 * partition.segment_counts(tops) - (partition.allowances(sets.sizes, tops) + 1)

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tallyband.plans.usage.backfill import Backfill
 from tallyband.sources.incremental import IncrementalTable, RunningTotals
 from tallyband.sources.tables import load_table, load_tables
 from tallyband.streaming.arrivals import stream_session
+from tallyband.workspace import materialize
 from tests.comparing import rows_of
 
 ADVISORY_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -88,3 +90,13 @@ def test_the_state_of_a_larger_feed_is_cut_into_more_stores(spark, small_dir, me
     assert int(large.conf.get("spark.sql.shuffle.partitions")) > 5 * int(small.conf.get("spark.sql.shuffle.partitions"))
     assert large.conf.get("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage") == "true"
     assert spark.conf.getAll == before
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def measure(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes], "rows": [batch.num_rows]}) for batch in batches)
+
+    texts = spark.range(0, 400, 1, 1).selectExpr("concat(id, repeat('x', 50000)) AS text")
+    sizes = materialize(texts.mapInArrow(measure, "bytes long, rows long"), "sizes")
+    largest, rows = sizes.agg(F.max("bytes"), F.sum("rows")).first()
+    assert largest < 3_000_000 and rows == 400
