@@ -15,7 +15,7 @@ SHARDS_PER_TASK = 4
 # A task takes an advisory partition divided by this, since its rows are unpacked and fan out to four levels.
 GROWTH = 8
 
-# About so much of a stored feed lies behind each row that it fans out to.
+# A row of totals takes about as much memory as what comes of so many stored bytes of a feed.
 STORED_BYTES_PER_ROW = 12
 
 # With less than this, a task is not worth a core of its own.
